@@ -1,0 +1,91 @@
+"""The utility's tables, and the expectations that several jobs share."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plumbline.bounds import Bounds
+from plumbline.functions.dates import parse_day
+from plumbline.operators.ranges import in_range, in_relative_range
+from plumbline.sources.results import DETAIL_SCHEMA, OVERVIEW_SCHEMA
+from plumbline.sources.warehouse import Warehouse
+
+SCHEMAS = {
+    "station": "station_id bigint, station_code string, district string, nominal_volt double",
+    "meter": """meter_id bigint, station_id bigint, serial_no string, account_no string,
+        tariff string, capacity_kw int, installed_on date,
+        address struct<street string, block_no string, unit_no string>, tags array<string>,
+        remark string""",
+    "meter_reading": """reading_id bigint, meter_id bigint, station_id bigint,
+        read_at timestamp_ntz, loaded_at timestamp_ntz, dt string, hour_key string, kwh double,
+        forecast_kwh double, volt_a double, volt_b double, volt_c double, signal_dbm int,
+        note string""",
+    "reading_review": """review_id bigint, reading_id bigint, is_fault boolean,
+        reviewed_at timestamp_ntz""",
+    "daily_usage": """meter_id bigint, day_text string, kwh decimal(12,3),
+        register_kwh decimal(12,3), received_at timestamp_ntz""",
+    "payment": """payment_id bigint, meter_id bigint, pay_date date, amount decimal(12,2),
+        channel string, paid_at timestamp_ntz""",
+    "payment_copy": """payment_id bigint, meter_id bigint, pay_date date, amount decimal(12,2),
+        channel string, copied_at timestamp_ntz""",
+    "result_detail": DETAIL_SCHEMA,
+    "result_overview": OVERVIEW_SCHEMA,
+}
+
+# The period under inspection, and the arrival time that parts past readings from new ones.
+DAYS = Bounds("2024-02-01", "2024-03-31")
+HOURS = Bounds("2024020100", "2024033123")
+HISTORY_END = "2024-03-01 00:00:00"
+
+# The scheduled time of the rule runs. Run ids derive from it, so it never comes from the clock.
+RUN_TIME = datetime(2024, 4, 10, tzinfo=UTC)
+
+# Mains voltage is 230 V give or take a tenth; use may miss its forecast by a fifth.
+PHASES = ["volt_a", "volt_b", "volt_c"]
+VOLTAGE_LIMITS = (207, 253)
+FORECAST_LIMITS = ("y>=0.8*x", "y<=1.2*x")
+
+READING_KEY = ["meter_id", "read_at"]
+PAYMENT_COLUMNS = ["payment_id", "meter_id", "pay_date", "amount", "channel"]
+
+
+def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The tables in a folder."""
+    return Warehouse(spark, data_dir, SCHEMAS)
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One whole table."""
+    return warehouse(spark, data_dir).table(name)
+
+
+def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All meter readings."""
+    return table(spark, data_dir, "meter_reading")
+
+
+def daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All meter readings, with the calendar day on which they were taken as ``read_day``."""
+    return readings(spark, data_dir).withColumn("read_day", F.col("read_at").cast("date"))
+
+
+def dated_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily usage feed with ``usage_day``, which is null where the day can't be read."""
+    return table(spark, data_dir, "daily_usage").withColumn("usage_day", parse_day("day_text"))
+
+
+def split_history(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings that arrived before ``HISTORY_END``, and the others."""
+    is_past = F.col("loaded_at") < HISTORY_END
+    return rows.where(is_past), rows.where(~is_past)
+
+
+def voltage_is_good() -> Column:
+    """Whether all three phases are within the voltage limits."""
+    return in_range(PHASES, *VOLTAGE_LIMITS)
+
+
+def use_meets_forecast() -> Column:
+    """Whether the measured use is near its forecast; null without a forecast."""
+    return in_relative_range(["kwh"], "forecast_kwh", *FORECAST_LIMITS)
