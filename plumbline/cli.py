@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.bounds import DEFAULT_END, DEFAULT_START, Bounds
 from plumbline.functions.verdicts import FAILED, PASSED, TOLERANCE
 from plumbline.plans.items import FIELD_NAMES
+from plumbline.plans.preview import preview_rules
 from plumbline.plans.runner import RuleRunner
 from plumbline.plans.validation import OK, validate_items
-from plumbline.session import start_session
+from plumbline.session import PARALLEL_ITEMS, start_session
 from plumbline.sources import legacy
 from plumbline.sources.control import ControlTables
 from plumbline.sources.database import Database
@@ -29,8 +30,8 @@ from plumbline.sources.warehouse import Warehouse
 EXIT_FAILED = 3
 EXIT_BROKEN = 4
 
-_PRINTED = ["rule_name", "rule_item_id", "run_id", "start_date", "end_date"]
-_PRINTED += ["n_total", "n_unqualified", "reason", "summary"]
+_RUN_COLUMNS = ["run_id", "start_date", "end_date"]
+_VERDICT_COLUMNS = ["n_total", "n_unqualified", "reason", "summary"]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,15 +41,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parse(argv)
     spark = start_session(hive=args.hive)
     if args.command == "validate":
-        items = validate_items(_control(spark, args), _field_names(args))
-        report = items.select("rule_name", "rule_item_id", "status")
+        report, columns = validate_items(_control(spark, args), _field_names(args)), ["status"]
+    elif args.command == "preview":
+        control = _control(spark, args).only(args.rule)
+        report, columns = preview_rules(control, **_run_options(spark, args)), _VERDICT_COLUMNS
     else:
-        report = _run(spark, args).select(*_PRINTED)
+        report, columns = _run(spark, args), _RUN_COLUMNS + _VERDICT_COLUMNS
 
     outcomes = set()
-    for row in report.orderBy("rule_item_id").collect():
+    for row in report.select("rule_name", "rule_item_id", *columns).sort("rule_item_id").collect():
         print(json.dumps(row.asDict(), ensure_ascii=False))
-        outcomes.add(row[-1])
+        outcomes.add(row[columns[-1]])
     if not outcomes or outcomes - {OK, PASSED, FAILED}:
         return EXIT_BROKEN
     return EXIT_FAILED if FAILED in outcomes else 0
@@ -65,13 +68,15 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     option("--store", help="folder of the result store (default: the database)")
     option("--run-time", type=datetime.fromisoformat, help="ISO time; repeat it to resume a run")
     option("--tolerance", type=float, default=TOLERANCE, help="share of bad rows that passes")
-    option("--parallel-items", type=int, default=8, help="items that run at the same time")
+    option("--parallel-items", type=int, default=PARALLEL_ITEMS, help="items run at a time")
 
     parser = argparse.ArgumentParser(prog="plumbline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("validate", parents=[common], help="examine all items, running none")
     commands.add_parser("run-all", parents=[common], help="run every rule")
     commands.add_parser("run", parents=[common], help="run one rule").add_argument("rule")
+    preview = commands.add_parser("preview", parents=[common], help="try a rule, storing nothing")
+    preview.add_argument("rule")
     backfill = commands.add_parser("backfill", parents=[common], help="run a rule per window")
     for name in ("rule", "start", "end"):
         backfill.add_argument(name)
@@ -84,7 +89,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.command != "item" and not (args.rules or args.database or args.warehouse):
         parser.error("name the control tables with --rules, --database or --warehouse")
-    if args.command != "validate" and not (args.store or args.database):
+    if args.command not in ("validate", "preview") and not (args.store or args.database):
         parser.error("name the result store with --store or --database")
     return args
 
@@ -92,14 +97,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run_time = args.run_time or datetime.now(UTC).replace(microsecond=0)
     logging.getLogger(__name__).info("resume this run with --run-time %s", run_time.isoformat())
-    runner = RuleRunner(
-        spark,
-        _store(spark, args),
-        Warehouse(spark, args.warehouse).sql if args.warehouse else None,
-        parallel_items=args.parallel_items,
-        tolerance=args.tolerance,
-        field_names=_field_names(args),
-    )
+    runner = RuleRunner(spark, _store(spark, args), **_run_options(spark, args))
     if args.command == "item":
         text = args.file.read_text(encoding="utf-8")
         return runner.run_item(text, Bounds(args.start, args.end), run_time)
@@ -112,6 +110,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return runner.run_all(control, run_time)
 
 
+def _run_options(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return {
+        "sql": Warehouse(spark, args.warehouse).sql if args.warehouse else None,
+        "parallel_items": args.parallel_items,
+        "tolerance": args.tolerance,
+        "field_names": _field_names(args),
+    }
+
+
 def _field_names(args: argparse.Namespace) -> dict[str, str]:
     return legacy.FIELD_NAMES if args.legacy_layout else FIELD_NAMES
 

@@ -13,7 +13,7 @@ ColumnOrName = Column | str
 
 def named(name: str) -> Column:
     """The top-level column with this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def as_column(column: ColumnOrName) -> Column:

@@ -37,8 +37,7 @@ def without_separators(text: ColumnOrName) -> Column:
 
 def parse_day(text: ColumnOrName) -> Column:
     """The date that text such as 20240228, 2024-02-28 or 2024/02/28 names; else null."""
-    digits = without_separators(text)
-    return F.when(digits.rlike(_DAY_DIGITS), _leading_day(digits))
+    return _leading_day(without_separators(text), _DAY_DIGITS)
 
 
 def day_tag(day: ColumnOrName) -> Column:
@@ -64,9 +63,8 @@ def text_period(text: ColumnOrName, grain: Grain) -> Column:
     if grain is Grain.DAY:
         return time_period(parse_day(text), grain)
     digits = without_separators(text)
-    day = time_period(_leading_day(digits), Grain.DAY)
-    hour = digits.substr(9, 2).try_cast("int")
-    return F.when(digits.rlike(_HOUR_DIGITS), day * HOURS_PER_DAY + hour)
+    day = time_period(_leading_day(digits, _HOUR_DIGITS), Grain.DAY)
+    return day * HOURS_PER_DAY + digits.substr(9, 2).try_cast("int")
 
 
 def period_of(value: ColumnOrName, data_type: T.DataType, grain: Grain) -> Column:
@@ -97,6 +95,9 @@ def hour_start(period: ColumnOrName) -> Column:
     return midnight + F.make_dt_interval(hours=F.pmod(as_column(period), HOURS_PER_DAY))
 
 
-def _leading_day(digits: Column) -> Column:
-    parts = digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)
-    return F.concat_ws("-", *parts).try_cast("date")
+def _leading_day(digits: Column, pattern: str) -> Column:
+    # A null dash nulls the whole text. Unlike a branch around it, this lets Spark compute
+    # ``digits`` once for all four uses.
+    dash = F.when(digits.rlike(pattern), "-")
+    year, month, day = digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)
+    return F.concat(year, dash, month, F.lit("-"), day).try_cast("date")

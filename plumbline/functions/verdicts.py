@@ -12,6 +12,8 @@ BASIS = "basis"
 
 PASSED = "passed"
 FAILED = "failed"
+# The summary of an item that cannot run.
+ERROR = "error"
 
 # The greatest share of unqualified rows with which a sample still passes.
 TOLERANCE = 0.1

@@ -9,6 +9,7 @@ from plumbline.operators.compare import compare_counts, compare_keyed, compare_r
 from plumbline.operators.sketches import estimate_overlap
 
 _COLUMNS = ", ".join(PAYMENT_COLUMNS)
+_ORDER = ", ".join(f"{column} NULLS FIRST" for column in PAYMENT_COLUMNS)
 _BOTH_SIDES = f"""(SELECT {_COLUMNS}, true AS is_source FROM payment
     UNION ALL SELECT {_COLUMNS}, false FROM payment_copy)"""
 _COUNTS = "count(*) FILTER (is_source) AS n_source, count(*) FILTER (NOT is_source) AS n_copy"
@@ -30,9 +31,8 @@ def compare_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _positions_sql(table_name: str, name: str) -> str:
-    order = ", ".join(f"{column} NULLS FIRST" for column in PAYMENT_COLUMNS)
     return f"""(SELECT {_COLUMNS}, string_agg(rn, ',' ORDER BY rn) AS {name}
-        FROM (SELECT *, row_number() OVER (ORDER BY {order}) AS rn FROM {table_name})
+        FROM (SELECT *, row_number() OVER (ORDER BY {_ORDER}) AS rn FROM {table_name})
         GROUP BY ALL)"""
 
 
@@ -43,6 +43,29 @@ FULL JOIN {_positions_sql("payment_copy", "rn_copy")} USING ({_COLUMNS})
 """
 
 
+def compare_position_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison with nulls matching, and evidence that stays small for much-repeated rows."""
+    checked = compare_rows(*_sides(spark, data_dir), null_safe=True, list_positions=False)
+    spans = [
+        F.col(f"rn_{side}.{end}").alias(f"{end}_in_{side}")
+        for side in ("source", "copy")
+        for end in ("first", "last")
+    ]
+    return checked.select(*PAYMENT_COLUMNS, *spans, "result", "basis")
+
+
+COMPARE_POSITION_SPANS_SQL = f"""
+SELECT {_COLUMNS},
+    min(rn) FILTER (is_source) AS first_in_source, max(rn) FILTER (is_source) AS last_in_source,
+    min(rn) FILTER (NOT is_source) AS first_in_copy, max(rn) FILTER (NOT is_source) AS last_in_copy,
+    {sql.result_and_basis("(count(DISTINCT is_source) = 2)", *_WORDING)}
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY is_source ORDER BY {_ORDER}) AS rn FROM {_BOTH_SIDES}
+)
+GROUP BY {_COLUMNS}
+"""
+
+
 def compare_null_safe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both sides as sets and by row counts, with nulls matching each other."""
     return compare_counts(*_sides(spark, data_dir))

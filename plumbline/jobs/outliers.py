@@ -16,9 +16,10 @@ def outlier_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _IS_INSIDE = f"""if(kwh IS NULL OR q1 IS NULL, NULL,
     NOT ({sql.is_low("kwh")} OR {sql.is_high("kwh")}))"""
+_VERDICT = sql.result_and_basis(_IS_INSIDE, "outlier", "not_outlier", "far from the quartiles")
 OUTLIER_IQR_SQL = f"""
 WITH quartiles AS (SELECT {sql.quartiles("kwh")} FROM meter_reading)
-SELECT *, {sql.result_and_basis(_IS_INSIDE, "outlier", "not_outlier", "far from the quartiles")}
+SELECT *, {_VERDICT}
 FROM (
     SELECT reading_id, kwh, (SELECT q1 FROM quartiles) AS q1, (SELECT q3 FROM quartiles) AS q3
     FROM meter_reading
@@ -51,6 +52,19 @@ GROUP BY r.station_id, q1, q3
 """
 
 
+def outlier_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the readings whose use is unusual for their own meter, however large that meter is."""
+    sample = readings(spark, data_dir).select("reading_id", "meter_id", "kwh")
+    return check_outliers(sample, "kwh", by=["meter_id"])
+
+
+OUTLIER_BY_METER_SQL = f"""
+WITH quartiles AS (SELECT meter_id, {sql.quartiles("kwh")} FROM meter_reading GROUP BY meter_id)
+SELECT reading_id, r.meter_id, kwh, q1, q3, {_VERDICT}
+FROM meter_reading r JOIN quartiles q ON r.meter_id IS NOT DISTINCT FROM q.meter_id
+"""
+
+
 def outlier_repeated_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the outliers of use until none is left, and show how the fences close in."""
     return trim_outliers(readings(spark, data_dir), "kwh")

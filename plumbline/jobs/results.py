@@ -8,6 +8,7 @@ from plumbline.history.retention import Retention
 from plumbline.history.trends import ITEM, LatestStatus, diff_runs, failure_streaks
 from plumbline.jobs import sql_parts as sql
 from plumbline.jobs.utility import table
+from plumbline.sources import legacy
 from plumbline.sources.results import detail_table
 from plumbline.sources.scratch import new_folder
 
@@ -122,11 +123,15 @@ FROM (
 
 
 def result_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin out a store of the detail rows, and report what became of each run's rows."""
+    """Thin out a store of the detail rows, and report what became of each run's rows.
+
+    Retention is applied twice, as on two nights; the second time there is nothing left to drop.
+    """
     store_path = new_folder(spark, "results")
     detail_table(spark, store_path).append(table(spark, data_dir, "result_detail"), "imported")
     retention = Retention(spark, store_path)
-    retention.apply(RETENTION_CUTOFF)
+    for _ in range(2):
+        retention.apply(RETENTION_CUTOFF)
     return retention.report()
 
 
@@ -136,3 +141,8 @@ SELECT run_id, run_date, count(*) AS n_before,
     n_before - n_kept AS n_removed
 FROM result_detail GROUP BY run_id, run_date
 """
+
+
+def result_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored detail with the column names and Chinese wording that legacy reports expect."""
+    return legacy.to_layout(table(spark, data_dir, "result_detail"), legacy.DETAIL_COLUMNS)

@@ -13,6 +13,7 @@ from plumbline.operators.ranges import check_relative_range
 from plumbline.operators.waves import (
     assess_waves,
     check_volume_wave,
+    check_wave,
     check_wave_values,
     with_previous,
 )
@@ -47,6 +48,24 @@ FROM later FULL JOIN earlier ON rn = xrn
 """
 
 
+def wave_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same wave check on the readings themselves, to tell which of them moved too far."""
+    rows = readings(spark, data_dir)
+    current, earlier = (
+        rows.where(bounds.contain("read_at")).select("reading_id", "kwh")
+        for bounds in (WAVE_PERIOD, WAVE_PERIOD.previous())
+    )
+    return check_wave(current, earlier, "kwh", *USE_WAVE_LIMITS)
+
+
+WAVE_ROWS_SQL = f"""
+SELECT reading_id, y AS kwh, rn, result, basis FROM ({WAVE_PERIOD_SQL}) LEFT JOIN (
+    SELECT reading_id, row_number() OVER (ORDER BY kwh NULLS FIRST, reading_id) AS rn
+    FROM meter_reading WHERE CAST(read_at AS DATE) BETWEEN '2024-02-02' AND '2024-03-31'
+) USING (rn)
+"""
+
+
 def wave_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which the distribution of use moved against the day before."""
     day = time_period("read_at", Grain.DAY)

@@ -24,7 +24,6 @@ _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _IDENTIFIER_ENDINGS = ("_id", "_no", "_code", "key")
 _DAY_NAME = re.compile(r"(^|_)(dt|ds|day|date)(_|$)", re.IGNORECASE)
 _SUBJECT = ["table_name", "kind", "check_object"]
-_CELL_TYPE = "struct<kind string, check_object string, value double>"
 
 # Limits and calendars leave out this share of the values at either end, as likely dirt.
 _TAIL = Fraction(1, 200)
@@ -57,16 +56,15 @@ def _required_columns(profiles: DataFrame) -> DataFrame:
 
 
 def _key_candidates(table: DataFrame) -> dict[str, list[str]]:
-    """Each identifier alone and with each column that may tell the time."""
-    identifiers = [name for name in table.columns if _is_identifier(name)]
-    times = [field.name for field in table.schema if _may_hold_days(field)]
-    candidates = [[name] for name in identifiers]
-    candidates += [[identifier, time] for identifier in identifiers for time in times]
+    """Each identifier alone, and each id with the first column that tells the time."""
+    candidates = [[name] for name in table.columns if _is_identifier(name)]
+    time = next((field.name for field in table.schema if _may_hold_days(field)), None)
+    candidates += [[name, time] for name in table.columns if time and name.endswith("_id")]
     return {", ".join(columns): columns for columns in candidates}
 
 
 def _keys(table: DataFrame, name: str, tolerance: float) -> DataFrame:
-    """Per identifier, itself if it is nearly unique, or else its best combination with a time."""
+    """Per identifier, itself if it is nearly unique, or else its combination with the time."""
     keys = estimate_uniqueness(table, _key_candidates(table))
     # Each surplus row is flagged, and at most one first row with it.
     flagged = 2 * F.col("surplus_ratio")
@@ -81,8 +79,8 @@ def _keys(table: DataFrame, name: str, tolerance: float) -> DataFrame:
 
 def _limits_and_calendars(tables: Mapping[str, DataFrame], tolerance: float) -> DataFrame:
     """Measures and days of all tables are counted and ranked together, as plain numbers."""
-    values = _union(_labelled(_as_numbers(table), name) for name, table in tables.items())
-    counts = materialize(count_values(values, "value", _SUBJECT))
+    counts = _union(_labelled(_count_as_numbers(table), name) for name, table in tables.items())
+    counts = materialize(counts)
     value, n, low, high = F.col("value"), F.col("n"), F.col("low"), F.col("high")
     ends = quantiles_of_counts(
         counts.where(is_finite(value)), {"low": _TAIL, "high": 1 - _TAIL}, _SUBJECT
@@ -110,8 +108,9 @@ def _limits_and_calendars(tables: Mapping[str, DataFrame], tolerance: float) ->
     )
 
 
-def _as_numbers(table: DataFrame) -> DataFrame:
-    cells = []
+def _count_as_numbers(table: DataFrame) -> DataFrame:
+    """The value counts of all measures and dates of a table, from one scan."""
+    kinds, names, values = [], [], []
     for field in table.schema:
         if _may_hold_days(field):
             kind, value = "calendar", period_of(field.name, field.dataType, Grain.DAY)
@@ -119,8 +118,16 @@ def _as_numbers(table: DataFrame) -> DataFrame:
             kind, value = "range", field.name
         else:
             continue
-        cells.append(F.struct(F.lit(kind), F.lit(field.name), as_double(value)).cast(_CELL_TYPE))
-    return table.select(F.inline(F.array(*cells).cast(f"array<{_CELL_TYPE}>")))
+        kinds.append(kind)
+        names.append(field.name)
+        values.append(as_double(value))
+    cells = table.select(F.posexplode(F.array(*values).cast("array<double>")).alias("at", "value"))
+    return count_values(cells, "value", ["at"]).select(
+        F.lit(kinds)[F.col("at")].alias("kind"),
+        F.lit(names)[F.col("at")].alias("check_object"),
+        "value",
+        "n",
+    )
 
 
 def _is_identifier(name: str) -> bool:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from plumbline.bounds import Bounds
 from plumbline.functions.columns import ColumnOrName, as_column, named
@@ -26,8 +27,12 @@ def calendar(spark: SparkSession, periods: range) -> DataFrame:
 
 def count_per_period(sample: DataFrame, column: ColumnOrName, bounds: Bounds) -> DataFrame:
     """Every ``period`` of the bounds with its number of rows, ``n_rows``, which may be 0."""
-    period = _period_within(sample, column, bounds).alias("period")
-    counts = sample.groupBy(period).agg(F.count("*").alias("n_rows"))
+    dates = sample.select(as_column(column).alias("date"), F.lit(1).alias("n_rows"))
+    if isinstance(dates.schema["date"].dataType, StringType):
+        # Counting a text is much cheaper than parsing it, and there are few different ones.
+        dates = dates.groupBy("date").agg(F.count("*").alias("n_rows"))
+    periods = _with_period(dates, "date", bounds, ["n_rows"])
+    counts = periods.groupBy("period").agg(F.sum("n_rows").alias("n_rows"))
     expected = calendar(sample.sparkSession, bounds.periods)
     return expected.join(counts, "period", "left").fillna(0, ["n_rows"])
 
@@ -49,8 +54,7 @@ def missing_spans(
     One row per maximal run of missing periods: ``first_period``, ``last_period``, ``n_periods``.
     """
     keys = entities.columns
-    period = _period_within(sample, column, bounds).alias("period")
-    seen = sample.select(*map(named, keys), period).where(F.col("period").isNotNull())
+    seen = _with_period(sample, column, bounds, keys)
     # A mark just after the bounds closes the last gap and shows which entities are expected.
     end_marks = entities.withColumn("period", F.lit(bounds.periods.stop))
     stops = _with_gap_before(seen.unionByName(end_marks).distinct(), keys, bounds)
@@ -76,15 +80,15 @@ def assess_completeness(
     ``summary``. An entity none of whose dates is readable lacks every period.
     """
     periods = bounds.periods
-    period = _period_within(sample, column, bounds).alias("period")
-    seen = _with_gap_before(sample.select(*map(named, by), period).distinct(), by, bounds)
+    seen = _with_gap_before(_with_period(sample, column, bounds, by).distinct(), by, bounds)
 
-    after_last = F.coalesce(F.max("period") + 1, F.lit(periods.start))
+    n_present = F.count_if(F.col("period") >= periods.start)
+    after_last = F.max("period") + 1
     last_gap = F.greatest(periods.stop - after_last, F.lit(0))
     first_inner_gap = F.min(F.when(F.col("_gap") > 0, F.col("period") - F.col("_gap")))
     entities = seen.groupBy(*map(named, by)).agg(
-        F.count("period").alias("n_present"),
-        (len(periods) - F.count("period")).alias("n_missing"),
+        n_present.alias("n_present"),
+        (len(periods) - n_present).alias("n_missing"),
         F.coalesce(first_inner_gap, F.when(last_gap > 0, after_last)).alias("first_missing"),
         F.greatest(F.max("_gap"), last_gap).alias("longest_gap"),
     )
@@ -109,10 +113,15 @@ def assess_hours(days: DataFrame, mask: str) -> DataFrame:
     return days.withColumns(findings).drop(mask)
 
 
-def _period_within(sample: DataFrame, column: ColumnOrName, bounds: Bounds) -> Column:
+def _with_period(
+    sample: DataFrame, column: ColumnOrName, bounds: Bounds, keep: Sequence[str]
+) -> DataFrame:
+    """Each row's ``period``. Rows that name none within the bounds get the one just before."""
     data_type = sample.select(as_column(column)).schema[0].dataType
-    period = period_of(column, data_type, bounds.grain)
-    return F.when(period.between(bounds.periods.start, bounds.periods.stop - 1), period)
+    first, last, period = bounds.periods.start, bounds.periods.stop - 1, F.col("period")
+    rows = sample.withColumn("period", period_of(column, data_type, bounds.grain))
+    within = F.coalesce(F.when(period.between(first, last), period), F.lit(first - 1))
+    return rows.select(*map(named, keep), within.alias("period"))
 
 
 def _with_gap_before(seen: DataFrame, keys: Sequence[str], bounds: Bounds) -> DataFrame:

@@ -20,15 +20,18 @@ def estimate_uniqueness(sample: DataFrame, candidates: Mapping[str, Sequence[str
 
     ``surplus_ratio`` is the share of the rows that deduplicating on the key would remove.
     """
+    # Hashed in a step of their own: inside the aggregate they would be interpreted, not compiled.
+    hashes = sample.select(*map(row_hash, candidates.values()))
+    hashes = hashes.toDF(*[f"key{index}" for index in range(len(candidates))])
     estimates = [
         F.struct(
             F.lit(name).alias("key_name"),
             F.count("*").alias("n_total"),
-            distinct_estimate(row_hash(columns)).alias("n_distinct"),
+            distinct_estimate(named(column)).alias("n_distinct"),
         )
-        for name, columns in candidates.items()
+        for name, column in zip(candidates, hashes.columns)
     ]
-    keys = sample.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    keys = hashes.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
     surplus = F.col("n_total") - F.col("n_distinct")
     return keys.withColumn("surplus_ratio", F.try_divide(surplus, "n_total"))
 

@@ -1,9 +1,7 @@
 """Joins and per-group values that stay balanced when one key holds a large share of the rows.
 
-Hot keys are found in a random sample. Their values travel by broadcast, while their rows are
-salted with the number of the input partition they come from: that spreads them as evenly as the
-input and stays the same when a task is retried. The sample only decides which way a row takes,
-never its result.
+Hot keys are found in a random sample. Their rows are never shuffled: what they need comes to
+them by broadcast. The sample only decides which way a row takes, never its result.
 """
 
 from collections.abc import Sequence
@@ -12,89 +10,88 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumbline.functions.columns import named
 from plumbline.sources.scratch import materialize
 
 # A key is hot from about HOT_KEY_ROWS rows. Only the MAX_HOT_KEYS largest are treated so, which
-# bounds the broadcast; each of the others holds less than 1/MAX_HOT_KEYS of all rows.
+# bounds the broadcast. The others are shuffled, and each holds under 1/MAX_HOT_KEYS of the rows.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 5_000
-MAX_BROADCAST_ROWS = 1_000_000
+
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 _SAMPLE_FRACTION = 0.005
-_SALT = "_salt"
-_HOT_VALUES = "_hot_values"
+_FIELD_BYTES = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null equals null and the keys appear once."""
+    """An inner, left, semi or anti join in which null equals null and the keys appear once."""
     aliases = {key: f"_right_key{index}" for index, key in enumerate(keys)}
-    equal = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equal = [named(key).eqNullSafe(named(alias)) for key, alias in aliases.items()]
     joined = left.join(right.withColumnsRenamed(aliases), reduce(and_, equal), how)
     return joined.drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with the most rows: ``MAX_HOT_KEYS`` at most, and usually none."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, and tell whether it is small enough to broadcast."""
+    variable_parts = [
+        F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    row_bytes = sum(variable_parts, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
+    ((size,),) = table.agg(F.sum(row_bytes)).collect()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys, fixed and marked for broadcast; ``None`` if there are none, as is usual."""
     columns = [named(key) for key in keys]
     drawn = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=1)
     counts = drawn.groupBy(*columns).agg(F.count("*").alias("_drawn"))
     frequent = counts.where(F.col("_drawn") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-    return frequent.orderBy(F.desc("_drawn")).limit(MAX_HOT_KEYS).drop("_drawn")
+    hottest = materialize(frequent.orderBy(F.desc("_drawn")).limit(MAX_HOT_KEYS).drop("_drawn"))
+    return None if hottest.isEmpty() else F.broadcast(hottest)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` that can't be overloaded.
 
-    Hot groups are aggregated map-side; all other rows are shuffled once. Without hot groups,
-    adaptive execution drops that branch before it reads anything.
+    Hot groups are aggregated map-side. All other rows are shuffled once.
     """
-    hot_values = (
-        join_on(rows, F.broadcast(hot_keys(rows, keys)), keys, "left_semi")
-        .groupBy(*map(named, keys))
-        .agg(F.struct(*[agg.alias(name) for name, agg in aggregates.items()]).alias(_HOT_VALUES))
-    )
-    hot = F.col(_HOT_VALUES)
-    group = Window.partitionBy(*map(named, keys), _SALT)
-    values = {
-        name: F.when(hot.isNotNull(), hot[name]).otherwise(aggregate.over(group))
-        for name, aggregate in aggregates.items()
-    }
-    return _salt_hot_rows(rows, hot_values, keys).withColumns(values).drop(_HOT_VALUES, _SALT)
+    group = Window.partitionBy(*map(named, keys))
+    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.withColumns(windowed)
 
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a narrow table is small enough to broadcast. Reads no more than it must."""
-    return table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    hot_rows, cold_rows = _split(rows, hot, keys)
+    values = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    hot_values = F.broadcast(hot_rows.groupBy(*map(named, keys)).agg(*values))
+    hot_rows = join_on(hot_rows.drop(*aggregates), hot_values, keys, "left")
+    return cold_rows.withColumns(windowed).unionByName(hot_rows)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a narrow ``table`` that has at most one row per key; null equals null.
+    """Left-join a ``table`` that has at most one row per key; null equals null.
 
-    A table that is counted and found small is broadcast. Of a larger one only the rows of hot
+    A table that is measured and found small is broadcast. Of a larger one only the rows of hot
     keys are. It is read more than once, so pass a scan or a materialized result.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, "left")
-    values = [name for name in table.columns if name not in keys]
-    hot = materialize(hot_keys(rows, keys))
-    matches = join_on(table, F.broadcast(hot), keys, "left_semi")
-    hot_values = join_on(hot, F.broadcast(matches), keys, "left").select(
-        *map(named, keys), F.struct(*map(named, values)).alias(_HOT_VALUES)
-    )
-    salted = _salt_hot_rows(rows, hot_values, keys)
-    joined = join_on(salted, table.withColumn(_SALT, _cold_salt(keys)), [*keys, _SALT], "left")
-    merged = {name: F.coalesce(F.col(_HOT_VALUES)[name], named(name)) for name in values}
-    return joined.withColumns(merged).drop(_HOT_VALUES, _SALT)
-
-
-def _salt_hot_rows(rows: DataFrame, hot_values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    marked = join_on(rows, F.broadcast(hot_values), keys, "left")
-    hot_salt = F.when(F.col(_HOT_VALUES).isNotNull(), F.spark_partition_id())
-    return marked.withColumn(_SALT, hot_salt.otherwise(_cold_salt(keys)))
-
-
-def _cold_salt(keys: Sequence[str]) -> Column:
-    # Negative, and not a literal: the optimizer would take a constant out of the join keys.
-    return -1 - F.pmod(F.hash(named(keys[0])), 2)
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return join_on(rows, table, keys, "left")
+
+    hot_rows, cold_rows = _split(rows, hot, keys)
+    hot_values = F.broadcast(join_on(table, hot, keys, "left_semi"))
+    hot_rows = join_on(hot_rows, hot_values, keys, "left")
+    return join_on(cold_rows, table, keys, "left").unionByName(hot_rows)
+
+
+def _split(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    return join_on(rows, hot, keys, "left_semi"), join_on(rows, hot, keys, "left_anti")

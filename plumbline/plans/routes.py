@@ -1,10 +1,8 @@
-"""From a validated item to its checked rows: one function for each route.
-
-An item that doesn't fit its sample or its bounds raises ``ValueError`` or ``AnalysisException``.
-"""
+"""From a validated item to its checked rows: one function for each route."""
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +14,7 @@ from plumbline.functions.verdicts import BASIS, RESULT
 from plumbline.operators.compare import align_columns
 from plumbline.operators.envelope import wrap
 from plumbline.plans import items
+from plumbline.plans.failures import ItemError, blaming_the_query, describe
 from plumbline.plans.items import Item
 
 RunSql = Callable[[str], DataFrame]
@@ -24,8 +23,17 @@ _NUMBER_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.NullType)
 
 
 def check_item(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
-    """The item's checked rows as ``sample_json``, ``check_result`` and ``basis``."""
-    return ROUTES[item.route](item, bounds, sql)
+    """The item's checked rows as ``sample_json``, ``check_result`` and ``basis``.
+
+    Raises ``ItemError`` if the item is invalid or doesn't fit its tables, sample or bounds.
+    """
+    if item.status != items.OK:
+        raise ItemError(item.status, items.PROBLEMS[item.status])
+    try:
+        with blaming_the_query():
+            return ROUTES[item.route](item, bounds, sql)
+    except (ValueError, AnalysisException) as error:
+        raise ItemError("does_not_fit", describe(error)) from error
 
 
 def query_sample(content: str, bounds: Bounds, sql: RunSql) -> DataFrame:

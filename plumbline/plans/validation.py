@@ -1,30 +1,20 @@
 """Reading the control tables: which items are sound, and which dates each rule covers."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.bounds import DEFAULT_END, DEFAULT_START
+from plumbline.bounds import DEFAULT_END, DEFAULT_START, Bounds
 from plumbline.functions.columns import none_null
 from plumbline.functions.dates import Grain, period_tag, text_period, without_separators
 from plumbline.functions.formulas import LimitError, parse_formula, parse_number
 from plumbline.functions.json import parse_object
-from plumbline.plans.items import COMPARISON, CONSTANT_RANGE, FIELD_NAMES
+from plumbline.plans.items import COMPARISON, CONSTANT_RANGE, FIELD_NAMES, OK, Item
 from plumbline.plans.routes import ROUTES
 from plumbline.sources.control import ControlTables
 
-OK = "ok"
-
-# What each other status means, in the order in which they are tested.
-PROBLEMS = {
-    "no_rule": "the item belongs to no rule",
-    "bad_json": "the text is no complete JSON object",
-    "missing_field": "a needed field is absent or null",
-    "unknown_route": "category, method and scene name no check",
-    "bad_limit": "a limit is no decimal number or no formula in x",
-}
-
 _ROUTE_FIELDS = ["check_category", "check_method", "check_scene"]
 _LIMIT_FIELDS = ["lower_limit", "upper_limit"]
 
@@ -36,9 +26,9 @@ def validate_items(
 
     Only the text is examined. Whether its SQL and bounds work shows when the item is run.
     """
-    fields = ", ".join(f"`{name}` string" for name in field_names.values())
+    schema = ", ".join(f"`{name}` string" for name in field_names.values())
     parts = {part: F.col("_parsed")[name] for part, name in field_names.items()}
-    parsed = control.items.withColumn("_parsed", parse_object("method_text", fields))
+    parsed = control.items.withColumn("_parsed", parse_object("method_text", schema))
     parsed = parsed.withColumns(parts)
 
     has_limits = F.col("check_method") == CONSTANT_RANGE.method
@@ -72,19 +62,32 @@ def stored_bounds(control: ControlTables) -> DataFrame:
     )
 
 
+def load_items(
+    control: ControlTables, field_names: Mapping[str, str] = FIELD_NAMES
+) -> list[tuple[Item, Bounds]]:
+    """The validated items that belong to a rule, in order, each with that rule's bounds."""
+    items = validate_items(control, field_names)
+    rows = items.join(stored_bounds(control).drop("rule_name"), "rule_id").collect()
+    return [
+        (Item(*[row[part.name] for part in fields(Item)]), Bounds(row.start_date, row.end_date))
+        for row in sorted(rows, key=lambda row: row.rule_item_id)
+    ]
+
+
 def resolve_bounds(control: ControlTables) -> DataFrame:
     """Every rule's bounds as digits, their ``grain`` and length, and the bounds one period earlier.
 
     The grain is ``invalid``, and the rest null, unless both are real days or both real hours.
     """
     digits = {name: without_separators(name) for name in ("start_date", "end_date")}
-    rules = stored_bounds(control).withColumns(digits)
+    periods = {f"_{grain}_{name}": text_period(name, grain) for grain in Grain for name in digits}
+    rules = stored_bounds(control).withColumns(digits | periods)
     rules = rules.withColumn("_calendar", F.coalesce(*[_calendar(grain) for grain in Grain]))
-    return rules.select("*", "_calendar.*").drop("_calendar").fillna("invalid", ["grain"])
+    return rules.select("rule_id", "rule_name", *digits, "_calendar.*").fillna("invalid", ["grain"])
 
 
 def _calendar(grain: Grain) -> Column:
-    first, last = text_period("start_date", grain), text_period("end_date", grain)
+    first, last = F.col(f"_{grain}_start_date"), F.col(f"_{grain}_end_date")
     calendar = F.struct(
         F.lit(grain.value).alias("grain"),
         F.greatest(last - first + 1, F.lit(0)).alias("n_periods"),

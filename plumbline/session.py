@@ -10,10 +10,15 @@ from pyspark.sql import SparkSession
 Task = TypeVar("Task")
 Outcome = TypeVar("Outcome")
 
+# Enough items at a time to fill the gaps between the stages of each.
+PARALLEL_ITEMS = 8
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The items of a rule have much generated code in common; the default cache is too small for it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

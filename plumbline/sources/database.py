@@ -1,19 +1,24 @@
 """Tables in a relational database, reached through Spark's JDBC source."""
 
-import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.sources.local import local_table
 from plumbline.sources.scratch import materialize
+from plumbline.sources.tables import checked_batch_name
 
 # Rows per insert batch and per fetch, and connections per write. The caller's options win.
 _WRITE_DEFAULTS = {"batchsize": "2000", "numPartitions": "8"}
 _READ_DEFAULTS = {"fetchsize": "2000"}
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,19 +29,36 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        """A table, or a subquery in parentheses with an alias. Filters run in the database."""
+        """A table. Simple filters and the choice of columns are applied in the database."""
         return self.spark.read.jdbc(self.url, name, properties={**_READ_DEFAULTS, **self.options})
 
+    def query(self, statement: str) -> DataFrame:
+        """The rows of a query that runs in the database."""
+        return self.table(f"({statement}) answer")
+
     def append(self, rows: DataFrame, name: str) -> None:
         """Insert rows, each partition in one transaction. A missing table is created."""
         self._write(rows, name, "append")
 
-    def create(self, name: str, schema: str) -> None:
-        """Create an empty table from DDL, unless it exists. ``varchar(n)`` is kept as such."""
-        sized = re.findall(r"\w+ varchar\(\d+\)", schema)
-        empty = local_table(self.spark, re.sub(r"varchar\(\d+\)", "string", schema))
-        types = {"createTableColumnTypes": ", ".join(sized)} if sized else {}
-        self._write(empty, name, "ignore", **types)
+    def create(self, name: str, schema: StructType, column_types: Mapping[str, str]) -> None:
+        """Create an empty table, unless it exists. ``column_types`` override Spark's choice."""
+        types = ", ".join(f"{column} {data_type}" for column, data_type in column_types.items())
+        self._write(local_table(self.spark, schema), name, "ignore", createTableColumnTypes=types)
+
+    def quote(self, column: str) -> str:
+        """A column name as this database's SQL spells it."""
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    @contextmanager
+    def statement(self) -> Iterator[JavaObject]:
+        """A ``java.sql.Statement``, for single answers and changes that are no work for Spark."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            with closing(connection.createStatement()) as statement:
+                yield statement
 
     def _write(self, rows: DataFrame, name: str, mode: str, **extra: str) -> None:
         rows.write.jdbc(self.url, name, mode, {**_WRITE_DEFAULTS, **self.options, **extra})
@@ -52,19 +74,45 @@ class DatabaseTable:
 
     def has(self, batch: str) -> bool:
         """Whether any row of the batch is stored."""
-        return not self.read([batch]).isEmpty()
+        return self._size(batch) > 0
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of the given batches."""
         rows = self._database.table(self._name)
         return rows if batches is None else rows.where(F.col(self._batch_column).isin([*batches]))
 
+    def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
+        """The ``count`` of the batches' rows per value of ``columns``, taken in the database."""
+        names = ", ".join(map(self._database.quote, columns))
+        statement = f"SELECT {names}, COUNT(*) AS n {self._from(batches)} GROUP BY {names}"
+        counts = self._database.query(statement).toDF(*columns, "count")
+        return counts.withColumn("count", F.col("count").cast("long"))
+
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Insert the rows that the batch lacks, repeats counted, so a broken write can be resumed.
+        """Store the rows as one batch, in place of whatever an earlier attempt at it left.
 
         The rows are computed first: a failing query inserts nothing, and the few connections
-        neither limit its parallelism nor wait for it with open transactions.
+        neither limit its parallelism nor wait for it. A task that is lost just after its commit
+        inserts its rows twice, so the batch is counted and, if need be, written again.
         """
-        if self.has(batch):
-            rows = rows.exceptAll(self.read([batch]).select(*rows.columns))
-        self._database.append(materialize(rows), self._name)
+        rows = materialize(rows)
+        expected_size = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            if self.has(batch):
+                with self._database.statement() as statement:
+                    statement.executeUpdate(f"DELETE {self._from([batch])}")
+            self._database.append(rows, self._name)
+            if self._size(batch) == expected_size:
+                return
+        raise RuntimeError(f"batch {batch} of {self._name} doesn't hold the rows written to it")
+
+    def _size(self, batch: str) -> int:
+        with self._database.statement() as statement:
+            answer = statement.executeQuery(f"SELECT COUNT(*) {self._from([batch])}")
+            answer.next()
+            return answer.getLong(1)
+
+    def _from(self, batches: Collection[str]) -> str:
+        names = ", ".join(f"'{checked_batch_name(batch)}'" for batch in batches)
+        condition = f"{self._database.quote(self._batch_column)} IN ({names})" if names else "1 = 0"
+        return f"FROM {self._name} WHERE {condition}"

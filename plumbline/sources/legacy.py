@@ -6,7 +6,7 @@ With it, rules and result tables that exist in that layout can be used as they a
     runner.run_rule(legacy.control_tables(database), "nightly", run_time)
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -94,30 +94,42 @@ def result_store(database: Database) -> ResultStore:
     )
 
 
+def to_layout(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Result rows in the layout's names (``DETAIL_COLUMNS`` or ``OVERVIEW_COLUMNS``) and words."""
+    return rows.select(
+        *[_reworded(ours, WORDING.get(ours, {})).alias(columns[ours]) for ours in rows.columns]
+    )
+
+
+def from_layout(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The reverse of ``to_layout``."""
+    names = [(stored, _inverse(columns)[stored.lower()]) for stored in rows.columns]
+    return rows.select(
+        *[_reworded(stored, _inverse(WORDING.get(ours, {}))).alias(ours) for stored, ours in names]
+    )
+
+
 class _TranslatedTable:
     """A result table that is written and read in our terms and stored in the layout's."""
 
     def __init__(self, database: Database, name: str, columns: Mapping[str, str]):
         schema = ", ".join(f"{stored} string" for stored in columns.values())
-        self._table = result_table(database, name, schema)
+        codes = [DETAIL_COLUMNS["run_id"], DETAIL_COLUMNS["check_result"]]
+        self._table = result_table(database, name, schema, codes)
         self._columns = columns
 
     def has(self, batch: str) -> bool:
         return self._table.has(batch)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        columns = [
-            _reworded(ours, WORDING.get(ours, {})).alias(stored)
-            for ours, stored in self._columns.items()
-        ]
-        self._table.append(rows.select(*columns), batch)
+        self._table.append(to_layout(rows, self._columns), batch)
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
-        columns = [
-            _reworded(stored, _inverse(WORDING.get(ours, {}))).alias(ours)
-            for ours, stored in self._columns.items()
-        ]
-        return self._table.read(batches).select(*columns)
+        return from_layout(self._table.read(batches).select(*self._columns.values()), self._columns)
+
+    def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
+        counts = self._table.count_by([self._columns[name] for name in columns], batches)
+        return from_layout(counts, {**self._columns, "count": "count"})
 
 
 def _inverse(words: Mapping[str, str]) -> dict[str, str]:

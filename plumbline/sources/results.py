@@ -4,13 +4,14 @@
 per item that could not run. Each run of an item is one batch, named by its ``run_id``.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.sources.database import Database, DatabaseTable
+from plumbline.sources.local import as_struct
 from plumbline.sources.tables import BatchTable
 
 DETAIL_SCHEMA = """run_id string, sample_json string, check_result string, basis string,
@@ -34,6 +35,9 @@ class ResultTable(Protocol):
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given batches."""
 
+    def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
+        """The ``count`` of the batches' rows per value of ``columns``."""
+
 
 @dataclass(frozen=True)
 class ResultStore:
@@ -67,9 +71,13 @@ def detail_table(spark: SparkSession, store_path: str) -> BatchTable:
     return BatchTable(spark, f"{store_path}/result_detail", DETAIL_SCHEMA, ["run_date"])
 
 
-def result_table(database: Database, name: str, schema: str) -> DatabaseTable:
-    """A database table whose first column is the run id, created if it is missing."""
-    run_id = schema.split()[0]
-    # Databases can neither index nor, in some cases, compare their unbounded text types.
-    database.create(name, schema.replace("string", "varchar(32)", 1))
-    return DatabaseTable(database, name, run_id)
+def result_table(
+    database: Database, name: str, schema: str, codes: Sequence[str] = ("run_id", "check_result")
+) -> DatabaseTable:
+    """A database table whose first column is the run id, created if it is missing.
+
+    The ``codes`` get a short text type, as databases can't index or group their unbounded ones.
+    """
+    columns = as_struct(schema)
+    database.create(name, columns, {code: "varchar(32)" for code in codes if code in columns.names})
+    return DatabaseTable(database, name, columns.names[0])

@@ -24,6 +24,13 @@ _REPLACED_SCHEMA = "folder string"
 _SNAPSHOT = "-snapshot"
 
 
+def checked_batch_name(batch: str) -> str:
+    """The name, if it is safe to put into a path or an SQL statement."""
+    if not _BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"batch name {batch!r} may hold only letters, digits, '.', '_' and '-'")
+    return batch
+
+
 class BatchTable:
     """A table that grows by named batches, in folders ``batch=<name>/<partition>=<value>/``.
 
@@ -69,6 +76,10 @@ class BatchTable:
         replaced = self.superseded()
         return rows.where(~self._partition_folder().isin(replaced)) if replaced else rows
 
+    def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
+        """The ``count`` of the batches' rows per value of ``columns``."""
+        return self.read(batches).groupBy(*columns).count()
+
     def drop_rows(self, condition: Column) -> None:
         """Take matching rows out of the table by rewriting just the partitions that hold any.
 
@@ -94,9 +105,7 @@ class BatchTable:
         return sorted(row.folder for row in replaced.collect())
 
     def _folder(self, batch: str) -> Folder:
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"batch name {batch!r} may hold only letters, digits, '.', '_', '-'")
-        return self._root / f"{BATCH}={batch}"
+        return self._root / f"{BATCH}={checked_batch_name(batch)}"
 
     def _partition_folder(self) -> Column:
         names = [BATCH, *self._partition_by]
