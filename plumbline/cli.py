@@ -1,14 +1,14 @@
-"""Run data-quality rules from the command line or a scheduler.
+"""Run data-quality rules and jobs from the command line or a scheduler.
 
-Prints one JSON line per item. Exits with 0 if all items passed, 3 if any failed, and 4 if any
-could not run or there was none.
+The rule commands print one JSON line per item. They exit with 0 if all items passed, 3 if any
+failed, and 4 if any could not run or there was none.
 """
 
 import argparse
 import json
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.bounds import DEFAULT_END, DEFAULT_START, Bounds
 from plumbline.functions.verdicts import FAILED, PASSED, TOLERANCE
-from plumbline.plans.items import FIELD_NAMES
+from plumbline.jobs import catalog
+from plumbline.plans.items import FIELD_NAMES, OK
 from plumbline.plans.preview import preview_rules
 from plumbline.plans.runner import RuleRunner
-from plumbline.plans.validation import OK, validate_items
+from plumbline.plans.validation import validate_items
 from plumbline.session import PARALLEL_ITEMS, start_session
 from plumbline.sources import legacy
 from plumbline.sources.control import ControlTables
@@ -30,87 +31,152 @@ from plumbline.sources.warehouse import Warehouse
 EXIT_FAILED = 3
 EXIT_BROKEN = 4
 
-_RUN_COLUMNS = ["run_id", "start_date", "end_date"]
+Arguments = argparse.Namespace
+
 _VERDICT_COLUMNS = ["n_total", "n_unqualified", "reason", "summary"]
+_RUN_COLUMNS = ["run_id", "start_date", "end_date", *_VERDICT_COLUMNS]
+
+_log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command and return the exit code."""
     logging.basicConfig(format="%(message)s")
     logging.getLogger("plumbline").setLevel(logging.INFO)
-    args = _parse(argv)
-    spark = start_session(hive=args.hive)
-    if args.command == "validate":
-        report, columns = validate_items(_control(spark, args), _field_names(args)), ["status"]
-    elif args.command == "preview":
-        control = _control(spark, args).only(args.rule)
-        report, columns = preview_rules(control, **_run_options(spark, args)), _VERDICT_COLUMNS
-    else:
-        report, columns = _run(spark, args), _RUN_COLUMNS + _VERDICT_COLUMNS
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if mistake := _mistake_in(args):
+        parser.error(mistake)
+    return args.action(start_session(dict(args.conf), args.hive), args)
 
-    outcomes = set()
-    for row in report.select("rule_name", "rule_item_id", *columns).sort("rule_item_id").collect():
-        print(json.dumps(row.asDict(), ensure_ascii=False))
-        outcomes.add(row[columns[-1]])
-    if not outcomes or outcomes - {OK, PASSED, FAILED}:
-        return EXIT_BROKEN
-    return EXIT_FAILED if FAILED in outcomes else 0
+
+def _validate(spark: SparkSession, args: Arguments) -> int:
+    """Examine all items, running none."""
+    return _print_report(validate_items(_control(spark, args), _field_names(args)), ["status"])
+
+
+def _preview(spark: SparkSession, args: Arguments) -> int:
+    """Try a rule, storing nothing."""
+    report = preview_rules(_control(spark, args).only(args.rule), **_run_options(spark, args))
+    return _print_report(report, _VERDICT_COLUMNS)
+
+
+def _run(spark: SparkSession, args: Arguments) -> int:
+    """Run one rule."""
+    report = _runner(spark, args).run_rule(_control(spark, args), args.rule, args.run_time)
+    return _print_report(report, _RUN_COLUMNS)
+
+
+def _run_all(spark: SparkSession, args: Arguments) -> int:
+    """Run every rule."""
+    report = _runner(spark, args).run_all(_control(spark, args), args.run_time)
+    return _print_report(report, _RUN_COLUMNS)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> int:
+    """Run a rule for each window of a past range."""
+    control, bounds = _control(spark, args), Bounds(args.start, args.end)
+    report = _runner(spark, args).backfill(control, args.rule, bounds, args.window, args.run_time)
+    return _print_report(report, _RUN_COLUMNS)
 
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
-    common = argparse.ArgumentParser(add_help=False)
-    option = common.add_argument
-    option("--warehouse", help="folder of <table>.parquet for the samples (default: the catalog)")
+def _item(spark: SparkSession, args: Arguments) -> int:
+    """Run one item from a JSON file."""
+    text, bounds = args.file.read_text(encoding="utf-8"), Bounds(args.start, args.end)
+    return _print_report(_runner(spark, args).run_item(text, bounds, args.run_time), _RUN_COLUMNS)
+
+
+def _job(spark: SparkSession, args: Arguments) -> int:
+    """Run a ready-made job, and write or show its result."""
+    store = {"store": args.store} if args.store else {}
+    result = catalog.JOBS[args.name](spark, args.warehouse, **store)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    session, rules, runs = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    option = session.add_argument
+    option("--warehouse", help="folder of <table>.parquet (default: the catalog's tables)")
     option("--hive", action="store_true", help="connect the catalog to the Hive metastore")
+    option("--conf", action="append", default=[], type=_setting, help="Spark setting, name=value")
+    option = rules.add_argument
     option("--database", type=Path, help="TOML file with the JDBC url and options")
     option("--legacy-layout", action="store_true", help="the database has the legacy layout")
     option("--rules", help="folder of the control tables (default: database, else warehouse)")
-    option("--store", help="folder of the result store (default: the database)")
-    option("--run-time", type=datetime.fromisoformat, help="ISO time; repeat it to resume a run")
     option("--tolerance", type=float, default=TOLERANCE, help="share of bad rows that passes")
     option("--parallel-items", type=int, default=PARALLEL_ITEMS, help="items run at a time")
+    option, now = runs.add_argument, datetime.now(UTC).replace(microsecond=0)
+    option("--store", help="folder of the result store (default: the database)")
+    option("--run-time", type=datetime.fromisoformat, default=now, help="repeat it to resume a run")
 
     parser = argparse.ArgumentParser(prog="plumbline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("validate", parents=[common], help="examine all items, running none")
-    commands.add_parser("run-all", parents=[common], help="run every rule")
-    commands.add_parser("run", parents=[common], help="run one rule").add_argument("rule")
-    preview = commands.add_parser("preview", parents=[common], help="try a rule, storing nothing")
-    preview.add_argument("rule")
-    backfill = commands.add_parser("backfill", parents=[common], help="run a rule per window")
+
+    def add(name: str, action: Callable, *more: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[session, *more], help=action.__doc__)
+        command.set_defaults(action=action)
+        return command
+
+    add("validate", _validate, rules)
+    add("preview", _preview, rules).add_argument("rule")
+    add("run", _run, rules, runs).add_argument("rule")
+    add("run-all", _run_all, rules, runs)
+    backfill = add("backfill", _backfill, rules, runs)
     for name in ("rule", "start", "end"):
         backfill.add_argument(name)
     backfill.add_argument("--window", type=int, default=1, help="days or hours per window")
-    item = commands.add_parser("item", parents=[common], help="run one item from a JSON file")
+    item = add("item", _item, rules, runs)
     item.add_argument("file", type=Path)
     item.add_argument("start", nargs="?", default=DEFAULT_START)
     item.add_argument("end", nargs="?", default=DEFAULT_END)
+    job = add("job", _job)
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {catalog.purpose(name)}" for name in catalog.JOBS)
+    job.add_argument("name", choices=catalog.JOBS, metavar="name")
+    job.add_argument("--store", help="folder for what the job keeps (default: a scratch folder)")
+    job.add_argument("--output", help="new folder for the result (default: show its first rows)")
+    return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _mistake_in(args: Arguments) -> str | None:
+    if args.action is _job:
+        if not args.warehouse:
+            return "name the job's tables with --warehouse"
+        if args.store and not catalog.takes_store(args.name):
+            return f"{args.name} keeps nothing, so it takes no --store"
+    elif args.action is not _item and not (args.rules or args.database or args.warehouse):
+        return "name the control tables with --rules, --database or --warehouse"
+    elif "store" in args and not (args.store or args.database):
+        return "name the result store with --store or --database"
+    return None
+
+
+def _print_report(report: DataFrame, columns: Sequence[str]) -> int:
+    """Print one line per item. The exit code follows from the last of the columns."""
+    outcomes = set()
+    for row in report.select("rule_name", "rule_item_id", *columns).sort("rule_item_id").collect():
+        print(json.dumps(row.asDict(), ensure_ascii=False))
+        outcomes.add(row[columns[-1]])
+    if not outcomes or outcomes - {OK, PASSED, FAILED}:
+        return EXIT_BROKEN
+    return EXIT_FAILED if FAILED in outcomes else 0
 
-    args = parser.parse_args(argv)
-    if args.command != "item" and not (args.rules or args.database or args.warehouse):
-        parser.error("name the control tables with --rules, --database or --warehouse")
-    if args.command not in ("validate", "preview") and not (args.store or args.database):
-        parser.error("name the result store with --store or --database")
-    return args
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    run_time = args.run_time or datetime.now(UTC).replace(microsecond=0)
-    logging.getLogger(__name__).info("resume this run with --run-time %s", run_time.isoformat())
-    runner = RuleRunner(spark, _store(spark, args), **_run_options(spark, args))
-    if args.command == "item":
-        text = args.file.read_text(encoding="utf-8")
-        return runner.run_item(text, Bounds(args.start, args.end), run_time)
-    control = _control(spark, args)
-    if args.command == "backfill":
-        bounds = Bounds(args.start, args.end)
-        return runner.backfill(control, args.rule, bounds, args.window, run_time)
-    if args.command == "run":
-        return runner.run_rule(control, args.rule, run_time)
-    return runner.run_all(control, run_time)
-
-
-def _run_options(spark: SparkSession, args: argparse.Namespace) -> dict:
+
+def _runner(spark: SparkSession, args: Arguments) -> RuleRunner:
+    _log.info("resume this run with --run-time %s", args.run_time.isoformat())
+    return RuleRunner(spark, _store(spark, args), **_run_options(spark, args))
+
+
+def _run_options(spark: SparkSession, args: Arguments) -> dict:
     return {
         "sql": Warehouse(spark, args.warehouse).sql if args.warehouse else None,
         "parallel_items": args.parallel_items,
@@ -119,24 +185,24 @@ def _run_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     }
 
 
-def _field_names(args: argparse.Namespace) -> dict[str, str]:
+def _field_names(args: Arguments) -> dict[str, str]:
     return legacy.FIELD_NAMES if args.legacy_layout else FIELD_NAMES
 
 
-def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+def _database(spark: SparkSession, args: Arguments) -> Database:
     settings = tomllib.loads(args.database.read_text(encoding="utf-8"))
     options = {name: str(value) for name, value in settings.items()}
     return Database(spark, options.pop("url"), options)
 
 
-def _control(spark: SparkSession, args: argparse.Namespace) -> ControlTables:
+def _control(spark: SparkSession, args: Arguments) -> ControlTables:
     if args.rules or not args.database:
         return ControlTables.from_warehouse(Warehouse(spark, args.rules or args.warehouse))
     read = legacy.control_tables if args.legacy_layout else ControlTables.from_database
     return read(_database(spark, args))
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
+def _store(spark: SparkSession, args: Arguments) -> ResultStore:
     if args.store:
         return ResultStore.in_folder(spark, args.store)
     connect = legacy.result_store if args.legacy_layout else ResultStore.in_database

@@ -13,9 +13,10 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
     A field that is absent or doesn't fit its type is null; a string field takes any value as
     its text. ``from_json`` alone stops after the first value and would accept trailing rubbish,
-    so the text is nested in an object whose last field is only reached if the text is whole.
+    so the text is put in an array before a mark that only comes second if the text is whole.
     """
-    wrapped = F.concat(F.lit('{"body":'), as_column(text), F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"body struct<{fields}>, complete boolean", _STANDARD_JSON)
-    # The lambda binds the parsed value, so that the text is parsed once for both fields.
-    return F.transform(F.array(parsed), lambda whole: F.when(whole["complete"], whole["body"]))[0]
+    marked = F.concat(F.lit("["), as_column(text), F.lit(',{"_end":true}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}, _end boolean>>", _STANDARD_JSON)
+    # Unlike two uses of ``parsed``, the lambda parses the text once.
+    whole = F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_end"], pair[0]))
+    return whole[0]

@@ -32,9 +32,11 @@ class Verdict:
         return F.elt(is_good.cast("int") + 1, F.lit(self.bad), F.lit(self.good))
 
     def attach(self, rows: DataFrame, is_good: Column) -> DataFrame:
-        """``rows`` with the columns ``result`` and ``basis``."""
-        basis = F.when(F.col(RESULT) == self.bad, self.reason).otherwise("")
-        return rows.withColumn(RESULT, self.result(is_good)).withColumn(BASIS, basis)
+        """``rows`` followed by ``result`` and ``basis``, which replace those of an earlier check."""
+        judged = rows.withColumn("_is_good", is_good).drop(RESULT, BASIS)
+        is_good = F.col("_is_good")
+        verdict = {RESULT: self.result(is_good), BASIS: F.when(~is_good, self.reason).otherwise("")}
+        return judged.withColumns(verdict).drop("_is_good")
 
 
 RANGE = Verdict("out_of_range", "in_range", "outside its limits")

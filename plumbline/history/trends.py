@@ -1,6 +1,6 @@
 """How each item's findings develop from run to run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.verdicts import FAILED, is_unqualified
@@ -13,6 +13,7 @@ from plumbline.sources.tables import KeyedTable
 ITEM = ["rule_name", "check_method", "check_scene", "check_content", "check_object"]
 
 _NEWEST_BY = ["run_version", "run_id", "summary", "run_date"]
+_PAIR = ["run_id", "previous_run_id"]
 
 # The failures of one run are compared in this many independent slices.
 _SLICES = 64
@@ -59,24 +60,22 @@ def failure_streaks(overview: DataFrame) -> DataFrame:
 
 def diff_runs(detail: DataFrame, overview: DataFrame) -> DataFrame:
     """Per item and run, the distinct failing rows that are new, fixed or still there."""
-    steps = materialize(_with_previous_run(overview))
     unqualified = detail.where(is_unqualified("check_result"))
     failures = materialize(unqualified.select("run_id", "sample_json").distinct())
     sizes = failures.groupBy("run_id").count()
-
-    pair = ["run_id", "previous_run_id"]
-    counts = (
-        steps.join(_count_shared(failures, steps.select(*pair).distinct()), pair, "left")
+    steps = materialize(
+        _with_previous_run(overview)
         .join(sizes.toDF("run_id", "n_now"), "run_id", "left")
         .join(sizes.toDF("previous_run_id", "n_before"), "previous_run_id", "left")
-        .fillna(0, ["n_persisting", "n_now", "n_before"])
+        .fillna(0, ["n_now", "n_before"])
     )
-    return counts.select(
+    n_persisting = F.coalesce("n_shared", F.lit(0))
+    return steps.join(_count_shared(failures, steps), _PAIR, "left").select(
         *ITEM,
-        *pair,
-        (F.col("n_now") - F.col("n_persisting")).alias("n_new"),
-        (F.col("n_before") - F.col("n_persisting")).alias("n_fixed"),
-        "n_persisting",
+        *_PAIR,
+        (F.col("n_now") - n_persisting).alias("n_new"),
+        (F.col("n_before") - n_persisting).alias("n_fixed"),
+        n_persisting.alias("n_persisting"),
     )
 
 
@@ -90,14 +89,29 @@ def _with_previous_run(overview: DataFrame) -> DataFrame:
     return current.join(previous, [*ITEM, "runs_through"]).drop("runs_through")
 
 
-def _count_shared(failures: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The failures that both runs of each pair have. No join is keyed by a run alone."""
-    sliced_pairs = pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
-    sliced = failures.withColumn("slice", F.pmod(F.hash("sample_json"), _SLICES))
-    previous = failures.withColumnRenamed("run_id", "previous_run_id")
+def _count_shared(failures: DataFrame, steps: DataFrame) -> DataFrame:
+    """The failures that both runs of each pair have.
+
+    Those of the smaller run are looked up in the larger one, so a huge run that is part of many
+    pairs isn't repeated for each of them. No join is keyed by a run alone.
+    """
+    runs = F.array_sort(F.array(_sized("n_now", "run_id"), _sized("n_before", "previous_run_id")))
+    smaller, larger = runs[0], runs[1]
+    pairs = (
+        steps.where(smaller["size"] > 0)
+        .select(*_PAIR, smaller["id"].alias("smaller"), larger["id"].alias("larger"))
+        .distinct()
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+    )
     return (
-        sliced.join(sliced_pairs, ["run_id", "slice"])
-        .join(previous, ["previous_run_id", "sample_json"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("n_persisting"))
+        failures.withColumnRenamed("run_id", "smaller")
+        .withColumn("slice", F.pmod(F.hash("sample_json"), _SLICES))
+        .join(pairs, ["smaller", "slice"])
+        .join(failures.withColumnRenamed("run_id", "larger"), ["larger", "sample_json"], "semi")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("n_shared"))
     )
+
+
+def _sized(size: str, run_id: str) -> Column:
+    return F.struct(F.col(size).alias("size"), F.col(run_id).alias("id"))

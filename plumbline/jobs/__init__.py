@@ -1,6 +1,7 @@
 """Ready-made jobs for the warehouse of a power utility.
 
 Each is a function of a session and the folder that holds the tables, and returns a DataFrame.
-Jobs that store something do so in a new folder under ``spark.checkpoint.dir``. A constant
-``*_SQL`` beside a job states its result in DuckDB's SQL; the tests hold the job to it.
+Jobs that keep something take its folder as ``store`` and can be run on it again; by default they
+get a new one under ``spark.checkpoint.dir``. A constant ``*_SQL`` beside a job states its result
+in DuckDB's SQL; the tests hold the job to it.
 """

@@ -106,7 +106,7 @@ SELECT *, {sql.summary()} AS summary FROM (
 """
 
 
-def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate_publish(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the sound readings of days that pass, hold back other days, quarantine bad rows.
 
     The gate is applied twice, as after a scheduler's retry; the second time it writes nothing.
@@ -116,7 +116,7 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "kwh_null": F.col("kwh").isNotNull(),
         "voltage_range": voltage_is_good(),
     }
-    load, path = daily_readings(spark, data_dir), new_folder(spark, "gate")
+    load, path = daily_readings(spark, data_dir), store or new_folder(spark, "gate")
     apply_gate(load, "meter_reading", checks, "read_day", path)
     gated = apply_gate(load, "meter_reading", checks, "read_day", path)
     return count_outcomes(gated, "read_day")
@@ -135,17 +135,18 @@ FROM (
 """
 
 
-def late_rows_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows_recheck(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Duplicate verdicts per station and day, stored after one load and revised by the next.
 
     The second load is handed in twice, as after a scheduler's retry, and counts once.
     """
     rows = daily_readings(spark, data_dir)
-    path = new_folder(spark, "duplicate-status")
+    path = store or new_folder(spark, "duplicate-status")
     status = DuplicateStatus(spark, path, rows.schema, READING_KEY, "read_day", ["station_id"])
     first, second = split_history(rows)
-    for load, load_no in [(first, 1), (second, 2), (second, 2)]:
-        status.apply(load, load_no)
+    status.apply(first, 1, earlier=None)
+    for _ in range(2):
+        status.apply(second, 2, earlier=first)
     return status.read()
 
 

@@ -1,11 +1,17 @@
 """Reconciling the billing system's payments with their warehouse copy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs import sql_parts as sql
 from plumbline.jobs.utility import PAYMENT_COLUMNS, table
-from plumbline.operators.compare import compare_counts, compare_keyed, compare_rows, compare_totals
+from plumbline.operators.compare import (
+    compare_counts,
+    compare_keyed,
+    compare_rows,
+    compare_totals,
+    list_positions,
+)
 from plumbline.operators.sketches import estimate_overlap
 
 _COLUMNS = ", ".join(PAYMENT_COLUMNS)
@@ -23,13 +29,17 @@ def _sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def compare_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct payment row of either side, with a verdict and its positions as evidence."""
-    positions = {
-        name: F.array_join(F.col(name).cast("array<string>"), ",")
-        for name in ("rn_source", "rn_copy")
-    }
+    positions = {name: _as_text(F.col(name)) for name in ("rn_source", "rn_copy")}
     return compare_rows(*_sides(spark, data_dir)).withColumns(positions)
 
 
+def _as_text(span: Column) -> Column:
+    """Positions as ``4,5,6``, or as ``4..6`` if they are too many to list."""
+    listed, unlisted = list_positions(span)
+    as_range = F.concat(unlisted["first"], F.lit(".."), unlisted["last"])
+    return F.coalesce(F.array_join(listed.cast("array<string>"), ","), as_range)
+
+
 def _positions_sql(table_name: str, name: str) -> str:
     return f"""(SELECT {_COLUMNS}, string_agg(rn, ',' ORDER BY rn) AS {name}
         FROM (SELECT *, row_number() OVER (ORDER BY {_ORDER}) AS rn FROM {table_name})
@@ -45,7 +55,7 @@ FULL JOIN {_positions_sql("payment_copy", "rn_copy")} USING ({_COLUMNS})
 
 def compare_position_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison with nulls matching, and evidence that stays small for much-repeated rows."""
-    checked = compare_rows(*_sides(spark, data_dir), null_safe=True, list_positions=False)
+    checked = compare_rows(*_sides(spark, data_dir), null_safe=True)
     spans = [
         F.col(f"rn_{side}.{end}").alias(f"{end}_in_{side}")
         for side in ("source", "copy")

@@ -21,6 +21,7 @@ from plumbline.learning.volume import check_hourly_volume, learn_hourly_volume
 from plumbline.operators.duplicates import latest_per_key
 from plumbline.operators.skew import lookup
 from plumbline.sources.scratch import materialize, new_folder
+from plumbline.sources.tables import BatchTable
 
 FEBRUARY = Bounds("2024020100", "2024022923")
 MARCH = Bounds("2024030100", "2024033123")
@@ -31,22 +32,25 @@ PLAUSIBLE_USE = (0, 10)
 PROFILED_TABLES = ["meter_reading", "meter", "daily_usage", "payment"]
 
 
-def _store_items(learned: DataFrame, method_text: Column) -> DataFrame:
-    """Write learned limits with the rule item that applies them, and read them back."""
-    spark = learned.sparkSession
-    path = new_folder(spark, "learned-items")
-    learned.withColumn("method_text", method_text).write.parquet(path)
-    return spark.read.schema(learned.schema).parquet(path)
+def _store_items(learned: DataFrame, method_text: Column, store: str | None) -> DataFrame:
+    """Write learned limits with the rule item that applies them, and read them back.
 
+    Limits that are stored already stay, so later runs judge by the same ones.
+    """
+    spark, items = learned.sparkSession, learned.withColumn("method_text", method_text)
+    stored = BatchTable(spark, store or new_folder(spark, "learned-items"), items.schema)
+    stored.append(items, "limits")
+    return stored.read(["limits"]).drop("method_text")
 
-def learned_range_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def learned_range_limits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn limits of use per tariff, store them as rule items, and judge later readings."""
     tariffs = table(spark, data_dir, "meter").select("meter_id", "tariff")
     rows = readings(spark, data_dir).select("meter_id", "loaded_at", "kwh")
     history, later = (lookup(part, tariffs, ["meter_id"]) for part in split_history(rows))
     query = "select reading_id, kwh from meter_reading join meter using (meter_id) where tariff = "
     item = limits.constant_limit_item(F.concat(F.lit(query), limits.sql_literal("tariff")), "kwh")
-    stored = _store_items(limits.learn_constant_limits(history, "kwh", ["tariff"]), item)
+    stored = _store_items(limits.learn_constant_limits(history, "kwh", ["tariff"]), item, store)
     assessed = limits.apply_constant_limits(later, "kwh", ["tariff"], stored)
     return assessed.drop("n_undecided", "ratio")
 
@@ -67,14 +71,16 @@ GROUP BY tariff, n_train, lower_limit, upper_limit
 """
 
 
-def learned_relative_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_relative_limits(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Learn how use follows the forecast at each station, store it as formulas, and apply it."""
     y, x, by = "kwh", "forecast_kwh", ["station_id"]
     history, later = split_history(readings(spark, data_dir))
     training = history.where(F.col(y).between(*PLAUSIBLE_USE) & F.col(x).between(*PLAUSIBLE_USE))
     query = f"select reading_id, {y}, {x} from meter_reading where station_id = %d"
     item = limits.linear_limit_item(F.format_string(query, "station_id"), y, x)
-    stored = _store_items(limits.learn_linear_limits(training, y, x, by), item)
+    stored = _store_items(limits.learn_linear_limits(training, y, x, by), item, store)
     assessed = limits.apply_linear_limits(later, y, x, by, stored)
     return assessed.select(*stored.columns, "n_total", "n_unqualified")
 
@@ -110,22 +116,29 @@ def learned_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(date_tag, "n_rows", "expected", "result")
 
 
-def learned_fault_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_fault_ranking(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Score new readings by how likely technicians are to find a real fault in them."""
-    history, later = split_history(materialize(_first_deliveries(readings(spark, data_dir))))
+    rows = readings(spark, data_dir)
     reviews = table(spark, data_dir, "reading_review").where(F.col("is_fault").isNotNull())
     labels = latest_per_key(reviews, ["reading_id"], ["reviewed_at", "review_id", "is_fault"])
+    labels = materialize(labels.select("reading_id", "is_fault"))
+    history, _ = split_history(rows)
+    labelled = _first_deliveries(lookup(history, labels, ["reading_id"], "inner"), "is_fault")
 
-    features, path = _fault_features(), new_folder(spark, "fault-model")
-    is_trained = train_fault_model(history.join(labels, "reading_id"), features, "is_fault", path)
+    features, path = _fault_features(), store or new_folder(spark, "faults")
+    is_trained = train_fault_model(labelled, features, "is_fault", path)
     score = fault_score(features, path) if is_trained else F.lit(EVEN_ODDS)
+    _, later = split_history(_first_deliveries(rows))
     scored = later.select("reading_id", score.alias("score"))
     return scored.withColumn("flagged", F.col("score") >= EVEN_ODDS)
 
 
-def _first_deliveries(rows: DataFrame) -> DataFrame:
+def _first_deliveries(rows: DataFrame, *per_reading: str) -> DataFrame:
+    keys = ["reading_id", *per_reading]
     first = F.min(F.struct("loaded_at", "kwh", "forecast_kwh", *PHASES, "signal_dbm"))
-    return rows.groupBy("reading_id").agg(first.alias("first")).select("reading_id", "first.*")
+    return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
 
 
 def _fault_features() -> list[Column]:

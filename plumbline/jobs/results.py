@@ -60,11 +60,11 @@ GROUP BY station_code, check_result
 """
 
 
-def result_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_latest_status(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The newest verdict of every item, merged from loads that arrive out of order."""
     overview = table(spark, data_dir, "result_overview")
     is_old, is_new = F.col("run_date") < LOAD_CUTS[0], F.col("run_date") >= LOAD_CUTS[1]
-    status = LatestStatus(spark, new_folder(spark, "latest-status"))
+    status = LatestStatus(spark, store or new_folder(spark, "latest-status"))
     for in_load in (~is_old & ~is_new, is_new, is_old):
         status.merge(overview.where(in_load))
     return status.read()
@@ -122,12 +122,12 @@ FROM (
 """
 
 
-def result_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_retention(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Thin out a store of the detail rows, and report what became of each run's rows.
 
     Retention is applied twice, as on two nights; the second time there is nothing left to drop.
     """
-    store_path = new_folder(spark, "results")
+    store_path = store or new_folder(spark, "results")
     detail_table(spark, store_path).append(table(spark, data_dir, "result_detail"), "imported")
     retention = Retention(spark, store_path)
     for _ in range(2):

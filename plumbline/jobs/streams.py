@@ -4,6 +4,7 @@ The query stops after each delivery and restarts for the next. Every job returns
 read back at the end.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,15 @@ LATER_DELIVERY_CUTS = ["2024-03-11 12:30:00", "2024-03-21 12:30:00"]
 MAX_COPY_DELAY = timedelta(hours=24)
 
 
-def _replay(spark: SparkSession, cuts: list[str] = DELIVERY_CUTS) -> Replay:
-    return Replay(spark, new_folder(spark, "replay"), cuts)
+def _set_up(
+    spark: SparkSession, store: str | None, cuts: Sequence[str] = DELIVERY_CUTS
+) -> tuple[Replay, str]:
+    """The replay and the monitor's folder."""
+    path = store or new_folder(spark, "monitor")
+    return Replay(spark, path, cuts), path
 
 
-def stream_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_row_checks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give every arriving reading its voltage, forecast and null verdicts."""
     identity = ["reading_id", "loaded_at"]
     rows = readings(spark, data_dir).select(*identity, "kwh", "forecast_kwh", *PHASES)
@@ -46,7 +51,7 @@ def stream_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "relative_result": RANGE.result(use_meets_forecast()),
         "null_result": NULL.result(F.col("kwh").isNotNull()),
     }
-    replay, path = _replay(spark), new_folder(spark, "row-checks")
+    replay, path = _set_up(spark, store)
     stream = replay.stream(rows, "loaded_at")
     return replay.run(monitors.monitor_rows(stream, identity, results, path))
 
@@ -60,10 +65,12 @@ FROM meter_reading
 """
 
 
-def stream_hourly_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_assessment(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Keep a voltage verdict per hour of reading, revised whenever late rows come in."""
     rows = readings(spark, data_dir).select("read_at", "loaded_at", *PHASES)
-    replay, path = _replay(spark), new_folder(spark, "hourly-assessment")
+    replay, path = _set_up(spark, store)
     checked = RANGE.attach(replay.stream(rows, "loaded_at"), voltage_is_good())
     return replay.run(monitors.monitor_hours(checked, "read_at", path)).drop("n_undecided")
 
@@ -76,10 +83,12 @@ FROM meter_reading WHERE read_at IS NOT NULL GROUP BY hour_start
 """
 
 
-def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicate_keys(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Report the reading ids that are delivered more than once, however far apart."""
     rows = readings(spark, data_dir).select("reading_id", "loaded_at")
-    replay, path = _replay(spark), new_folder(spark, "repeated-keys")
+    replay, path = _set_up(spark, store)
     stream = replay.stream(rows, "loaded_at")
     return replay.run(monitors.monitor_repeats(stream, ["reading_id"], "loaded_at", path))
 
@@ -91,11 +100,11 @@ FROM meter_reading GROUP BY reading_id HAVING num > 1
 """
 
 
-def stream_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_missing_hours(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep each station's missing hours per day, closing gaps as late readings fill them."""
     stations = table(spark, data_dir, "station").select("station_id")
     rows = readings(spark, data_dir).select("station_id", "read_at", "loaded_at")
-    replay, path = _replay(spark), new_folder(spark, "completeness")
+    replay, path = _set_up(spark, store)
     stream = replay.stream(rows, "loaded_at")
     monitor = monitors.monitor_completeness(stream, "read_at", stations, DAYS, "read_day", path)
     return replay.run(monitor)
@@ -115,12 +124,14 @@ FROM expected LEFT JOIN seen USING (station_id, hour) GROUP BY station_id, read_
 """
 
 
-def stream_outlier_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_baseline(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Raise an alert for each new reading whose use is beyond its station's past fences."""
     rows = readings(spark, data_dir).select("reading_id", "station_id", "kwh", "loaded_at")
     history, later = split_history(rows)
-    fences = monitors.store_fences(history, "kwh", ["station_id"], new_folder(spark, "fences"))
-    replay, path = _replay(spark, LATER_DELIVERY_CUTS), new_folder(spark, "alerts")
+    replay, path = _set_up(spark, store, LATER_DELIVERY_CUTS)
+    fences = monitors.store_fences(history, "kwh", ["station_id"], f"{path}/fences")
     stream = replay.stream(later, "loaded_at").drop("loaded_at")
     return replay.run(monitors.monitor_outliers(stream, "kwh", ["station_id"], fences, path))
 
@@ -137,16 +148,16 @@ WHERE NOT {sql.IS_PAST} AND ({sql.is_low("kwh")} OR {sql.is_high("kwh")})
 """
 
 
-def stream_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_compare(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Flag the payments for which no equal copy reaches the warehouse within a day."""
-    replay = _replay(spark)
+    replay, path = _set_up(spark, store)
     comparison = ReplicaComparison(
         source=replay.stream(table(spark, data_dir, "payment"), "paid_at"),
         copy=replay.stream(table(spark, data_dir, "payment_copy"), "copied_at"),
         keys=["payment_id"],
         times=("paid_at", "copied_at"),
         max_delay=MAX_COPY_DELAY,
-        path=new_folder(spark, "replica"),
+        path=path,
     )
     replay.run(comparison.monitor)
     comparison.settle()

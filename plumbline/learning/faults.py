@@ -8,31 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import is_finite
+from plumbline.sources.folders import Folder
 from plumbline.sources.scratch import materialize
 
 # The score of a row about which nothing could be learned, and from which a row is flagged.
 EVEN_ODDS = 0.5
 
+_MODEL = "model"
+
 
 def train_fault_model(
     labelled: DataFrame, features: Sequence[Column], label: str, path: str
 ) -> bool:
-    """Fit a logistic regression of a boolean label and save it under a new ``path``.
+    """Fit a logistic regression of a boolean label and save it under ``path``.
 
-    Returns false, and saves nothing, if the labels lack one of the two classes.
+    A model that is saved there already stays. Returns false, and saves nothing, if the labels
+    lack one of the two classes.
     """
+    folder = Folder(labelled.sparkSession, path)
+    if (folder / _MODEL).exists():
+        return True
     values = F.array(*map(_usable, features)).alias("features")
     examples = materialize(labelled.select(values, F.col(label).cast("double").alias("label")))
     if examples.select("label").distinct().count() < 2:
         return False
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-    regression.fit(examples.withColumn("features", array_to_vector("features"))).save(path)
+    staged = folder.new_stage()
+    regression.fit(examples.withColumn("features", array_to_vector("features"))).save(staged.path)
+    staged.publish_as(folder / _MODEL)
     return True
 
 
 def fault_score(features: Sequence[Column], path: str) -> Column:
     """The fault probability under the saved model, as arithmetic that stays in generated code."""
-    model = LogisticRegressionModel.load(path)
+    model = LogisticRegressionModel.load(f"{path}/{_MODEL}")
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
     log_odds = sum((weight * _usable(value) for weight, value in terms), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import named, none_null
-from plumbline.functions.verdicts import COMPARE
+from plumbline.functions.verdicts import BASIS, COMPARE, RESULT
 from plumbline.operators.ranking import running_totals
 
 IS_SOURCE = "_is_source"
 
+# The longest list of positions that is put into one cell.
+MAX_LISTED_POSITIONS = 10_000_000
+
 
 def align_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows with their columns in the order of ``names``, which must be all of them."""
@@ -43,21 +46,14 @@ def compare_counts(source: DataFrame, copy: DataFrame) -> DataFrame:
     return distinct_rows.agg(*_side_counts("n_source", "n_copy")).withColumns(results)
 
 
-def compare_rows(
-    source: DataFrame,
-    copy: DataFrame,
-    names: Sequence[str] = ("source", "copy"),
-    null_safe: bool = False,
-    list_positions: bool = True,
-) -> DataFrame:
-    """Give each distinct row a verdict and, in ``rn_<name>``, its positions on either side.
+def compare_rows(source: DataFrame, copy: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Give each distinct row a verdict and its positions, ``rn_source`` and ``rn_copy``.
 
     A row on both sides appears once and is ``same``, however often it is repeated. Unless
     ``null_safe``, a row holding a null matches nothing and appears once for each side.
 
     Positions count from 1 in a side sorted by all columns, so those of a row are consecutive.
-    They are a list, or with ``list_positions=False`` a struct of ``first`` and ``last``, which
-    stays small when a row has millions of copies.
+    They come as a span, a struct of ``first`` and ``last``, or null if the row is not of that side.
     """
     columns = [named(name) for name in source.columns]
     counts = ["_n_source", "_n_copy"]
@@ -73,11 +69,20 @@ def compare_rows(
     )
     shown = F.col("_shows_source"), F.col("_shows_copy")
     positions = [
-        F.when(is_shown, _positions(count, list_positions)).alias(f"rn_{name}")
-        for is_shown, count, name in zip(shown, counts, names, strict=True)
+        F.when(is_shown, _span(count)).alias(name)
+        for is_shown, count, name in zip(shown, counts, ["rn_source", "rn_copy"], strict=True)
     ]
     checked = COMPARE.attach(lines, shown[0] & shown[1])
-    return checked.select(*columns, *positions, "result", "basis")
+    return checked.select(*columns, *positions, RESULT, BASIS)
+
+
+def list_positions(span: Column) -> tuple[Column, Column]:
+    """A span as the list of its positions, and the span itself where no cell could hold that list.
+
+    At most one of the two is not null.
+    """
+    fits = span["last"] - span["first"] < MAX_LISTED_POSITIONS
+    return F.when(fits, F.sequence(span["first"], span["last"])), F.when(~fits, span)
 
 
 def compare_totals(
@@ -135,12 +140,9 @@ def _shown(source: Column, copy: Column) -> Column:
     return F.struct(source.alias("_shows_source"), copy.alias("_shows_copy"))
 
 
-def _positions(count: str, as_list: bool) -> Column:
+def _span(count: str) -> Column:
     last = F.col(f"{count}_through")
-    first = last - F.col(count) + 1
-    if as_list:
-        return F.sequence(first, last)
-    return F.struct(first.alias("first"), last.alias("last"))
+    return F.struct((last - F.col(count) + 1).alias("first"), last.alias("last"))
 
 
 def _total(on_side: Column, amount: str) -> Column:

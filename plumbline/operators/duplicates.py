@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import ColumnOrName, as_column, named
 from plumbline.functions.verdicts import DUPLICATE
 from plumbline.operators.assessment import assess
-from plumbline.operators.skew import with_group_values
+from plumbline.operators.skew import lookup, with_group_values
+from plumbline.sources.scratch import materialize
 
 
 def count_equal_rows(sample: DataFrame, keys: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -49,12 +50,15 @@ def classify_repeats(sample: DataFrame, keys: Sequence[str], arrival: str) -> Da
     """One row per repeated key, with the ``kind`` of its repeats.
 
     ``copy``: all its rows are equal. ``resent``: they differ only in the ``arrival`` column.
-    ``conflict``: they contradict each other. Each step aggregates before it shuffles, so a key
-    with countless versions is never compared in one task.
+    ``conflict``: they contradict each other. The keys are counted first, so only the rows of
+    repeated ones are compared, and each step aggregates before it shuffles.
     """
+    counts = sample.groupBy(*map(named, keys)).agg(F.count("*").alias("_n"))
+    repeated_keys = materialize(counts.where(F.col("_n") > 1).drop("_n"))
+    repeats = lookup(sample, repeated_keys, keys, "left_semi")
+
     content = [named(name) for name in sample.columns if name != arrival]
-    first, last = f"first_{arrival}", f"last_{arrival}"
-    rows = sample.groupBy(*content, named(arrival)).agg(F.count("*").alias("_copies"))
+    rows = repeats.groupBy(*content, named(arrival)).agg(F.count("*").alias("_copies"))
     versions = rows.groupBy(*content).agg(
         F.sum("_copies").alias("_copies"),
         F.count("*").alias("_arrivals"),
@@ -63,15 +67,14 @@ def classify_repeats(sample: DataFrame, keys: Sequence[str], arrival: str) -> Da
     )
     n_distinct_rows, n_versions = F.sum("_arrivals"), F.count("*")
     kind = F.when(n_distinct_rows == 1, "copy").when(n_versions == 1, "resent")
-    per_key = versions.groupBy(*map(named, keys)).agg(
+    return versions.groupBy(*map(named, keys)).agg(
         F.sum("_copies").alias("num"),
         n_distinct_rows.alias("n_distinct_rows"),
         n_versions.alias("n_versions"),
         kind.otherwise("conflict").alias("kind"),
-        F.min("_first").alias(first),
-        F.max("_last").alias(last),
+        F.min("_first").alias(f"first_{arrival}"),
+        F.max("_last").alias(f"last_{arrival}"),
     )
-    return per_key.where(F.col("num") > 1)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import named
 from plumbline.functions.verdicts import BASIS, RESULT
 
 # Spark's default formats would cut timestamps to milliseconds.
@@ -16,21 +15,19 @@ _JSON_OPTIONS = {
 }
 
 
-def wrap(
-    checked: DataFrame, field_names: Sequence[str] | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
+def wrap(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each checked row as ``sample_json``, ``check_result`` and ``basis``, after ``keep``.
 
-    The JSON object holds all other columns in order and leaves out nulls. ``field_names``
-    replaces their names.
+    The result and the basis are the last two columns. The JSON object holds all others in order,
+    whatever their names, and leaves out nulls.
     """
-    columns = [name for name in checked.columns if name not in (RESULT, BASIS)]
-    names = columns if field_names is None else field_names
-    fields = [named(column).alias(name) for column, name in zip(columns, names, strict=True)]
-    return checked.select(
-        *map(named, keep),
+    names = checked.columns[:-2]
+    places = [f"c{index}" for index in range(len(names))]
+    fields = [F.col(place).alias(name) for place, name in zip(places, names)]
+    return checked.toDF(*places, "check_result", BASIS).select(
+        *[fields[names.index(name)] for name in keep],
         F.to_json(F.struct(*fields), _JSON_OPTIONS).alias("sample_json"),
-        F.col(RESULT).alias("check_result"),
+        "check_result",
         BASIS,
     )
 

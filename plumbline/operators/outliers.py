@@ -20,6 +20,7 @@ from plumbline.operators.quantiles import (
     rank_values,
     value_at,
 )
+from plumbline.operators.selection import select_quantiles
 from plumbline.operators.skew import lookup
 from plumbline.sources.local import local_table
 from plumbline.sources.scratch import materialize
@@ -59,14 +60,10 @@ def check_outliers(
     The quartiles are exact unless ``relative_error`` allows their ranks to be off by that share.
     They are computed by this call, once, so every row and every later action sees the same ones.
     """
-    if relative_error is None:
-        quartiles = exact_quantiles(sample, column, QUARTILES, by)
-    else:
-        quartiles = approximate_quantiles(sample, column, QUARTILES, relative_error, by)
     if by:
-        rows = lookup(sample, materialize(quartiles.drop("n_values")), by)
+        rows = lookup(sample, _quartiles_per_group(sample, column, by, relative_error), by)
     else:
-        (found,) = quartiles.collect()
+        found = _quartiles(sample, column, relative_error)
         rows = sample.withColumns({name: F.lit(found[name]).cast("double") for name in QUARTILES})
     return check_fences(rows, column, *fences(F.col("q1"), F.col("q3")))
 
@@ -124,6 +121,24 @@ def trim_outliers(sample: DataFrame, column: ColumnOrName) -> DataFrame:
     return local_table(sample.sparkSession, _TRIM_SCHEMA, passes)
 
 
+def _quartiles(
+    sample: DataFrame, column: ColumnOrName, relative_error: float | None
+) -> dict[str, float | None]:
+    if relative_error is None:
+        return select_quantiles(sample, column, QUARTILES)
+    return approximate_quantiles(sample, column, QUARTILES, relative_error).first().asDict()
+
+
+def _quartiles_per_group(
+    sample: DataFrame, column: ColumnOrName, by: Sequence[str], relative_error: float | None
+) -> DataFrame:
+    if relative_error is None:
+        quartiles = exact_quantiles(sample, column, QUARTILES, by)
+    else:
+        quartiles = approximate_quantiles(sample, column, QUARTILES, relative_error, by)
+    return materialize(quartiles.drop("n_values"))
+
+
 def _ranks_between(ranked: DataFrame, lower: float, upper: float) -> tuple[int | None, int | None]:
     inside = ranked.where(F.col("value").between(lower, upper))
     ((first, last),) = inside.agg(F.min("first_rank"), F.max("last_rank")).collect()

@@ -56,13 +56,18 @@ def running_totals(
     so_far = piece.orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for weight in weights:
-        before, total = F.col(f"_{weight}_before"), F.col(f"_{weight}_total")
-        totals[f"{weight}_through"] = F.sum(weight).over(so_far) + F.coalesce(before, F.lit(0))
-        totals[f"{weight}_total"] = F.coalesce(total, F.sum(weight).over(piece))
-
-    carried = F.broadcast(_totals_of_split_groups(ranged, by, weights))
-    joined = join_on(ranged, carried, [_PART, *by], "left")
-    return joined.withColumns(totals).select(*map(named, [*rows.columns, *totals]))
+        totals[f"{weight}_through"] = F.sum(weight).over(so_far)
+        totals[f"{weight}_total"] = F.sum(weight).over(piece)
+
+    n_parts = ranged.rdd.getNumPartitions()
+    if n_parts > 1:
+        carried = F.broadcast(_totals_of_split_groups(ranged, by, weights))
+        # Hashing the partition numbers for the window would put several into one task.
+        ranged = join_on(ranged.repartitionById(n_parts, _PART), carried, [_PART, *by], "left")
+        for weight in weights:
+            totals[f"{weight}_through"] += F.coalesce(f"_{weight}_before", F.lit(0))
+            totals[f"{weight}_total"] = F.coalesce(f"_{weight}_total", totals[f"{weight}_total"])
+    return ranged.withColumns(totals).select(*map(named, [*rows.columns, *totals]))
 
 
 def _totals_of_split_groups(

@@ -6,6 +6,7 @@ them by broadcast. The sample only decides which way a row takes, never its resu
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,8 @@ from pyspark.sql import types as T
 from plumbline.functions.columns import named
 from plumbline.sources.scratch import materialize
 
-# A key is hot from about HOT_KEY_ROWS rows. Only the MAX_HOT_KEYS largest are treated so, which
-# bounds the broadcast. The others are shuffled, and each holds under 1/MAX_HOT_KEYS of the rows.
+# A key is hot from about HOT_KEY_ROWS rows. Only the MAX_HOT_KEYS largest are treated so. The
+# others are shuffled, and each holds under 1/MAX_HOT_KEYS of the rows.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 5_000
 
@@ -37,24 +38,25 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, and tell whether it is small enough to broadcast."""
-    variable_parts = [
-        F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
-        for field in table.schema
-        if not isinstance(field.dataType, _FIXED_WIDTH)
-    ]
-    row_bytes = sum(variable_parts, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
-    ((size,),) = table.agg(F.sum(row_bytes)).collect()
+    ((size,),) = table.agg(F.sum(_row_bytes(table))).collect()
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys, fixed and marked for broadcast; ``None`` if there are none, as is usual."""
-    columns = [named(key) for key in keys]
+    """The hottest keys that fit a broadcast, marked for it; ``None`` if there are none."""
+    columns, n_drawn = [named(key) for key in keys], F.col("_n_drawn")
     drawn = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=1)
-    counts = drawn.groupBy(*columns).agg(F.count("*").alias("_drawn"))
-    frequent = counts.where(F.col("_drawn") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-    hottest = materialize(frequent.orderBy(F.desc("_drawn")).limit(MAX_HOT_KEYS).drop("_drawn"))
-    return None if hottest.isEmpty() else F.broadcast(hottest)
+    counts = drawn.groupBy(*columns).agg(F.count("*").alias("_n_drawn"))
+    frequent = counts.where(n_drawn >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+    # Materialized so that every branch and every retried task splits the rows alike.
+    hottest = materialize(frequent.orderBy(n_drawn.desc()).limit(MAX_HOT_KEYS))
+
+    sizes = sorted(hottest.select(n_drawn, _row_bytes(hottest)).collect(), reverse=True)
+    if not sizes:
+        return None
+    totals = accumulate(size for _, size in sizes)
+    too_rare = next((n for (n, _), total in zip(sizes, totals) if total > MAX_BROADCAST_BYTES), 0)
+    return F.broadcast(hottest.where(n_drawn > too_rare).select(*columns))
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -75,22 +77,31 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return cold_rows.withColumns(windowed).unionByName(hot_rows)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a ``table`` that has at most one row per key; null equals null.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a ``table`` that has at most one row per key, as ``join_on`` does.
 
     A table that is measured and found small is broadcast. Of a larger one only the rows of hot
     keys are. It is read more than once, so pass a scan or a materialized result.
     """
     if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, "left")
+        return join_on(rows, F.broadcast(table), keys, how)
     hot = hot_keys(rows, keys)
     if hot is None:
-        return join_on(rows, table, keys, "left")
+        return join_on(rows, table, keys, how)
 
     hot_rows, cold_rows = _split(rows, hot, keys)
     hot_values = F.broadcast(join_on(table, hot, keys, "left_semi"))
-    hot_rows = join_on(hot_rows, hot_values, keys, "left")
-    return join_on(cold_rows, table, keys, "left").unionByName(hot_rows)
+    hot_rows = join_on(hot_rows, hot_values, keys, how)
+    return join_on(cold_rows, table, keys, how).unionByName(hot_rows)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    variable_parts = [
+        F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    return sum(variable_parts, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
 
 
 def _split(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -25,20 +25,18 @@ def apply_gate(
 ) -> DataFrame:
     """Store every row of a load under exactly one ``outcome``, and return them as read back.
 
-    A row for which some of ``checks`` is not true is ``quarantined``, with their names in
-    ``failed_checks``. Other rows are ``published`` if their ``day`` passes, and else ``held``.
+    A row for which some of ``checks`` is not true is ``quarantined``, and ``failed_checks``
+    joins their names by commas. Others are ``published`` if their ``day`` passes, else ``held``.
 
     The three outputs, ``batch=<load_name>/outcome=<outcome>/<day>=<value>/``, are written in one
     pass without shuffling the rows and appear together. A load that is stored is left as it is.
     """
-    failed_checks = F.array_compact(
-        F.array(*[F.when(~is_good.eqNullSafe(True), name) for name, is_good in checks.items()])
-    )
-    rows = load.withColumn("failed_checks", failed_checks)
+    failures = [F.when(~is_good.eqNullSafe(True), name) for name, is_good in checks.items()]
+    rows = load.withColumn("failed_checks", F.concat_ws(",", *failures))
     schema = rows.withColumn("outcome", F.lit(PUBLISHED)).schema
     outputs = BatchTable(load.sparkSession, path, schema, ["outcome", day])
     if not outputs.has(load_name):
-        is_bad = F.size("failed_checks") > 0
+        is_bad = F.col("failed_checks") != ""
         passes = summary(F.count_if(is_bad), F.count("*"), tolerance) == PASSED
         days = materialize(rows.groupBy(day).agg(passes.alias("_passes")))
         outcome = F.when(is_bad, QUARANTINED).when(F.col("_passes"), PUBLISHED).otherwise(HELD)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumbline.bounds import Bounds
 from plumbline.functions.verdicts import ERROR, RESULT, TOLERANCE
 from plumbline.operators.assessment import assess
+from plumbline.operators.envelope import wrap
 from plumbline.plans.failures import ItemError, blaming_the_query
 from plumbline.plans.items import FIELD_NAMES, Item
 from plumbline.plans.routes import RunSql, check_item
@@ -39,10 +40,10 @@ def preview_rules(
 
     def plan(item: Item, bounds: Bounds) -> DataFrame | ItemError:
         try:
-            checked = check_item(item, bounds, sql or spark.sql)
+            detail = wrap(check_item(item, bounds, sql or spark.sql))
         except ItemError as error:
             return error
-        return assess(checked.withColumnRenamed("check_result", RESULT), tolerance=tolerance)
+        return assess(detail.withColumnRenamed("check_result", RESULT), tolerance=tolerance)
 
     def preview_sample(stored: list[tuple[Item, Bounds]]) -> list[dict]:
         plans = [plan(item, bounds) for item, bounds in stored]

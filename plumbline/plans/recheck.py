@@ -10,18 +10,16 @@ from plumbline.operators.duplicates import assess_key_counts
 from plumbline.operators.skew import lookup
 from plumbline.sources.local import as_struct
 from plumbline.sources.scratch import materialize
-from plumbline.sources.tables import BatchTable, KeyedTable
+from plumbline.sources.tables import KeyedTable
 
-_COUNT_FIELDS = "load_no int, num bigint"
 _STATUS_FIELDS = """n_total bigint, n_unqualified bigint, summary string,
-    first_load_no int, last_load_no int"""
+    last_change string, load_no bigint"""
 
 
 class DuplicateStatus:
-    """A stored duplicate verdict per ``day`` and group of ``by``, over all loads so far.
+    """A stored duplicate verdict per ``day`` and group of ``by``, for a table that grows by loads.
 
-    Each load's key counts are kept by day. A later load therefore reads only the days it
-    touches, and rechecks and upserts only the groups it touches. ``schema`` is that of a load.
+    ``schema`` is that of the table. A load rechecks and upserts only the groups that it touches.
     """
 
     def __init__(
@@ -36,50 +34,38 @@ class DuplicateStatus:
         self._day = day
         self._groups = [*by, day]
         self._keys = list(dict.fromkeys([*self._groups, *keys]))
-        counts = StructType([*[schema[name] for name in self._keys], *as_struct(_COUNT_FIELDS)])
         status = StructType([*[schema[name] for name in self._groups], *as_struct(_STATUS_FIELDS)])
-        self._counts = BatchTable(spark, f"{path}/key_counts", counts, [day])
-        self._status = KeyedTable(spark, f"{path}/status", status, self._groups)
+        self._status = KeyedTable(spark, path, status, self._groups)
 
-    def apply(self, load: DataFrame, load_no: int) -> None:
-        """Take in a load. Loads are numbered upward, and applying one again changes nothing."""
-        batch = f"load-{load_no}"
+    def apply(self, load: DataFrame, load_no: int, earlier: DataFrame | None) -> None:
+        """Take in a load; ``earlier`` holds the rows of all loads before it, if there are any.
+
+        Loads are numbered upward, and applying one again changes nothing. If ``earlier`` is
+        partitioned by day, only the days that the load touches are read.
+        """
         if load_no <= self._status.version:
-            if not self._counts.has(batch):
-                raise ValueError(f"load {load_no} comes after load {self._status.version}")
             return
-        counts = load.groupBy(*self._keys).agg(F.count("*").alias("num"))
-        counts = counts.withColumn("load_no", F.lit(load_no)).hint("rebalance", self._day)
-        self._counts.append(counts, batch)
-        touched = materialize(self._counts.read([batch]).select(*self._groups).distinct())
-        self._status.upsert(self._recheck(touched), load_no)
+        rows = load.select(*self._keys, F.lit(True).alias("_is_new"))
+        if earlier is not None:
+            touched = self._touched(earlier.select(*self._keys), load)
+            rows = rows.unionByName(touched.withColumn("_is_new", F.lit(False)))
+
+        all_new = F.bool_and("_is_new")
+        counts = rows.groupBy(*self._keys).agg(F.count("*").alias("num"), all_new.alias("_is_new"))
+        change = F.when(all_new, "inserted").otherwise("updated")
+        verdicts = assess_key_counts(counts, self._groups, last_change=change)
+        self._status.upsert(verdicts.withColumn("load_no", F.lit(load_no).cast("long")), load_no)
 
     def read(self) -> DataFrame:
         """The verdicts. ``last_change`` tells if the last load inserted, updated or kept each."""
-        last_load = self._status.version
-        last_change = (
-            F.when(F.col("first_load_no") == last_load, "inserted")
-            .when(F.col("last_load_no") == last_load, "updated")
-            .otherwise("kept")
-        )
-        status = self._status.read().withColumn("last_change", last_change)
-        return status.drop("first_load_no", "last_load_no")
+        is_from_last_load = F.col("load_no") == self._status.version
+        last_change = F.when(is_from_last_load, F.col("last_change")).otherwise("kept")
+        return self._status.read().withColumn("last_change", last_change).drop("load_no")
 
-    def _recheck(self, touched: DataFrame) -> DataFrame:
-        # One value per partition folder; as literals they prune the scan.
-        days = [day for (day,) in touched.select(self._day).distinct().collect()]
+    def _touched(self, earlier: DataFrame, load: DataFrame) -> DataFrame:
+        groups = materialize(load.select(*self._groups).distinct())
+        # The calendar bounds their number, and as literals they prune the scan.
+        days = [day for (day,) in groups.select(self._day).distinct().collect()]
         day = F.col(self._day)
-        stored = self._counts.read().where(day.isin(days) | (day.isNull() & F.lit(None in days)))
-        stored = lookup(stored, touched.withColumn("_touched", F.lit(True)), self._groups)
-        keys = (
-            stored.where("_touched")
-            .groupBy(*self._keys)
-            .agg(
-                F.sum("num").alias("num"),
-                F.min("load_no").alias("_first"),
-                F.max("load_no").alias("_last"),
-            )
-        )
-        return assess_key_counts(
-            keys, self._groups, first_load_no=F.min("_first"), last_load_no=F.max("_last")
-        )
+        on_those_days = earlier.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
+        return lookup(on_those_days, groups, self._groups, "left_semi")

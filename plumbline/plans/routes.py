@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 
 from plumbline import operators
 from plumbline.bounds import Bounds
+from plumbline.functions.columns import ColumnOrName
 from plumbline.functions.formulas import parse_number
 from plumbline.functions.verdicts import BASIS, RESULT
-from plumbline.operators.compare import align_columns
-from plumbline.operators.envelope import wrap
+from plumbline.operators.compare import align_columns, list_positions
 from plumbline.plans import items
 from plumbline.plans.failures import ItemError, blaming_the_query, describe
 from plumbline.plans.items import Item
@@ -23,7 +23,7 @@ _NUMBER_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.NullType)
 
 
 def check_item(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
-    """The item's checked rows as ``sample_json``, ``check_result`` and ``basis``.
+    """The item's checked rows: its sample, the fields its route adds, ``result`` and ``basis``.
 
     Raises ``ItemError`` if the item is invalid or doesn't fit its tables, sample or bounds.
     """
@@ -69,10 +69,10 @@ class _Sample:
                 raise ValueError(f"a column of type {data_type.simpleString()} holds no numbers")
         return self.objects
 
-    def wrap(self, checked: DataFrame, **added: str) -> DataFrame:
-        """The envelope of the sample's columns under their own names, then of ``added`` ones."""
-        fields = checked.select(*self.columns, *added, RESULT, BASIS)
-        return wrap(fields, [*self._names, *added.values()])
+    def restore(self, checked: DataFrame, *added: ColumnOrName) -> DataFrame:
+        """The sample's columns under their own names, then the ``added`` ones and the verdict."""
+        own = [F.col(column).alias(name) for column, name in zip(self.columns, self._names)]
+        return checked.select(*own, *added, RESULT, BASIS)
 
 
 def _object_names(item: Item, count: int | None) -> list[str]:
@@ -89,14 +89,14 @@ def _sample(item: Item, bounds: Bounds, sql: RunSql, objects: int | None) -> _Sa
 def _constant_range(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=None)
     limits = parse_number(item.lower_limit), parse_number(item.upper_limit)
-    return sample.wrap(operators.check_range(sample.rows, sample.numbers(), *limits))
+    return sample.restore(operators.check_range(sample.rows, sample.numbers(), *limits))
 
 
 def _relative_range(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=2)
     y, x = sample.numbers()
     limits = item.lower_limit, item.upper_limit
-    return sample.wrap(operators.check_relative_range(sample.rows, [y], x, *limits))
+    return sample.restore(operators.check_relative_range(sample.rows, [y], x, *limits))
 
 
 def _wave(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
@@ -104,22 +104,22 @@ def _wave(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=1)
     (y,) = sample.numbers()
     checked = operators.check_wave(sample.rows, earlier.rows, y, item.lower_limit, item.upper_limit)
-    return sample.wrap(checked, rn="rn")
+    return sample.restore(checked, "rn")
 
 
 def _nulls(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=1)
-    return sample.wrap(operators.check_nulls(sample.rows, *sample.objects))
+    return sample.restore(operators.check_nulls(sample.rows, *sample.objects))
 
 
 def _outliers(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=1)
-    return sample.wrap(operators.check_outliers(sample.rows, *sample.numbers()))
+    return sample.restore(operators.check_outliers(sample.rows, *sample.numbers()))
 
 
 def _duplicate_rows(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _Sample(query_sample(item.check_content, bounds, sql))
-    return sample.wrap(operators.check_duplicates(sample.rows), num="num")
+    return sample.restore(operators.check_duplicates(sample.rows), "num")
 
 
 def _duplicate_keys(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
@@ -127,24 +127,28 @@ def _duplicate_keys(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
         raise ValueError("the object names no key")
     rows = query_sample(item.check_content, bounds, sql)
     sample = _Sample(rows, item.check_object.split(","), expressions=True)
-    return sample.wrap(operators.check_duplicates(sample.rows, sample.objects), num="num")
+    return sample.restore(operators.check_duplicates(sample.rows, sample.objects), "num")
 
 
 def _missing_dates(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=1)
     checked = operators.check_missing_dates(sample.rows, *sample.objects, bounds)
-    return wrap(checked, ["dateTag", "tag"])
+    return checked.withColumnRenamed("date_tag", "dateTag")
 
 
 def _comparison(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
-    source_name, copy_name = _object_names(item, 2)
-    if source_name == copy_name:
+    names = _object_names(item, 2)
+    if names[0] == names[1]:
         raise ValueError(f"object {item.check_object!r} must name two different sides")
     first = query_sample(item.check_content, bounds, sql)
     second = align_columns(query_sample(item.second_content, bounds, sql), first.columns)
+
+    evidence = []
+    for name, span in zip(names, ["rn_source", "rn_copy"]):
+        listed, unlisted = list_positions(F.col(span))
+        evidence += [listed.alias(f"rn_{name}"), unlisted.alias(f"span_{name}")]
     source = _Sample(first)
-    checked = operators.compare_rows(source.rows, _Sample(second).rows)
-    return source.wrap(checked, rn_source=f"rn_{source_name}", rn_copy=f"rn_{copy_name}")
+    return source.restore(operators.compare_rows(source.rows, _Sample(second).rows), *evidence)
 
 
 ROUTES: dict[items.Route, Callable[[Item, Bounds, RunSql], DataFrame]] = {

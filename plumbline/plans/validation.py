@@ -1,9 +1,9 @@
 """Reading the control tables: which items are sound, and which dates each rule covers."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import fields
+from collections.abc import Mapping
+from dataclasses import fields, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.bounds import DEFAULT_END, DEFAULT_START, Bounds
@@ -14,6 +14,7 @@ from plumbline.functions.json import parse_object
 from plumbline.plans.items import COMPARISON, CONSTANT_RANGE, FIELD_NAMES, OK, Item
 from plumbline.plans.routes import ROUTES
 from plumbline.sources.control import ControlTables
+from plumbline.sources.local import local_table
 
 _ROUTE_FIELDS = ["check_category", "check_method", "check_scene"]
 _LIMIT_FIELDS = ["lower_limit", "upper_limit"]
@@ -26,28 +27,39 @@ def validate_items(
 
     Only the text is examined. Whether its SQL and bounds work shows when the item is run.
     """
-    schema = ", ".join(f"`{name}` string" for name in field_names.values())
-    parts = {part: F.col("_parsed")[name] for part, name in field_names.items()}
-    parsed = control.items.withColumn("_parsed", parse_object("method_text", schema))
-    parsed = parsed.withColumns(parts)
-
-    has_limits = F.col("check_method") == CONSTANT_RANGE.method
-    lacks_field = (
-        ~none_null([*_ROUTE_FIELDS, "check_content", "check_object"])
-        | (has_limits & ~none_null(_LIMIT_FIELDS))
-        | ((F.col("check_method") == COMPARISON.method) & F.col("second_content").isNull())
-    )
-    is_known_route = F.array(*_ROUTE_FIELDS).isin([F.lit(list(route)) for route in ROUTES])
+    items = _read_texts(control.items, field_names)
+    # Each different pair of limits is put to the code that compiles them: there is one grammar.
+    limits = items.where(F.col("_limits").isNotNull()).select("_limits").distinct().collect()
+    refused = [F.lit(texts) for (texts,) in limits if not _are_readable(*texts)]
     status = (
         F.when(F.col("rule_name").isNull(), "no_rule")
-        .when(F.col("_parsed").isNull(), "bad_json")
-        .when(lacks_field, "missing_field")
-        .when(~is_known_route, "unknown_route")
-        .when(has_limits & _has_unreadable_limit(parsed), "bad_limit")
-        .otherwise(OK)
+        .when(F.col("_limits").isin(refused), "bad_limit")
+        .otherwise(F.col("status"))
+    )
+    return items.join(control.rules, "rule_id", "left").select(
+        "rule_item_id", "rule_id", "rule_name", *field_names, status.alias("status")
     )
-    items = parsed.join(control.rules, "rule_id", "left").withColumn("status", status)
-    return items.select("rule_item_id", "rule_id", "rule_name", *field_names, "status")
+
+
+def load_items(
+    control: ControlTables, field_names: Mapping[str, str] = FIELD_NAMES
+) -> list[tuple[Item, Bounds]]:
+    """The validated items that belong to a rule, in order, each with that rule's bounds."""
+    rows = _read_texts(control.items, field_names).join(stored_bounds(control), "rule_id").collect()
+    rows.sort(key=lambda row: row.rule_item_id)
+    return [(_item(row), Bounds(row.start_date, row.end_date)) for row in rows]
+
+
+def parse_item(
+    spark: SparkSession,
+    method_text: str,
+    rule_name: str = "ad hoc",
+    field_names: Mapping[str, str] = FIELD_NAMES,
+) -> Item:
+    """Validate an item that is handed in as JSON instead of being stored."""
+    row = {"rule_item_id": 1, "rule_name": rule_name, "method_text": method_text}
+    table = local_table(spark, "rule_item_id bigint, rule_name string, method_text string", [row])
+    return _item(_read_texts(table, field_names).first())
 
 
 def stored_bounds(control: ControlTables) -> DataFrame:
@@ -62,18 +74,6 @@ def stored_bounds(control: ControlTables) -> DataFrame:
     )
 
 
-def load_items(
-    control: ControlTables, field_names: Mapping[str, str] = FIELD_NAMES
-) -> list[tuple[Item, Bounds]]:
-    """The validated items that belong to a rule, in order, each with that rule's bounds."""
-    items = validate_items(control, field_names)
-    rows = items.join(stored_bounds(control).drop("rule_name"), "rule_id").collect()
-    return [
-        (Item(*[row[part.name] for part in fields(Item)]), Bounds(row.start_date, row.end_date))
-        for row in sorted(rows, key=lambda row: row.rule_item_id)
-    ]
-
-
 def resolve_bounds(control: ControlTables) -> DataFrame:
     """Every rule's bounds as digits, their ``grain`` and length, and the bounds one period earlier.
 
@@ -101,24 +101,41 @@ def _digits(period: Column, grain: Grain) -> Column:
     return F.format_string("%08d" if grain is Grain.DAY else "%010d", period_tag(period, grain))
 
 
-def _has_unreadable_limit(parsed: DataFrame) -> Column:
-    """Asks the code that compiles limits, once per distinct text, so there is only one grammar."""
-    limits = parsed.select(F.explode(F.array(*_LIMIT_FIELDS)).alias("text")).dropna().distinct()
-    texts = [row.text for row in limits.collect()]
-
-    def has_limit_refused_by(parse: Callable[[str], object]) -> Column:
-        refused = [text for text in texts if not _accepts(parse, text)]
-        return F.col("lower_limit").isin(refused) | F.col("upper_limit").isin(refused)
+def _read_texts(items: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
+    """Add the fields, the ``status`` so far, and the ``_limits`` that remain to be examined."""
+    schema = ", ".join(f"`{name}` string" for name in field_names.values())
+    parts = {part: F.col("_parsed")[name] for part, name in field_names.items()}
+    parsed = items.withColumn("_parsed", parse_object("method_text", schema)).withColumns(parts)
 
-    is_constant = F.col("check_scene") == CONSTANT_RANGE.scene
-    return F.when(is_constant, has_limit_refused_by(parse_number)).otherwise(
-        has_limit_refused_by(parse_formula)
+    has_limits = F.col("check_method") == CONSTANT_RANGE.method
+    lacks_field = (
+        ~none_null([*_ROUTE_FIELDS, "check_content", "check_object"])
+        | (has_limits & ~none_null(_LIMIT_FIELDS))
+        | ((F.col("check_method") == COMPARISON.method) & F.col("second_content").isNull())
+    )
+    is_known_route = F.concat_ws("/", *_ROUTE_FIELDS).isin(["/".join(route) for route in ROUTES])
+    status = (
+        F.when(F.col("_parsed").isNull(), "bad_json")
+        .when(lacks_field, "missing_field")
+        .when(~is_known_route, "unknown_route")
+        .otherwise(OK)
     )
+    limits = F.when(has_limits & (F.col("status") == OK), F.array("check_scene", *_LIMIT_FIELDS))
+    return parsed.withColumn("status", status).withColumn("_limits", limits).drop("_parsed")
+
+
+def _item(row: Row) -> Item:
+    item = Item(*[row[part.name] for part in fields(Item)])
+    if row["_limits"] and not _are_readable(*row["_limits"]):
+        return replace(item, status="bad_limit")
+    return item
 
 
-def _accepts(parse: Callable[[str], object], text: str) -> bool:
+def _are_readable(scene: str, *limits: str) -> bool:
+    parse = parse_number if scene == CONSTANT_RANGE.scene else parse_formula
     try:
-        parse(text)
+        for limit in limits:
+            parse(limit)
     except LimitError:
         return False
     return True

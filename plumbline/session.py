@@ -15,6 +15,9 @@ PARALLEL_ITEMS = 8
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Lets Spark remove an intermediate result once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The items of a rule have much generated code in common; the default cache is too small for it.

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.sources.local import local_table
 from plumbline.sources.scratch import materialize
-from plumbline.sources.tables import checked_batch_name
+from plumbline.sources.tables import Labels, checked_name, with_labels
 
 # Rows per insert batch and per fetch, and connections per write. The caller's options win.
 _WRITE_DEFAULTS = {"batchsize": "2000", "numPartitions": "8"}
@@ -65,12 +65,13 @@ class Database:
 
 
 class DatabaseTable:
-    """A database table that grows by batches, told apart by the value of ``batch_column``."""
+    """A database table that grows by batches, whose names are in the first of its ``columns``."""
 
-    def __init__(self, database: Database, name: str, batch_column: str):
+    def __init__(self, database: Database, name: str, columns: Sequence[str]):
         self._database = database
         self._name = name
-        self._batch_column = batch_column
+        self._columns = list(columns)
+        self._batch_column = columns[0]
 
     def has(self, batch: str) -> bool:
         """Whether any row of the batch is stored."""
@@ -88,14 +89,14 @@ class DatabaseTable:
         counts = self._database.query(statement).toDF(*columns, "count")
         return counts.withColumn("count", F.col("count").cast("long"))
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
         """Store the rows as one batch, in place of whatever an earlier attempt at it left.
 
         The rows are computed first: a failing query inserts nothing, and the few connections
         neither limit its parallelism nor wait for it. A task that is lost just after its commit
         inserts its rows twice, so the batch is counted and, if need be, written again.
         """
-        rows = materialize(rows)
+        rows = materialize(with_labels(rows, self._columns, labels))
         expected_size = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
             if self.has(batch):
@@ -113,6 +114,6 @@ class DatabaseTable:
             return answer.getLong(1)
 
     def _from(self, batches: Collection[str]) -> str:
-        names = ", ".join(f"'{checked_batch_name(batch)}'" for batch in batches)
+        names = ", ".join(f"'{checked_name(batch)}'" for batch in batches)
         condition = f"{self._database.quote(self._batch_column)} IN ({names})" if names else "1 = 0"
         return f"FROM {self._name} WHERE {condition}"

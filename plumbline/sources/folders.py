@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer. None of them deletes."""
 
+import uuid
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -31,6 +32,10 @@ class Folder:
         file_system, path = (self / pattern)._resolve()
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or [])
 
+    def new_stage(self) -> "Folder":
+        """An unused place inside this folder that Spark's readers ignore."""
+        return self / f"_staged-{uuid.uuid4().hex}"
+
     def publish_as(self, target: "Folder") -> None:
         """Give a finished folder its final name, which must be free."""
         file_system, path = self._resolve()

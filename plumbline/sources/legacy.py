@@ -16,6 +16,7 @@ from plumbline.functions import verdicts
 from plumbline.sources.control import ControlTables
 from plumbline.sources.database import Database
 from plumbline.sources.results import ERROR_SCHEMA, ResultStore, result_table
+from plumbline.sources.tables import Labels, with_labels
 
 # The layout's names for the JSON fields of an item and for the columns of both result tables.
 FIELD_NAMES = {
@@ -121,7 +122,8 @@ class _TranslatedTable:
     def has(self, batch: str) -> bool:
         return self._table.has(batch)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
+        rows = with_labels(rows, list(self._columns), labels)
         self._table.append(to_layout(rows, self._columns), batch)
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:

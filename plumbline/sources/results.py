@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.sources.database import Database, DatabaseTable
 from plumbline.sources.local import as_struct
-from plumbline.sources.tables import BatchTable
+from plumbline.sources.tables import BatchTable, Labels
 
 DETAIL_SCHEMA = """run_id string, sample_json string, check_result string, basis string,
     run_version string, run_date string, start_date string, end_date string"""
@@ -22,6 +22,12 @@ OVERVIEW_SCHEMA = """run_id string, rule_name string, check_category string, che
 ERROR_SCHEMA = """run_id string, rule_name string, rule_item_id bigint, status string,
     reason string, run_version string, run_date string, start_date string, end_date string"""
 
+# No filter gains from the least and greatest JSON text, and dictionaries serve the other columns.
+_DETAIL_WRITE_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 class ResultTable(Protocol):
     """What a rule run needs of a table, be it in files or in a database."""
@@ -29,7 +35,7 @@ class ResultTable(Protocol):
     def has(self, batch: str) -> bool:
         """Whether the batch has been written."""
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
         """Store a batch. Doing so again completes it and doubles nothing."""
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
@@ -41,11 +47,12 @@ class ResultTable(Protocol):
 
 @dataclass(frozen=True)
 class ResultStore:
-    """The three result tables."""
+    """The three result tables. If ``is_atomic``, no batch is ever visible in part."""
 
     detail: ResultTable
     overview: ResultTable
     errors: ResultTable
+    is_atomic: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> "ResultStore":
@@ -54,6 +61,7 @@ class ResultStore:
             detail=detail_table(spark, path),
             overview=BatchTable(spark, f"{path}/result_overview", OVERVIEW_SCHEMA),
             errors=BatchTable(spark, f"{path}/result_error", ERROR_SCHEMA),
+            is_atomic=True,
         )
 
     @classmethod
@@ -65,10 +73,15 @@ class ResultStore:
             errors=result_table(database, "result_error", ERROR_SCHEMA),
         )
 
+    def has_whole_detail(self, run_id: str) -> bool:
+        """Whether an earlier attempt is known to have stored all detail rows of the run."""
+        return self.is_atomic and self.detail.has(run_id)
+
 
 def detail_table(spark: SparkSession, store_path: str) -> BatchTable:
     """The detail of a store in files, partitioned by run date."""
-    return BatchTable(spark, f"{store_path}/result_detail", DETAIL_SCHEMA, ["run_date"])
+    path = f"{store_path}/result_detail"
+    return BatchTable(spark, path, DETAIL_SCHEMA, ["run_date"], _DETAIL_WRITE_OPTIONS)
 
 
 def result_table(
@@ -80,4 +93,4 @@ def result_table(
     """
     columns = as_struct(schema)
     database.create(name, columns, {code: "varchar(32)" for code in codes if code in columns.names})
-    return DatabaseTable(database, name, columns.names[0])
+    return DatabaseTable(database, name, columns.names)

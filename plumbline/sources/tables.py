@@ -6,29 +6,40 @@ folders and ``superseded()`` lists them; freeing their space is left to the tabl
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from plumbline.functions.columns import named
 from plumbline.sources.folders import Folder
 from plumbline.sources.local import as_struct, local_table
 
 BATCH = "batch"
 
-_BATCH_NAME = re.compile(r"[A-Za-z0-9._-]+")
+# Values that hold for all rows of a batch, by column name.
+Labels = Mapping[str, object]
+
+_SAFE_NAME = re.compile(r"[A-Za-z0-9._-]+")
 _REWRITE = "rewrite-"
 _REPLACED = "_replaced/partitions"
 _REPLACED_SCHEMA = "folder string"
 _SNAPSHOT = "-snapshot"
 
 
-def checked_batch_name(batch: str) -> str:
-    """The name, if it is safe to put into a path or an SQL statement."""
-    if not _BATCH_NAME.fullmatch(batch):
-        raise ValueError(f"batch name {batch!r} may hold only letters, digits, '.', '_' and '-'")
-    return batch
+def checked_name(name: str) -> str:
+    """The name of a batch or partition, if it is safe to put into a path or an SQL statement."""
+    if not _SAFE_NAME.fullmatch(name):
+        raise ValueError(f"name {name!r} may hold only letters, digits, '.', '_' and '-'")
+    return name
+
+
+def with_labels(rows: DataFrame, columns: Sequence[str], labels: Labels | None) -> DataFrame:
+    """A table's ``columns``: from ``rows`` where it has them, else from the ``labels``."""
+    lacking = {name: value for name, value in (labels or {}).items() if name not in rows.columns}
+    return rows.select(*[F.lit(lacking[c]).alias(c) if c in lacking else named(c) for c in columns])
 
 
 class BatchTable:
@@ -44,10 +55,12 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._partition_by = list(partition_by)
+        self._write_options = write_options or {}
         self._columns = as_struct(schema).names
         self._stored_schema = StructType([*as_struct(schema), StructField(BATCH, StringType())])
 
@@ -59,10 +72,10 @@ class BatchTable:
         """The names of the stored batches, sorted."""
         return [name.partition("=")[2] for name in self._root.names(f"{BATCH}={prefix}*")]
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
         """Store the rows as one batch, unless a batch of that name is stored already."""
         if not self.has(batch):
-            self._stage(rows).publish_as(self._folder(batch))
+            self._stage(rows, labels or {}).publish_as(self._folder(batch))
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or the rows that the given batches brought."""
@@ -91,7 +104,7 @@ class BatchTable:
         if not folders:
             return
         kept = rows.where(self._partition_folder().isin(folders) & ~condition.eqNullSafe(True))
-        staged = self._stage(kept.hint("rebalance", *self._partition_by))
+        staged = self._stage(kept.hint("rebalance", *self._partition_by), labels={})
         replaced = local_table(self._spark, _REPLACED_SCHEMA, [{"folder": f} for f in folders])
         replaced.coalesce(1).write.parquet((staged / _REPLACED).path)
         staged.publish_as(self._folder(_REWRITE + uuid.uuid4().hex))
@@ -105,15 +118,21 @@ class BatchTable:
         return sorted(row.folder for row in replaced.collect())
 
     def _folder(self, batch: str) -> Folder:
-        return self._root / f"{BATCH}={checked_batch_name(batch)}"
+        return self._root / f"{BATCH}={checked_name(batch)}"
 
     def _partition_folder(self) -> Column:
         names = [BATCH, *self._partition_by]
         return F.concat_ws("/", *[F.concat_ws("=", F.lit(name), name) for name in names])
 
-    def _stage(self, rows: DataFrame) -> Folder:
-        staged = self._root / f"_staged-{uuid.uuid4().hex}"
-        rows.select(*self._columns).write.partitionBy(self._partition_by).parquet(staged.path)
+    def _stage(self, rows: DataFrame, labels: Labels) -> Folder:
+        staged = target = self._root.new_stage()
+        # Writing straight into a partition that is known spares Spark from routing each row.
+        known = list(takewhile(labels.__contains__, self._partition_by))
+        for name in known:
+            target /= f"{name}={checked_name(str(labels[name]))}"
+        rows = with_labels(rows, self._columns, labels).drop(*known)
+        writer = rows.write.options(**self._write_options)
+        writer.partitionBy(self._partition_by[len(known) :]).parquet(target.path)
         return staged
 
     def _scan(self, folders: list[Folder]) -> DataFrame:

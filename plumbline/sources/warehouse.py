@@ -1,9 +1,8 @@
 """A folder of Parquet tables, each a file or directory named ``<table>.parquet``."""
 
 import re
-import threading
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +21,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, str(path))
         self._schemas = schemas or {}
-        self._views: set[str] = set()
-        self._views_lock = threading.Lock()
+        self._listed_once = cache(self.table)
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """All rows of a table."""
@@ -32,14 +30,15 @@ class Warehouse:
         return reader.parquet((self._folder / f"{name}{_SUFFIX}").path)
 
     def sql(self, query: str) -> DataFrame:
-        """Run a query, after making a temporary view of each of our tables that it mentions."""
+        """Run a query that may name our tables. It leaves no view behind in the session."""
         words = set(re.findall(r"\w+", query.lower()))
-        with self._views_lock:
-            for name in self._table_names:
-                if name.lower() in words and name not in self._views:
-                    self.table(name).createOrReplaceTempView(name)
-                    self._views.add(name)
-        return self.spark.sql(query)
+        names = [name for name in self._table_names if name.lower() in words]
+        if not names:
+            return self.spark.sql(query)
+        tables = {f"table_{name}": self._listed_once(name) for name in names}
+        definitions = ", ".join(f"`{name}` AS (TABLE {{table_{name}}})" for name in names)
+        escaped = query.replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {definitions} SELECT * FROM (\n{escaped}\n)", **tables)
 
     @cached_property
     def _table_names(self) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.sources.folders import Folder
+from plumbline.sources.tables import BatchTable
 from plumbline.streaming.sinks import Monitor
 
 
@@ -15,26 +16,29 @@ class Replay:
 
     The query is started for each delivery and stops when it has caught up, as a scheduled
     incremental job does. So every delivery but the first is a restart from the checkpoint.
+    Playing the same folder again delivers nothing twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, cuts: Sequence[str]):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._cuts = list(cuts)
-        self._feeds: list[tuple[DataFrame, Column, str]] = []
+        self._feeds: list[tuple[DataFrame, Column, BatchTable]] = []
 
     def stream(self, table: DataFrame, arrival: str) -> DataFrame:
         """The stream on which the table's rows will come in, by their ``arrival`` timestamp."""
-        landing = self._folder / f"landing-{len(self._feeds)}"
-        landing.create()
-        self._feeds.append((table, F.col(arrival), landing.path))
-        return self._spark.readStream.schema(table.schema).parquet(landing.path)
+        folder = self._folder / f"landing-{len(self._feeds)}"
+        folder.create()
+        landing = BatchTable(self._spark, folder.path, table.schema)
+        self._feeds.append((table, F.col(arrival), landing))
+        reader = self._spark.readStream.schema(table.schema)
+        return reader.parquet(folder.path, recursiveFileLookup=True)
 
     def run(self, monitor: Monitor) -> DataFrame:
         """Make every delivery, let the monitor work it off, and read back what it has stored."""
-        for since, until in pairwise([None, *self._cuts, None]):
+        for number, (since, until) in enumerate(pairwise([None, *self._cuts, None])):
             for table, arrival, landing in self._feeds:
-                table.where(_between(arrival, since, until)).write.parquet(landing, mode="append")
+                landing.append(table.where(_between(arrival, since, until)), str(number))
             monitor.catch_up()
         return monitor.read()
 

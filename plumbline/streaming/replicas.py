@@ -2,9 +2,10 @@
 
 A join of the two streams would have to hold every row in its state, as either side may be late
 by any amount. Here the rows seen are a Parquet table instead, and each batch reads just the
-stretch of event time that it can affect.
+days of event time that it can affect.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -13,13 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.columns import none_null
+from plumbline.functions.dates import Grain, time_period
 from plumbline.functions.verdicts import COMPARE, RESULT
 from plumbline.operators.compare import IS_SOURCE, stack_sides
-from plumbline.operators.skew import lookup
+from plumbline.operators.skew import with_group_values
 from plumbline.sources.tables import BatchTable, KeyedTable
 from plumbline.streaming.sinks import Monitor, checkpointed
 
 _TIME = "event_time"
+_DAY = "event_day"
+
+# A batch of up to this many rows revises only its own keys, whose hashes are broadcast. A larger
+# one revises its days as a whole.
+MAX_BROADCAST_KEYS = 100_000
 
 # A batch's upsert has the version batch * this; settlements take the numbers in between.
 _VERSIONS_PER_BATCH = 1_000_000
@@ -47,9 +54,12 @@ class ReplicaComparison:
         rows = stack_sides(
             source.withColumnRenamed(source_time, _TIME), copy.withColumnRenamed(copy_time, _TIME)
         )
+        # Rows without a time match nothing, so any day will do for them.
+        rows = rows.withColumn(_DAY, F.coalesce(time_period(_TIME, Grain.DAY), F.lit(0)))
         self._keys = list(keys)
         self._compared = [name for name in source.columns if name != source_time]
         self._max_delay = F.lit(max_delay)
+        self._days_of_delay = range(math.ceil(max_delay / timedelta(days=1)) + 1)
         self._time_type = rows.schema[_TIME].dataType
         self._seen = BatchTable(spark, f"{path}/seen", rows.schema)
         self._verdicts = KeyedTable(spark, f"{path}/findings", self._verdict_schema(rows), keys)
@@ -69,33 +79,36 @@ class ReplicaComparison:
     def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
         batch = str(batch_id)
         self._seen.append(rows, batch)
-        arrived = self._seen.read([batch])
-        span = arrived.agg(F.min(_TIME).cast("string"), F.max(_TIME).cast("string")).first()
-        first, last = (F.lit(moment).cast(self._time_type) for moment in span)
-
-        # New copies can only belong to source rows that are up to max_delay older.
-        seen, time, since = self._seen.read(), F.col(_TIME), first - self._max_delay
-        sources = seen.where(F.col(IS_SOURCE) & time.between(since, last))
-        sources = sources.union(arrived.where(F.col(IS_SOURCE) & time.isNull()))
-        copies = seen.where(~F.col(IS_SOURCE) & time.between(since, last + self._max_delay))
-        self._verdicts.upsert(self._judge(sources, copies), (batch_id + 1) * _VERSIONS_PER_BATCH)
-
-    def _judge(self, sources: DataFrame, copies: DataFrame) -> DataFrame:
-        time, copied_at = F.col(_TIME), F.col("copied_at")
-        complete = copies.where(none_null(self._compared))
-        pairs = lookup(
-            complete.select(*self._compared, time.alias("copied_at")),
-            sources.select(*self._compared, time),
-            self._compared,
+        verdicts = self._judge(self._affected_by(self._seen.read([batch])))
+        self._verdicts.upsert(verdicts, (batch_id + 1) * _VERSIONS_PER_BATCH)
+
+    def _affected_by(self, arrived: DataFrame) -> DataFrame:
+        """The source rows whose verdict may change, and all copies that can match them."""
+        per_day = dict(arrived.groupBy(_DAY).count().collect())
+        source_days = {day - delay for day in per_day for delay in self._days_of_delay}
+        copy_days = {day + delay for day in source_days for delay in self._days_of_delay}
+        rows = self._seen.read().where(
+            F.col(_DAY).isin(copy_days) & (~F.col(IS_SOURCE) | F.col(_DAY).isin(source_days))
         )
-        matches = pairs.where(copied_at.between(time, time + self._max_delay))
-        return (
-            sources.select(*self._keys, time)
-            .unionByName(matches.select(*self._keys, time, copied_at), allowMissingColumns=True)
-            .groupBy(*self._keys, time)
-            .agg(F.count(copied_at).alias("n_matches"), F.min(copied_at).alias("first_copied_at"))
-            .withColumn(RESULT, F.when(F.col("n_matches") > 0, COMPARE.good))
+        if sum(per_day.values()) > MAX_BROADCAST_KEYS:
+            return rows
+        key_hash = F.xxhash64(*self._keys)
+        arrived_keys = F.broadcast(arrived.select(key_hash.alias("_arrived")))
+        return rows.join(arrived_keys, key_hash == F.col("_arrived"), "left_semi")
+
+    def _judge(self, rows: DataFrame) -> DataFrame:
+        is_source, time, since = F.col(IS_SOURCE), F.col(_TIME), F.col("_since")
+        rows = rows.where(is_source | none_null(self._compared))
+        rows = with_group_values(rows, self._compared, _since=F.max(F.when(is_source, time)))
+        matched_at = F.when(~is_source & time.between(since, since + self._max_delay), time)
+        verdicts = rows.groupBy(*self._compared).agg(
+            F.bool_or(is_source).alias("_has_source"),
+            F.max(since).alias(_TIME),
+            F.count(matched_at).alias("n_matches"),
+            F.min(matched_at).alias("first_copied_at"),
         )
+        result = F.when(F.col("n_matches") > 0, COMPARE.good)
+        return verdicts.where("_has_source").withColumn(RESULT, result)
 
     def _verdict_schema(self, rows: DataFrame) -> StructType:
         schema = StructType([rows.schema[name] for name in [*self._keys, _TIME]])
