@@ -34,7 +34,7 @@ EXIT_BROKEN = 4
 Arguments = argparse.Namespace
 
 _VERDICT_COLUMNS = ["n_total", "n_unqualified", "reason", "summary"]
-_RUN_COLUMNS = ["run_id", "start_date", "end_date", *_VERDICT_COLUMNS]
+_RUN_COLUMNS = ["start_date", "end_date", "run_id", *_VERDICT_COLUMNS]
 
 _log = logging.getLogger(__name__)
 
@@ -162,8 +162,8 @@ def _mistake_in(args: Arguments) -> str | None:
 
 def _print_report(report: DataFrame, columns: Sequence[str]) -> int:
     """Print one line per item. The exit code follows from the last of the columns."""
-    outcomes = set()
-    for row in report.select("rule_name", "rule_item_id", *columns).sort("rule_item_id").collect():
+    lines, outcomes = report.select("rule_item_id", "rule_name", *columns), set()
+    for row in lines.sort(*lines.columns).collect():
         print(json.dumps(row.asDict(), ensure_ascii=False))
         outcomes.add(row[columns[-1]])
     if not outcomes or outcomes - {OK, PASSED, FAILED}:

@@ -11,9 +11,14 @@ from pyspark.sql import types as T
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The top-level column with this name, which may hold dots, spaces or backticks."""
-    return F.expr("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -43,3 +48,18 @@ def is_sortable(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.ArrayType):
         return is_sortable(data_type.elementType)
     return not isinstance(data_type, (T.MapType, T.VariantType))
+
+
+def as_key(value: Column, data_type: T.DataType) -> Column:
+    """A form of any value that Spark can compare: maps become sorted entries, variants text."""
+    if is_sortable(data_type):
+        return value
+    if isinstance(data_type, T.StructType):
+        fields = [as_key(value[field.name], field.dataType) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda element: as_key(element, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        entries = F.transform_values(value, lambda _, entry: as_key(entry, data_type.valueType))
+        return F.sort_array(F.map_entries(entries))
+    return F.to_json(value)

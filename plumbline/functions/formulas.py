@@ -86,8 +86,8 @@ def _max(*values: Column) -> Column:
         return values[0]
     greatest = F.greatest(*values)
     # Spark takes 0.0 and -0.0 for equal; their reciprocals tell them apart.
-    signed_zero = _reciprocal(F.greatest(*map(_reciprocal, values)))
-    return F.when(greatest == 0, signed_zero * 0.0).otherwise(greatest)
+    has_positive = F.greatest(*map(_reciprocal, values)) > 0
+    return F.when(greatest != 0, greatest).when(has_positive, 0.0).otherwise(-0.0)
 
 
 _OPERATORS = {

@@ -32,7 +32,7 @@ class Verdict:
         return F.elt(is_good.cast("int") + 1, F.lit(self.bad), F.lit(self.good))
 
     def attach(self, rows: DataFrame, is_good: Column) -> DataFrame:
-        """``rows`` followed by ``result`` and ``basis``, which replace those of an earlier check."""
+        """``rows`` followed by ``result`` and ``basis``, in place of any earlier ones."""
         judged = rows.withColumn("_is_good", is_good).drop(RESULT, BASIS)
         is_good = F.col("_is_good")
         verdict = {RESULT: self.result(is_good), BASIS: F.when(~is_good, self.reason).otherwise("")}

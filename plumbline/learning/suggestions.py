@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumbline.functions.columns import as_double
+from plumbline.functions.columns import as_double, quoted
 from plumbline.functions.dates import Grain, period_of, period_tag
 from plumbline.functions.numbers import is_finite
 from plumbline.functions.verdicts import TOLERANCE
@@ -36,6 +36,8 @@ def suggest_items(tables: Mapping[str, DataFrame], tolerance: float = TOLERANCE)
     rows that it finds today: exact, but for keys an estimated upper bound. A calendar comes with
     the ``start_date`` and ``end_date`` to run it with.
     """
+    # From here on columns go by the names that an item has to use for them.
+    tables = {name: t.toDF(*map(_sql_name, t.columns)) for name, t in tables.items()}
     suggestions = [
         _required_columns(_union(_labelled(profile_nulls(t), name) for name, t in tables.items())),
         *[_keys(t, name, tolerance) for name, t in tables.items() if _key_candidates(t)],
@@ -130,6 +132,10 @@ def _count_as_numbers(table: DataFrame) -> DataFrame:
     )
 
 
+def _sql_name(name: str) -> str:
+    return name if name.isascii() and name.isidentifier() else quoted(name)
+
+
 def _is_identifier(name: str) -> bool:
     return name.lower() == "id" or name.lower().endswith(_IDENTIFIER_ENDINGS)
 

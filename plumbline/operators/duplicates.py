@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnOrName, as_column, named
+from plumbline.functions.columns import ColumnOrName, as_column, as_key, is_sortable, named
 from plumbline.functions.verdicts import DUPLICATE
 from plumbline.operators.assessment import assess
 from plumbline.operators.skew import lookup, with_group_values
@@ -14,8 +14,13 @@ from plumbline.sources.scratch import materialize
 
 def count_equal_rows(sample: DataFrame, keys: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add the number of rows that agree with each row in ``keys``, itself included."""
-    computed = {f"_key{i}": key for i, key in enumerate(keys) if isinstance(key, Column)}
-    names = [*dict.fromkeys(key for key in keys if isinstance(key, str)), *computed]
+    plain, computed = [], {}
+    for key, field in zip(keys, sample.select(*map(as_column, keys)).schema):
+        if isinstance(key, str) and is_sortable(field.dataType):
+            plain.append(key)
+        else:
+            computed[f"_key{len(computed)}"] = as_key(as_column(key), field.dataType)
+    names = [*dict.fromkeys(plain), *computed]
     counted = with_group_values(sample.withColumns(computed), names, **{name: F.count("*")})
     return counted.drop(*computed)
 

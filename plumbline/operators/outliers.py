@@ -68,13 +68,17 @@ def check_outliers(
     return check_fences(rows, column, *fences(F.col("q1"), F.col("q3")))
 
 
-def assess_outliers(sample: DataFrame, column: ColumnOrName, by: Sequence[str]) -> DataFrame:
+def assess_outliers(sample: DataFrame, column: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """Judge each group by its outliers, from value counts alone: one scan, no rows shuffled.
 
     Beside the columns of ``assess``: the exact ``q1`` and ``q3``, ``n_low`` and ``n_high``.
     """
-    counts = materialize(count_values(sample, column, by))
-    quartiles = materialize(quantiles_of_counts(counts, QUARTILES, by))
+    if by:
+        counts = materialize(count_values(sample, column, by))
+        values = lookup(counts, materialize(quantiles_of_counts(counts, QUARTILES, by)), by)
+    else:
+        values = sample.select(as_double(column).alias("value"), F.lit(1).alias("n"))
+        values = check_outliers(values, "value")
     lower, upper = fences(F.col("q1"), F.col("q3"))
     value, n = F.col("value"), F.col("n")
     measures = {
@@ -83,8 +87,7 @@ def assess_outliers(sample: DataFrame, column: ColumnOrName, by: Sequence[str])
         "n_low": F.sum(F.when(less_than(value, lower), n).otherwise(0)),
         "n_high": F.sum(F.when(less_than(upper, value), n).otherwise(0)),
     }
-    checked = check_fences(lookup(counts, quartiles, by), value, lower, upper)
-    return assess(checked, by, weight=n, measures=measures)
+    return assess(check_fences(values, value, lower, upper), by, weight=n, measures=measures)
 
 
 def trim_outliers(sample: DataFrame, column: ColumnOrName) -> DataFrame:

@@ -1,5 +1,6 @@
 """From a validated item to its checked rows: one function for each route."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,6 +22,9 @@ RunSql = Callable[[str], DataFrame]
 
 _NUMBER_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.NullType)
 
+# White space separates the names in an object, except between backticks.
+_OBJECT_NAME = re.compile(r"(?:`[^`]*`|\S)+")
+
 
 def check_item(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     """The item's checked rows: its sample, the fields its route adds, ``result`` and ``basis``.
@@ -75,15 +79,13 @@ class _Sample:
         return checked.select(*own, *added, RESULT, BASIS)
 
 
-def _object_names(item: Item, count: int | None) -> list[str]:
-    names = item.check_object.split()
-    if not names or count not in (None, len(names)):
-        raise ValueError(f"object {item.check_object!r} must hold {count or 'some'} name(s)")
-    return names
-
-
 def _sample(item: Item, bounds: Bounds, sql: RunSql, objects: int | None) -> _Sample:
-    return _Sample(query_sample(item.check_content, bounds, sql), _object_names(item, objects))
+    """The sample of an item whose object must name so many columns, or any number."""
+    names = _OBJECT_NAME.findall(item.check_object)
+    sample = _Sample(query_sample(item.check_content, bounds, sql), names)
+    if not sample.objects or objects not in (None, len(sample.objects)):
+        raise ValueError(f"object {item.check_object!r} must name {objects or 'some'} column(s)")
+    return sample
 
 
 def _constant_range(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
@@ -137,8 +139,8 @@ def _missing_dates(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
 
 
 def _comparison(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
-    names = _object_names(item, 2)
-    if names[0] == names[1]:
+    names = item.check_object.split()
+    if len(names) != 2 or names[0] == names[1]:
         raise ValueError(f"object {item.check_object!r} must name two different sides")
     first = query_sample(item.check_content, bounds, sql)
     second = align_columns(query_sample(item.second_content, bounds, sql), first.columns)
