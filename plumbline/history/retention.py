@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from plumbline.functions.verdicts import is_unqualified
 from plumbline.operators.skew import join_on
 from plumbline.sources.results import detail_table
-from plumbline.sources.scratch import materialize
-from plumbline.sources.tables import BatchTable
+from plumbline.sources.tables import BATCH, BatchTable
 
 _RUN = ["run_id", "run_date"]
-_COUNT_SCHEMA = "run_id string, run_date string, n_before bigint"
+_COUNT_SCHEMA = "source string, run_id string, run_date string, n_rows bigint"
 
 
 class Retention:
@@ -27,21 +26,24 @@ class Retention:
 
         Counts are saved first and never replaced, so the job may be repeated or stop anywhere.
         """
-        unsaved = join_on(self._count_runs("n_before"), self._counts.read(), _RUN, "left_anti")
-        unsaved = materialize(unsaved)
-        if not unsaved.isEmpty():
-            self._counts.append(unsaved, uuid.uuid4().hex)
+        self._save_counts()
         self._detail.drop_rows((F.col("run_date") < cutoff) & ~is_unqualified("check_result"))
 
     def report(self) -> DataFrame:
         """Per counted run, its rows originally, now, and the difference."""
-        runs = join_on(self._counts.read(), self._count_runs("n_kept"), _RUN, "left")
-        runs = runs.fillna(0, ["n_kept"])
+        before = self._counts.read().groupBy(*_RUN).agg(F.sum("n_rows").alias("n_before"))
+        now = self._detail.read().groupBy(*_RUN).agg(F.count("*").alias("n_kept"))
+        runs = join_on(before, now, _RUN, "left").fillna(0, ["n_kept"])
         return runs.withColumn("n_removed", F.col("n_before") - F.col("n_kept"))
 
     def reclaimable(self) -> list[str]:
         """The folders of the detail table that nothing reads any more and that can be deleted."""
         return self._detail.superseded()
 
-    def _count_runs(self, name: str) -> DataFrame:
-        return self._detail.read().groupBy(*_RUN).agg(F.count("*").alias(name))
+    def _save_counts(self) -> None:
+        """Count the runs of the batches that have come since the last time."""
+        counted = {name for (name,) in self._counts.read().select("source").distinct().collect()}
+        new = [batch for batch in self._detail.appended_batches() if batch not in counted]
+        if new:
+            runs = self._detail.read_with_batch(new).groupBy(F.col(BATCH).alias("source"), *_RUN)
+            self._counts.append(runs.agg(F.count("*").alias("n_rows")), uuid.uuid4().hex)

@@ -39,11 +39,11 @@ WITH cells AS (
         FROM meter_reading)
     ON COLUMNS(*) INTO NAME column_name VALUE cell
 )
-SELECT column_name, count(*) AS n_total, count(*) FILTER (cell.text IS NULL) AS n_null,
+SELECT column_name, count(cell) AS n_total, n_total - count(cell.text) AS n_null,
     count(*) FILTER (cell.type = 'DOUBLE' AND cell.text LIKE '%nan') AS n_nan,
     count(*) FILTER (cell.type = 'VARCHAR' AND regexp_full_match(cell.text, ' *')) AS n_blank,
     {sql.summary("n_null")} AS summary, {sql.summary("n_null + n_nan + n_blank")} AS strict_summary
-FROM cells GROUP BY column_name
+FROM (DESCRIBE meter_reading) LEFT JOIN cells USING (column_name) GROUP BY column_name
 """
 
 

@@ -64,10 +64,12 @@ def assess_drawn(
     """
     lot = F.pmod(F.xxhash64(*map(named, identity)), _DRAW_RESOLUTION)
     is_drawn = lot < round(fraction * _DRAW_RESOLUTION)
-    counts = checked.groupBy(*map(named, by)).agg(
+    drawn = {"_is_drawn": is_drawn, RESULT: F.when(is_drawn, F.col(RESULT))}
+    groups = checked.withColumns(drawn).groupBy(*map(named, by))
+    counts = groups.agg(
         F.count("*").alias("n_total"),
-        F.count_if(is_drawn).alias("n_drawn"),
-        F.count_if(is_drawn & is_unqualified(RESULT)).alias("n_unqualified"),
+        F.count_if("_is_drawn").alias("n_drawn"),
+        F.count_if(is_unqualified(RESULT)).alias("n_unqualified"),
     )
     estimates = {
         "ratio": F.try_divide("n_unqualified", "n_drawn"),

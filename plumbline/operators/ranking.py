@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import named
 from plumbline.operators.skew import join_on
+from plumbline.session import shuffle_partitions
 from plumbline.sources.scratch import materialize
 
 _PART = "_part"
@@ -23,9 +24,11 @@ _INDEX_BITS = 33
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending ``order``: nulls first, NaN last, ties consecutive."""
-    # Sorting on the input partition last lets a long run of equal rows span partitions.
-    ordered = rows.withColumn(_PART, F.spark_partition_id()).orderBy(*map(named, order), _PART)
-    ordered = materialize(ordered.drop(_PART).withColumn(name, F.monotonically_increasing_id()))
+    keys, tasks = [named(key) for key in order], shuffle_partitions(rows.sparkSession)
+    # With the input partition as the last key, a long run of equal rows can span partitions.
+    ranged = rows.withColumn(_PART, F.spark_partition_id()).repartitionByRange(tasks, *keys, _PART)
+    ordered = ranged.drop(_PART).sortWithinPartitions(*keys)
+    ordered = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(named(name), _INDEX_BITS).cast("int")
     index = named(name).bitwiseAND(2**_INDEX_BITS - 1)
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.functions.columns import named
+from plumbline.session import broadcast_limit
 from plumbline.sources.scratch import materialize
 
 # A key is hot from about HOT_KEY_ROWS rows. Only the MAX_HOT_KEYS largest are treated so. The
 # others are shuffled, and each holds under 1/MAX_HOT_KEYS of the rows.
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 5_000
-
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_HOT_KEY_BYTES = 8 * 2**20
 
 _SAMPLE_FRACTION = 0.005
 _FIELD_BYTES = 8
@@ -37,9 +37,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, and tell whether it is small enough to broadcast."""
-    ((size,),) = table.agg(F.sum(_row_bytes(table))).collect()
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    """Measure a table as it would lie in memory, and tell whether the session may broadcast it."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -55,7 +55,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if not sizes:
         return None
     totals = accumulate(size for _, size in sizes)
-    too_rare = next((n for (n, _), total in zip(sizes, totals) if total > MAX_BROADCAST_BYTES), 0)
+    too_rare = next((n for (n, _), total in zip(sizes, totals) if total > MAX_HOT_KEY_BYTES), 0)
     return F.broadcast(hottest.where(n_drawn > too_rare).select(*columns))
 
 

@@ -16,6 +16,7 @@ from plumbline.operators.completeness import calendar, count_per_period
 from plumbline.operators.quantiles import count_values, rank_values
 from plumbline.operators.ranges import check_relative_range
 from plumbline.operators.ranking import number_rows
+from plumbline.session import shuffle_partitions
 
 # Ranks are paired in blocks of this many, which bounds the work of one window group.
 RANKS_PER_BLOCK = 32_768
@@ -31,7 +32,9 @@ def check_wave(
     """
     others = [f.name for f in current.schema if f.name != column and is_sortable(f.dataType)]
     rows = number_rows(current, [column, *others], "rn")
-    earlier_values = number_rows(earlier.select(named(column).alias("_x")), ["_x"], "_earlier_rn")
+    counts = earlier.groupBy(named(column).alias("value")).agg(F.count("*").alias("n"))
+    pieces = _spread(_cut_into_blocks(rank_values(counts)), "block")
+    earlier_values = pieces.select(F.col("value").alias("_x"), _each_rank().alias("_earlier_rn"))
     pairs = rows.join(earlier_values, F.col("rn") == F.col("_earlier_rn"), "full")
     return check_relative_range(pairs, [column], "_x", lower, upper).drop("_x", "_earlier_rn")
 
@@ -49,7 +52,7 @@ def check_wave_values(
     ]
     stretches = pair_by_rank(periods[0].union(periods[1]), "value", F.col("period"), range(1, 2))
     checked = check_relative_range(stretches, ["y"], "x", lower, upper)
-    pairs = checked.withColumn("pair_rank", F.explode(F.sequence("first_rank", "last_rank")))
+    pairs = checked.withColumn("pair_rank", _each_rank())
     rn = F.when(F.col("in_current"), F.col("pair_rank")).alias("rn")
     return pairs.select("pair_rank", rn, "y", "x", "result", "basis")
 
@@ -106,9 +109,7 @@ def pair_by_rank(
         F.when(lag == 1, F.struct("value")).alias("earlier"),
     )
     sides = sides.where(F.col("period").between(periods.start, periods.stop - 1))
-    # A fixed count, because few stretches can stand for very many ranks.
-    tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _merge_sides(sides.repartition(tasks, "period", "block"))
+    return _merge_sides(_spread(sides, "period", "block"))
 
 
 def with_previous(
@@ -127,9 +128,21 @@ def with_previous(
 
 def _cut_into_blocks(ranked: DataFrame) -> DataFrame:
     first, last = (F.expr(f"({end}_rank - 1) div {RANKS_PER_BLOCK}") for end in ("first", "last"))
-    block_end = (F.col("block") + 1) * RANKS_PER_BLOCK
-    pieces = ranked.withColumn("block", F.explode(F.sequence(first, last)))
-    return pieces.withColumn("last_rank", F.least("last_rank", block_end))
+    before = F.col("block") * RANKS_PER_BLOCK
+    within_block = {
+        "first_rank": F.greatest("first_rank", before + 1),
+        "last_rank": F.least("last_rank", before + RANKS_PER_BLOCK),
+    }
+    return ranked.withColumn("block", F.explode(F.sequence(first, last))).withColumns(within_block)
+
+
+def _spread(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Deal the pieces to all tasks: few of them can stand for very many ranks."""
+    return pieces.repartition(shuffle_partitions(pieces.sparkSession), *keys)
+
+
+def _each_rank() -> Column:
+    return F.explode(F.sequence("first_rank", "last_rank"))
 
 
 def _merge_sides(sides: DataFrame) -> DataFrame:

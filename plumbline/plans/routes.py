@@ -17,6 +17,7 @@ from plumbline.operators.compare import align_columns, list_positions
 from plumbline.plans import items
 from plumbline.plans.failures import ItemError, blaming_the_query, describe
 from plumbline.plans.items import Item
+from plumbline.sources.scratch import rereadable
 
 RunSql = Callable[[str], DataFrame]
 
@@ -116,12 +117,12 @@ def _nulls(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
 
 def _outliers(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=1)
-    return sample.restore(operators.check_outliers(sample.rows, *sample.numbers()))
+    return sample.restore(operators.check_outliers(rereadable(sample.rows), *sample.numbers()))
 
 
 def _duplicate_rows(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _Sample(query_sample(item.check_content, bounds, sql))
-    return sample.restore(operators.check_duplicates(sample.rows), "num")
+    return sample.restore(operators.check_duplicates(rereadable(sample.rows)), "num")
 
 
 def _duplicate_keys(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
@@ -129,7 +130,8 @@ def _duplicate_keys(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
         raise ValueError("the object names no key")
     rows = query_sample(item.check_content, bounds, sql)
     sample = _Sample(rows, item.check_object.split(","), expressions=True)
-    return sample.restore(operators.check_duplicates(sample.rows, sample.objects), "num")
+    checked = operators.check_duplicates(rereadable(sample.rows), sample.objects)
+    return sample.restore(checked, "num")
 
 
 def _missing_dates(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Starting a Spark session, and using one from several threads."""
+"""Starting a Spark session, reading its limits, and using it from several threads."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,6 +32,21 @@ def start_session(settings: Mapping[str, str] | None = None, hive: bool = False)
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle whose bytes understate the work that follows.
+
+    Adaptive execution would merge its partitions by size, but it leaves a given number alone.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a broadcast table may have; negative if the session allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Task], Outcome], tasks: Iterable[Task], threads: int
 ) -> list[Outcome]:

@@ -1,5 +1,6 @@
 """Intermediate results, kept where every executor can reach them and none can lose them."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -7,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLES = re.compile(r"\b(Exchange|CollectLimit|TakeOrderedAndProject)\b")
 _setup_lock = threading.Lock()
 
 
@@ -34,3 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, fixing their content, partitioning and order for all later reads."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """``rows`` for a check that reads them several times.
+
+    A scan is cheapest to repeat. Whatever shuffles or is random is computed once.
+    """
+    execution = rows._jdf.queryExecution()
+    is_scan = not _SHUFFLES.search(execution.executedPlan().toString())
+    return rows if is_scan and execution.optimizedPlan().deterministic() else materialize(rows)

@@ -72,6 +72,10 @@ class BatchTable:
         """The names of the stored batches, sorted."""
         return [name.partition("=")[2] for name in self._root.names(f"{BATCH}={prefix}*")]
 
+    def appended_batches(self) -> list[str]:
+        """The batches that brought rows, as opposed to those that rewrote some."""
+        return [batch for batch in self.batches() if not batch.startswith(_REWRITE)]
+
     def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
         """Store the rows as one batch, unless a batch of that name is stored already."""
         if not self.has(batch):

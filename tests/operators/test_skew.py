@@ -27,7 +27,7 @@ def test_hot_keys_are_found_and_null_is_a_key(skewed):
 
 
 def test_only_the_hottest_keys_that_fit_are_broadcast(skewed, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 30)
+    monkeypatch.setattr(skew, "MAX_HOT_KEY_BYTES", 30)
     assert bag(hot_keys(skewed, ["k"])) == bag([(None,)])
 
 
@@ -38,13 +38,16 @@ def test_group_values_equal_a_window_without_overloading_a_task(skewed):
     assert bag(found) == bag(skewed.select("*", F.count("*").over(group), F.min("id").over(group)))
 
 
-def test_size_is_measured_in_bytes_not_rows(spark):
+def test_size_is_measured_in_bytes_against_the_sessions_limit(spark, configure):
+    assert not fits_broadcast(spark.range(0))
+    configure("spark.sql.autoBroadcastJoinThreshold", "16MB")
     assert fits_broadcast(spark.range(0))
     assert fits_broadcast(spark.range(100_000))
     assert not fits_broadcast(spark.range(20).select(F.repeat(F.lit("x"), 2**20).alias("text")))
 
 
-def test_a_small_table_is_broadcast(skewed, frame):
+def test_a_small_table_is_broadcast(skewed, frame, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100")
     joined = lookup(skewed, frame("k bigint, v int", [(None, 1)]), ["k"], "inner")
     assert "hashpartitioning" not in plan_of(joined)
     assert joined.count() == 24_000

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.sources.scratch import materialize, new_folder, shared_folder
+from plumbline.sources.scratch import materialize, new_folder, rereadable, shared_folder
 from tests.support.results import bag
 
 
@@ -23,3 +23,17 @@ def test_materialized_rows_are_not_computed_again(spark):
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime"))
     rows = materialize(spark.range(3).select(clock))
     assert bag(rows.select("*")) == bag(rows.select("*"))
+
+
+@pytest.mark.parametrize(
+    "query, is_scan",
+    [
+        ("select id + 1 from range(9) where id > 2", True),
+        ("select id % 2, count(*) from range(9) group by 1", False),
+        ("select id from range(9) limit 3", False),
+        ("select uuid() from range(9)", False),
+    ],
+)
+def test_only_a_plain_scan_is_left_to_be_read_again(spark, query, is_scan):
+    rows = spark.sql(query)
+    assert (rereadable(rows) is rows) == is_scan
