@@ -56,8 +56,9 @@ def preview_rules(
     by_sample: dict[tuple, list[tuple[Item, Bounds]]] = {}
     for item, bounds in load_items(control, field_names):
         by_sample.setdefault((item.check_content, bounds), []).append((item, bounds))
-    previews = in_parallel(spark, preview_sample, by_sample.values(), parallel_items)
-    return local_table(spark, _SCHEMA, [row for rows in previews for row in rows])
+    groups = in_parallel(spark, preview_sample, by_sample.values(), parallel_items)
+    lines = [line for group in groups for of_sample in group for line in of_sample]
+    return local_table(spark, _SCHEMA, sorted(lines, key=lambda line: line["rule_item_id"]))
 
 
 def _evaluate(spark: SparkSession, assessments: Sequence[DataFrame]) -> list[dict]:

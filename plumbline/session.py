@@ -1,8 +1,8 @@
 """Starting a Spark session, reading its limits, and using it from several threads."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +13,7 @@ Outcome = TypeVar("Outcome")
 
 # Enough items at a time to fill the gaps between the stages of each.
 PARALLEL_ITEMS = 8
+GROUP_SECONDS = 30
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,15 +50,23 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def in_parallel(
     spark: SparkSession, action: Callable[[Task], Outcome], tasks: Iterable[Task], threads: int
-) -> list[Outcome]:
+) -> Iterator[list[Outcome]]:
     """Submit the Spark jobs of independent tasks side by side, in the caller's job group.
 
-    If a task raises, those that haven't started are given up.
+    Yields the outcomes in groups: every ``GROUP_SECONDS`` those that are ready. If a task raises,
+    no further one is started, and the error follows the outcomes of those that had finished.
     """
     with ThreadPoolExecutor(threads) as pool:
         # Wrapped once per task: each wrapper owns a copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), task) for task in tasks]
+        pending = {pool.submit(inheritable_thread_target(spark)(action), task) for task in tasks}
         try:
-            return [future.result() for future in futures]
+            while pending:
+                done, pending = wait(pending, GROUP_SECONDS, FIRST_EXCEPTION)
+                errors = [future.exception() for future in done if future.exception()]
+                if errors:
+                    pool.shutdown(wait=False, cancel_futures=True)
+                yield [future.result() for future in done if not future.exception()]
+                if errors:
+                    raise errors[0]
         finally:
             pool.shutdown(cancel_futures=True)

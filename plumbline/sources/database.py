@@ -75,7 +75,7 @@ class DatabaseTable:
 
     def has(self, batch: str) -> bool:
         """Whether any row of the batch is stored."""
-        return self._size(batch) > 0
+        return self._size([batch]) > 0
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of the given batches."""
@@ -90,26 +90,31 @@ class DatabaseTable:
         return counts.withColumn("count", F.col("count").cast("long"))
 
     def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
-        """Store the rows as one batch, in place of whatever an earlier attempt at it left.
-
-        The rows are computed first: a failing query inserts nothing, and the few connections
-        neither limit its parallelism nor wait for it. A task that is lost just after its commit
-        inserts its rows twice, so the batch is counted and, if need be, written again.
-        """
+        """Store the rows as one batch, in place of whatever an earlier attempt at it left."""
+        # Computed first: a failing query inserts nothing, and the few connections neither limit
+        # its parallelism nor wait for it.
         rows = materialize(with_labels(rows, self._columns, labels))
-        expected_size = rows.count()
+        self._replace([batch], rows, rows.count())
+
+    def append_each(self, rows: DataFrame) -> None:
+        """``append`` for a few small batches, in one transaction."""
+        names = [name for (name,) in rows.select(self._batch_column).collect()]
+        self._replace(set(names), rows.coalesce(1), len(names))
+
+    def _replace(self, batches: Collection[str], rows: DataFrame, n_rows: int) -> None:
+        """A task that is lost just after its commit inserts twice, so the outcome is counted."""
         for _ in range(_WRITE_ATTEMPTS):
-            if self.has(batch):
+            if self._size(batches):
                 with self._database.statement() as statement:
-                    statement.executeUpdate(f"DELETE {self._from([batch])}")
+                    statement.executeUpdate(f"DELETE {self._from(batches)}")
             self._database.append(rows, self._name)
-            if self._size(batch) == expected_size:
+            if self._size(batches) == n_rows:
                 return
-        raise RuntimeError(f"batch {batch} of {self._name} doesn't hold the rows written to it")
+        raise RuntimeError(f"{self._name} doesn't hold the rows written as {', '.join(batches)}")
 
-    def _size(self, batch: str) -> int:
+    def _size(self, batches: Collection[str]) -> int:
         with self._database.statement() as statement:
-            answer = statement.executeQuery(f"SELECT COUNT(*) {self._from([batch])}")
+            answer = statement.executeQuery(f"SELECT COUNT(*) {self._from(batches)}")
             answer.next()
             return answer.getLong(1)
 

@@ -126,6 +126,9 @@ class _TranslatedTable:
         rows = with_labels(rows, list(self._columns), labels)
         self._table.append(to_layout(rows, self._columns), batch)
 
+    def append_each(self, rows: DataFrame) -> None:
+        self._table.append_each(to_layout(rows, self._columns))
+
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         return from_layout(self._table.read(batches).select(*self._columns.values()), self._columns)
 

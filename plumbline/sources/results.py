@@ -38,6 +38,9 @@ class ResultTable(Protocol):
     def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
         """Store a batch. Doing so again completes it and doubles nothing."""
 
+    def append_each(self, rows: DataFrame) -> None:
+        """Store a few small batches in one write. The first column holds each row's batch name."""
+
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given batches."""
 
@@ -75,7 +78,7 @@ class ResultStore:
 
     def has_whole_detail(self, run_id: str) -> bool:
         """Whether an earlier attempt is known to have stored all detail rows of the run."""
-        return self.is_atomic and self.detail.has(run_id)
+        return self.overview.has(run_id) or (self.is_atomic and self.detail.has(run_id))
 
 
 def detail_table(spark: SparkSession, store_path: str) -> BatchTable:

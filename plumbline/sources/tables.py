@@ -81,6 +81,15 @@ class BatchTable:
         if not self.has(batch):
             self._stage(rows, labels or {}).publish_as(self._folder(batch))
 
+    def append_each(self, rows: DataFrame) -> None:
+        """``append`` for several batches in one write. The first column holds their names."""
+        staged = self._root.new_stage()
+        named_rows = rows.select(*self._columns, F.col(self._columns[0]).alias(BATCH))
+        named_rows.write.partitionBy(BATCH, *self._partition_by).parquet(staged.path)
+        for name in staged.names(f"{BATCH}=*"):
+            if not (self._root / name).exists():
+                (staged / name).publish_as(self._root / name)
+
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or the rows that the given batches brought."""
         return self.read_with_batch(batches).drop(BATCH)

@@ -25,6 +25,14 @@ def test_a_batch_is_stored_once_and_labels_fill_what_its_rows_lack(table, frame)
     assert table.read_with_batch(["1e5", "unknown"]).collect() == [("02", 3, "1e5")]
 
 
+def test_several_batches_share_a_write_and_stored_ones_stay(spark, frame, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    table.append_each(frame(SCHEMA, [("01", 1), ("01", 2)]))
+    table.append_each(frame(SCHEMA, [("01", 9), ("02", 3)]))
+    assert table.batches() == ["01", "02"]
+    assert bag(table.read()) == bag([("01", 1), ("01", 2), ("02", 3)])
+
+
 def test_a_write_that_fails_halfway_shows_no_rows(spark, table):
     rows = spark.range(0, 80, numPartitions=8).selectExpr("'01' AS day", "1 div (79 - id) AS v")
     with pytest.raises(PySparkException):
