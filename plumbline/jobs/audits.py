@@ -8,7 +8,7 @@ from plumbline.bounds import Bounds
 from plumbline.functions.dates import HOURS_PER_DAY
 from plumbline.functions.verdicts import RESULT, summary
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import (
+from plumbline.jobs.metering import (
     READING_KEY,
     daily_readings,
     split_history,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import PAYMENT_COLUMNS, table
+from plumbline.jobs.metering import PAYMENT_COLUMNS, table
 from plumbline.operators.compare import (
     compare_counts,
     compare_keyed,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.dates import Grain, period_day, period_tag, shift_day
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import DAYS, HOURS, readings, table
+from plumbline.jobs.metering import DAYS, HOURS, readings, table
 from plumbline.operators.completeness import assess_completeness, check_missing_dates, missing_spans
 
 _VERDICT = sql.result_and_basis("(tag = 1)", "missing", "present", "no rows for this date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import folded
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import READING_KEY, readings, table
+from plumbline.jobs.metering import READING_KEY, readings, table
 from plumbline.operators.clusters import check_duplicate_clusters
 from plumbline.operators.duplicates import (
     check_duplicates,

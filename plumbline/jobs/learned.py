@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.bounds import Bounds
 from plumbline.functions.numbers import is_finite
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import (
+from plumbline.jobs.metering import (
     PHASES,
     readings,
     split_history,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.json import parse_object
 from plumbline.functions.verdicts import summary
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import RUN_TIME, daily_readings, readings, table
+from plumbline.jobs.metering import RUN_TIME, daily_readings, readings, table
 from plumbline.operators.envelope import wrap
 from plumbline.operators.nulls import assess_foreign_key, check_nulls, profile_nulls
 from plumbline.operators.ranges import in_range

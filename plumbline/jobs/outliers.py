@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import readings
+from plumbline.jobs.metering import readings
 from plumbline.operators.outliers import assess_outliers, check_outliers, trim_outliers
 
 QUARTILE_RANK_ERROR = 0.01

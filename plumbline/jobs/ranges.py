@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.verdicts import RANGE
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import (
+from plumbline.jobs.metering import (
     FORECAST_LIMITS,
     PHASES,
     VOLTAGE_LIMITS,

@@ -7,7 +7,7 @@ from plumbline.history.audit import audit_runs, failures_by_field
 from plumbline.history.retention import Retention
 from plumbline.history.trends import ITEM, LatestStatus, diff_runs, failure_streaks
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import table
+from plumbline.jobs.metering import table
 from plumbline.sources import legacy
 from plumbline.sources.results import detail_table
 from plumbline.sources.scratch import new_folder

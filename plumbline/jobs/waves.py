@@ -7,7 +7,7 @@ from plumbline.bounds import Bounds
 from plumbline.functions.columns import as_double
 from plumbline.functions.dates import Grain, period_day, period_tag, time_period
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.utility import DAYS, HOURS, dated_usage, readings
+from plumbline.jobs.metering import DAYS, HOURS, dated_usage, readings
 from plumbline.operators.duplicates import latest_per_key
 from plumbline.operators.ranges import check_relative_range
 from plumbline.operators.waves import (

@@ -38,8 +38,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table as it would lie in memory, and tell whether the session may broadcast it."""
-    limit = broadcast_limit(table.sparkSession)
-    return limit >= 0 and (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit
+    ((size,),) = table.agg(F.sum(_row_bytes(table))).collect()
+    return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

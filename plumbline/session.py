@@ -13,8 +13,11 @@ Outcome = TypeVar("Outcome")
 
 # Enough items at a time to fill the gaps between the stages of each.
 PARALLEL_ITEMS = 8
+# How long finished items wait for others, so that their verdicts are written together.
 GROUP_SECONDS = 30
 
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -42,9 +45,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """How many bytes a broadcast table may have; negative if the session allows none."""
+    """How many bytes a table may have, as measured, to be broadcast.
+
+    A session that turns Spark's own broadcasts off distrusts estimates, so it gets the default.
+    """
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    if setting.startswith("-"):
+        return DEFAULT_BROADCAST_BYTES
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 

@@ -81,7 +81,7 @@ def configure(spark):
 def many_partitions(configure):
     """Makes small inputs take the paths of large ones: no merged partitions, no free broadcasts."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "0")
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from plumbline.jobs import comparisons, duplicates, learned, outliers, ranges, results
-from plumbline.jobs.utility import table
+from plumbline.jobs.metering import table
 from plumbline.sources import legacy
 from tests.support import brute_force
 from tests.support.results import bag, duckdb_over

@@ -2,7 +2,7 @@ from math import inf, nan
 
 import pytest
 
-from plumbline.jobs.utility import readings
+from plumbline.jobs.metering import readings
 from plumbline.operators import NullPolicy, assess, check_nulls, check_range, check_relative_range
 from tests.support.results import column, plan_of
 

@@ -39,7 +39,7 @@ def test_group_values_equal_a_window_without_overloading_a_task(skewed):
 
 
 def test_size_is_measured_in_bytes_against_the_sessions_limit(spark, configure):
-    assert not fits_broadcast(spark.range(0))
+    assert not fits_broadcast(spark.range(1))
     configure("spark.sql.autoBroadcastJoinThreshold", "16MB")
     assert fits_broadcast(spark.range(0))
     assert fits_broadcast(spark.range(100_000))

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plumbline.functions.verdicts import VERDICTS
-from plumbline.jobs.utility import SCHEMAS
+from plumbline.jobs.metering import SCHEMAS
 from plumbline.sources.local import as_struct
 
 ALL_SCHEMAS = SCHEMAS | {
