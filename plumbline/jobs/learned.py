@@ -8,6 +8,7 @@ from plumbline.functions.numbers import is_finite
 from plumbline.jobs import sql_parts as sql
 from plumbline.jobs.metering import (
     PHASES,
+    is_past,
     readings,
     split_history,
     table,
@@ -125,20 +126,21 @@ def learned_fault_ranking(
     labels = latest_per_key(reviews, ["reading_id"], ["reviewed_at", "review_id", "is_fault"])
     labels = materialize(labels.select("reading_id", "is_fault"))
     history, _ = split_history(rows)
-    labelled = _first_deliveries(lookup(history, labels, ["reading_id"], "inner"), "is_fault")
+    reviewed = lookup(history, labels, ["reading_id"], "inner")
+    labelled = _first_deliveries(reviewed, "kwh", "forecast_kwh", *PHASES, "signal_dbm", "is_fault")
 
     features, path = _fault_features(), store or new_folder(spark, "faults")
     is_trained = train_fault_model(labelled, features, "is_fault", path)
     score = fault_score(features, path) if is_trained else F.lit(EVEN_ODDS)
-    _, later = split_history(_first_deliveries(rows))
-    scored = later.select("reading_id", score.alias("score"))
-    return scored.withColumn("flagged", F.col("score") >= EVEN_ODDS)
+    # Scoring comes first, so that one number is shuffled instead of all measurements.
+    scored = rows.withColumn("score", F.when(~is_past(), score))
+    _, later = split_history(_first_deliveries(scored, "score"))
+    return later.select("reading_id", "score", (F.col("score") >= EVEN_ODDS).alias("flagged"))
 
 
-def _first_deliveries(rows: DataFrame, *per_reading: str) -> DataFrame:
-    keys = ["reading_id", *per_reading]
-    first = F.min(F.struct("loaded_at", "kwh", "forecast_kwh", *PHASES, "signal_dbm"))
-    return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
+def _first_deliveries(rows: DataFrame, *columns: str) -> DataFrame:
+    first = F.min(F.struct("loaded_at", *columns)).alias("first")
+    return rows.groupBy("reading_id").agg(first).select("reading_id", "first.*")
 
 
 def _fault_features() -> list[Column]:

@@ -75,10 +75,14 @@ def dated_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "daily_usage").withColumn("usage_day", parse_day("day_text"))
 
 
+def is_past() -> Column:
+    """Whether a reading arrived before ``HISTORY_END``."""
+    return F.col("loaded_at") < HISTORY_END
+
+
 def split_history(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings that arrived before ``HISTORY_END``, and the others."""
-    is_past = F.col("loaded_at") < HISTORY_END
-    return rows.where(is_past), rows.where(~is_past)
+    """The past readings, and the others."""
+    return rows.where(is_past()), rows.where(~is_past())
 
 
 def voltage_is_good() -> Column:

@@ -73,8 +73,8 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     hot_rows, cold_rows = _split(rows, hot, keys)
     values = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     hot_values = F.broadcast(hot_rows.groupBy(*map(named, keys)).agg(*values))
-    hot_rows = join_on(hot_rows.drop(*aggregates), hot_values, keys, "left")
-    return cold_rows.withColumns(windowed).unionByName(hot_rows)
+    with_hot_values = join_on(rows.drop(*aggregates), hot_values, keys, "inner")
+    return cold_rows.withColumns(windowed).unionByName(with_hot_values)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

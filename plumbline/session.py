@@ -62,7 +62,7 @@ def in_parallel(
     """Submit the Spark jobs of independent tasks side by side, in the caller's job group.
 
     Yields the outcomes in groups: every ``GROUP_SECONDS`` those that are ready. If a task raises,
-    no further one is started, and the error follows the outcomes of those that had finished.
+    the waiting ones are given up, and the error follows the outcomes of those that had finished.
     """
     with ThreadPoolExecutor(threads) as pool:
         # Wrapped once per task: each wrapper owns a copy of the caller's job properties.

@@ -6,7 +6,7 @@ days of event time that it can affect.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -77,24 +77,30 @@ class ReplicaComparison:
         self._verdicts.upsert(waiting.withColumn(RESULT, F.lit(COMPARE.bad)))
 
     def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        batch = str(batch_id)
+        per_day = dict(rows.groupBy(_DAY).count().collect())
+        if not per_day:
+            return
+        # The name tells later batches which days this one holds.
+        batch = f"{batch_id}_{min(per_day)}_{max(per_day)}"
         self._seen.append(rows, batch)
-        verdicts = self._judge(self._affected_by(self._seen.read([batch])))
-        self._verdicts.upsert(verdicts, (batch_id + 1) * _VERSIONS_PER_BATCH)
-
-    def _affected_by(self, arrived: DataFrame) -> DataFrame:
-        """The source rows whose verdict may change, and all copies that can match them."""
-        per_day = dict(arrived.groupBy(_DAY).count().collect())
-        source_days = {day - delay for day in per_day for delay in self._days_of_delay}
+        affected = self._around(per_day.keys())
+        if sum(per_day.values()) <= MAX_BROADCAST_KEYS:
+            key_hash = F.xxhash64(*self._keys)
+            arrived = F.broadcast(self._seen.read([batch]).select(key_hash.alias("_arrived")))
+            affected = affected.join(arrived, key_hash == F.col("_arrived"), "left_semi")
+        self._verdicts.upsert(self._judge(affected), (batch_id + 1) * _VERSIONS_PER_BATCH)
+
+    def _around(self, days: Iterable[int]) -> DataFrame:
+        """The source rows that new rows of these days may affect, and all their possible copies."""
+        source_days = {day - delay for day in days for delay in self._days_of_delay}
         copy_days = {day + delay for day in source_days for delay in self._days_of_delay}
-        rows = self._seen.read().where(
-            F.col(_DAY).isin(copy_days) & (~F.col(IS_SOURCE) | F.col(_DAY).isin(source_days))
-        )
-        if sum(per_day.values()) > MAX_BROADCAST_KEYS:
-            return rows
-        key_hash = F.xxhash64(*self._keys)
-        arrived_keys = F.broadcast(arrived.select(key_hash.alias("_arrived")))
-        return rows.join(arrived_keys, key_hash == F.col("_arrived"), "left_semi")
+
+        def is_needed(batch: str) -> bool:
+            _, first, last = map(int, batch.split("_"))
+            return any(first <= day <= last for day in copy_days)
+
+        rows, day = self._seen.read([*filter(is_needed, self._seen.batches())]), F.col(_DAY)
+        return rows.where(day.isin(copy_days) & (~F.col(IS_SOURCE) | day.isin(source_days)))
 
     def _judge(self, rows: DataFrame) -> DataFrame:
         is_source, time, since = F.col(IS_SOURCE), F.col(_TIME), F.col("_since")

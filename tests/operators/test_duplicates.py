@@ -47,6 +47,11 @@ def test_rows_with_maps_are_compared_by_their_entries(spark):
     assert bag(counts) == bag([(1, 10_000), (20_000, 20_000)])
 
 
+def test_maps_and_variants_may_be_nested(spark):
+    nested = "array(named_struct('m', map('k', parse_json(string(id div 2))))) AS nested"
+    assert sorted(column(check_duplicates(spark.range(3).selectExpr(nested)), "num")) == [1, 2, 2]
+
+
 def test_keys_are_only_shared_within_a_group(frame):
     rows = frame("g int, k int", [(1, 7), (1, 7), (1, 8), (2, 7)])
     assessed = assess_duplicates(rows, ["k"], ["g"]).select("g", "n_total", "n_unqualified")

@@ -1,7 +1,10 @@
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from plumbline.sources.tables import KeyedTable
 from plumbline.streaming import replicas
 
 
@@ -34,3 +37,18 @@ def test_either_side_may_come_however_late(new_feed, tmp_path, monkeypatch, broa
     comparison.settle()
     matched = {1: (1, hour(53), "same"), 5: (2, hour(500), "same")}
     assert verdicts() == matched | dict.fromkeys([2, 3, 4], different)
+
+
+def test_a_crash_between_its_two_writes_counts_no_copy_twice(new_feed, tmp_path, monkeypatch):
+    source, copy = (new_feed("k int, at timestamp_ntz") for _ in range(2))
+    monitor = replicas.ReplicaComparison(
+        source.stream, copy.stream, ["k"], ("at", "at"), timedelta(hours=1), str(tmp_path)
+    ).monitor
+    before_1970 = datetime(1969, 12, 31, 23)
+    source.deliver((1, before_1970))
+    copy.deliver((1, before_1970))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", Mock(side_effect=ConnectionError))
+        monitor.catch_up()
+    monitor.catch_up()
+    assert monitor.read().select("k", "n_matches").collect() == [(1, 1)]

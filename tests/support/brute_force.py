@@ -81,6 +81,8 @@ class StoredRules:
     """The rules of a warehouse, run with DuckDB for the samples and Python for the checks."""
 
     def __init__(self, connection):
+        # Stored queries mean Spark's trim, which unlike DuckDB's leaves no-break spaces alone.
+        connection.execute("CREATE OR REPLACE MACRO trim(t) AS ltrim(rtrim(t, ' '), ' ')")
         self._connection = connection
         self._checks = {
             ("BasicKind", "rangeCheck", "scene1"): self._constant_range,

@@ -103,7 +103,7 @@ def _tables(dice):
 def _meter(dice, meter_id):
     serial, account = (
         dice.mostly(dice.choice(["n{}", "N{}", " n{} "]).format(dice.randrange(90)), odd)
-        for odd in ([None, "", " unknown", "Ｎ1"], [None, "  ", "UNKNOWN"])
+        for odd in ([None, "", " unknown", "Ｎ1", "\u00a0"], [None, "  ", "UNKNOWN"])
     )
     parts = itertools.product(["Elm", None], ["1", "12"], ["23", "3"])
     address = dict(zip(["street", "block_no", "unit_no"], dice.choice(list(parts))))
