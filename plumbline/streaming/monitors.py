@@ -20,7 +20,9 @@ from plumbline.operators.outliers import check_fences, fences
 from plumbline.operators.quantiles import QUARTILES, exact_quantiles
 from plumbline.operators.skew import fits_broadcast
 from plumbline.sources.tables import BatchTable
-from plumbline.streaming.sinks import STATE_ON_DISK, Monitor, appending, upserting
+from plumbline.streaming.sinks import STATE_ON_DISK, Monitor, appending, state_sized_for, upserting
+
+_HOURS_PER_DECADE = 87_660
 
 
 def monitor_rows(
@@ -36,7 +38,8 @@ def monitor_hours(checked: DataFrame, timestamp: str, path: str) -> Monitor:
     timed = checked.where(F.col(timestamp).isNotNull())
     hours = assess(timed.withColumn("period", time_period(timestamp, Grain.HOUR)), ["period"])
     hours = hours.select(hour_start("period").alias("hour_start"), "*").drop("period")
-    return upserting(hours, ["hour_start"], path)
+    settings = state_sized_for(checked.sparkSession, _HOURS_PER_DECADE)
+    return upserting(hours, ["hour_start"], path, settings=settings)
 
 
 def monitor_repeats(stream: DataFrame, keys: Sequence[str], arrival: str, path: str) -> Monitor:
@@ -68,7 +71,8 @@ def monitor_completeness(
         {day: period_day(day, Grain.DAY), "_hours": F.lit(0)}
     )
     seed = assess_hours(nothing_seen, "_hours")
-    return upserting(assess_hours(masks, "_hours"), keys, path, seed=seed)
+    settings = state_sized_for(stream.sparkSession, entities.count() * len(days.periods))
+    return upserting(assess_hours(masks, "_hours"), keys, path, seed, settings)
 
 
 def store_fences(history: DataFrame, column: str, by: Sequence[str], path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plumbline.session import shuffle_partitions
 from plumbline.sources.tables import KeyedTable
 
 # Session settings for a query whose state grows with its keys and can outgrow the heap.
@@ -18,6 +19,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_MIN_STATE_PARTITIONS = 4
+_STATE_ROWS_PER_PARTITION = 100_000
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -43,6 +47,15 @@ class Monitor:
             query.stop()
 
 
+def state_sized_for(spark: SparkSession, n_rows: int) -> dict[str, str]:
+    """Settings for a query whose state stays at about ``n_rows`` rows.
+
+    Every state partition writes a file per batch, so the session's number can be far too high.
+    """
+    needed = max(n_rows // _STATE_ROWS_PER_PARTITION, _MIN_STATE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}
+
+
 def checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
     """A writer whose checkpoint lies in the monitor's folder, beside the findings it belongs to."""
     return stream.writeStream.option("checkpointLocation", f"{path}/checkpoint")

@@ -42,6 +42,15 @@ def test_a_row_that_is_years_late_revises_its_hour(new_feed, tmp_path):
     assert bag(verdicts) == bag([(old, 2, "failed"), (new, 1, "passed")])
 
 
+def test_small_state_gets_few_partitions(spark, new_feed, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "500")
+    feed = new_feed("at timestamp_ntz")
+    feed.deliver(datetime(2024, 3, 1))
+    monitors.monitor_hours(check_nulls(feed.stream, "at"), "at", str(tmp_path)).catch_up()
+    assert len([*tmp_path.glob("checkpoint/state/0/[0-9]*")]) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_completeness_is_current_after_each_batch(new_feed, frame, tmp_path):
     feed, days = new_feed("k int, at timestamp_ntz"), Bounds("20240301", "20240301")
     monitor = monitors.monitor_completeness(
