@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.jobs import sql_parts as sql
 from plumbline.jobs.metering import readings
-from plumbline.operators.outliers import assess_outliers, check_outliers, trim_outliers
+from plumbline.operators.outliers import assess_outliers, check_outliers
+from plumbline.operators.trimming import trim_outliers
 
 QUARTILE_RANK_ERROR = 0.01
 

@@ -10,9 +10,10 @@ from plumbline.operators.compare import compare_counts, compare_keyed, compare_r
 from plumbline.operators.completeness import assess_completeness, check_missing_dates, missing_spans
 from plumbline.operators.duplicates import assess_duplicates, check_duplicates, classify_repeats
 from plumbline.operators.nulls import assess_foreign_key, check_nulls, profile_nulls
-from plumbline.operators.outliers import assess_outliers, check_outliers, trim_outliers
+from plumbline.operators.outliers import assess_outliers, check_outliers
 from plumbline.operators.ranges import NullPolicy, check_range, check_relative_range
 from plumbline.operators.sketches import estimate_overlap, estimate_uniqueness
+from plumbline.operators.trimming import trim_outliers
 from plumbline.operators.waves import assess_waves, check_volume_wave, check_wave, check_wave_values
 
 __all__ = [

@@ -1,6 +1,5 @@
 """Outlier checks: values more than 1.5 interquartile ranges beyond the quartiles."""
 
-import math
 from collections.abc import Sequence
 from typing import TypeVar
 
@@ -8,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName, as_double
-from plumbline.functions.numbers import is_finite, less_than
+from plumbline.functions.numbers import less_than
 from plumbline.functions.verdicts import OUTLIER
 from plumbline.operators.assessment import assess
 from plumbline.operators.quantiles import (
@@ -17,20 +16,14 @@ from plumbline.operators.quantiles import (
     count_values,
     exact_quantiles,
     quantiles_of_counts,
-    rank_values,
-    value_at,
 )
 from plumbline.operators.selection import select_quantiles
 from plumbline.operators.skew import lookup
-from plumbline.sources.local import local_table
 from plumbline.sources.scratch import materialize
 
 # How many interquartile ranges the fences stand outside the quartiles.
 FENCE_DISTANCE = 1.5
 
-_TRIM_SCHEMA = """round_no int, n_values bigint, q1 double, q3 double,
-    lower_fence double, upper_fence double, n_removed bigint"""
-
 Number = TypeVar("Number", Column, float)
 
 
@@ -90,40 +83,6 @@ def assess_outliers(sample: DataFrame, column: ColumnOrName, by: Sequence[str] =
     return assess(check_fences(values, value, lower, upper), by, weight=n, measures=measures)
 
 
-def trim_outliers(sample: DataFrame, column: ColumnOrName) -> DataFrame:
-    """Remove outliers from the finite values again and again, until a pass finds none.
-
-    Returns one row per pass; the last holds fences that extreme values no longer widen. The
-    sample is read and ranked once: what remains is always one stretch of the ranks.
-    """
-    value = as_double(column)
-    ranked = materialize(rank_values(count_values(sample.where(is_finite(value)), value)))
-    passes = []
-    first, last = _ranks_between(ranked, -math.inf, math.inf)
-    while first is not None:
-        n_values = last - first + 1
-        ranks = [first - 1 + math.ceil(n_values * fraction) for fraction in QUARTILES.values()]
-        ((q1, q3),) = ranked.agg(*map(value_at, ranks)).collect()
-        lower, upper = fences(q1, q3)
-        first_inside, last_inside = _ranks_between(ranked, lower, upper)
-        first, last = max(first, first_inside), min(last, last_inside)
-        n_removed = n_values - (last - first + 1)
-        passes.append(
-            {
-                "round_no": len(passes) + 1,
-                "n_values": n_values,
-                "q1": q1,
-                "q3": q3,
-                "lower_fence": lower,
-                "upper_fence": upper,
-                "n_removed": n_removed,
-            }
-        )
-        if n_removed == 0:
-            break
-    return local_table(sample.sparkSession, _TRIM_SCHEMA, passes)
-
-
 def _quartiles(
     sample: DataFrame, column: ColumnOrName, relative_error: float | None
 ) -> dict[str, float | None]:
@@ -140,9 +99,3 @@ def _quartiles_per_group(
     else:
         quartiles = approximate_quantiles(sample, column, QUARTILES, relative_error, by)
     return materialize(quartiles.drop("n_values"))
-
-
-def _ranks_between(ranked: DataFrame, lower: float, upper: float) -> tuple[int | None, int | None]:
-    inside = ranked.where(F.col("value").between(lower, upper))
-    ((first, last),) = inside.agg(F.min("first_rank"), F.max("last_rank")).collect()
-    return first, last

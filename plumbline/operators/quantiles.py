@@ -41,7 +41,7 @@ def quantiles_of_counts(
     """``exact_quantiles`` for values that ``count_values`` has counted already."""
     ranked = rank_values(counts.where(is_number(F.col("value"))), by)
     quantiles = [
-        value_at(_ceil_of(F.col("n_values"), fraction)).alias(name)
+        _value_at(_ceil_of(F.col("n_values"), fraction)).alias(name)
         for name, fraction in fractions.items()
     ]
     n_values = F.coalesce(F.max("n_values"), F.lit(0)).alias("n_values")
@@ -79,7 +79,7 @@ def approximate_quantiles(
     return groups.agg(F.count("*").alias("n_values"), *quantiles)
 
 
-def value_at(rank: Column | int) -> Column:
+def _value_at(rank: Column) -> Column:
     """Aggregate over ranked values: the value that stands at ``rank``."""
     return F.min(F.when(F.col("last_rank") >= rank, F.col("value")))
 

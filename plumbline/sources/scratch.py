@@ -38,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but in Parquet, of which a filter reads only the parts it can match."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def rereadable(rows: DataFrame) -> DataFrame:
     """``rows`` for a check that reads them several times.
 

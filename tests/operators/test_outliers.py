@@ -45,7 +45,13 @@ def test_a_whole_sample_can_be_assessed(frame):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
-    "values", [[None, nan, inf], [2.0**n for n in range(12)] * 2, [-1.7e308, 1.7e308]]
+    "values",
+    [
+        [None, nan, inf],
+        [2.0**n for n in range(12)] * 2,
+        [-1.7e308, 1.7e308],
+        [-9.0, -9.0, 1.0, *[0.0, -0.0] * 6],
+    ],
 )
 def test_trimming_goes_on_until_a_pass_removes_nothing(frame, values):
     assert bag(trim_outliers(frame("v double", values), "v")) == bag(trimming_passes(values))
