@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.bounds import DEFAULT_END, DEFAULT_START, Bounds
@@ -41,8 +42,7 @@ _log = logging.getLogger(__name__)
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command and return the exit code."""
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("plumbline").setLevel(logging.INFO)
+    _set_up_logging()
     parser = _parser()
     args = parser.parse_args(argv)
     if mistake := _mistake_in(args):
@@ -97,6 +97,14 @@ def _job(spark: SparkSession, args: Arguments) -> int:
     return 0
 
 
+def _set_up_logging() -> None:
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("plumbline").setLevel(logging.INFO)
+    # These would repeat the reason of each broken item with its whole plan and stack trace.
+    for name in ("SQLQueryContextLogger", "DataFrameQueryContextLogger"):
+        PySparkLogger.getLogger(name).setLevel(logging.CRITICAL)
+
+
 def _parser() -> argparse.ArgumentParser:
     session, rules, runs = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     option = session.add_argument
@@ -157,6 +165,11 @@ def _mistake_in(args: Arguments) -> str | None:
         return "name the control tables with --rules, --database or --warehouse"
     elif "store" in args and not (args.store or args.database):
         return "name the result store with --store or --database"
+    elif args.action is _backfill:
+        try:
+            Bounds(args.start, args.end).windows(args.window)
+        except ValueError as error:
+            return str(error)
     return None
 
 

@@ -69,9 +69,15 @@ def test_a_job_writes_its_result(spark, command, small_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["validate", "run r --rules x", "job null_check", "job null_check --warehouse x --store y"],
+    [
+        "validate",
+        "run r --rules x",
+        "backfill r 20240230 20240301 --rules x --store y",
+        "job null_check",
+        "job null_check --warehouse x --store y",
+    ],
 )
-def test_incomplete_commands_are_refused(arguments):
+def test_faulty_commands_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit) as refusal:
         main(arguments.split())
     assert refusal.value.code == 2
