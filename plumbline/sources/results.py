@@ -15,7 +15,7 @@ from plumbline.sources.local import as_struct
 from plumbline.sources.tables import BatchTable, Labels
 
 DETAIL_SCHEMA = """run_id string, sample_json string, check_result string, basis string,
-    run_version string, run_date string, start_date string, end_date string"""
+    run_version string, run_date string not null, start_date string, end_date string"""
 OVERVIEW_SCHEMA = """run_id string, rule_name string, check_category string, check_method string,
     check_scene string, check_content string, check_object string, summary string,
     run_version string, run_date string"""

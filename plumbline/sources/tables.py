@@ -61,8 +61,10 @@ class BatchTable:
         self._root = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._write_options = write_options or {}
-        self._columns = as_struct(schema).names
-        self._stored_schema = StructType([*as_struct(schema), StructField(BATCH, StringType())])
+        fields = as_struct(schema)
+        self._columns = fields.names
+        self._stored_schema = StructType([*fields, StructField(BATCH, StringType())]).toNullable()
+        self._never_null = [name for name in partition_by if not fields[name].nullable]
 
     def has(self, batch: str) -> bool:
         """Whether the batch is stored."""
@@ -153,7 +155,9 @@ class BatchTable:
         if not paths:
             return local_table(self._spark, self._stored_schema)
         reader = self._spark.read.schema(self._stored_schema).option("basePath", self._root.path)
-        return reader.parquet(*paths).select(*self._stored_schema.names)
+        rows = reader.parquet(*paths).select(*self._stored_schema.names)
+        # Spark files empty text under the partition of null.
+        return rows.fillna("", self._never_null) if self._never_null else rows
 
 
 class KeyedTable:

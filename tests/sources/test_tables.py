@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from plumbline.sources.tables import BatchTable, KeyedTable
-from tests.support.results import bag
+from tests.support.results import bag, plan_of
 
 SCHEMA = "day string, v bigint"
 
@@ -33,6 +33,14 @@ def test_several_batches_share_a_write_and_stored_ones_stay(spark, frame, tmp_pa
     assert bag(table.read()) == bag([("01", 1), ("01", 2), ("02", 3)])
 
 
+def test_empty_text_survives_as_a_partition_and_filters_still_prune(spark, frame, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "day string not null, v bigint", ["day"])
+    table.append(frame(SCHEMA, [("", 1), ("02", 2)]), "load")
+    early = table.read().where("day < '01'")
+    assert "PartitionFilters" in plan_of(early)
+    assert early.collect() == [("", 1)]
+
+
 def test_a_write_that_fails_halfway_shows_no_rows(spark, table):
     rows = spark.range(0, 80, numPartitions=8).selectExpr("'01' AS day", "1 div (79 - id) AS v")
     with pytest.raises(PySparkException):
