@@ -1,18 +1,14 @@
 """Groups of rows that share any of several keys, directly or through other rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import named
 from plumbline.functions.verdicts import DUPLICATE
-from plumbline.operators.skew import lookup, with_group_values
-from plumbline.sources.scratch import materialize
-
-# A graph that has been counted and has at most this many edges is finished in one task.
-MAX_EDGES_PER_TASK = 200_000
+from plumbline.operators.components import connected_components
+from plumbline.operators.skew import with_group_values
 
 
 def check_duplicate_clusters(sample: DataFrame, row_id: str, keys: Sequence[Column]) -> DataFrame:
@@ -21,68 +17,18 @@ def check_duplicate_clusters(sample: DataFrame, row_id: str, keys: Sequence[Colu
     ``row_id`` is a unique whole number, and each key is only compared with itself. Adds
     ``cluster_id``, the least ``row_id`` of the cluster, and ``num``, its size.
     """
-    members = connected_components(_links(sample, row_id, keys))
-    members = with_group_values(members, ["component"], cluster_id=F.min("node"), num=F.count("*"))
-    members = members.select(F.col("node").alias("_member"), "cluster_id", "num")
+    members = connected_components(_links(sample, row_id, keys)).toDF("_member", "cluster_id")
+    members = with_group_values(members, ["cluster_id"], num=F.count("*"))
     rows = sample.join(members, named(row_id) == F.col("_member"), "left").drop("_member")
     alone = {"cluster_id": named(row_id), "num": F.lit(1)}
     rows = rows.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
     return DUPLICATE.attach(rows, F.col("num") == 1)
 
 
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``) with its ``component``.
-
-    Every node merges into the neighbour with the least hash. That shrinks the graph by a
-    constant factor, so even one long chain needs only logarithmically many levels (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    edges = materialize(edges)
-    if edges.count() <= MAX_EDGES_PER_TASK:
-        return materialize(_label_in_one_task(edges))
-
-    a, b = F.col("a"), F.col("b")
-    favoured = F.when(F.xxhash64(a, F.lit(depth)) < F.xxhash64(b, F.lit(depth)), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), favoured.alias("leader"))
-    leader = F.min_by("leader", F.xxhash64("leader", F.lit(depth))).alias("leader")
-    leaders = materialize(offers.groupBy("node").agg(leader))
-
-    for end in ("a", "b"):
-        led = lookup(edges, leaders.withColumnRenamed("node", end), [end])
-        edges = led.withColumn(end, F.col("leader")).drop("leader")
-    merged = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-
-    labels = connected_components(merged.distinct(), depth + 1)
-    labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-    component = F.coalesce("component", "leader").alias("component")
-    return materialize(labelled.select("node", component))
-
-
 def _links(sample: DataFrame, row_id: str, keys: Sequence[Column]) -> DataFrame:
     """An edge from each row to the first row with the same key: a star, not all pairs."""
     values = F.posexplode(F.array(*[key.cast("string") for key in keys])).alias("kind", "key")
     holders = sample.select(named(row_id).cast("long").alias("b"), values)
     holders = holders.where(F.col("key").isNotNull())
     stars = with_group_values(holders, ["key", "kind"], a=F.min("b"))
-    return stars.where(F.col("a") != F.col("b")).select("a", "b")
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    # Defined here so that it is pickled whole and executors needn't have this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-        yield pa.record_batch(columns, ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, "node long, component long")
+    return stars.select("a", "b")

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.operators import check_duplicate_clusters, clusters
+from plumbline.operators import check_duplicate_clusters
 from tests.support import brute_force
 from tests.support.results import bag
 
@@ -14,9 +14,7 @@ def find_clusters(frame, keys_by_row):
     return bag(checked.select("id", "cluster_id", "num"))
 
 
-@pytest.mark.parametrize("edges_per_task", [clusters.MAX_EDGES_PER_TASK, 20])
-def test_a_long_chain_a_hot_key_and_loose_rows(frame, monkeypatch, edges_per_task):
-    monkeypatch.setattr(clusters, "MAX_EDGES_PER_TASK", edges_per_task)
+def test_a_long_chain_a_hot_key_and_loose_rows(frame):
     dice = random.Random(1)
     chain = [(n // 2, (n + 1) // 2) for n in range(100)]
     star = [(-1, None)] * 60
@@ -28,3 +26,9 @@ def test_a_long_chain_a_hot_key_and_loose_rows(frame, monkeypatch, edges_per_tas
 def test_null_links_nothing_and_keys_of_different_kinds_never_meet(frame):
     keys_by_row = {1: (5, None), 2: (None, 5), 3: (None, None)}
     assert find_clusters(frame, keys_by_row) == bag([(1, 1, 1), (2, 2, 1), (3, 3, 1)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_chain_in_the_order_of_its_ids_is_named_after_its_first_row(frame):
+    keys_by_row = {n: (n // 2, (n + 1) // 2) for n in range(60)}
+    assert find_clusters(frame, keys_by_row) == bag((n, 0, 60) for n in range(60))
