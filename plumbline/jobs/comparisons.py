@@ -34,10 +34,8 @@ def compare_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_text(span: Column) -> Column:
-    """Positions as ``4,5,6``, or as ``4..6`` if they are too many to list."""
-    listed, unlisted = list_positions(span)
-    as_range = F.concat(unlisted["first"], F.lit(".."), unlisted["last"])
-    return F.coalesce(F.array_join(listed.cast("array<string>"), ","), as_range)
+    """Positions as ``4,5,6``."""
+    return F.array_join(list_positions(span).cast("array<string>"), ",")
 
 
 def _positions_sql(table_name: str, name: str) -> str:

@@ -15,9 +15,6 @@ from plumbline.operators.ranking import running_totals
 
 IS_SOURCE = "_is_source"
 
-# The longest list of positions that is put into one cell.
-MAX_LISTED_POSITIONS = 10_000_000
-
 
 def align_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows with their columns in the order of ``names``, which must be all of them."""
@@ -76,13 +73,9 @@ def compare_rows(source: DataFrame, copy: DataFrame, null_safe: bool = False) ->
     return checked.select(*columns, *positions, RESULT, BASIS)
 
 
-def list_positions(span: Column) -> tuple[Column, Column]:
-    """A span as the list of its positions, and the span itself where no cell could hold that list.
-
-    At most one of the two is not null.
-    """
-    fits = span["last"] - span["first"] < MAX_LISTED_POSITIONS
-    return F.when(fits, F.sequence(span["first"], span["last"])), F.when(~fits, span)
+def list_positions(span: Column) -> Column:
+    """A span as the list of all its positions. The job fails if one cell cannot hold them."""
+    return F.sequence(span["first"], span["last"])
 
 
 def compare_totals(

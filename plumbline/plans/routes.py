@@ -147,10 +147,8 @@ def _comparison(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     first = query_sample(item.check_content, bounds, sql)
     second = align_columns(query_sample(item.second_content, bounds, sql), first.columns)
 
-    evidence = []
-    for name, span in zip(names, ["rn_source", "rn_copy"]):
-        listed, unlisted = list_positions(F.col(span))
-        evidence += [listed.alias(f"rn_{name}"), unlisted.alias(f"span_{name}")]
+    spans = zip(names, ["rn_source", "rn_copy"])
+    evidence = [list_positions(F.col(span)).alias(f"rn_{name}") for name, span in spans]
     source = _Sample(first)
     return source.restore(operators.compare_rows(source.rows, _Sample(second).rows), *evidence)
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import compare_counts, compare_keyed, compare_rows, compare_totals
-from plumbline.operators.compare import MAX_LISTED_POSITIONS, list_positions
+from plumbline.operators.compare import list_positions
 from tests.support.results import bag, plan_of
 
 
@@ -43,12 +43,13 @@ def test_sides_must_have_the_same_column_names(frame):
         compare_rows(frame("a int"), frame("b int"))
 
 
-def test_positions_too_many_for_a_list_stay_a_span(frame):
-    huge = {"first": 1, "last": MAX_LISTED_POSITIONS + 1}
+def test_every_position_is_listed_however_many_there_are(frame):
+    huge = {"first": 1, "last": 10_000_001}
     spans = frame("s struct<first bigint, last bigint>", [{"first": 4, "last": 6}, huge, None])
-    assert spans.select(*list_positions(F.col("s"))).collect() == [
-        ([4, 5, 6], None),
-        (None, (1, MAX_LISTED_POSITIONS + 1)),
+    listed = list_positions(F.col("s"))
+    assert spans.select(F.slice(listed, 1, 4), F.array_size(listed)).collect() == [
+        ([4, 5, 6], 3),
+        ([1, 2, 3, 4], 10_000_001),
         (None, None),
     ]
 
