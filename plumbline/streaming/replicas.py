@@ -17,17 +17,13 @@ from plumbline.functions.columns import none_null
 from plumbline.functions.dates import Grain, time_period
 from plumbline.functions.verdicts import COMPARE, RESULT
 from plumbline.operators.compare import IS_SOURCE, stack_sides
-from plumbline.operators.skew import with_group_values
-from plumbline.sources.tables import BatchTable, KeyedTable
+from plumbline.operators.skew import join_on, with_group_values
+from plumbline.sources.tables import BATCH, BatchTable, KeyedTable
 from plumbline.streaming.sinks import Monitor, checkpointed
 
 _TIME = "event_time"
 _DAY = "event_day"
 
-# A batch of up to this many rows revises only its own keys, whose hashes are broadcast. A larger
-# one revises its days as a whole.
-MAX_BROADCAST_KEYS = 100_000
-
 # A batch's upsert has the version batch * this; settlements take the numbers in between.
 _VERSIONS_PER_BATCH = 1_000_000
 
@@ -83,12 +79,9 @@ class ReplicaComparison:
         # The name tells later batches which days this one holds.
         batch = f"{batch_id}_{min(per_day)}_{max(per_day)}"
         self._seen.append(rows, batch)
-        affected = self._around(per_day.keys())
-        if sum(per_day.values()) <= MAX_BROADCAST_KEYS:
-            key_hash = F.xxhash64(*self._keys)
-            arrived = F.broadcast(self._seen.read([batch]).select(key_hash.alias("_arrived")))
-            affected = affected.join(arrived, key_hash == F.col("_arrived"), "left_semi")
-        self._verdicts.upsert(self._judge(affected), (batch_id + 1) * _VERSIONS_PER_BATCH)
+        arrived = self._seen.read([batch]).select(*self._keys)
+        affected = join_on(self._around(per_day.keys()), arrived, self._keys, "left_semi")
+        self._verdicts.upsert(self._judge(affected, batch), (batch_id + 1) * _VERSIONS_PER_BATCH)
 
     def _around(self, days: Iterable[int]) -> DataFrame:
         """The source rows that new rows of these days may affect, and all their possible copies."""
@@ -99,22 +92,25 @@ class ReplicaComparison:
             _, first, last = map(int, batch.split("_"))
             return any(first <= day <= last for day in copy_days)
 
-        rows, day = self._seen.read([*filter(is_needed, self._seen.batches())]), F.col(_DAY)
+        rows = self._seen.read_with_batch([*filter(is_needed, self._seen.batches())])
+        day = F.col(_DAY)
         return rows.where(day.isin(copy_days) & (~F.col(IS_SOURCE) | day.isin(source_days)))
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _judge(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The verdicts of new source rows, and the matches, which alone may replace a verdict."""
         is_source, time, since = F.col(IS_SOURCE), F.col(_TIME), F.col("_since")
         rows = rows.where(is_source | none_null(self._compared))
         rows = with_group_values(rows, self._compared, _since=F.max(F.when(is_source, time)))
         matched_at = F.when(~is_source & time.between(since, since + self._max_delay), time)
         verdicts = rows.groupBy(*self._compared).agg(
             F.bool_or(is_source).alias("_has_source"),
+            F.bool_and(~is_source | (F.col(BATCH) == batch)).alias("_is_new"),
             F.max(since).alias(_TIME),
             F.count(matched_at).alias("n_matches"),
             F.min(matched_at).alias("first_copied_at"),
         )
         result = F.when(F.col("n_matches") > 0, COMPARE.good)
-        return verdicts.where("_has_source").withColumn(RESULT, result)
+        return verdicts.withColumn(RESULT, result).where("_has_source AND _is_new OR n_matches > 0")
 
     def _verdict_schema(self, rows: DataFrame) -> StructType:
         schema = StructType([rows.schema[name] for name in [*self._keys, _TIME]])

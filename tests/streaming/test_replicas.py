@@ -12,9 +12,7 @@ def hour(number):
     return datetime(2024, 3, 1) + timedelta(hours=number)
 
 
-@pytest.mark.parametrize("broadcast_keys", [replicas.MAX_BROADCAST_KEYS, 0])
-def test_either_side_may_come_however_late(new_feed, tmp_path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(replicas, "MAX_BROADCAST_KEYS", broadcast_keys)
+def test_either_side_may_come_however_late(new_feed, tmp_path):
     source, copy = (new_feed(f"k int, v int, {time} timestamp_ntz") for time in ("made", "seen"))
     comparison = replicas.ReplicaComparison(
         source.stream, copy.stream, ["k"], ("made", "seen"), timedelta(hours=30), str(tmp_path)
@@ -39,6 +37,22 @@ def test_either_side_may_come_however_late(new_feed, tmp_path, monkeypatch, broa
     assert verdicts() == matched | dict.fromkeys([2, 3, 4], different)
 
 
+def test_only_a_match_replaces_a_settled_verdict(new_feed, tmp_path):
+    source, copy = (new_feed("k int, v int, at timestamp_ntz") for _ in range(2))
+    comparison = replicas.ReplicaComparison(
+        source.stream, copy.stream, ["k"], ("at", "at"), timedelta(hours=1), str(tmp_path)
+    )
+    source.deliver(*[(key, 0, hour(1)) for key in (1, 2, 3, 4)])
+    comparison.monitor.catch_up()
+    comparison.settle()
+
+    source.deliver((2, 0, hour(1)), (5, 0, hour(1)))
+    copy.deliver((3, 9, hour(1)), (4, 0, hour(2)))
+    comparison.monitor.catch_up()
+    results = dict(comparison.monitor.read().select("k", "result").collect())
+    assert results == {1: "different", 2: "different", 3: "different", 4: "same", 5: None}
+
+
 def test_a_crash_between_its_two_writes_counts_no_copy_twice(new_feed, tmp_path, monkeypatch):
     source, copy = (new_feed("k int, at timestamp_ntz") for _ in range(2))
     monitor = replicas.ReplicaComparison(
