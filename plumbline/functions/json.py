@@ -1,11 +1,14 @@
 """Strict reading of JSON objects held in text columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnOrName, as_column
+from plumbline.functions.columns import ColumnOrName, as_column, quoted
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
@@ -13,10 +16,22 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
     A field that is absent or doesn't fit its type is null; a string field takes any value as
     its text. ``from_json`` alone stops after the first value and would accept trailing rubbish,
-    so the text is put in an array before a mark that only comes second if the text is whole.
+    so the text is put in an array before a mark that only comes second if the text is whole. The
+    mark is the text's own hash, which the text cannot supply.
     """
-    marked = F.concat(F.lit("["), as_column(text), F.lit(',{"_end":true}]'))
-    parsed = F.from_json(marked, f"array<struct<{fields}, _end boolean>>", _STANDARD_JSON)
-    # Unlike two uses of ``parsed``, the lambda parses the text once.
-    whole = F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_end"], pair[0]))
-    return whole[0]
+    mark = F.xxhash64(as_column(text))
+    marked = F.concat(F.lit("["), as_column(text), F.lit(',{"_end":'), mark, F.lit("}]"))
+    parsed = F.from_json(marked, f"array<struct<{fields}, _end bigint>>", _STANDARD_JSON)
+
+    def first_if_whole(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["_end"] == mark), pair[0])
+
+    # Unlike several uses of ``parsed``, the lambda parses the text once.
+    return F.transform(F.array(parsed), first_if_whole)[0]
+
+
+def parse_texts(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """``parse_object`` for string fields, in which numbers such as 0.10 and 1e3 stay as written."""
+    fields = ", ".join(f"{quoted(name)} string" for name in names)
+    numbers_quoted = F.regexp_replace(as_column(text), _STRING_OR_NUMBER, '"$1$2"')
+    return F.when(parse_object(text, fields).isNotNull(), F.from_json(numbers_quoted, fields))

@@ -10,7 +10,7 @@ from plumbline.bounds import DEFAULT_END, DEFAULT_START, Bounds
 from plumbline.functions.columns import none_null
 from plumbline.functions.dates import Grain, period_tag, text_period, without_separators
 from plumbline.functions.formulas import LimitError, parse_formula, parse_number
-from plumbline.functions.json import parse_object
+from plumbline.functions.json import parse_texts
 from plumbline.plans.items import COMPARISON, CONSTANT_RANGE, FIELD_NAMES, OK, Item
 from plumbline.plans.routes import ROUTES
 from plumbline.sources.control import ControlTables
@@ -103,9 +103,9 @@ def _digits(period: Column, grain: Grain) -> Column:
 
 def _read_texts(items: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
     """Add the fields, the ``status`` so far, and the ``_limits`` that remain to be examined."""
-    schema = ", ".join(f"`{name}` string" for name in field_names.values())
+    texts = parse_texts("method_text", field_names.values())
     parts = {part: F.col("_parsed")[name] for part, name in field_names.items()}
-    parsed = items.withColumn("_parsed", parse_object("method_text", schema)).withColumns(parts)
+    parsed = items.withColumn("_parsed", texts).withColumns(parts)
 
     has_limits = F.col("check_method") == CONSTANT_RANGE.method
     lacks_field = (

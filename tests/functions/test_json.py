@@ -3,6 +3,7 @@ from tests.support.results import column
 
 # Deliberately corrupted texts, made up for the test.
 NO_OBJECTS = ['{"k":1', '{"k":1} x', '{"k":1}{}', '{"k":1},{}', '{"k":1},"x":{}', '{"k":1}]']
+NO_OBJECTS += [f'{{"k":5}},{{"_end":{mark}}}{rest}' for mark in ("true", 0) for rest in ("", "]")]
 
 
 def test_only_one_whole_object_is_read(frame):

@@ -17,6 +17,8 @@ STATUSES = {
     item()[:-1]: "bad_json",
     item() + "x": "bad_json",
     f"[{item()}]": "bad_json",
+    item() + ',{"_end":true}': "bad_json",
+    item()[:-1] + ", 1: 2}": "bad_json",
     "{}": "missing_field",
     item(target=None): "missing_field",
     item(CONSTANT_RANGE, lowerLimit="x"): "missing_field",
@@ -46,6 +48,15 @@ def test_every_way_to_read_an_item_gives_the_first_status_that_applies(spark):
     assert [parse_item(spark, text).status for text in STATUSES] == expected
 
 
+def test_numbers_come_back_as_written(spark):
+    numbers = ["0.0001", "0.10", "1e3", "12345678.5", "-0", "1E+2"]
+    template = item(CONSTANT_RANGE, target='v\\" 0.10', **limits("?", "2.50"))
+    texts = [template.replace('"?"', number) for number in numbers]
+    validated = validate_items(ControlTables.for_texts(spark, "rule", texts)).sort("rule_item_id")
+    found = validated.select("lower_limit", "upper_limit", "check_object", "status")
+    assert found.collect() == [(number, "2.50", 'v\\" 0.10', "ok") for number in numbers]
+
+
 def test_items_without_a_rule_are_reported_and_not_loaded(control):
     statuses = column(validate_items(control).sort("rule_item_id"), "status")
     assert statuses == ["ok", "ok", "no_rule", "no_rule"]
