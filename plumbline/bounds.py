@@ -49,6 +49,10 @@ class Bounds:
         periods = self.periods
         return self._between(periods.start - 1, periods.stop - 2)
 
+    def with_previous(self) -> "Bounds":
+        """The bounds and the day or hour before them."""
+        return Bounds(self.previous().start, self.end)
+
     def windows(self, length: int) -> list["Bounds"]:
         """Consecutive windows of ``length`` days or hours; the last one may be shorter."""
         if length < 1:

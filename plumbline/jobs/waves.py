@@ -69,7 +69,8 @@ SELECT reading_id, y AS kwh, rn, result, basis FROM ({WAVE_PERIOD_SQL}) LEFT JOI
 def wave_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which the distribution of use moved against the day before."""
     day = time_period("read_at", Grain.DAY)
-    days = assess_waves(readings(spark, data_dir), "kwh", day, DAYS.periods, *USE_WAVE_LIMITS)
+    rows = readings(spark, data_dir).where(DAYS.with_previous().contain("read_at"))
+    days = assess_waves(rows, "kwh", day, DAYS.periods, *USE_WAVE_LIMITS)
     counts = ["n_current", "n_previous", "n_total", "n_undecided", "n_unqualified"]
     return days.select(period_day("period", Grain.DAY).alias("read_day"), *counts, "summary")
 

@@ -2,14 +2,14 @@
 
 The date column may hold dates, timestamps, texts or tags. Values that are null, unreadable or
 outside the bounds name no period. The sample is reduced to its distinct periods map-side, so no
-group is ever larger than the calendar.
+group is ever larger than the calendar. For dates and timestamps, the bounds reach the scan.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from plumbline.bounds import Bounds
 from plumbline.functions.columns import ColumnOrName, as_column, named
@@ -27,7 +27,8 @@ def calendar(spark: SparkSession, periods: range) -> DataFrame:
 
 def count_per_period(sample: DataFrame, column: ColumnOrName, bounds: Bounds) -> DataFrame:
     """Every ``period`` of the bounds with its number of rows, ``n_rows``, which may be 0."""
-    dates = sample.select(as_column(column).alias("date"), F.lit(1).alias("n_rows"))
+    rows = _pruned(sample, column, bounds)
+    dates = rows.select(as_column(column).alias("date"), F.lit(1).alias("n_rows"))
     if isinstance(dates.schema["date"].dataType, StringType):
         # Counting a text is much cheaper than parsing it, and there are few different ones.
         dates = dates.groupBy("date").agg(F.count("*").alias("n_rows"))
@@ -54,7 +55,7 @@ def missing_spans(
     One row per maximal run of missing periods: ``first_period``, ``last_period``, ``n_periods``.
     """
     keys = entities.columns
-    seen = _with_period(sample, column, bounds, keys)
+    seen = _with_period(_pruned(sample, column, bounds), column, bounds, keys)
     # A mark just after the bounds closes the last gap and shows which entities are expected.
     end_marks = entities.withColumn("period", F.lit(bounds.periods.stop))
     stops = _with_gap_before(seen.unionByName(end_marks).distinct(), keys, bounds)
@@ -113,6 +114,13 @@ def assess_hours(days: DataFrame, mask: str) -> DataFrame:
     return days.withColumns(findings).drop(mask)
 
 
+def _pruned(sample: DataFrame, column: ColumnOrName, bounds: Bounds) -> DataFrame:
+    """The sample without the rows that a scan can tell to be outside the bounds."""
+    data_type = sample.select(as_column(column)).schema[0].dataType
+    is_time = isinstance(data_type, (DateType, TimestampType, TimestampNTZType))
+    return sample.where(bounds.contain(column)) if is_time else sample
+
+
 def _with_period(
     sample: DataFrame, column: ColumnOrName, bounds: Bounds, keep: Sequence[str]
 ) -> DataFrame:

@@ -80,9 +80,15 @@ def check_volume_wave(
     sample: DataFrame, column: ColumnOrName, bounds: Bounds, lower: str, upper: str
 ) -> DataFrame:
     """Check the row count ``y`` of each ``period`` against ``x``, that of the period before."""
-    counts = count_per_period(sample, column, Bounds(bounds.previous().start, bounds.end))
-    before = counts.select((F.col("period") + 1).alias("period"), F.col("n_rows").alias("x"))
-    pairs = counts.withColumnRenamed("n_rows", "y").join(before, "period")
+    counts = count_per_period(sample, column, bounds.with_previous())
+    lag, n_rows = F.col("_lag"), F.col("n_rows")
+    # Each count serves as y in its own period and as x in the next.
+    pairs = (
+        counts.withColumn("_lag", F.explode(F.lit([0, 1])))
+        .groupBy((F.col("period") + lag).alias("period"))
+        .agg(F.max(F.when(lag == 0, n_rows)).alias("y"), F.max(F.when(lag == 1, n_rows)).alias("x"))
+        .dropna()
+    )
     return check_relative_range(pairs, ["y"], "x", lower, upper)
 
 
