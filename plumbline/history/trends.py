@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.verdicts import FAILED, is_unqualified
 from plumbline.operators.duplicates import latest_per_key
 from plumbline.operators.ranking import running_totals
+from plumbline.session import shuffle_partitions
 from plumbline.sources.scratch import materialize
 from plumbline.sources.tables import KeyedTable
 
@@ -15,8 +16,8 @@ ITEM = ["rule_name", "check_method", "check_scene", "check_content", "check_obje
 _NEWEST_BY = ["run_version", "run_id", "summary", "run_date"]
 _PAIR = ["run_id", "previous_run_id"]
 
-# The failures of one run are compared in this many independent slices.
-_SLICES = 64
+# The failures of one run are compared in independent slices of about this many.
+_SLICE_ROWS = 100_000
 
 
 class LatestStatus:
@@ -97,15 +98,17 @@ def _count_shared(failures: DataFrame, steps: DataFrame) -> DataFrame:
     """
     runs = F.array_sort(F.array(_sized("n_now", "run_id"), _sized("n_before", "previous_run_id")))
     smaller, larger = runs[0], runs[1]
+    ((largest,),) = steps.agg(F.max(smaller["size"])).collect()
+    n_slices = min((largest or 0) // _SLICE_ROWS + 1, shuffle_partitions(steps.sparkSession))
     pairs = (
         steps.where(smaller["size"] > 0)
         .select(*_PAIR, smaller["id"].alias("smaller"), larger["id"].alias("larger"))
         .distinct()
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
     )
     return (
         failures.withColumnRenamed("run_id", "smaller")
-        .withColumn("slice", F.pmod(F.hash("sample_json"), _SLICES))
+        .withColumn("slice", F.pmod(F.hash("sample_json"), n_slices))
         .join(pairs, ["smaller", "slice"])
         .join(failures.withColumnRenamed("run_id", "larger"), ["larger", "sample_json"], "semi")
         .groupBy(*_PAIR)

@@ -22,6 +22,8 @@ from plumbline.sources.scratch import materialize
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 5_000
 MAX_HOT_KEY_BYTES = 8 * 2**20
+# The most that a table's rows for the hot keys may measure to be broadcast.
+MAX_HOT_ROW_BYTES = 64 * 2**20
 
 _SAMPLE_FRACTION = 0.005
 _FIELD_BYTES = 8
@@ -38,8 +40,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table as it would lie in memory, and tell whether the session may broadcast it."""
-    ((size,),) = table.agg(F.sum(_row_bytes(table))).collect()
-    return (size or 0) <= broadcast_limit(table.sparkSession)
+    return _measure(table) <= broadcast_limit(table.sparkSession)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -81,20 +82,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join a ``table`` that has at most one row per key, as ``join_on`` does.
 
     A table that is measured and found small is broadcast. Of a larger one only the rows of hot
-    keys are. It is read more than once, so pass a scan or a materialized result.
+    keys are, if they are small. It is read more than once, so pass a scan or a checkpoint.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
     hot = hot_keys(rows, keys)
-    if hot is None:
+    hot_values = None if hot is None else materialize(join_on(table, hot, keys, "left_semi"))
+    if hot_values is None or _measure(hot_values) > MAX_HOT_ROW_BYTES:
         return join_on(rows, table, keys, how)
 
     hot_rows, cold_rows = _split(rows, hot, keys)
-    hot_values = F.broadcast(join_on(table, hot, keys, "left_semi"))
-    hot_rows = join_on(hot_rows, hot_values, keys, how)
+    hot_rows = join_on(hot_rows, F.broadcast(hot_values), keys, how)
     return join_on(cold_rows, table, keys, how).unionByName(hot_rows)
 
 
+def _measure(table: DataFrame) -> int:
+    ((size,),) = table.agg(F.sum(_row_bytes(table))).collect()
+    return size or 0
+
+
 def _row_bytes(table: DataFrame) -> Column:
     variable_parts = [
         F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
