@@ -3,7 +3,7 @@ from math import nan
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import folded
-from plumbline.operators import assess_duplicates, check_duplicates, classify_repeats
+from plumbline.operators import assess_duplicates, check_duplicates, classify_repeats, duplicates
 from plumbline.operators.duplicates import joined_text, latest_per_key
 from tests.support.results import bag, column
 
@@ -15,6 +15,30 @@ def test_every_copy_is_flagged_and_null_equals_null(frame):
     assert bag(checked) == bag(expected)
 
 
+def test_only_whole_rows_whose_hash_repeats_are_compared(spark, monkeypatch):
+    compared, count_equal_rows = [], duplicates.count_equal_rows
+
+    def note_rows(rows, *arguments):
+        compared.extend(column(rows, "k"))
+        return count_equal_rows(rows, *arguments)
+
+    monkeypatch.setattr(duplicates, "count_equal_rows", note_rows)
+    checked = check_duplicates(spark.range(5_000).selectExpr("greatest(id, 2) AS k"))
+    assert bag(checked.groupBy("num").count()) == bag([(1, 4_997), (3, 3)])
+    assert compared == [2, 2, 2]
+
+
+def test_a_hash_collision_merges_nothing(frame, monkeypatch):
+    monkeypatch.setattr(duplicates, "_key_hash", lambda *_: F.lit(-7).cast("long"))
+    checked = check_duplicates(frame("k int", [1, 1, 2, None])).select("k", "num")
+    assert bag(checked) == bag([(1, 2), (1, 2), (2, 1), (None, 1)])
+
+
+def test_texts_are_equal_as_their_collation_says(frame):
+    rows = frame("t string", ["a", "A", "b"]).selectExpr("t COLLATE UTF8_LCASE AS t")
+    assert sorted(column(check_duplicates(rows), "num")) == [1, 2, 2]
+
+
 def test_keys_may_be_expressions(frame):
     rows = frame("id int, t string", enumerate([" ab", "AB ", "a b", "\tab"]))
     checked = check_duplicates(rows, [folded("t")])
