@@ -29,23 +29,26 @@ def daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, null, outlier, duplicate and missing-hour verdicts for each day of the readings."""
     sample = daily_readings(spark, data_dir).where(F.col("read_at").isNotNull())
     by = ["read_day"]
-    grouped_checks = {
-        "outlier": operators.assess_outliers(sample, "kwh", by),
-        "duplicate": operators.assess_duplicates(sample, READING_KEY, by),
-    }
-
-    # The other three are plain counts and share one scan.
+    # All checks but that for outliers share one scan, which counts per key.
+    keys = sample.groupBy(*by, *READING_KEY).agg(
+        F.count("*").alias("num"),
+        F.count_if(~voltage_is_good()).alias("n_out_of_range"),
+        F.count_if(F.col("kwh").isNull()).alias("n_null"),
+    )
+    num = F.col("num")
     counted_checks = {
-        "range": (F.count("*"), F.count_if(~voltage_is_good())),
-        "null": (F.count("*"), F.count_if(F.col("kwh").isNull())),
+        "range": (F.sum(num), F.sum("n_out_of_range")),
+        "null": (F.sum(num), F.sum("n_null")),
+        "duplicate": (F.sum(num), F.sum(F.when(num > 1, num).otherwise(0))),
         "missing": (F.lit(HOURS_PER_DAY), HOURS_PER_DAY - F.bit_count(hours_seen("read_at"))),
     }
     lines = [
         F.struct(F.lit(name).alias("check_name"), n.alias("n_total"), bad.alias("n_unqualified"))
         for name, (n, bad) in counted_checks.items()
     ]
-    counted = sample.groupBy(*by).agg(F.array(*lines).alias("lines")).select(*by, F.inline("lines"))
-    return scorecard(grouped_checks, by).unionByName(counted.withColumn("summary", summary()))
+    counted = keys.groupBy(*by).agg(F.array(*lines).alias("lines")).select(*by, F.inline("lines"))
+    outliers = scorecard({"outlier": operators.assess_outliers(sample, "kwh", by)}, by)
+    return outliers.unionByName(counted.withColumn("summary", summary()))
 
 
 DAILY_SCORECARD_SQL = f"""
