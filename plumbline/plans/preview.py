@@ -1,11 +1,12 @@
 """Trying rules without storing anything.
 
-Only counts are asked for, so Spark reads just the inspected columns and builds no JSON. That
-makes a preview many times cheaper than a run.
+Only counts are asked for, so Spark builds no JSON and reads just the inspected columns. A sample
+that computes values is also evaluated once in full, as any of them could make a run fail.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from plumbline.operators.assessment import assess
 from plumbline.operators.envelope import wrap
 from plumbline.plans.failures import ItemError, blaming_the_query
 from plumbline.plans.items import FIELD_NAMES, Item
-from plumbline.plans.routes import RunSql, check_item
+from plumbline.plans.routes import check_item
+from plumbline.plans.samples import RunSql, evaluate_all, query_sample
 from plumbline.plans.validation import load_items
 from plumbline.session import PARALLEL_ITEMS, in_parallel
 from plumbline.sources.control import ControlTables
@@ -34,15 +36,31 @@ def preview_rules(
     parallel_items: int = PARALLEL_ITEMS,
     tolerance: float = TOLERANCE,
     field_names: Mapping[str, str] = FIELD_NAMES,
+    inspected_only: bool = False,
 ) -> DataFrame:
-    """Each item's counts and ``summary`` as a run would find them, or the ``reason`` why not."""
+    """Each item's counts and ``summary`` as a run would find them, or the ``reason`` why not.
+
+    ``inspected_only`` skips the other columns of computed samples, and any failures in them.
+    """
     spark = control.items.sparkSession
+    sql = sql or spark.sql
+
+    @cache
+    def failure_in(content: str, bounds: Bounds) -> ItemError | None:
+        try:
+            with blaming_the_query():
+                evaluate_all(query_sample(content, bounds, sql))
+        except ItemError as error:
+            return error
+        return None
 
     def plan(item: Item, bounds: Bounds) -> DataFrame | ItemError:
         try:
-            detail = wrap(check_item(item, bounds, sql or spark.sql))
+            detail = wrap(check_item(item, bounds, sql))
         except ItemError as error:
             return error
+        if not inspected_only and (failure := failure_in(item.check_content, bounds)):
+            return failure
         return assess(detail.withColumnRenamed("check_result", RESULT), tolerance=tolerance)
 
     def preview_sample(stored: list[tuple[Item, Bounds]]) -> list[dict]:

@@ -17,10 +17,9 @@ from plumbline.operators.compare import align_columns, list_positions
 from plumbline.plans import items
 from plumbline.plans.failures import ItemError, blaming_the_query, describe
 from plumbline.plans.items import Item
+from plumbline.plans.samples import RunSql, evaluate_all, query_sample
 from plumbline.sources.scratch import rereadable
 
-RunSql = Callable[[str], DataFrame]
-
 _NUMBER_TYPES = (T.NumericType, T.StringType, T.BooleanType, T.NullType)
 
 # White space separates the names in an object, except between backticks.
@@ -41,12 +40,6 @@ def check_item(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
         raise ItemError("does_not_fit", describe(error)) from error
 
 
-def query_sample(content: str, bounds: Bounds, sql: RunSql) -> DataFrame:
-    """The rows of a stored query. It runs as a subquery, where no statement can change anything."""
-    query = bounds.fill(content).rstrip().rstrip(";")
-    return sql(f"SELECT * FROM (\n{query}\n)")
-
-
 class _Sample:
     """A sample whose columns go by position, so that no name can clash with those a check adds.
 
@@ -74,6 +67,11 @@ class _Sample:
                 raise ValueError(f"a column of type {data_type.simpleString()} holds no numbers")
         return self.objects
 
+    def evaluate_others(self) -> None:
+        """For a check that reads only the objects: fail if a value in another column does."""
+        if set(self.columns) - set(self.objects):
+            evaluate_all(self.rows)
+
     def restore(self, checked: DataFrame, *added: ColumnOrName) -> DataFrame:
         """The sample's columns under their own names, then the ``added`` ones and the verdict."""
         own = [F.col(column).alias(name) for column, name in zip(self.columns, self._names)]
@@ -106,6 +104,7 @@ def _wave(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     earlier = _sample(item, bounds.previous(), sql, objects=1)
     sample = _sample(item, bounds, sql, objects=1)
     (y,) = sample.numbers()
+    earlier.evaluate_others()
     checked = operators.check_wave(sample.rows, earlier.rows, y, item.lower_limit, item.upper_limit)
     return sample.restore(checked, "rn")
 
@@ -137,6 +136,7 @@ def _duplicate_keys(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
 def _missing_dates(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _sample(item, bounds, sql, objects=1)
     checked = operators.check_missing_dates(sample.rows, *sample.objects, bounds)
+    sample.evaluate_others()
     return checked.withColumnRenamed("date_tag", "dateTag")
 
 

@@ -44,6 +44,13 @@ class ControlTables:
             _conform(rules, RULE_SCHEMA), _conform(items, ITEM_SCHEMA), _conform(dates, DATE_SCHEMA)
         )
 
+    @classmethod
+    def of_trial_items(cls, items: DataFrame) -> "ControlTables":
+        """Items that carry their own ``rule_name``, ``start_date`` and ``end_date``."""
+        own_id = F.col("rule_item_id")
+        rows = items.withColumns({"rule_id": own_id, "parameter_id": own_id})
+        return cls.of(rows, rows, rows)
+
     @classmethod
     def for_texts(
         cls, spark: SparkSession, rule_name: str, method_texts: Sequence[str]
