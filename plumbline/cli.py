@@ -88,8 +88,7 @@ def _item(spark: SparkSession, args: Arguments) -> int:
 
 def _job(spark: SparkSession, args: Arguments) -> int:
     """Run a ready-made job, and write or show its result."""
-    store = {"store": args.store} if args.store else {}
-    result = catalog.JOBS[args.name](spark, args.warehouse, **store)
+    result = catalog.JOBS[args.name](spark, args.warehouse, **_job_options(args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -97,6 +96,10 @@ def _job(spark: SparkSession, args: Arguments) -> int:
     return 0
 
 
+def _job_options(args: Arguments) -> dict[str, str]:
+    return {name: value for name in ("store", "load_name") if (value := getattr(args, name))}
+
+
 def _set_up_logging() -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("plumbline").setLevel(logging.INFO)
@@ -146,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     job.epilog = "\n".join(f"{name}\n    {catalog.purpose(name)}" for name in catalog.JOBS)
     job.add_argument("name", choices=catalog.JOBS, metavar="name")
     job.add_argument("--store", help="folder for what the job keeps (default: a scratch folder)")
+    job.add_argument("--load-name", help="name under which a gate stores this load")
     job.add_argument("--output", help="new folder for the result (default: show its first rows)")
     return parser
 
@@ -159,8 +163,9 @@ def _mistake_in(args: Arguments) -> str | None:
     if args.action is _job:
         if not args.warehouse:
             return "name the job's tables with --warehouse"
-        if args.store and not catalog.takes_store(args.name):
-            return f"{args.name} keeps nothing, so it takes no --store"
+        for option in _job_options(args):
+            if not catalog.takes(args.name, option):
+                return f"{args.name} takes no --{option.replace('_', '-')}"
     elif args.action is not _item and not (args.rules or args.database or args.warehouse):
         return "name the control tables with --rules, --database or --warehouse"
     elif "store" in args and not (args.store or args.database):

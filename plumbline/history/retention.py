@@ -5,9 +5,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import quoted
 from plumbline.functions.verdicts import is_unqualified
 from plumbline.operators.skew import join_on
+from plumbline.sources.daily import REWRITE
 from plumbline.sources.results import detail_table
+from plumbline.sources.scratch import materialize
 from plumbline.sources.tables import BATCH, BatchTable
 
 _RUN = ["run_id", "run_date"]
@@ -18,6 +21,7 @@ class Retention:
     """Keeps the findings and the row count of every run in a store, and little else of old ones."""
 
     def __init__(self, spark: SparkSession, store_path: str):
+        self._spark = spark
         self._detail = detail_table(spark, store_path)
         self._counts = BatchTable(spark, f"{store_path}/run_size", _COUNT_SCHEMA)
 
@@ -27,7 +31,7 @@ class Retention:
         Counts are saved first and never replaced, so the job may be repeated or stop anywhere.
         """
         self._save_counts()
-        self._detail.drop_rows((F.col("run_date") < cutoff) & ~is_unqualified("check_result"))
+        self._detail.drop_rows(F.col("run_date") < cutoff, ~is_unqualified("check_result"))
 
     def report(self) -> DataFrame:
         """Per counted run, its rows originally, now, and the difference."""
@@ -36,14 +40,24 @@ class Retention:
         runs = join_on(before, now, _RUN, "left").fillna(0, ["n_kept"])
         return runs.withColumn("n_removed", F.col("n_before") - F.col("n_kept"))
 
-    def reclaimable(self) -> list[str]:
-        """The folders of the detail table that nothing reads any more and that can be deleted."""
+    def publish_view(self, name: str) -> None:
+        """Give other readers a catalog view of exactly the kept rows, those of later runs too.
+
+        Do so after the first ``apply``. The folder itself also holds the rows that were dropped,
+        until its owner deletes what is ``reclaimable``.
+        """
+        view = ".".join(map(quoted, name.split(".")))
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._detail.view_query()}")
+
+    def reclaimable(self) -> DataFrame:
+        """The ``run_date`` and ``batch`` of each folder of the detail that is no longer read."""
         return self._detail.superseded()
 
     def _save_counts(self) -> None:
         """Count the runs of the batches that have come since the last time."""
-        counted = {name for (name,) in self._counts.read().select("source").distinct().collect()}
-        new = [batch for batch in self._detail.appended_batches() if batch not in counted]
-        if new:
-            runs = self._detail.read_with_batch(new).groupBy(F.col(BATCH).alias("source"), *_RUN)
-            self._counts.append(runs.agg(F.count("*").alias("n_rows")), uuid.uuid4().hex)
+        brought = self._detail.read_with_batch().where(~F.col(BATCH).startswith(REWRITE))
+        runs = brought.groupBy(F.col(BATCH).alias("source"), *_RUN).agg(F.count("*").alias("n_rows"))
+        counted = self._counts.read().drop("n_rows")
+        new = materialize(join_on(runs, counted, counted.columns, "left_anti"))
+        if not new.isEmpty():
+            self._counts.append(new, uuid.uuid4().hex)

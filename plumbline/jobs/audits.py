@@ -109,10 +109,13 @@ SELECT *, {sql.summary()} AS summary FROM (
 """
 
 
-def quality_gate_publish(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def quality_gate_publish(
+    spark: SparkSession, data_dir: str, store: str | None = None, load_name: str = "meter_reading"
+) -> DataFrame:
     """Publish the sound readings of days that pass, hold back other days, quarantine bad rows.
 
     The gate is applied twice, as after a scheduler's retry; the second time it writes nothing.
+    Each new load into the same store needs a ``load_name`` of its own.
     """
     checks = {
         "read_at_null": F.col("read_at").isNotNull(),
@@ -120,8 +123,8 @@ def quality_gate_publish(spark: SparkSession, data_dir: str, store: str | None =
         "voltage_range": voltage_is_good(),
     }
     load, path = daily_readings(spark, data_dir), store or new_folder(spark, "gate")
-    apply_gate(load, "meter_reading", checks, "read_day", path)
-    gated = apply_gate(load, "meter_reading", checks, "read_day", path)
+    apply_gate(load, load_name, checks, "read_day", path)
+    gated = apply_gate(load, load_name, checks, "read_day", path)
     return count_outcomes(gated, "read_day")
 
 

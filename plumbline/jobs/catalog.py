@@ -36,6 +36,6 @@ def purpose(name: str) -> str:
     return inspect.getdoc(JOBS[name]).partition("\n")[0]
 
 
-def takes_store(name: str) -> bool:
-    """Whether a job keeps something in a folder."""
-    return "store" in inspect.signature(JOBS[name]).parameters
+def takes(name: str, option: str) -> bool:
+    """Whether a job has an option, such as the ``store`` in which it keeps something."""
+    return option in inspect.signature(JOBS[name]).parameters

@@ -126,12 +126,14 @@ def result_retention(spark: SparkSession, data_dir: str, store: str | None = Non
     """Thin out a store of the detail rows, and report what became of each run's rows.
 
     Retention is applied twice, as on two nights; the second time there is nothing left to drop.
+    Other readers find the kept rows in the catalog, as the view ``result_detail_kept``.
     """
     store_path = store or new_folder(spark, "results")
-    detail_table(spark, store_path).append(table(spark, data_dir, "result_detail"), "imported")
+    detail_table(spark, store_path).take_over(table(spark, data_dir, "result_detail"), "imported")
     retention = Retention(spark, store_path)
     for _ in range(2):
         retention.apply(RETENTION_CUTOFF)
+    retention.publish_view("result_detail_kept")
     return retention.report()
 
 

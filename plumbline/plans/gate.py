@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.verdicts import PASSED, TOLERANCE, summary
 from plumbline.operators.skew import lookup
+from plumbline.sources.digests import require_same_rows
 from plumbline.sources.scratch import materialize
 from plumbline.sources.tables import BatchTable
 
@@ -29,18 +30,22 @@ def apply_gate(
     joins their names by commas. Others are ``published`` if their ``day`` passes, else ``held``.
 
     The three outputs, ``batch=<load_name>/outcome=<outcome>/<day>=<value>/``, are written in one
-    pass without shuffling the rows and appear together. A load that is stored is left as it is.
+    pass and appear together. A retry changes nothing. Other rows under a name that is stored raise
+    ``NameTakenError``.
     """
     failures = [F.when(~is_good.eqNullSafe(True), name) for name, is_good in checks.items()]
     rows = load.withColumn("failed_checks", F.concat_ws(",", *failures))
     schema = rows.withColumn("outcome", F.lit(PUBLISHED)).schema
     outputs = BatchTable(load.sparkSession, path, schema, ["outcome", day])
-    if not outputs.has(load_name):
+    if outputs.has(load_name):
+        require_same_rows(outputs.read([load_name]), load, f"load {load_name!r}")
+    else:
         is_bad = F.col("failed_checks") != ""
         passes = summary(F.count_if(is_bad), F.count("*"), tolerance) == PASSED
         days = materialize(rows.groupBy(day).agg(passes.alias("_passes")))
         outcome = F.when(is_bad, QUARANTINED).when(F.col("_passes"), PUBLISHED).otherwise(HELD)
-        outputs.append(lookup(rows, days, [day]).withColumn("outcome", outcome), load_name)
+        gated = lookup(rows, days, [day]).withColumn("outcome", outcome)
+        outputs.append(gated.hint("rebalance", "outcome", day), load_name)
     return outputs.read([load_name])
 
 

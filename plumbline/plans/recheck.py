@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from plumbline.operators.duplicates import assess_key_counts
 from plumbline.operators.skew import lookup
+from plumbline.sources.digests import NameTakenError, content_digest
+from plumbline.sources.folders import Folder
 from plumbline.sources.local import as_struct
 from plumbline.sources.scratch import materialize
 from plumbline.sources.tables import KeyedTable
@@ -36,15 +38,21 @@ class DuplicateStatus:
         self._keys = list(dict.fromkeys([*self._groups, *keys]))
         status = StructType([*[schema[name] for name in self._groups], *as_struct(_STATUS_FIELDS)])
         self._status = KeyedTable(spark, path, status, self._groups)
+        self._receipts = Folder(spark, path) / "_loads"
 
     def apply(self, load: DataFrame, load_no: int, earlier: DataFrame | None) -> None:
         """Take in a load; ``earlier`` holds the rows of all loads before it, if there are any.
 
-        Loads are numbered upward, and applying one again changes nothing. If ``earlier`` is
-        partitioned by day, only the days that the load touches are read.
+        Loads are numbered upward, and applying one again changes nothing. Other rows under a number
+        that is past raise ``NameTakenError``. If ``earlier`` is partitioned by day, only the days
+        that the load touches are read.
         """
+        receipt = self._receipts / f"{load_no}-{content_digest(load.select(*self._keys))}"
         if load_no <= self._status.version:
+            if not receipt.exists():
+                raise NameTakenError(f"load {load_no}")
             return
+        receipt.create()
         rows = load.select(*self._keys, F.lit(True).alias("_is_new"))
         if earlier is not None:
             touched = self._touched(earlier.select(*self._keys), load)

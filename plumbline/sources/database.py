@@ -73,6 +73,10 @@ class DatabaseTable:
         self._columns = list(columns)
         self._batch_column = columns[0]
 
+    def on(self, run_date: str) -> "DatabaseTable":
+        """The table itself: a database finds a batch by its index, whatever the date."""
+        return self
+
     def has(self, batch: str) -> bool:
         """Whether any row of the batch is stored."""
         return self._size([batch]) > 0

@@ -27,10 +27,15 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def matches(self, pattern: str) -> list["Folder"]:
+        """The entries that match a glob pattern."""
+        file_system, path = (self / pattern)._resolve()
+        entries = file_system.globStatus(path) or []
+        return [Folder(self.spark, entry.getPath().toString()) for entry in entries]
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        file_system, path = (self / pattern)._resolve()
-        return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or [])
+        return sorted(entry.path.rpartition("/")[2] for entry in self.matches(pattern))
 
     def new_stage(self) -> "Folder":
         """An unused place inside this folder that Spark's readers ignore."""

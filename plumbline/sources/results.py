@@ -1,24 +1,27 @@
 """The result store: what rule runs have found.
 
 ``detail`` has one row per checked row, ``overview`` one per run of an item, and ``errors`` one
-per item that could not run. Each run of an item is one batch, named by its ``run_id``.
+per item that could not run. In files, all three are partitioned by run date.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plumbline.sources.daily import DailyTable
 from plumbline.sources.database import Database, DatabaseTable
 from plumbline.sources.local import as_struct
-from plumbline.sources.tables import BatchTable, Labels
+from plumbline.sources.tables import Labels, with_labels
 
 DETAIL_SCHEMA = """run_id string, sample_json string, check_result string, basis string,
     run_version string, run_date string not null, start_date string, end_date string"""
 OVERVIEW_SCHEMA = """run_id string, rule_name string, check_category string, check_method string,
     check_scene string, check_content string, check_object string, summary string,
-    run_version string, run_date string"""
+    run_version string, run_date string not null"""
 ERROR_SCHEMA = """run_id string, rule_name string, rule_item_id bigint, status string,
     reason string, run_version string, run_date string, start_date string, end_date string"""
 
@@ -30,27 +33,64 @@ _DETAIL_WRITE_OPTIONS = {
 
 
 class ResultTable(Protocol):
-    """What a rule run needs of a table, be it in files or in a database."""
+    """What a rule run needs of a table whose first column is the run id, wherever it is kept."""
 
-    def has(self, batch: str) -> bool:
-        """Whether the batch has been written."""
+    def on(self, run_date: str) -> "ResultTable":
+        """The table for work on the runs of one date."""
 
-    def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
-        """Store a batch. Doing so again completes it and doubles nothing."""
+    def has(self, run_id: str) -> bool:
+        """Whether ``append`` has written rows of the run."""
+
+    def append(self, rows: DataFrame, run_id: str, labels: Labels | None = None) -> None:
+        """Store the rows of one run. Doing so again completes them and doubles nothing."""
+
+    def append_each(self, rows: DataFrame) -> None:
+        """Store a row each for a few runs that have none, in one write."""
+
+    def read(self, run_ids: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given runs."""
+
+    def count_by(self, columns: Sequence[str], run_ids: Collection[str]) -> DataFrame:
+        """The ``count`` of the runs' rows per value of ``columns``."""
+
+
+@dataclass(frozen=True)
+class FileTable:
+    """A result table in Parquet. Large runs get a folder each, so that only it has to be read."""
+
+    files: DailyTable
+    has_folder_per_run: bool = False
+
+    def on(self, run_date: str) -> "FileTable":
+        """The rows of one date, which are read without listing any other."""
+        return replace(self, files=self.files.on(run_date))
+
+    def has(self, run_id: str) -> bool:
+        """Whether the run has its folder."""
+        return self.files.has(run_id)
+
+    def append(self, rows: DataFrame, run_id: str, labels: Labels | None = None) -> None:
+        """Store the rows of one run in a folder of their own, unless it exists."""
+        self.files.append(with_labels(rows, self.files.schema.names, labels), run_id)
 
     def append_each(self, rows: DataFrame) -> None:
-        """Store a few small batches in one write. The first column holds each row's batch name."""
+        """Store a row each for a few runs, in one file."""
+        self.files.append(rows.coalesce(1), f"group-{uuid.uuid4().hex}")
 
-    def read(self, batches: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given batches."""
+    def read(self, run_ids: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given runs."""
+        if run_ids is None or self.has_folder_per_run:
+            return self.files.read(run_ids)
+        return self.files.read().where(F.col(self.files.schema.names[0]).isin([*run_ids]))
 
-    def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
-        """The ``count`` of the batches' rows per value of ``columns``."""
+    def count_by(self, columns: Sequence[str], run_ids: Collection[str]) -> DataFrame:
+        """The ``count`` of the runs' rows per value of ``columns``."""
+        return self.read(run_ids).groupBy(*columns).count()
 
 
 @dataclass(frozen=True)
 class ResultStore:
-    """The three result tables. If ``is_atomic``, no batch is ever visible in part."""
+    """The three result tables. If ``is_atomic``, no run is ever visible in part."""
 
     detail: ResultTable
     overview: ResultTable
@@ -61,9 +101,9 @@ class ResultStore:
     def in_folder(cls, spark: SparkSession, path: str) -> "ResultStore":
         """A store of Parquet tables under ``path``, new or existing."""
         return cls(
-            detail=detail_table(spark, path),
-            overview=BatchTable(spark, f"{path}/result_overview", OVERVIEW_SCHEMA),
-            errors=BatchTable(spark, f"{path}/result_error", ERROR_SCHEMA),
+            detail=FileTable(detail_table(spark, path), has_folder_per_run=True),
+            overview=FileTable(overview_table(spark, path)),
+            errors=FileTable(DailyTable(spark, f"{path}/result_error", ERROR_SCHEMA, "run_date")),
             is_atomic=True,
         )
 
@@ -76,15 +116,21 @@ class ResultStore:
             errors=result_table(database, "result_error", ERROR_SCHEMA),
         )
 
-    def has_whole_detail(self, run_id: str) -> bool:
-        """Whether an earlier attempt is known to have stored all detail rows of the run."""
-        return self.overview.has(run_id) or (self.is_atomic and self.detail.has(run_id))
+    def on(self, run_date: str) -> "ResultStore":
+        """The store for work on the runs of one date (yyyyMMdd)."""
+        tables = self.detail, self.overview, self.errors
+        return ResultStore(*[table.on(run_date) for table in tables], self.is_atomic)
 
 
-def detail_table(spark: SparkSession, store_path: str) -> BatchTable:
-    """The detail of a store in files, partitioned by run date."""
+def detail_table(spark: SparkSession, store_path: str) -> DailyTable:
+    """The detail of a store in files."""
     path = f"{store_path}/result_detail"
-    return BatchTable(spark, path, DETAIL_SCHEMA, ["run_date"], _DETAIL_WRITE_OPTIONS)
+    return DailyTable(spark, path, DETAIL_SCHEMA, "run_date", _DETAIL_WRITE_OPTIONS)
+
+
+def overview_table(spark: SparkSession, store_path: str) -> DailyTable:
+    """The overview of a store in files."""
+    return DailyTable(spark, f"{store_path}/result_overview", OVERVIEW_SCHEMA, "run_date")
 
 
 def result_table(

@@ -5,11 +5,9 @@ folders and ``superseded()`` lists them; freeing their space is left to the tabl
 """
 
 import re
-import uuid
 from collections.abc import Collection, Mapping, Sequence
-from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,9 +21,6 @@ BATCH = "batch"
 Labels = Mapping[str, object]
 
 _SAFE_NAME = re.compile(r"[A-Za-z0-9._-]+")
-_REWRITE = "rewrite-"
-_REPLACED = "_replaced/partitions"
-_REPLACED_SCHEMA = "folder string"
 _SNAPSHOT = "-snapshot"
 
 
@@ -42,6 +37,21 @@ def with_labels(rows: DataFrame, columns: Sequence[str], labels: Labels | None)
     return rows.select(*[F.lit(lacking[c]).alias(c) if c in lacking else named(c) for c in columns])
 
 
+def scan_batches(
+    root: Folder, folders: Sequence[Folder], schema: StructType, partition_by: Sequence[str]
+) -> DataFrame:
+    """The rows, with their ``batch``, in those of a table's folders that exist."""
+    stored_schema = StructType([*schema, StructField(BATCH, StringType())]).toNullable()
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        return local_table(root.spark, stored_schema)
+    reader = root.spark.read.schema(stored_schema).option("basePath", root.path)
+    rows = reader.parquet(*paths).select(*stored_schema.names)
+    # Spark files empty text under the partition of null.
+    never_null = [name for name in partition_by if not schema[name].nullable]
+    return rows.fillna("", never_null) if never_null else rows
+
+
 class BatchTable:
     """A table that grows by named batches, in folders ``batch=<name>/<partition>=<value>/``.
 
@@ -55,42 +65,27 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
-        write_options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._partition_by = list(partition_by)
-        self._write_options = write_options or {}
-        fields = as_struct(schema)
-        self._columns = fields.names
-        self._stored_schema = StructType([*fields, StructField(BATCH, StringType())]).toNullable()
-        self._never_null = [name for name in partition_by if not fields[name].nullable]
+        self._schema = as_struct(schema)
+        self._columns = self._schema.names
 
     def has(self, batch: str) -> bool:
         """Whether the batch is stored."""
         return self._folder(batch).exists()
 
-    def batches(self, prefix: str = "") -> list[str]:
+    def batches(self) -> list[str]:
         """The names of the stored batches, sorted."""
-        return [name.partition("=")[2] for name in self._root.names(f"{BATCH}={prefix}*")]
-
-    def appended_batches(self) -> list[str]:
-        """The batches that brought rows, as opposed to those that rewrote some."""
-        return [batch for batch in self.batches() if not batch.startswith(_REWRITE)]
+        return [name.partition("=")[2] for name in self._root.names(f"{BATCH}=*")]
 
     def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
         """Store the rows as one batch, unless a batch of that name is stored already."""
         if not self.has(batch):
-            self._stage(rows, labels or {}).publish_as(self._folder(batch))
-
-    def append_each(self, rows: DataFrame) -> None:
-        """``append`` for several batches in one write. The first column holds their names."""
-        staged = self._root.new_stage()
-        named_rows = rows.select(*self._columns, F.col(self._columns[0]).alias(BATCH))
-        named_rows.write.partitionBy(BATCH, *self._partition_by).parquet(staged.path)
-        for name in staged.names(f"{BATCH}=*"):
-            if not (self._root / name).exists():
-                (staged / name).publish_as(self._root / name)
+            staged, writer = self._root.new_stage(), with_labels(rows, self._columns, labels).write
+            writer.partitionBy(self._partition_by).parquet(staged.path)
+            staged.publish_as(self._folder(batch))
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or the rows that the given batches brought."""
@@ -98,67 +93,12 @@ class BatchTable:
 
     def read_with_batch(self, batches: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, with each row's batch name in the column ``batch``."""
-        if batches is not None:
-            return self._scan([self._folder(batch) for batch in batches])
-        rows = self._scan([self._root])
-        replaced = self.superseded()
-        return rows.where(~self._partition_folder().isin(replaced)) if replaced else rows
-
-    def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
-        """The ``count`` of the batches' rows per value of ``columns``."""
-        return self.read(batches).groupBy(*columns).count()
-
-    def drop_rows(self, condition: Column) -> None:
-        """Take matching rows out of the table by rewriting just the partitions that hold any.
-
-        The remaining rows and the list of partitions they replace are published in one step.
-        """
-        rows = self.read_with_batch()
-        affected = rows.where(condition).select(self._partition_folder().alias("folder"))
-        folders = [row.folder for row in affected.distinct().collect()]
-        if not folders:
-            return
-        kept = rows.where(self._partition_folder().isin(folders) & ~condition.eqNullSafe(True))
-        staged = self._stage(kept.hint("rebalance", *self._partition_by), labels={})
-        replaced = local_table(self._spark, _REPLACED_SCHEMA, [{"folder": f} for f in folders])
-        replaced.coalesce(1).write.parquet((staged / _REPLACED).path)
-        staged.publish_as(self._folder(_REWRITE + uuid.uuid4().hex))
-
-    def superseded(self) -> list[str]:
-        """The partition folders that rewrites have replaced, relative to the table's folder."""
-        lists = [(self._folder(batch) / _REPLACED).path for batch in self.batches(_REWRITE)]
-        if not lists:
-            return []
-        replaced = self._spark.read.schema(_REPLACED_SCHEMA).parquet(*lists)
-        return sorted(row.folder for row in replaced.collect())
+        folders = [self._root] if batches is None else [self._folder(batch) for batch in batches]
+        return scan_batches(self._root, folders, self._schema, self._partition_by)
 
     def _folder(self, batch: str) -> Folder:
         return self._root / f"{BATCH}={checked_name(batch)}"
 
-    def _partition_folder(self) -> Column:
-        names = [BATCH, *self._partition_by]
-        return F.concat_ws("/", *[F.concat_ws("=", F.lit(name), name) for name in names])
-
-    def _stage(self, rows: DataFrame, labels: Labels) -> Folder:
-        staged = target = self._root.new_stage()
-        # Writing straight into a partition that is known spares Spark from routing each row.
-        known = list(takewhile(labels.__contains__, self._partition_by))
-        for name in known:
-            target /= f"{name}={checked_name(str(labels[name]))}"
-        rows = with_labels(rows, self._columns, labels).drop(*known)
-        writer = rows.write.options(**self._write_options)
-        writer.partitionBy(self._partition_by[len(known) :]).parquet(target.path)
-        return staged
-
-    def _scan(self, folders: list[Folder]) -> DataFrame:
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return local_table(self._spark, self._stored_schema)
-        reader = self._spark.read.schema(self._stored_schema).option("basePath", self._root.path)
-        rows = reader.parquet(*paths).select(*self._stored_schema.names)
-        # Spark files empty text under the partition of null.
-        return rows.fillna("", self._never_null) if self._never_null else rows
-
 
 class KeyedTable:
     """A table with one row per key, kept current by numbered upserts.
@@ -183,8 +123,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last upsert; -1 for a new table."""
-        batches = self._log.batches()
-        return int(batches[-1].removesuffix(_SNAPSHOT)) if batches else -1
+        return _last_version(self._log.batches())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -197,11 +136,12 @@ class KeyedTable:
 
         A version that is not above the stored one is a replay and changes nothing.
         """
-        stored_version = self.version
+        live = self._live_batches()
+        stored_version = _last_version(live)
         version = stored_version + 1 if version is None else version
         if version <= stored_version:
             return
-        batch, live = f"{version:019}", self._live_batches()
+        batch = f"{version:019}"
         if len(live) > self._max_deltas:
             batch += _SNAPSHOT
             incoming = changes.select(*self._columns, F.lit(batch).alias(BATCH))
@@ -222,3 +162,7 @@ class KeyedTable:
         values = F.struct(*[name for name in self._columns if name not in self._keys])
         newest = versions.groupBy(*self._keys).agg(F.max_by(values, BATCH).alias("_values"))
         return newest.select(*self._keys, "_values.*").select(*self._columns)
+
+
+def _last_version(batches: Sequence[str]) -> int:
+    return int(batches[-1].removesuffix(_SNAPSHOT)) if batches else -1

@@ -1,49 +1,54 @@
 """Playing stored tables through a streaming query, to try a monitor on history or to prime it."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.sources.digests import require_same_rows
 from plumbline.sources.folders import Folder
-from plumbline.sources.tables import BatchTable
 from plumbline.streaming.sinks import Monitor
 
+_PENDING, _LANDED, _DELIVERY = "pending", "landed", "replay_delivery"
+
 
 class Replay:
     """Delivers the rows of tables unchanged, in order of arrival, split at the times ``cuts``.
 
     The query is started for each delivery and stops when it has caught up, as a scheduled
     incremental job does. So every delivery but the first is a restart from the checkpoint.
-    Playing the same folder again delivers nothing twice.
+    Playing the same folder again delivers nothing twice; other rows raise ``NameTakenError``.
     """
 
     def __init__(self, spark: SparkSession, path: str, cuts: Sequence[str]):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._cuts = list(cuts)
-        self._feeds: list[tuple[DataFrame, Column, BatchTable]] = []
+        self._feeds: list[Folder] = []
 
     def stream(self, table: DataFrame, arrival: str) -> DataFrame:
         """The stream on which the table's rows will come in, by their ``arrival`` timestamp."""
-        folder = self._folder / f"landing-{len(self._feeds)}"
-        folder.create()
-        landing = BatchTable(self._spark, folder.path, table.schema)
-        self._feeds.append((table, F.col(arrival), landing))
+        feed = self._folder / f"feed-{len(self._feeds)}"
+        self._feeds.append(feed)
+        if (feed / _PENDING).exists():
+            reader = self._spark.read.schema(table.schema)
+            require_same_rows(reader.parquet(feed.path, recursiveFileLookup=True), table, feed.path)
+        else:
+            # Rows without an arrival time belong to the last delivery.
+            passed = [F.when(F.col(arrival) < cut, 0).otherwise(1) for cut in self._cuts]
+            staged, rows = feed.new_stage(), table.withColumn(_DELIVERY, sum(passed, F.lit(0)))
+            rows.write.partitionBy(_DELIVERY).parquet(staged.path)
+            staged.publish_as(feed / _PENDING)
+        (feed / _LANDED).create()
         reader = self._spark.readStream.schema(table.schema)
-        return reader.parquet(folder.path, recursiveFileLookup=True)
+        return reader.parquet((feed / _LANDED).path, recursiveFileLookup=True)
 
     def run(self, monitor: Monitor) -> DataFrame:
         """Make every delivery, let the monitor work it off, and read back what it has stored."""
-        for number, (since, until) in enumerate(pairwise([None, *self._cuts, None])):
-            for table, arrival, landing in self._feeds:
-                landing.append(table.where(_between(arrival, since, until)), str(number))
+        for number in range(len(self._cuts) + 1):
+            name = f"{_DELIVERY}={number}"
+            for feed in self._feeds:
+                if (feed / _PENDING / name).exists():
+                    (feed / _PENDING / name).publish_as(feed / _LANDED / name)
             monitor.catch_up()
         return monitor.read()
-
-
-def _between(arrival: Column, since: str | None, until: str | None) -> Column:
-    """Rows without an arrival time belong to the last delivery."""
-    is_due = F.lit(True) if since is None else arrival >= since
-    return is_due | arrival.isNull() if until is None else is_due & (arrival < until)

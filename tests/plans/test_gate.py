@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from plumbline.plans.gate import apply_gate
+from plumbline.sources.digests import NameTakenError
 from tests.support.results import bag
 
 
@@ -16,3 +18,15 @@ def test_every_row_reaches_exactly_one_output_however_often_the_gate_runs(frame,
     for _ in range(2):
         assert bag(apply_gate(load, "monday", checks, "day", str(tmp_path))) == bag(expected)
     assert (tmp_path / "batch=monday/outcome=published/day=1").is_dir()
+
+
+def test_other_rows_need_a_name_of_their_own(frame, tmp_path):
+    def gate(rows, name):
+        load = frame("day int, a int, b int", rows)
+        return apply_gate(load, name, {"any": F.lit(True)}, "day", str(tmp_path))
+
+    gate([(1, 2, None)], "monday")
+    for other_rows in ([(1, 2, None)] * 3, [(1, None, 2)]):
+        with pytest.raises(NameTakenError, match="monday"):
+            gate(other_rows, "monday")
+    assert gate([(1, 2, None)] * 3, "tuesday").count() == 3

@@ -1,4 +1,7 @@
+import pytest
+
 from plumbline.plans.recheck import DuplicateStatus
+from plumbline.sources.digests import NameTakenError
 from tests.support.results import bag, column
 
 
@@ -12,6 +15,8 @@ def test_a_late_row_revises_only_its_own_group(spark, frame, tmp_path):
 
     for _ in range(2):
         status.apply(late, 2, earlier=first)
+    with pytest.raises(NameTakenError):
+        status.apply(late.union(late), 2, earlier=first)
     assert bag(status.read()) == bag(
         [
             ("a", None, 3, 2, "failed", "updated"),

@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from plumbline.sources.tables import BatchTable, KeyedTable
 from tests.support.results import bag, plan_of
@@ -25,14 +24,6 @@ def test_a_batch_is_stored_once_and_labels_fill_what_its_rows_lack(table, frame)
     assert table.read_with_batch(["1e5", "unknown"]).collect() == [("02", 3, "1e5")]
 
 
-def test_several_batches_share_a_write_and_stored_ones_stay(spark, frame, tmp_path):
-    table = BatchTable(spark, str(tmp_path), SCHEMA)
-    table.append_each(frame(SCHEMA, [("01", 1), ("01", 2)]))
-    table.append_each(frame(SCHEMA, [("01", 9), ("02", 3)]))
-    assert table.batches() == ["01", "02"]
-    assert bag(table.read()) == bag([("01", 1), ("01", 2), ("02", 3)])
-
-
 def test_empty_text_survives_as_a_partition_and_filters_still_prune(spark, frame, tmp_path):
     table = BatchTable(spark, str(tmp_path), "day string not null, v bigint", ["day"])
     table.append(frame(SCHEMA, [("", 1), ("02", 2)]), "load")
@@ -55,16 +46,6 @@ def test_unsafe_batch_names_are_refused(table, name):
         table.has(name)
 
 
-def test_dropping_rows_rewrites_only_their_partitions_and_deletes_no_file(table, frame, tmp_path):
-    table.append(frame(SCHEMA, [("01", 1), ("01", 2), ("01", None), ("02", 5), ("03", 1)]), "load")
-    files = set(tmp_path.rglob("*.parquet"))
-    table.drop_rows(F.col("v") == 1)
-    assert table.superseded() == ["batch=load/day=01", "batch=load/day=03"]
-    table.drop_rows(F.col("v") == 2)
-    assert bag(table.read()) == bag([("01", None), ("02", 5)])
-    assert files < set(tmp_path.rglob("*.parquet"))
-
-
 def test_upserts_keep_the_newest_row_per_key_across_a_snapshot(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], max_deltas=1)
     expected = {}

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from plumbline.bounds import Bounds
 from plumbline.operators import check_nulls
+from plumbline.sources.digests import NameTakenError
 from plumbline.sources.tables import KeyedTable
 from plumbline.streaming import monitors
 from plumbline.streaming.replay import Replay
@@ -76,3 +77,5 @@ def test_a_replay_delivers_every_row_once_even_if_it_is_played_again(spark, fram
         replay = Replay(spark, str(tmp_path), ["2024-03-02"])
         monitor = monitors.monitor_rows(replay.stream(rows, "at"), ["at"], {}, str(tmp_path))
         assert bag(replay.run(monitor)) == bag(rows)
+    with pytest.raises(NameTakenError):
+        Replay(spark, str(tmp_path), ["2024-03-02"]).stream(rows.union(rows), "at")
