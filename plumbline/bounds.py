@@ -13,9 +13,8 @@ from plumbline.functions.dates import SEPARATORS, Grain
 DEFAULT_START = "20200101"
 DEFAULT_END = "99991231"
 
-# The variables by which a sample query names its bounds.
-START_VARIABLE = "${startDate}"
-END_VARIABLE = "${endDate}"
+# A variable in a sample query, perhaps with one of the prefixes of Spark's session variables.
+_VARIABLE = re.compile(r"\$\{(?:(?:hiveconf|hivevar|spark|sparkconf):)?(\S+?)\}")
 
 _EPOCH = datetime(1970, 1, 1)
 _STEP = {Grain.DAY: timedelta(days=1), Grain.HOUR: timedelta(hours=1)}
@@ -64,8 +63,19 @@ class Bounds:
         ]
 
     def fill(self, query: str) -> str:
-        """The query with its date variables replaced by the bounds."""
-        return query.replace(START_VARIABLE, self.start).replace(END_VARIABLE, self.end)
+        """The query with the bounds for ``${startDate}`` and ``${endDate}``.
+
+        Any other variable raises ``ValueError``, since Spark would silently leave it blank.
+        """
+        values = {"startDate": self.start, "endDate": self.end}
+        if unknown := set(_VARIABLE.findall(query)) - values.keys():
+            raise ValueError(f"variable {min(unknown)!r} has no value")
+        return _VARIABLE.sub(lambda variable: values[variable[1]], query)
+
+    def as_variables(self, query: str) -> str:
+        """The query with variables wherever it has the bounds written out."""
+        variables = {self.end: "${endDate}", self.start: "${startDate}"}
+        return re.sub("|".join(map(re.escape, variables)), lambda bound: variables[bound[0]], query)
 
     def contain(self, timestamp: ColumnOrName) -> Column:
         """Whether a timestamp lies within the bounds, as a filter that reaches the scan."""

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.bounds import DEFAULT_END, DEFAULT_START, Bounds
 from plumbline.functions.verdicts import FAILED, PASSED, TOLERANCE
 from plumbline.jobs import catalog
-from plumbline.plans.items import FIELD_NAMES, OK
+from plumbline.plans.items import OK, Conventions
+from plumbline.plans.legacy_rules import legacy_conventions
 from plumbline.plans.preview import preview_rules
 from plumbline.plans.runner import RuleRunner
 from plumbline.plans.validation import validate_items
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _validate(spark: SparkSession, args: Arguments) -> int:
     """Examine all items, running none."""
-    return _print_report(validate_items(_control(spark, args), _field_names(args)), ["status"])
+    return _print_report(validate_items(_control(spark, args), _conventions(args)), ["status"])
 
 
 def _preview(spark: SparkSession, args: Arguments) -> int:
@@ -116,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--conf", action="append", default=[], type=_setting, help="Spark setting, name=value")
     option = rules.add_argument
     option("--database", type=Path, help="TOML file with the JDBC url and options")
-    option("--legacy-layout", action="store_true", help="the database has the legacy layout")
+    option("--legacy-prefix", type=legacy.Layout, dest="layout", help="use the legacy layout")
     option("--rules", help="folder of the control tables (default: database, else warehouse)")
     option("--tolerance", type=float, default=TOLERANCE, help="share of bad rows that passes")
     option("--parallel-items", type=int, default=PARALLEL_ITEMS, help="items run at a time")
@@ -199,12 +200,12 @@ def _run_options(spark: SparkSession, args: Arguments) -> dict:
         "sql": Warehouse(spark, args.warehouse).sql if args.warehouse else None,
         "parallel_items": args.parallel_items,
         "tolerance": args.tolerance,
-        "field_names": _field_names(args),
+        "conventions": _conventions(args),
     }
 
 
-def _field_names(args: Arguments) -> dict[str, str]:
-    return legacy.FIELD_NAMES if args.legacy_layout else FIELD_NAMES
+def _conventions(args: Arguments) -> Conventions:
+    return legacy_conventions(args.layout) if args.layout else Conventions()
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
@@ -216,12 +217,14 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
 def _control(spark: SparkSession, args: Arguments) -> ControlTables:
     if args.rules or not args.database:
         return ControlTables.from_warehouse(Warehouse(spark, args.rules or args.warehouse))
-    read = legacy.control_tables if args.legacy_layout else ControlTables.from_database
-    return read(_database(spark, args))
+    if args.layout:
+        return legacy.control_tables(_database(spark, args).table)
+    return ControlTables.from_database(_database(spark, args))
 
 
 def _store(spark: SparkSession, args: Arguments) -> ResultStore:
     if args.store:
-        return ResultStore.in_folder(spark, args.store)
-    connect = legacy.result_store if args.legacy_layout else ResultStore.in_database
-    return connect(_database(spark, args))
+        in_folder = args.layout.store_in_folder if args.layout else ResultStore.in_folder
+        return in_folder(spark, args.store)
+    in_database = args.layout.store_in_database if args.layout else ResultStore.in_database
+    return in_database(_database(spark, args))

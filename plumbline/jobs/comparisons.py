@@ -1,10 +1,12 @@
 """Reconciling the billing system's payments with their warehouse copy."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.metering import PAYMENT_COLUMNS, table
+from plumbline.jobs.metering import PAYMENT_COLUMNS, RUN_TIME, table
 from plumbline.operators.compare import (
     compare_counts,
     compare_keyed,
@@ -13,6 +15,8 @@ from plumbline.operators.compare import (
     list_positions,
 )
 from plumbline.operators.sketches import estimate_overlap
+from plumbline.plans.repair import COPY, SOURCE, StoredCopy
+from plumbline.sources.scratch import new_folder
 
 _COLUMNS = ", ".join(PAYMENT_COLUMNS)
 _ORDER = ", ".join(f"{column} NULLS FIRST" for column in PAYMENT_COLUMNS)
@@ -125,3 +129,57 @@ FROM payment p FULL JOIN payment_copy c ON p.payment_id = c.payment_id GROUP BY
 def compare_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per day how far both sides overlap, as a screen before a full comparison."""
     return estimate_overlap(*_sides(spark, data_dir), ["pay_date"])
+
+
+def copy_repair(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Reload the days on which the copy differs from the payments, and report on every day.
+
+    The repair runs twice, as after a scheduler's retry; the second time it finds nothing to do.
+    """
+    loaded, path = table(spark, data_dir, "payment_copy"), store or new_folder(spark, "copy")
+    copy = StoredCopy(spark, path, loaded.schema, "pay_date", PAYMENT_COLUMNS)
+    copy.rows.take_over(loaded, "imported")
+    now = F.lit(f"{RUN_TIME:%F %T}").cast("timestamp_ntz")
+    for _ in range(2):
+        copy.repair(table(spark, data_dir, "payment").withColumn("copied_at", now))
+
+    parts = [
+        copy.rows.read(["imported"]).select("pay_date", F.lit("before").alias("side")),
+        copy.evidence().select("pay_date", "side", "n_rows"),
+        copy.rows.read().select("pay_date", F.lit("after").alias("side"), "amount", "copied_at"),
+    ]
+    before, lacking, surplus, after = (
+        F.sum(F.when(F.col("side") == side, F.coalesce("n_rows", F.lit(1))).otherwise(0))
+        for side in ("before", SOURCE, COPY, "after")
+    )
+    action = F.when(lacking + surplus == 0, "kept").when(after == 0, "removed")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("pay_date").agg(
+        before.alias("n_before"),
+        lacking.alias("n_lacking"),
+        surplus.alias("n_surplus"),
+        action.otherwise("reloaded").alias("action"),
+        after.alias("n_after"),
+        F.sum("amount").alias("amount_after"),
+        F.max("copied_at").alias("last_copied_at"),
+    )
+
+
+COPY_REPAIR_SQL = f"""
+WITH lacking AS (SELECT {_COLUMNS} FROM payment EXCEPT ALL SELECT {_COLUMNS} FROM payment_copy),
+surplus AS (SELECT {_COLUMNS} FROM payment_copy EXCEPT ALL SELECT {_COLUMNS} FROM payment)
+SELECT pay_date, count(copied_at) AS n_before, count(lacks) AS n_lacking,
+    count(exceeds) AS n_surplus,
+    CASE WHEN n_lacking + n_surplus = 0 THEN 'kept' WHEN count(paid_at) = 0 THEN 'removed'
+        ELSE 'reloaded' END AS action,
+    count(paid_at) AS n_after,
+    CAST(sum(amount) FILTER (paid_at IS NOT NULL) AS DECIMAL(22, 2)) AS amount_after,
+    CASE action WHEN 'kept' THEN max(copied_at) WHEN 'reloaded' THEN TIMESTAMP '2024-04-10' END
+        AS last_copied_at
+FROM (
+    FROM payment UNION ALL BY NAME FROM payment_copy
+    UNION ALL BY NAME SELECT pay_date, true AS lacks FROM lacking
+    UNION ALL BY NAME SELECT pay_date, true AS exceeds FROM surplus
+)
+GROUP BY pay_date
+"""

@@ -46,6 +46,9 @@ PHASES = ["volt_a", "volt_b", "volt_c"]
 VOLTAGE_LIMITS = (207, 253)
 FORECAST_LIMITS = ("y>=0.8*x", "y<=1.2*x")
 
+# What the older installation puts before the names of its fields and columns.
+LEGACY_PREFIX = "dq"
+
 READING_KEY = ["meter_id", "read_at"]
 PAYMENT_COLUMNS = ["payment_id", "meter_id", "pay_date", "amount", "channel"]
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.history.audit import audit_runs, failures_by_field
+from plumbline.history.report import monthly_report
 from plumbline.history.retention import Retention
 from plumbline.history.trends import ITEM, LatestStatus, diff_runs, failure_streaks
 from plumbline.jobs import sql_parts as sql
-from plumbline.jobs.metering import table
+from plumbline.jobs.metering import LEGACY_PREFIX, table
 from plumbline.sources import legacy
 from plumbline.sources.results import detail_table
 from plumbline.sources.scratch import new_folder
@@ -60,6 +61,36 @@ GROUP BY station_code, check_result
 """
 
 
+def result_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed runs and unqualified shares per month: by rule, by method and overall."""
+    return monthly_report(*_stored_results(spark, data_dir))
+
+
+RESULT_QUALITY_REPORT_SQL = f"""
+WITH runs AS (
+    SELECT rule_name, check_method, run_id, run_date, bool_or(summary = 'failed') AS failed,
+        row_number() OVER () AS run_no
+    FROM result_overview GROUP BY rule_name, check_method, run_id, run_date
+), groups AS MATERIALIZED (
+    SELECT left(run_date, 6) AS run_month,
+        ['rule', 'method', 'all'][grouping(rule_name, check_method)] AS level,
+        coalesce(rule_name, check_method, 'all') AS group_name,
+        count(DISTINCT run_no) AS n_runs, count(DISTINCT run_no) FILTER (failed) AS n_failed,
+        count(sample_json) AS n_total, count(*) FILTER ({sql.IS_UNQUALIFIED}) AS n_unqualified,
+        n_unqualified / nullif(n_total, 0) AS share
+    FROM runs LEFT JOIN (SELECT run_id, sample_json, check_result FROM result_detail) USING (run_id)
+    GROUP BY run_month, GROUPING SETS (rule_name, check_method, ())
+)
+SELECT *, lag(share) OVER (PARTITION BY level, group_name ORDER BY run_month) AS previous_share,
+    CASE WHEN share IS NOT NULL THEN 1 + (
+        SELECT count(*) FROM groups other
+        WHERE other.level = own.level AND other.run_month = own.run_month
+            AND other.share > own.share
+    ) END AS worst_rank
+FROM groups own
+"""
+
+
 def result_latest_status(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The newest verdict of every item, merged from loads that arrive out of order."""
     overview = table(spark, data_dir, "result_overview")
@@ -147,4 +178,5 @@ FROM result_detail GROUP BY run_id, run_date
 
 def result_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored detail with the column names and Chinese wording that legacy reports expect."""
-    return legacy.to_layout(table(spark, data_dir, "result_detail"), legacy.DETAIL_COLUMNS)
+    columns = legacy.Layout(LEGACY_PREFIX).detail_columns
+    return legacy.to_layout(table(spark, data_dir, "result_detail"), columns)

@@ -1,6 +1,7 @@
 """A rule item: one check, stored as a JSON object of texts."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -49,6 +50,19 @@ MISSING_DATES = Route("BasicKind", "deletionDateCheck", "scene1")
 COMPARISON = Route("DataKind", "compareCheck", "scene1")
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """How an installation writes its items and names their runs."""
+
+    field_names: Mapping[str, str] = field(default_factory=FIELD_NAMES.copy)
+    # Whole rows are duplicates if their values, joined into one text, are equal.
+    compares_joined_text: bool = False
+    # A wave's earlier sample also moves the bounds that its query has written out.
+    moves_written_bounds: bool = False
+    # Each item's version is a millisecond after the last one's, and its id is made from that.
+    numbers_runs: bool = False
+
+
 @dataclass(frozen=True)
 class Item:
     """An item's fields and the ``status`` that validation gave it."""
@@ -64,6 +78,7 @@ class Item:
     second_content: str | None
     lower_limit: str | None
     upper_limit: str | None
+    conventions: Conventions
 
     @property
     def route(self) -> Route:

@@ -4,7 +4,7 @@ Only counts are asked for, so Spark builds no JSON and reads just the inspected
 that computes values is also evaluated once in full, as any of them could make a run fail.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cache
 
@@ -16,7 +16,7 @@ from plumbline.functions.verdicts import ERROR, RESULT, TOLERANCE
 from plumbline.operators.assessment import assess
 from plumbline.operators.envelope import wrap
 from plumbline.plans.failures import ItemError, blaming_the_query
-from plumbline.plans.items import FIELD_NAMES, Item
+from plumbline.plans.items import Conventions, Item
 from plumbline.plans.routes import check_item
 from plumbline.plans.samples import RunSql, evaluate_all, query_sample
 from plumbline.plans.validation import load_items
@@ -35,7 +35,7 @@ def preview_rules(
     *,
     parallel_items: int = PARALLEL_ITEMS,
     tolerance: float = TOLERANCE,
-    field_names: Mapping[str, str] = FIELD_NAMES,
+    conventions: Conventions = Conventions(),
     inspected_only: bool = False,
 ) -> DataFrame:
     """Each item's counts and ``summary`` as a run would find them, or the ``reason`` why not.
@@ -72,7 +72,7 @@ def preview_rules(
         ]
 
     by_sample: dict[tuple, list[tuple[Item, Bounds]]] = {}
-    for item, bounds in load_items(control, field_names):
+    for item, bounds in load_items(control, conventions):
         by_sample.setdefault((item.check_content, bounds), []).append((item, bounds))
     groups = in_parallel(spark, preview_sample, by_sample.values(), parallel_items)
     lines = [line for group in groups for of_sample in group for line in of_sample]

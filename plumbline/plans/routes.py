@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from plumbline.functions.columns import ColumnOrName
 from plumbline.functions.formulas import parse_number
 from plumbline.functions.verdicts import BASIS, RESULT
 from plumbline.operators.compare import align_columns, list_positions
+from plumbline.operators.duplicates import joined_text
 from plumbline.plans import items
 from plumbline.plans.failures import ItemError, blaming_the_query, describe
 from plumbline.plans.items import Item
@@ -101,6 +103,8 @@ def _relative_range(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
 
 
 def _wave(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
+    if item.conventions.moves_written_bounds:
+        item = replace(item, check_content=bounds.as_variables(item.check_content))
     earlier = _sample(item, bounds.previous(), sql, objects=1)
     sample = _sample(item, bounds, sql, objects=1)
     (y,) = sample.numbers()
@@ -121,7 +125,8 @@ def _outliers(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
 
 def _duplicate_rows(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:
     sample = _Sample(query_sample(item.check_content, bounds, sql))
-    return sample.restore(operators.check_duplicates(rereadable(sample.rows)), "num")
+    keys = [joined_text(sample.columns)] if item.conventions.compares_joined_text else None
+    return sample.restore(operators.check_duplicates(rereadable(sample.rows), keys), "num")
 
 
 def _duplicate_keys(item: Item, bounds: Bounds, sql: RunSql) -> DataFrame:

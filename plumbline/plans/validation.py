@@ -1,7 +1,6 @@
 """Reading the control tables: which items are sound, and which dates each rule covers."""
 
-from collections.abc import Mapping
-from dataclasses import fields, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from plumbline.functions.columns import none_null
 from plumbline.functions.dates import Grain, period_tag, text_period, without_separators
 from plumbline.functions.formulas import LimitError, parse_formula, parse_number
 from plumbline.functions.json import parse_texts
-from plumbline.plans.items import COMPARISON, CONSTANT_RANGE, FIELD_NAMES, OK, Item
+from plumbline.plans.items import COMPARISON, CONSTANT_RANGE, FIELD_NAMES, OK, Conventions, Item
 from plumbline.plans.routes import ROUTES
 from plumbline.sources.control import ControlTables
 from plumbline.sources.local import local_table
@@ -20,14 +19,12 @@ _ROUTE_FIELDS = ["check_category", "check_method", "check_scene"]
 _LIMIT_FIELDS = ["lower_limit", "upper_limit"]
 
 
-def validate_items(
-    control: ControlTables, field_names: Mapping[str, str] = FIELD_NAMES
-) -> DataFrame:
+def validate_items(control: ControlTables, conventions: Conventions = Conventions()) -> DataFrame:
     """Every item with its rule, its fields and a ``status``: ``ok`` or one of ``PROBLEMS``.
 
     Only the text is examined. Whether its SQL and bounds work shows when the item is run.
     """
-    items = _read_texts(control.items, field_names)
+    items = _read_texts(control.items, conventions)
     # Each different pair of limits is put to the code that compiles them: there is one grammar.
     limits = items.where(F.col("_limits").isNotNull()).select("_limits").distinct().collect()
     refused = [F.lit(texts) for (texts,) in limits if not _are_readable(*texts)]
@@ -37,29 +34,29 @@ def validate_items(
         .otherwise(F.col("status"))
     )
     return items.join(control.rules, "rule_id", "left").select(
-        "rule_item_id", "rule_id", "rule_name", *field_names, status.alias("status")
+        "rule_item_id", "rule_id", "rule_name", *FIELD_NAMES, status.alias("status")
     )
 
 
 def load_items(
-    control: ControlTables, field_names: Mapping[str, str] = FIELD_NAMES
+    control: ControlTables, conventions: Conventions = Conventions()
 ) -> list[tuple[Item, Bounds]]:
     """The validated items that belong to a rule, in order, each with that rule's bounds."""
-    rows = _read_texts(control.items, field_names).join(stored_bounds(control), "rule_id").collect()
+    rows = _read_texts(control.items, conventions).join(stored_bounds(control), "rule_id").collect()
     rows.sort(key=lambda row: row.rule_item_id)
-    return [(_item(row), Bounds(row.start_date, row.end_date)) for row in rows]
+    return [(_item(row, conventions), Bounds(row.start_date, row.end_date)) for row in rows]
 
 
 def parse_item(
     spark: SparkSession,
     method_text: str,
     rule_name: str = "ad hoc",
-    field_names: Mapping[str, str] = FIELD_NAMES,
+    conventions: Conventions = Conventions(),
 ) -> Item:
     """Validate an item that is handed in as JSON instead of being stored."""
     row = {"rule_item_id": 1, "rule_name": rule_name, "method_text": method_text}
     table = local_table(spark, "rule_item_id bigint, rule_name string, method_text string", [row])
-    return _item(_read_texts(table, field_names).first())
+    return _item(_read_texts(table, conventions).first(), conventions)
 
 
 def stored_bounds(control: ControlTables) -> DataFrame:
@@ -101,10 +98,10 @@ def _digits(period: Column, grain: Grain) -> Column:
     return F.format_string("%08d" if grain is Grain.DAY else "%010d", period_tag(period, grain))
 
 
-def _read_texts(items: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
+def _read_texts(items: DataFrame, conventions: Conventions) -> DataFrame:
     """Add the fields, the ``status`` so far, and the ``_limits`` that remain to be examined."""
-    texts = parse_texts("method_text", field_names.values())
-    parts = {part: F.col("_parsed")[name] for part, name in field_names.items()}
+    texts = parse_texts("method_text", conventions.field_names.values())
+    parts = {part: F.col("_parsed")[name] for part, name in conventions.field_names.items()}
     parsed = items.withColumn("_parsed", texts).withColumns(parts)
 
     has_limits = F.col("check_method") == CONSTANT_RANGE.method
@@ -124,8 +121,9 @@ def _read_texts(items: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
     return parsed.withColumn("status", status).withColumn("_limits", limits).drop("_parsed")
 
 
-def _item(row: Row) -> Item:
-    item = Item(*[row[part.name] for part in fields(Item)])
+def _item(row: Row, conventions: Conventions) -> Item:
+    parts = {part: row[part] for part in FIELD_NAMES}
+    item = Item(row.rule_item_id, row.rule_name, row.status, **parts, conventions=conventions)
     if row["_limits"] and not _are_readable(*row["_limits"]):
         return replace(item, status="bad_limit")
     return item

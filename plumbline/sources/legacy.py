@@ -1,55 +1,58 @@
-"""The legacy database layout: prefixed names and Chinese wording.
+"""The legacy layout of rules and results: prefixed names and Chinese wording."""
 
-With it, rules and result tables that exist in that layout can be used as they are::
-
-    runner = RuleRunner(spark, legacy.result_store(database), field_names=legacy.FIELD_NAMES)
-    runner.run_rule(legacy.control_tables(database), "nightly", run_time)
-"""
-
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions import verdicts
 from plumbline.sources.control import ControlTables
+from plumbline.sources.daily import DailyTable
 from plumbline.sources.database import Database
-from plumbline.sources.results import ERROR_SCHEMA, ResultStore, result_table
-from plumbline.sources.tables import Labels, with_labels
+from plumbline.sources.results import (
+    ERROR_SCHEMA,
+    FileTable,
+    ResultStore,
+    ResultTable,
+    result_table,
+)
+from plumbline.sources.tables import Labels, checked_name, with_labels
 
 # The layout's names for the JSON fields of an item and for the columns of both result tables.
-FIELD_NAMES = {
-    "check_category": "qtCategory",
-    "check_method": "qtMethod",
+# An installation's prefix goes into the braces.
+_FIELD_NAMES = {
+    "check_category": "{}Category",
+    "check_method": "{}Method",
     "check_scene": "scene",
-    "check_content": "qtContent",
-    "check_object": "qtObject",
-    "second_content": "qtContent2",
+    "check_content": "{}Content",
+    "check_object": "{}Object",
+    "second_content": "{}Content2",
     "lower_limit": "lowerLimit",
     "upper_limit": "upperLimit",
 }
-DETAIL_COLUMNS = {
-    "run_id": "qt_hc",
-    "sample_json": "qt_sample",
-    "check_result": "qt_result",
+_DETAIL_COLUMNS = {
+    "run_id": "{}_hc",
+    "sample_json": "{}_sample",
+    "check_result": "{}_result",
     "basis": "judgment_basis",
-    "run_version": "qt_version",
-    "run_date": "qt_date",
+    "run_version": "{}_version",
+    "run_date": "{}_date",
     "start_date": "start_date",
     "end_date": "end_date",
 }
-OVERVIEW_COLUMNS = {
-    "run_id": "qt_hc",
-    "rule_name": "qt_rule",
-    "check_category": "qt_category",
-    "check_method": "qt_method",
-    "check_scene": "qt_scene",
-    "check_content": "qt_content",
-    "check_object": "qt_object",
-    "summary": "qt_summary",
-    "run_version": "qt_version",
-    "run_date": "qt_date",
+_OVERVIEW_COLUMNS = {
+    "run_id": "{}_hc",
+    "rule_name": "{}_rule",
+    "check_category": "{}_category",
+    "check_method": "{}_method",
+    "check_scene": "{}_scene",
+    "check_content": "{}_content",
+    "check_object": "{}_object",
+    "summary": "{}_summary",
+    "run_version": "{}_version",
+    "run_date": "{}_date",
 }
 
 # The layout's wording of results, reasons and summaries, by column, exact to the last space.
@@ -80,23 +83,67 @@ WORDING = {
 }
 
 
-def control_tables(database: Database) -> ControlTables:
-    """The layout's control tables. Its date rows have no id; a rule's earliest range counts."""
-    dates = database.table("date_parameter").withColumn("parameter_id", F.lit(0))
-    return ControlTables.of(database.table("rule"), database.table("rule_item"), dates)
+@dataclass(frozen=True)
+class Layout:
+    """The names of an installation that puts ``prefix`` before most of them."""
 
+    prefix: str
 
-def result_store(database: Database) -> ResultStore:
-    """A store that keeps detail and overview in the layout's tables."""
-    return ResultStore(
-        detail=_TranslatedTable(database, "qt_result", DETAIL_COLUMNS),
-        overview=_TranslatedTable(database, "qt_result_overview", OVERVIEW_COLUMNS),
-        errors=result_table(database, "result_error", ERROR_SCHEMA),
-    )
+    @property
+    def field_names(self) -> dict[str, str]:
+        """The JSON field that holds each part of an item."""
+        return self._prefixed(_FIELD_NAMES)
+
+    @property
+    def detail_columns(self) -> dict[str, str]:
+        """The stored name of each column of the detail."""
+        return self._prefixed(_DETAIL_COLUMNS)
+
+    @property
+    def overview_columns(self) -> dict[str, str]:
+        """The stored name of each column of the overview."""
+        return self._prefixed(_OVERVIEW_COLUMNS)
+
+    def store_in_database(self, database: Database) -> ResultStore:
+        """A store that keeps detail and overview in the layout's database tables."""
+        codes = [self.detail_columns["run_id"], self.detail_columns["check_result"]]
+        detail, overview = self._tables(lambda *table: result_table(database, *table, codes))
+        return ResultStore(detail, overview, result_table(database, "result_error", ERROR_SCHEMA))
+
+    def store_in_folder(self, spark: SparkSession, path: str) -> ResultStore:
+        """A store that keeps them, in the same columns and words, as Parquet under ``path``."""
+
+        def table(name: str, schema: str) -> FileTable:
+            files = DailyTable(spark, f"{path}/{name}", schema, self.detail_columns["run_date"])
+            return FileTable(files, has_folder_per_run=not name.endswith("overview"))
+
+        detail, overview = self._tables(table)
+        return replace(ResultStore.in_folder(spark, path), detail=detail, overview=overview)
+
+    def _tables(self, connect: Callable[[str, str], ResultTable]) -> list["TranslatedTable"]:
+        tables = {"result": self.detail_columns, "result_overview": self.overview_columns}
+        return [
+            TranslatedTable(connect(f"{self.prefix}_{name}", _all_text(columns)), columns)
+            for name, columns in tables.items()
+        ]
+
+    def _prefixed(self, names: Mapping[str, str]) -> dict[str, str]:
+        return {ours: theirs.format(checked_name(self.prefix)) for ours, theirs in names.items()}
+
+
+def control_tables(table: Callable[[str], DataFrame]) -> ControlTables:
+    """The layout's control tables, from a function that reads a table of any database by name.
+
+    If the date rows have no id, a rule's earliest range counts.
+    """
+    dates = table("date_parameter")
+    if "parameter_id" not in map(str.lower, dates.columns):
+        dates = dates.withColumn("parameter_id", F.lit(0))
+    return ControlTables.of(table("rule"), table("rule_item"), dates)
 
 
 def to_layout(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Result rows in the layout's names (``DETAIL_COLUMNS`` or ``OVERVIEW_COLUMNS``) and words."""
+    """Result rows in the words of the layout, and in its detail or overview ``columns``."""
     return rows.select(
         *[_reworded(ours, WORDING.get(ours, {})).alias(columns[ours]) for ours in rows.columns]
     )
@@ -110,31 +157,36 @@ def from_layout(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-class _TranslatedTable:
-    """A result table that is written and read in our terms and stored in the layout's."""
+@dataclass(frozen=True)
+class TranslatedTable:
+    """A result table that is written and read in our terms and ``stored`` in the layout's."""
+
+    stored: ResultTable
+    columns: Mapping[str, str]
 
-    def __init__(self, database: Database, name: str, columns: Mapping[str, str]):
-        schema = ", ".join(f"{stored} string" for stored in columns.values())
-        codes = [DETAIL_COLUMNS["run_id"], DETAIL_COLUMNS["check_result"]]
-        self._table = result_table(database, name, schema, codes)
-        self._columns = columns
+    def on(self, run_date: str) -> "TranslatedTable":
+        return replace(self, stored=self.stored.on(run_date))
 
-    def has(self, batch: str) -> bool:
-        return self._table.has(batch)
+    def has(self, run_id: str) -> bool:
+        return self.stored.has(run_id)
 
-    def append(self, rows: DataFrame, batch: str, labels: Labels | None = None) -> None:
-        rows = with_labels(rows, list(self._columns), labels)
-        self._table.append(to_layout(rows, self._columns), batch)
+    def append(self, rows: DataFrame, run_id: str, labels: Labels | None = None) -> None:
+        rows = with_labels(rows, list(self.columns), labels)
+        self.stored.append(to_layout(rows, self.columns), run_id)
 
     def append_each(self, rows: DataFrame) -> None:
-        self._table.append_each(to_layout(rows, self._columns))
+        self.stored.append_each(to_layout(rows, self.columns))
+
+    def read(self, run_ids: Collection[str] | None = None) -> DataFrame:
+        return from_layout(self.stored.read(run_ids).select(*self.columns.values()), self.columns)
+
+    def count_by(self, columns: Sequence[str], run_ids: Collection[str]) -> DataFrame:
+        counts = self.stored.count_by([self.columns[name] for name in columns], run_ids)
+        return from_layout(counts, {**self.columns, "count": "count"})
 
-    def read(self, batches: Collection[str] | None = None) -> DataFrame:
-        return from_layout(self._table.read(batches).select(*self._columns.values()), self._columns)
 
-    def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
-        counts = self._table.count_by([self._columns[name] for name in columns], batches)
-        return from_layout(counts, {**self._columns, "count": "count"})
+def _all_text(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{stored} string" for stored in columns.values())
 
 
 def _inverse(words: Mapping[str, str]) -> dict[str, str]:

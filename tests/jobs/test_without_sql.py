@@ -111,8 +111,8 @@ def test_meters_cluster_by_serial_and_account(spark, odd_dir):
 
 def test_the_legacy_export_converts_back(spark, odd_dir):
     exported = results.result_legacy_export(spark, odd_dir)
-    assert exported.where("qt_result = 'duplicate'").isEmpty()
-    restored = legacy.from_layout(exported, legacy.DETAIL_COLUMNS)
+    assert exported.where("dq_result = 'duplicate'").isEmpty()
+    restored = legacy.from_layout(exported, legacy.Layout("dq").detail_columns)
     assert bag(restored) == bag(table(spark, odd_dir, "result_detail"))
 
 

@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from plumbline.plans.legacy_rules import legacy_conventions
 from plumbline.plans.runner import RuleRunner
 from plumbline.sources import legacy
 from plumbline.sources.control import DATE_SCHEMA, ITEM_SCHEMA, RULE_SCHEMA, ControlTables
@@ -54,18 +55,20 @@ def test_credentials_are_not_shown(spark):
 
 
 def test_a_rule_runs_from_and_into_the_legacy_layout(spark, database, frame):
+    layout = legacy.Layout("dq")
     content = "select * from values (${startDate}), (null) as t(v)"
     parts = ["BasicKind", "nullCheck", "scene1", content, "v"]
-    text = json.dumps(dict(zip(legacy.FIELD_NAMES.values(), parts)))
+    text = json.dumps(dict(zip(layout.field_names.values(), parts)))
     dates = frame("rule_id int, start_date int, end_date int", [(1, 20240201, 20240202)])
     database.append(frame(RULE_SCHEMA, [(1, "夜间")]), "rule")
     database.append(frame(ITEM_SCHEMA, [(10, 1, text)]), "rule_item")
     database.append(dates, "date_parameter")
 
-    runner = RuleRunner(spark, legacy.result_store(database), field_names=legacy.FIELD_NAMES)
-    runner.run_rule(legacy.control_tables(database), "夜间", RUN_TIME)
+    store = layout.store_in_database(database)
+    runner = RuleRunner(spark, store, conventions=legacy_conventions(layout))
+    runner.run_rule(legacy.control_tables(database.table), "夜间", RUN_TIME)
 
-    detail = database.table("qt_result").select("qt_sample", "qt_result", "judgment_basis")
+    detail = database.table("dq_result").select("dq_sample", "dq_result", "judgment_basis")
     assert bag(detail) == bag([('{"v":20240201}', "非空值", ""), ("{}", "空值", "数据为NULL或NaN!!!")])
-    overview = database.table("qt_result_overview").select("qt_rule", "qt_content", "qt_summary")
+    overview = database.table("dq_result_overview").select("dq_rule", "dq_content", "dq_summary")
     assert overview.collect() == [("夜间", content, "本次质检不通过")]

@@ -63,8 +63,8 @@ class Dice(random.Random):
 
 def write_odd_tables(folder, rules_from, seed=1):
     """Write every table that a job reads. The control tables are copied as they are."""
-    for name in ("quality_rule", "rule_item", "date_parameter"):
-        shutil.copyfile(rules_from / f"{name}.parquet", folder / f"{name}.parquet")
+    for path in [*rules_from.glob("*rule*.parquet"), *rules_from.glob("*date_parameter.parquet")]:
+        shutil.copyfile(path, folder / path.name)
     for name, rows in _tables(Dice(seed)).items():
         schema = to_arrow_schema(as_struct(ALL_SCHEMAS[name]))
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -44,6 +44,19 @@ def test_earlier_bounds_follow_the_calendar_and_keep_their_spelling(bounds, earl
     assert Bounds(*bounds).previous() == Bounds(*earlier)
 
 
+def test_prefixed_variables_are_filled_and_unknown_ones_refused():
+    bounds = Bounds("20240201", "20240331")
+    assert bounds.fill("${hiveconf:startDate} ${hivevar:endDate} $1") == "20240201 20240331 $1"
+    for variable in ("${loadDate}", "${hiveconf:startdate}", "${env:startDate}"):
+        with pytest.raises(ValueError, match="has no value"):
+            bounds.fill(variable)
+
+
+def test_written_bounds_move_once_even_if_they_are_neighbours():
+    bounds = Bounds("20240301", "20240302")
+    assert bounds.previous().fill(bounds.as_variables("20240302 20240301")) == "20240301 20240229"
+
+
 def test_nothing_precedes_the_first_day():
     with pytest.raises(ValueError):
         Bounds("00010101", "00010102").previous()
