@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from plumbline.llm.arrays import HashTable, flat_bytes, offsets_of, ranges
 
-ORDERS = (3, 4, 5)
+ORDERS = (2, 3, 4)
 MAX_SKIPPED = 2
 DECAY = 0.7
 

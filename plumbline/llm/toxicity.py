@@ -1,9 +1,9 @@
 """A toxicity classifier that still reads insults which are spaced out, broken up or padded.
 
-A sentence is as toxic as its worst fragment, and a text as its worst sentence, so one insult in a
-long text is not diluted. Fragments are the words, and runs of them such as ``f o o l`` or ``fo*ol``
-joined again. A support vector machine with a subsequence kernel judges them. It is trained on
-labelled sentences, each of which takes part through its worst fragment (Andrews et al., 2002).
+Texts are cut into fragments: the words, and runs of them such as ``f o o l`` or ``fo*ol`` joined
+again. A support vector machine with a subsequence kernel judges those. It is trained on labelled
+sentences, each of which takes part through its worst fragment (Andrews et al., 2002). A text's
+toxic fragments add up, and its harmless ones take nothing away, however many they are.
 """
 
 from dataclasses import dataclass
@@ -26,11 +26,17 @@ TOXIC_SCORE = 0.5
 # A longer word or run is read in windows of this many bytes that overlap by half.
 _FRAGMENT_BYTES = 32
 # A word whose margin is above this may be part of an insult, and is tried with its neighbours.
-_SUSPICIOUS_MARGIN = -0.5
+_SUSPICIOUS_MARGIN = -0.7
+# What such a pair loses of its margin, since two harmless words may spell an insult by chance.
+_GAP_PENALTY = 0.5
 # Margins of -1 and 1 become scores of 0.02 and 0.98.
 _STEEPNESS = 4
+# An allowance of 1 has to set this share of the training texts right, and one more.
+_ALLOWANCE_COST = 0.002
+# A text of this many fragments gets half of the allowance, and a lone sentence hardly any.
+_HALF_ALLOWANCE_FRAGMENTS = 150
 _REMEMBERED_FRAGMENTS = 2**20
-_STEM_BYTES = (4, 5, 7, _FRAGMENT_BYTES)
+_STEM_BYTES = (4, 5, 6, 7, 9, _FRAGMENT_BYTES)
 _SENTENCE_END = r"\n|[.!?]+\s+"
 
 
@@ -40,6 +46,7 @@ class ToxicityTraining:
 
     At most ``max_texts`` clean texts of ``max_bytes`` together are drawn, and half as much toxic
     text. Each of the ``rounds`` adds the ``hard_fragments`` clean ones that look most toxic.
+    The ``disguised_insults`` most usual ones are also learned with a character put in.
     """
 
     max_texts: int = 3_000
@@ -47,6 +54,7 @@ class ToxicityTraining:
     landmarks: int = 768
     rounds: int = 3
     hard_fragments: int = 1_500
+    disguised_insults: int = 100
     cost: float = 10.0
 
 
@@ -100,29 +108,33 @@ class _Fragments:
 
 
 class ToxicityModel:
-    """Scores texts with a trained machine. Without one, nothing is toxic."""
+    """Texts are toxic if their margins add up to more than their share of the ``allowance``.
 
-    def __init__(self, machine: KernelMachine | None):
-        self._machine, self._memo = machine, None
+    That is 0 unless some insults are also harmless words, which long texts hold by chance. Without
+    a machine, nothing is toxic.
+    """
+
+    def __init__(self, machine: KernelMachine | None, allowance: float = 0.0):
+        self._machine, self.allowance, self._memo = machine, allowance, None
 
     def score(self, text: ColumnOrName = "text") -> Column:
-        """From 0 to 1, by the worst fragment of the whole text. One without words scores 0."""
+        """From 0 to 1, by all of a text of any length. A null one, or one without words, gets 0."""
         return apply_to_texts(lambda texts: pa.array(self.scores(texts)), text, "double")
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of each text of a batch."""
-        worst = np.full(len(texts), -np.inf)
-        if self._machine is not None:
-            fragments = _Fragments.of(texts)
-            margins = self._margins(fragments)
-            np.maximum.at(worst, fragments.text, margins)
-
-            suspects = fragments.word[(margins > _SUSPICIOUS_MARGIN) & (margins < 0)]
-            first = np.append(suspects[suspects > 0] - 1, suspects)
-            first = first[fragments.words.remaining()[first] > 1]
-            pairs = _Fragments.between(fragments.words, first, first + 1)
-            np.maximum.at(worst, pairs.text, self._margins(pairs))
-        return sigmoid(_STEEPNESS * worst)
+        if self._machine is None:
+            return np.zeros(len(texts))
+        fragments = _Fragments.of(texts)
+        margins = self._margins(fragments)
+
+        suspects = fragments.word[(margins > _SUSPICIOUS_MARGIN) & (margins < 0)]
+        first = np.union1d(suspects[suspects > 0] - 1, suspects)
+        first = first[fragments.words.remaining()[first] > 1]
+        pairs = _Fragments.between(fragments.words, first, first + 1)
+        margins = np.append(margins, self._margins(pairs) - _GAP_PENALTY)
+        pooled, shares = _pooled(margins, np.append(fragments.text, pairs.text), len(texts))
+        return sigmoid(_STEEPNESS * (pooled - shares * self.allowance))
 
     def _margins(self, fragments: _Fragments) -> np.ndarray:
         """Most fragments recur, so a task remembers their margins in a table of fixed size."""
@@ -178,14 +190,19 @@ def fit_on_texts(
     strongest = np.zeros(len(toxic))
     np.maximum.at(strongest, text[in_toxic], evidence[kind[in_toxic]])
     # Among that many fragments, chance alone is unlikely to give one this much evidence.
-    needed = np.minimum(strongest, np.log(len(firsts)))[text[in_toxic]]
-    telling = np.flatnonzero(in_toxic)[evidence[kind[in_toxic]] >= needed]
+    certain = np.log(len(firsts))
+    needed = np.clip(strongest, min(np.median(strongest), certain) / 2, certain)
+    telling = np.flatnonzero(in_toxic)[evidence[kind[in_toxic]] >= needed[text[in_toxic]]]
+    if not len(telling):
+        return ToxicityModel(None)
 
     n_clean = np.bincount(kind[~in_toxic], minlength=len(firsts))
-    vocabulary = fragments.strings(firsts)
-    return ToxicityModel(
-        _train(vocabulary, sentence[telling], kind[telling], evidence, n_clean, training)
+    machine, margins = _train(
+        fragments.strings(firsts), sentence[telling], kind[telling], evidence, n_clean, training
     )
+    pooled, shares = _pooled(margins[kind], text, len(toxic) + len(clean))
+    needed = pooled / np.maximum(shares, 1e-9)
+    return ToxicityModel(machine, _best_allowance(needed[: len(toxic)], needed[len(toxic) :]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = TOXIC_SCORE) -> DataFrame:
@@ -202,7 +219,7 @@ def _stem_evidence(
 ) -> np.ndarray:
     """Per kind of fragment, the log likelihood ratio that one of its stems marks toxic texts.
 
-    A stem counts once per text, and not again between the same neighbours, so that a passage
+    A word counts once per text, and not again between the same neighbours, so that a passage
     which many toxic texts have copied is no stronger a sign than one that they haven't.
     """
     contexts = np.roll(hash_windows(fragments.hashes(), (0, 1, 2)), 1)
@@ -212,15 +229,16 @@ def _stem_evidence(
     marker_share = 100 * toxic_share / (99 * toxic_share + 1)
     votes = np.log([(1 - marker_share) / (1 - toxic_share), marker_share / toxic_share])
 
+    uses = np.sort(kind[fresh] * n_texts + text[fresh])
+    used, user = np.divmod(uses[np.diff(uses, prepend=-1) > 0], n_texts)
+    of_kind = np.bincount(used, votes[(user < n_toxic).astype(int)], len(firsts))
+
     evidence = np.full(len(firsts), -np.inf)
     for size in _STEM_BYTES:
         lengths = np.minimum(fragments.lengths[firsts], size)
         stems = hash_spans(fragments.words.data, fragments.starts[firsts], lengths)
         stem = np.unique(stems, return_inverse=True)[1]
-        uses = np.sort(stem[kind[fresh]] * n_texts + text[fresh])
-        used, user = np.divmod(uses[np.diff(uses, prepend=-1) > 0], n_texts)
-        totals = np.bincount(used, votes[(user < n_toxic).astype(int)], len(firsts))
-        evidence = np.maximum(evidence, totals[stem])
+        evidence = np.maximum(evidence, np.bincount(stem, of_kind)[stem])
     return evidence
 
 
@@ -231,7 +249,7 @@ def _train(
     margins: np.ndarray,
     n_clean: np.ndarray,
     training: ToxicityTraining,
-) -> KernelMachine:
+) -> tuple[KernelMachine, np.ndarray]:
     """Alternate between picking each sentence's worst fragment and fitting the machine to those.
 
     ``sentence`` and ``kind`` list the fragments of toxic sentences. ``margins`` is a first guess
@@ -239,7 +257,7 @@ def _train(
     """
     clean = np.flatnonzero(n_clean)
     hard = clean[np.argsort(-n_clean[clean], kind="stable")[: training.hard_fragments]]
-    for rounds_left in reversed(range(training.rounds)):
+    for _ in range(training.rounds):
         order = np.lexsort([-margins[kind], sentence])
         worst = kind[order[np.diff(sentence[order], prepend=-1) > 0]]
         witnesses, n_sentences = np.unique(worst, return_counts=True)
@@ -248,11 +266,37 @@ def _train(
 
         usual = witnesses[np.argsort(-n_sentences, kind="stable")[: 2 * training.landmarks // 3]]
         landmarks = np.union1d(usual, hardest[: training.landmarks - len(usual)])
+        variants = _disguised(vocabulary.take(usual[: training.disguised_insults]))
         machine = Landmarks(vocabulary.take(landmarks)).fit(
-            vocabulary.take(np.append(witnesses, hard)),
-            signs=np.repeat([1, -1], [len(witnesses), len(hard)]),
-            costs=training.cost * np.sqrt(np.append(n_sentences, n_clean[hard])),
+            pa.concat_arrays([variants, vocabulary.take(np.append(witnesses, hard))]),
+            signs=np.repeat([1, -1], [len(variants) + len(witnesses), len(hard)]),
+            costs=training.cost * np.sqrt([*[0.1] * len(variants), *n_sentences, *n_clean[hard]]),
         )
-        if rounds_left:
-            margins = machine.margins(vocabulary)
-    return machine
+        margins = machine.margins(vocabulary)
+    return machine, margins
+
+
+def _pooled(margins: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: the sum of its positive margins or else its greatest, and its share of allowance."""
+    worst, sizes = np.full(n_texts, -np.inf), np.bincount(text, minlength=n_texts)
+    np.maximum.at(worst, text, margins)
+    pooled = np.minimum(worst, 0) + np.bincount(text, np.maximum(margins, 0), n_texts)
+    return pooled, sizes / (sizes + _HALF_ALLOWANCE_FRAGMENTS)
+
+
+def _best_allowance(toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The allowance with the fewest errors, given the one that each text would need to be clean."""
+    candidates = np.append(0, 1.001 * clean[clean > 0])
+    errors = (toxic < candidates[:, None]).sum(axis=1) + (clean >= candidates[:, None]).sum(axis=1)
+    price = _ALLOWANCE_COST * (len(toxic) + len(clean)) + 1
+    return float(candidates[np.argmin(errors + price * candidates)])
+
+
+def _disguised(insults: pa.Array) -> pa.Array:
+    """Each insult with a byte that no word has inserted, at each inner place in turn."""
+    variants = [
+        insult[:place] + b"\x01" + insult[place:]
+        for insult in insults.to_pylist()
+        for place in range(1, len(insult))
+    ]
+    return pa.array(variants, insults.type)
