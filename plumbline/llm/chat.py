@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.batches import as_text, map_rows
 from plumbline.llm.chat_template import ChatTemplate, Turn
+from plumbline.operators.skew import lookup
+from plumbline.sources.scratch import as_table
 
 TRAINED_ROLE = "assistant"
 
@@ -52,7 +54,15 @@ def format_conversations(
         as_text("role").alias("role"),
         as_text("text").alias("text"),
     )
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
+    # Blocks count from 0 also in the few conversations whose turn numbers start late.
+    starts = rows.groupBy("conv_id").agg(F.min("block").alias("start")).where("start > 0")
+    ordered = (
+        lookup(rows, as_table(starts), ["conv_id"])
+        .withColumn("block", F.expr("block - coalesce(start, 0)"))
+        .select(*rows.columns)
+        .repartition("conv_id", "block")
+        .sortWithinPartitions(*rows.columns)
+    )
     schema = "conv_id long, block long, part long, text string"
     spans = "loss_spans array<struct<start: long, end: long>>"
     return map_rows(ordered.drop("turn"), render, f"{schema}, {spans}")

@@ -162,6 +162,19 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     return digest_conversations(parse_conversations(format_conversations(turns)))
 
 
+CHAT_DIGESTS_SQL = r"""
+SELECT conv_id, n_turns, sha256(turns) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || E'\n' || text || E'\n', '' ORDER BY turn NULLS FIRST, role, text) AS turns,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS FIRST, text) AS loss
+    FROM (SELECT conv_id, turn, concat(role) AS role, concat(text) AS text FROM conversations)
+    GROUP BY conv_id
+)
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share four fifths of their four-word shingles."""
     docs = corpus_table(spark, data_dir, "documents")
