@@ -237,8 +237,8 @@ SIMILAR_VECTOR_GROUPS_SQL = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-        AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT x.vec_id AS a, y.vec_id AS b
     FROM usable x JOIN usable y ON x.vec_id <> y.vec_id
