@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each one's result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
