@@ -87,7 +87,8 @@ class Tokenizer:
         widths = 2 ** np.ceil(np.log2(lengths)).astype(np.int64)
         for width in np.unique(widths[widths <= MAX_ROW_BYTES]):
             rows = widths == width
-            cells, filled = ranges(starts[rows], lengths[rows]), np.arange(width) < lengths[rows, None]
+            cells = ranges(starts[rows], lengths[rows])
+            filled = np.arange(width) < lengths[rows, None]
             matrix = np.full(filled.shape, _NONE, np.int32)
             matrix[filled] = ids[cells]
             ids[cells] = self._merge_rows(matrix)[filled]

@@ -68,7 +68,7 @@ class ChatTemplate:
         return text, parsed
 
     def parse(self, text: str) -> list[ParsedTurn]:
-        """The turns of a conversation or of a later part of one. Raises ``ValueError`` otherwise."""
+        """The turns of a conversation or of a later part of one, or else ``ValueError``."""
         position = len(self.begin) if text.startswith(self.begin) else 0
         parsed, marks = [], []
         for mark in self._control.finditer(text, position):

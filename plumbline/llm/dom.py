@@ -1,4 +1,4 @@
-"""A forgiving reader of HTML that keeps what extraction needs: the tree of blocks and their text."""
+"""A forgiving reader of HTML that keeps only the tree of blocks and their text."""
 
 import html
 import re
@@ -170,7 +170,7 @@ class _TreeBuilder:
 
 
 def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's classes without their numbers, and whether it is hidden or named as furniture."""
+    """An element's classes without numbers, and whether it is hidden or named as furniture."""
     if not _TELLING_ATTRIBUTE.search(attributes):
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

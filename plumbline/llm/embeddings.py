@@ -40,7 +40,7 @@ class SignHasher:
 
     @classmethod
     def sized_for(cls, n_vectors: int, min_cosine: float, miss_rate: float) -> "SignHasher":
-        """More vectors get more bits, and as many tables as keep ``miss_rate`` at ``min_cosine``."""
+        """More vectors get more bits, and as many more tables as it takes to keep ``miss_rate``."""
         bits = min(n_vectors.bit_length() + _SPARE_BITS, _CODE_BITS)
         collides = (1 - math.acos(min_cosine) / math.pi) ** bits
         return cls(math.ceil(-math.log(miss_rate) / collides), bits)
@@ -141,8 +141,8 @@ def _compare(tiles: DataFrame, hasher: SignHasher, min_cosine: float) -> DataFra
             ids, copies, sides = (column.to_numpy(zero_copy_only=False) for column in columns)
             values, offsets = _flat(embeddings)
             bounds, found = offsets_of(batch["members"].value_lengths().to_numpy()), []
-            tables = batch["bucket"].to_numpy() >> _CODE_BITS
-            for table, across, low, high in zip(tables, batch["across"].tolist(), bounds, bounds[1:]):
+            tables, kinds = batch["bucket"].to_numpy() >> _CODE_BITS, batch["across"].tolist()
+            for table, across, low, high in zip(tables, kinds, bounds, bounds[1:]):
                 units = _unit(values[offsets[low] : offsets[high]].reshape(high - low, -1))
                 side = sides[low:high] if across else np.arange(high - low)
                 linked = (units @ units.T >= min_cosine) & (side[:, None] != side)

@@ -71,7 +71,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a shard and a slot. Equal texts stay together as far as balance allows."""
+    """Give every document a shard and a slot. Equal texts stay together if balance allows."""
     manifest = identified_texts(corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.octet_length("text").cast("long") + 1).alias("size"),
@@ -167,7 +167,8 @@ SELECT conv_id, n_turns, sha256(turns) AS turns_sha256, length(loss) AS loss_cha
     sha256(loss) AS loss_sha256
 FROM (
     SELECT conv_id, count(*) AS n_turns,
-        string_agg(role || E'\n' || text || E'\n', '' ORDER BY turn NULLS FIRST, role, text) AS turns,
+        string_agg(role || E'\n' || text || E'\n', '' ORDER BY turn NULLS FIRST, role, text)
+            AS turns,
         string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS FIRST, text) AS loss
     FROM (SELECT conv_id, turn, concat(role) AS role, concat(text) AS text FROM conversations)
     GROUP BY conv_id

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording, and how much of it a span must have to be given ``label``. 1 asks for all of it."""
+    """A wording, and how close to it, from 0 to 1, a span must be to be given ``label``."""
 
     label: str
     text: str

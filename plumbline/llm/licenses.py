@@ -3,7 +3,7 @@
 Every run of three words is hashed and joined with the runs of the templates. A hit votes for the
 diagonal on which it lies: its place in the text less its place in the template. An exact copy has
 all votes on one diagonal, and inserted or deleted words move the rest to a neighbouring one.
-Neighbours are merged into a span, which is verified by its edit distance, in words, to the template.
+Neighbours are merged into a span, which is verified by its word edit distance to the template.
 """
 
 import string
@@ -37,8 +37,8 @@ def count_words(text: Column) -> Column:
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Each span of ``docs`` that matches one of the templates.
 
-    Returns ``doc_id``, ``template`` (its index), ``label``, ``first_word`` (from 0), ``n_words`` and
-    ``similarity``. Punctuation and the case of A to Z don't matter, and texts of any length are
+    Returns ``doc_id``, ``template`` (its index), ``label``, ``first_word`` (from 0), ``n_words``
+    and ``similarity``. Punctuation and the case of A to Z don't matter, and texts of any length are
     scanned in full. Null and empty texts, rows without an id and empty tables have no spans.
     Repeated rows count once. A template of under three words matches nothing.
     """

@@ -125,7 +125,7 @@ def fit_quality(profiles: DataFrame, trusted: DataFrame, max_rows: int = 20_000)
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows whose ``text`` scores at least ``min_score``, each judged alone, without a shuffle."""
+    """The rows whose ``text`` scores at least ``min_score``, each judged alone and in place."""
     return docs.where(model.score() >= min_score)
 
 

@@ -16,7 +16,7 @@ def draw(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def draw_texts(docs: DataFrame, ids: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
-    """Whole texts of up to ``max_rows`` of the documents in ``ids``, ``max_bytes`` at most in all."""
+    """Whole texts of up to ``max_rows`` documents in ``ids``, of at most ``max_bytes`` in all."""
     drawn = F.broadcast(draw(ids.select("doc_id").distinct(), max_rows))
     texts = as_table(identified_texts(docs).join(drawn, "doc_id", "left_semi"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("size"))

@@ -277,7 +277,7 @@ def _train(
 
 
 def _pooled(margins: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: the sum of its positive margins or else its greatest, and its share of allowance."""
+    """Per text: the sum of its positive margins or else the greatest; its share of allowance."""
     worst, sizes = np.full(n_texts, -np.inf), np.bincount(text, minlength=n_texts)
     np.maximum.at(worst, text, margins)
     pooled = np.minimum(worst, 0) + np.bincount(text, np.maximum(margins, 0), n_texts)

@@ -57,7 +57,8 @@ def split_normalized(texts: pa.Array) -> Words:
     data, offsets = _marked(pc.utf8_lower(texts), _MARK_NON_WORDS)
     leads = np.flatnonzero((data == 0xC2) | (data >> 1 == 0xE2 >> 1))
     # U+0080 to U+00BF take two bytes; U+2000 to U+203F and U+3000 to U+303F take three.
-    short, long = leads[data[leads] == 0xC2], leads[(data[leads] > 0xC2) & (data[leads + 1] == 0x80)]
+    short = leads[data[leads] == 0xC2]
+    long = leads[(data[leads] > 0xC2) & (data[leads + 1] == 0x80)]
     data[np.concatenate([short, short + 1, long, long + 1, long + 2])] = PUNCTUATION
     return _find_words(data, offsets)
 

@@ -82,7 +82,7 @@ class Wrapper:
             self._count(child)
 
     def _parts(self, node: Node) -> list[tuple[Node, Slot]]:
-        """The children that may hold content. Whatever wraps the bulk of the page is no furniture."""
+        """The children that may hold content. What wraps most of the page is no furniture."""
         pairs = [(child, self._slots[id(child)]) for child in node.children]
         return [
             (child, slot)

@@ -80,4 +80,5 @@ def test_ids_that_name_no_token_decode_to_null(tokenizer, frame):
 
 def test_ids_are_packed_as_little_endian_integers(frame):
     rows = frame("ids array<int>", [[1, 70_000], [], None, [2]]).coalesce(1)
-    assert column(rows, pack_tokens("ids")) == [struct.pack("<2I", 1, 70_000), b"", b"", b"\2\0\0\0"]
+    expected = [struct.pack("<2I", 1, 70_000), b"", b"", struct.pack("<I", 2)]
+    assert column(rows, pack_tokens("ids")) == expected

@@ -41,8 +41,8 @@ def test_malformed_text_is_refused(text):
 
 
 def test_odd_rows_have_a_fixed_order_and_the_mask_covers_the_assistant(cluttered):
-    rows = [(1, 2, "user", "b"), (1, 2, "assistant", "😀"), (1, None, None, "n"), (1, 3, "user", None)]
-    turns = cluttered(SCHEMA, [*rows, rows[1], (None, 0, "user", "lost")])
+    rows = [(1, 2, "user", "b"), (1, 2, "assistant", "😀"), (1, None, None, "n")]
+    turns = cluttered(SCHEMA, [*rows, rows[1], (1, 3, "user", None), (None, 0, "user", "lost")])
     ((conv_id, _, _, text, spans),) = format_conversations(turns).collect()
     reply = "[REPLY]😀</s>"
     assert text == f"<s>[ROLE][TEXT]n[/ROLE]{reply}{reply}[INST]b[/INST][INST][/INST]"

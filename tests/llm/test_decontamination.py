@@ -34,7 +34,7 @@ def test_exactly_the_overlaps_of_a_brute_force_search_are_found(documents, bench
     for item in dice.choices(items, k=60):
         passage = item[dice.randrange(len(item) - 12) :][:24]
         passages.append(edited(passage, dice.sample(range(len(passage)), dice.randint(2, 8))))
-    texts = [words(n + 9, n % 70) + passage + words(n + 500, n % 3) for n, passage in enumerate(passages)]
+    texts = [words(n + 9, n % 70) + own + words(n + 500, n % 3) for n, own in enumerate(passages)]
 
     expected = {
         (doc_id, item_id)

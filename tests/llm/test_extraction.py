@@ -11,7 +11,8 @@ from tests.support.results import bag, largest_share
 SCHEMA = "page_id long, url string, html string"
 
 SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><style>p{{color:red}}</style>
-    <script>var end = "</p>";</script></head><body class="has-sidebar"><header><h1>Site</h1></header>
+    <script>var end = "</p>";</script></head><body class="has-sidebar">
+    <header><h1>Site</h1></header>
     <nav><a href="/">{noise}</a></nav><div class="ad">{noise}</div><main><article><h1>{title}</h1>
     <div class="adSlot-3">{noise}</div>{body}<form><label>Mail</label></form><!-- <p>draft</p> -->
     <section id="comments"><article><p>{chatter}</p></article></section></article></main>
@@ -29,8 +30,9 @@ def page(layout, seed):
     title = prose(seed, 4)
     paragraphs = [prose(100 * seed + n, 30) for n in range(1, 2 + seed % 4)]
     body = "".join(f"<p>{text}</p>" for text in paragraphs)
-    others = {"noise": prose(-seed - 7, 6), "chatter": prose(seed + 0.5, 200), "constant": prose(0, 300)}
-    return layout.format(title=title, body=body, **others), " ".join([title, *paragraphs])
+    noise, chatter, constant = prose(-seed - 7, 6), prose(seed + 0.5, 200), prose(0, 300)
+    source = layout.format(title=title, body=body, noise=noise, chatter=chatter, constant=constant)
+    return source, " ".join([title, *paragraphs])
 
 
 def extract(*sources):
@@ -39,7 +41,9 @@ def extract(*sources):
     return tuple(map(wrapper.main_text, trees))
 
 
-@pytest.mark.parametrize("layouts", [[SEMANTIC], [ANONYMOUS], [TABLES], [SEMANTIC, ANONYMOUS, TABLES]])
+@pytest.mark.parametrize(
+    "layouts", [[SEMANTIC], [ANONYMOUS], [TABLES], [SEMANTIC, ANONYMOUS, TABLES]]
+)
 def test_the_template_goes_and_the_varying_article_stays(layouts):
     sources, texts = zip(*[page(layouts[seed % len(layouts)], seed) for seed in range(1, 16)])
     assert extract(*sources) == texts

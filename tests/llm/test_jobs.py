@@ -25,8 +25,8 @@ def sha256(text):
 def leaks(data_dir):
     """The documents that hold a whole benchmark item."""
     items, docs = (
-        {key: " ".join(re.findall(r"\w+", text.lower())) for key, text, *_ in query(data_dir, table)}
-        for table in ("FROM benchmark", "FROM documents")
+        {key: " ".join(re.findall(r"\w+", text.lower())) for key, text, *_ in query(data_dir, sql)}
+        for sql in ("FROM benchmark", "FROM documents")
     )
     return {doc_id for doc_id, text in docs.items() if any(item in text for item in items.values())}
 

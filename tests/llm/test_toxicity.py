@@ -54,7 +54,7 @@ def test_held_out_texts_are_told_apart(model):
 
 @pytest.mark.parametrize(
     "disguise",
-    ["NITWIT!", "n i t w i t", "d.i.m.w.i.t", "nitxwit", "blo3ckhe7ad", "numb skull", "dim\u200bwit"],
+    "NITWIT!|n i t w i t|d.i.m.w.i.t|nitxwit|blo3ckhe7ad|numb skull|dim\u200bwit".split("|"),
 )
 def test_gaps_and_inserted_characters_hide_nothing(model, disguise):
     assert model.scores(pa.array([f"{prose(1, 9)} {disguise} {prose(2, 9)}"]))[0] > 0.5
