@@ -56,7 +56,7 @@ class Retention:
     def _save_counts(self) -> None:
         """Count the runs of the batches that have come since the last time."""
         brought = self._detail.read_with_batch().where(~F.col(BATCH).startswith(REWRITE))
-        runs = brought.groupBy(F.col(BATCH).alias("source"), *_RUN).agg(F.count("*").alias("n_rows"))
+        runs = brought.groupBy(BATCH, *_RUN).count().toDF("source", *_RUN, "n_rows")
         counted = self._counts.read().drop("n_rows")
         new = materialize(join_on(runs, counted, counted.columns, "left_anti"))
         if not new.isEmpty():
