@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import ColumnOrName, as_column, as_key, is_sortable, named
 from plumbline.functions.verdicts import DUPLICATE
 from plumbline.operators.assessment import assess
-from plumbline.operators.skew import lookup, with_group_values
+from plumbline.operators.screening import screen
+from plumbline.operators.skew import key_hash, lookup, with_group_values
 from plumbline.sources.scratch import materialize
 
-# The hashes that repeat are marked in a bitmap of this many 64-bit words, which is broadcast.
-_BITMAP_WORDS = 2**20
-
 
 def count_equal_rows(sample: DataFrame, keys: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add the number of rows that agree with each row in ``keys``, itself included."""
@@ -34,19 +32,11 @@ def count_equal_wide_rows(sample: DataFrame, keys: Sequence[ColumnOrName], name:
     Their hashes are counted first. Only the rows whose hash may repeat are shuffled and compared,
     and exactly, so a collision merges nothing.
     """
-    key_hash = _key_hash(sample, keys)
-    word = F.pmod(F.shiftright("_hash", 6), _BITMAP_WORDS).alias("_word")
-    bit = F.expr("shiftleft(1L, int(_hash & 63))")
-    repeated = sample.groupBy(key_hash.alias("_hash")).count().where("count > 1")
-    bitmap = materialize(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
-
-    hashed = sample.withColumn("_hash", key_hash).select("*", word)
-    marked = hashed.join(F.broadcast(bitmap), "_word", "left")
-    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    columns = [named(column) for column in sample.columns]
-    suspects = materialize(marked.where(may_repeat).select(*columns))
-    singles = marked.where(~may_repeat).select(*columns).withColumn(name, F.lit(1).cast("long"))
-    return singles.unionByName(count_equal_rows(suspects, keys, name))
+    row_hash = key_hash(sample, keys)
+    repeated = sample.groupBy(row_hash.alias("hash")).count().where("count > 1")
+    suspects, singles = screen(sample, row_hash, repeated.select("hash"))
+    counted = count_equal_rows(materialize(suspects), keys, name)
+    return singles.withColumn(name, F.lit(1).cast("long")).unionByName(counted)
 
 
 def check_duplicates(sample: DataFrame, keys: Sequence[ColumnOrName] | None = None) -> DataFrame:
@@ -113,14 +103,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     """Per key, the ``precedence`` columns of the row that is greatest in them, null lowest."""
     newest = F.max(F.struct(*map(named, precedence))).alias("_newest")
     return rows.groupBy(*map(named, keys)).agg(newest).select(*map(named, keys), "_newest.*")
-
-
-def _key_hash(sample: DataFrame, keys: Sequence[ColumnOrName]) -> Column:
-    """A hash that equal keys share. Collated texts are left out: equal ones may differ in bytes."""
-    columns = [as_column(key) for key in keys]
-    parts = [
-        as_key(column, field.dataType)
-        for column, field in zip(columns, sample.select(*columns).schema)
-        if " collate " not in field.dataType.simpleString()
-    ]
-    return F.xxhash64(F.lit(0), *parts)

@@ -1,7 +1,8 @@
 """Joins and per-group values that stay balanced when one key holds a large share of the rows.
 
 Hot keys are found in a random sample. Their rows are never shuffled: what they need comes to
-them by broadcast. The sample only decides which way a row takes, never its result.
+them by broadcast, unless it is too large for that, in which case they take a join that adaptive
+execution can split. The sample only decides which way a row takes, never its result.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumbline.functions.columns import named
+from plumbline.functions.columns import ColumnOrName, as_column, as_key, named
 from plumbline.session import broadcast_limit
 from plumbline.sources.scratch import materialize
 
@@ -25,6 +26,7 @@ MAX_HOT_KEY_BYTES = 8 * 2**20
 # The most that a table's rows for the hot keys may measure to be broadcast.
 MAX_HOT_ROW_BYTES = 64 * 2**20
 
+_HASH = "_key_hash"
 _SAMPLE_FRACTION = 0.005
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -43,6 +45,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _measure(table) <= broadcast_limit(table.sparkSession)
 
 
+def key_hash(rows: DataFrame, keys: Sequence[ColumnOrName]) -> Column:
+    """A hash that equal keys share. Collated texts are left out: equal ones may differ in bytes."""
+    columns = [as_column(key) for key in keys]
+    parts = [
+        as_key(column, field.dataType)
+        for column, field in zip(columns, rows.select(*columns).schema)
+        if " collate " not in field.dataType.simpleString()
+    ]
+    return F.xxhash64(F.lit(0), *parts)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hottest keys that fit a broadcast, marked for it; ``None`` if there are none."""
     columns, n_drawn = [named(key) for key in keys], F.col("_n_drawn")
@@ -63,18 +76,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` that can't be overloaded.
 
-    Hot groups are aggregated map-side. All other rows are shuffled once.
+    Hot groups are known by their hash, however long their keys are, and aggregated map-side. All
+    other rows are shuffled once.
     """
     group = Window.partitionBy(*map(named, keys))
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    hot = hot_keys(rows, keys)
+    hashed = rows.withColumn(_HASH, key_hash(rows, keys))
+    hot = hot_keys(hashed, [_HASH])
     if hot is None:
         return rows.withColumns(windowed)
 
-    hot_rows, cold_rows = _split(rows, hot, keys)
+    hot_rows, cold_rows = (part.drop(_HASH) for part in _split(hashed, hot, [_HASH]))
     values = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    hot_values = F.broadcast(hot_rows.groupBy(*map(named, keys)).agg(*values))
-    with_hot_values = join_on(rows.drop(*aggregates), hot_values, keys, "inner")
+    hot_values = materialize(hot_rows.groupBy(*map(named, keys)).agg(*values))
+    if _measure(hot_values) <= MAX_HOT_ROW_BYTES:
+        hot_values = F.broadcast(hot_values)
+    with_hot_values = join_on(hot_rows.drop(*aggregates), hot_values, keys, "inner")
     return cold_rows.withColumns(windowed).unionByName(with_hot_values)
 
 

@@ -29,7 +29,7 @@ def test_only_whole_rows_whose_hash_repeats_are_compared(spark, monkeypatch):
 
 
 def test_a_hash_collision_merges_nothing(frame, monkeypatch):
-    monkeypatch.setattr(duplicates, "_key_hash", lambda *_: F.lit(-7).cast("long"))
+    monkeypatch.setattr(duplicates, "key_hash", lambda *_: F.lit(-7).cast("long"))
     checked = check_duplicates(frame("k int", [1, 1, 2, None])).select("k", "num")
     assert bag(checked) == bag([(1, 2), (1, 2), (2, 1), (None, 1)])
 

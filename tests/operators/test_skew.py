@@ -38,6 +38,15 @@ def test_group_values_equal_a_window_without_overloading_a_task(skewed):
     assert bag(found) == bag(skewed.select("*", F.count("*").over(group), F.min("id").over(group)))
 
 
+def test_hot_groups_too_large_to_broadcast_are_still_aggregated_apart(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEY_BYTES", 100)
+    monkeypatch.setattr(skew, "MAX_HOT_ROW_BYTES", 100)
+    long_keys = skewed.select(F.rpad(F.concat_ws("", "k"), 200, "-").alias("k"))
+    found = with_group_values(long_keys, ["k"], n=F.count("*"))
+    assert "SortMergeJoin" in plan_of(found)
+    assert bag(found.groupBy("n").count()) == bag([(1, 12_000), (12_000,) * 2, (24_000,) * 2])
+
+
 def test_size_is_measured_in_bytes_against_the_sessions_limit(spark, configure):
     assert not fits_broadcast(spark.range(1))
     configure("spark.sql.autoBroadcastJoinThreshold", "16MB")
