@@ -23,6 +23,8 @@ from plumbline.sources.tables import BatchTable
 from plumbline.streaming.sinks import STATE_ON_DISK, Monitor, appending, state_sized_for, upserting
 
 _HOURS_PER_DECADE = 87_660
+# Fences too many to broadcast are copied this often, to share a hot group among as many tasks.
+_FENCE_COPIES = 32
 
 
 def monitor_rows(
@@ -94,7 +96,12 @@ def monitor_outliers(
     stream: DataFrame, column: str, by: Sequence[str], stored_fences: DataFrame, path: str
 ) -> Monitor:
     """Append the rows that lie beyond the stored fences of their group. Needs no state."""
-    rows = stream.join(_broadcast_if_small(stored_fences), list(by))
+    if fits_broadcast(stored_fences):
+        rows = stream.join(F.broadcast(stored_fences), list(by))
+    else:
+        salted = stream.withColumn("_salt", F.spark_partition_id() % _FENCE_COPIES)
+        copies = stored_fences.withColumn("_salt", F.explode(F.lit([*range(_FENCE_COPIES)])))
+        rows = salted.join(copies, [*by, "_salt"])
     checked = check_fences(rows, column, F.col("lower_fence"), F.col("upper_fence"))
     alerts = checked.where(is_unqualified(RESULT))
     return appending(alerts.select(*stream.columns, "lower_fence", "upper_fence"), path)
