@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,13 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def table(self, name: str) -> DataFrame:
-        """A table. Simple filters and the choice of columns are applied in the database."""
-        return self.spark.read.jdbc(self.url, name, properties={**_READ_DEFAULTS, **self.options})
+    def table(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """A table. Simple filters and the choice of columns are applied in the database.
+
+        ``parts`` are SQL conditions that share the rows out, each of which is read by its own task.
+        """
+        options = {**_READ_DEFAULTS, **self.options}
+        return self.spark.read.jdbc(self.url, name, predicates=parts, properties=options)
 
     def query(self, statement: str) -> DataFrame:
         """The rows of a query that runs in the database."""
@@ -82,9 +87,15 @@ class DatabaseTable:
         return self._size([batch]) > 0
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of the given batches."""
-        rows = self._database.table(self._name)
-        return rows if batches is None else rows.where(F.col(self._batch_column).isin([*batches]))
+        """The table's rows in sixteen tasks, or those of the given batches in a task each."""
+        name = self._database.quote(self._batch_column)
+        if batches is not None:
+            parts = [f"{name} = '{checked_name(batch)}'" for batch in set(batches)] or ["1 = 0"]
+        else:
+            # Names are usually hex digests. Any others fall into some range too.
+            parts = [f"{name} >= '{a}' AND {name} < '{b}'" for a, b in pairwise("123456789abcdef")]
+            parts += [f"({name} < '1' OR {name} IS NULL)", f"{name} >= 'f'"]
+        return self._database.table(self._name, parts)
 
     def count_by(self, columns: Sequence[str], batches: Collection[str]) -> DataFrame:
         """The ``count`` of the batches' rows per value of ``columns``, taken in the database."""

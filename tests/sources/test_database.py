@@ -9,7 +9,7 @@ from plumbline.sources.control import DATE_SCHEMA, ITEM_SCHEMA, RULE_SCHEMA, Con
 from plumbline.sources.database import Database
 from plumbline.sources.results import result_table
 from tests.support.items import RUN_TIME
-from tests.support.results import bag, plan_of
+from tests.support.results import bag, largest_share, plan_of
 
 SCHEMA = "run_id string, text string"
 
@@ -32,6 +32,16 @@ def test_a_batch_replaces_its_own_remains_and_nothing_else(database, frame):
     assert bag(table.read()) == bag([*whole, ("b", "other run")])
 
 
+def test_a_whole_table_is_read_by_several_tasks_and_each_row_once(database, frame):
+    rows = [(name, "x") for name in (None, "", "0a", "1", "9f", "A", "e0", "f", "zz")]
+    table = result_table(database, "findings", SCHEMA)
+    database.append(frame(SCHEMA, rows[1:]), "findings")
+    with database.statement() as statement:
+        statement.executeUpdate("INSERT INTO findings VALUES (NULL, 'x')")
+    assert bag(table.read()) == bag(rows)
+    assert largest_share(table.read()) < 0.5
+
+
 @pytest.mark.parametrize("doubled_writes", [1, 3])
 def test_rows_that_a_retried_task_doubled_never_stand(database, frame, monkeypatch, doubled_writes):
     table, rows = result_table(database, "findings", SCHEMA), frame(SCHEMA, [("a", "x")])
