@@ -36,6 +36,11 @@ def identified_texts(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return rows.where(F.col(id_column).isNotNull()).select(*columns)
 
 
+def id_hash() -> Column:
+    """A hash of ``doc_id``, the same whatever type of whole number it has."""
+    return F.xxhash64(F.col("doc_id").cast("long"))
+
+
 def apply_to_texts(
     function: Callable[[pa.Array], pa.Array], text: ColumnOrName, return_type: str
 ) -> Column:

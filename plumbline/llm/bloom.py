@@ -1,9 +1,8 @@
-"""A Bloom filter of bounded size, to keep rows that cannot match out of a join's shuffle."""
+"""A Bloom filter of bounded size, with which a task drops the hashes that cannot match a join."""
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +43,3 @@ class BloomFilter:
             hits = np.flatnonzero(self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
             hashes, chosen = hashes[hits], chosen[hits]
         return chosen
-
-    def may_hold(self, key: Column) -> Column:
-        """Whether a hash may be in the set."""
-
-        def test(hashes: pa.Array) -> pa.Array:
-            passed = np.zeros(len(hashes), bool)
-            passed[self.select(hashes.to_numpy())] = True
-            return pa.array(passed)
-
-        return F.arrow_udf(test, "boolean")(key)

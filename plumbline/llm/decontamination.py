@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import named
 from plumbline.llm.arrays import hash_windows, list_array, offsets_of, ranges
-from plumbline.llm.batches import identified_texts, map_texts
+from plumbline.llm.batches import id_hash, identified_texts, map_texts
 from plumbline.llm.bloom import BloomFilter
 from plumbline.llm.words import split_normalized
+from plumbline.operators.screening import screen
 from plumbline.sources.scratch import as_table
 
 # Texts are compared in tiles of this many words plus a margin, so no row grows with its text.
@@ -106,9 +106,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows with an id and without an overlap, with all their columns."""
-    leaks = find_overlaps(docs, benchmark, seeds).select("doc_id")
-    clean = docs.where("doc_id IS NOT NULL").join(leaks, "doc_id", "left_anti")
-    return clean.select(*map(named, docs.columns))
+    leaks = as_table(find_overlaps(docs, benchmark, seeds).select("doc_id"))
+    suspects, others = screen(docs.where("doc_id IS NOT NULL"), id_hash(), leaks.select(id_hash()))
+    return others.unionByName(suspects.join(leaks, "doc_id", "left_anti"))
 
 
 def _tiles(texts: DataFrame, seeds: SpacedSeeds, wanted: BloomFilter | None = None) -> DataFrame:

@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import named
 from plumbline.llm.arrays import list_array, matrix_array
-from plumbline.llm.batches import identified_texts, map_texts
-from plumbline.llm.bloom import BloomFilter
+from plumbline.llm.batches import id_hash, identified_texts, map_texts
 from plumbline.llm.sketches import band_keys, set_fingerprints, shingle_sets, similarity_sketches
 from plumbline.operators.components import connected_components, relabel
+from plumbline.operators.screening import screen
 from plumbline.operators.skew import with_group_values
 from plumbline.sources.scratch import as_table
 
@@ -82,9 +81,12 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, each once and with all its columns."""
-    kept = find_near_duplicates(docs, likeness).where("kept").select("doc_id")
-    rows = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rows.select(*map(named, docs.columns))
+    ids = find_near_duplicates(docs, likeness).groupBy("doc_id")
+    ids = ids.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected, key = as_table(ids.where("NOT kept OR n_rows > 1")), id_hash()
+    suspects, others = screen(docs.where("doc_id IS NOT NULL"), key, affected.select(key))
+    kept = suspects.join(affected.where("NOT kept"), "doc_id", "left_anti")
+    return others.unionByName(kept.dropDuplicates(["doc_id"]))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -122,8 +124,9 @@ def _shingles_of(texts: DataFrame, members: DataFrame, likeness: Likeness) -> Da
         shingles, offsets = shingle_sets(batch, likeness.shingle_words)
         return [ids, list_array(shingles.view(np.int64), offsets)]
 
-    ids, key = as_table(members.select("doc_id").distinct()), F.xxhash64("doc_id")
-    wanted = texts.where(BloomFilter.of(ids, key).may_hold(key)).join(ids, "doc_id", "left_semi")
+    ids, key = as_table(members.select("doc_id").distinct()), id_hash()
+    likely, _ = screen(texts, key, ids.select(key))
+    wanted = likely.join(ids, "doc_id", "left_semi")
     return map_texts(wanted, shingle, "doc_id long, shingles array<long>")
 
 

@@ -54,8 +54,8 @@ def test_the_hash_table_is_a_dictionary(entries):
 
 def test_a_bloom_filter_passes_all_members_and_few_others(spark):
     key = F.xxhash64("id")
-    passes = BloomFilter.of(spark.range(1_000), key).may_hold(key)
-    passed = set(column(spark.range(50_000).where(passes), "id"))
+    hashes = np.array(column(spark.range(50_000), key))
+    passed = set(BloomFilter.of(spark.range(1_000), key).select(hashes))
     assert passed >= set(range(1_000))
     assert len(passed) < 1_020
 
