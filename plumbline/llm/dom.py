@@ -65,20 +65,26 @@ class Block(NamedTuple):
     linked: int
 
 
+class Label(NamedTuple):
+    """What two nodes must share to be matched."""
+
+    tag: str = ""
+    classes: str = ""
+    is_furniture: bool = False
+
+
 @dataclass(slots=True)
 class Node:
     """An element, or a run of like elements that have no children, such as paragraphs."""
 
-    tag: str
-    classes: str = ""
-    is_furniture: bool = False
+    label: Label
     blocks: list[Block] = field(default_factory=list)
     children: list["Node"] = field(default_factory=list)
 
     @property
-    def label(self) -> tuple[str, str, bool]:
-        """What two nodes must share to be matched."""
-        return self.tag, self.classes, self.is_furniture
+    def tag(self) -> str:
+        """The element's name; empty for the page itself."""
+        return self.label.tag
 
 
 def parse_page(source: str) -> Node:
@@ -98,7 +104,7 @@ def parse_page(source: str) -> Node:
 
 class _TreeBuilder:
     def __init__(self):
-        self._open, self._n_open = [Node("")], Counter()
+        self._open, self._n_open = [Node(Label())], Counter()
         # For each inline tag, whether each of its open elements became a node.
         self._inline: dict[str, list[bool]] = {}
         self._pieces, self._linked, self._in_link, self._n_blocks = [], 0, False, 0
@@ -141,7 +147,8 @@ class _TreeBuilder:
         while self._open[-1].tag in ended:
             self._pop()
         heads_article = tag == "header" and self._n_open["article"]
-        node = Node(tag, classes, is_furniture or (tag in _FURNITURE_TAGS and not heads_article))
+        is_furniture = is_furniture or (tag in _FURNITURE_TAGS and not heads_article)
+        node = Node(Label(tag, classes, is_furniture))
         self._parent().children.append(node)
         self._open.append(node)
         self._n_open[tag] += 1

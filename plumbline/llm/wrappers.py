@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from plumbline.llm.dom import PROSE_TAGS, Block, Node
+from plumbline.llm.dom import PROSE_TAGS, Block, Label, Node
 
 # Text is template if this share of the pages that fill its slot have it there.
 CONSTANT_SHARE = 0.8
@@ -20,13 +20,14 @@ MAX_LINKED_SHARE = 0.7
 
 # Longer lists of children are matched one stretch of this length at a time, at a linear cost.
 _STRETCH = 48
+_TITLE_FACTOR = 4
 
 
 @dataclass(slots=True)
 class Slot:
     """A node of the wrapper, with the number of pages on which it holds each text."""
 
-    label: tuple[str, str, bool]
+    label: Label
     children: list["Slot"] = field(default_factory=list)
     texts: Counter = field(default_factory=Counter)
     n_pages: int = 0
@@ -36,6 +37,7 @@ class Slot:
     # The varying characters per page, in this slot alone and with all below it.
     own_weight: float = 0.0
     weight: float = 0.0
+    # Which of article, main and a varying h1 it is or holds.
     landmarks: frozenset[str] = frozenset()
 
 
@@ -43,7 +45,7 @@ class Wrapper:
     """The template of some pages of one site, and the slot of each of their nodes."""
 
     def __init__(self, pages: Sequence[Node]):
-        self._root, self._slots = Slot(Node("").label), {}
+        self._root, self._slots = Slot(Label()), {}
         distinct = {}
         for page in pages:
             self._merge(self._root, page, {})
@@ -87,19 +89,22 @@ class Wrapper:
         return [
             (child, slot)
             for child, slot in pairs
-            if not child.is_furniture or (_is_frame(slot) and 2 * slot.weight > self._root.weight)
+            if not child.label.is_furniture
+            or (_is_frame(slot) and 2 * slot.weight > self._root.weight)
         ]
 
     def _main_region(self, node: Node) -> Node:
         """Descend to the article, or else for as long as one container has most varying text."""
         while node.tag != "article":
+            parent = self._slots[id(node)]
             parts = [(child, slot) for child, slot in self._parts(node) if slot.weight]
             marked = [part for part in parts if part[1].landmarks & {"article", "main"}]
-            total = self._slots[id(node)].own_weight + sum(slot.weight for _, slot in parts)
             if not parts:
                 break
-            best, slot = max(marked or parts, key=lambda part: part[1].weight)
-            if len(marked) != 1 and (2 * slot.weight <= total or _is_one_text(best, parts)):
+            best, slot = max(marked or parts, key=lambda part: _pull(part[1]))
+            dominates = 2 * _pull(slot) > parent.own_weight + sum(_pull(own) for _, own in parts)
+            has_prose = any(child.tag in PROSE_TAGS for child, _ in parts)
+            if len(marked) != 1 and (not dominates or has_prose or _is_repeated(slot, parent)):
                 break
             node = best
         return node
@@ -171,30 +176,41 @@ def _classify(slot: Slot, in_article: bool) -> None:
     if slot.size and slot.linked <= MAX_LINKED_SHARE * slot.size:
         slot.own_weight = slot.weight = (slot.size - fixed) / slot.n_pages
 
-    slot.landmarks = frozenset({tag} & {"article", "main", "h1"})
+    if tag in ("article", "main") or (tag == "h1" and slot.own_weight):
+        slot.landmarks = frozenset({tag})
     for child in slot.children:
         _classify(child, in_article or tag == "article")
-        if not child.label[2] or _is_frame(child):
+        if not child.label.is_furniture or _is_frame(child):
             slot.weight += child.weight * child.n_pages / max(slot.n_pages, 1)
             slot.landmarks |= child.landmarks
 
 
 def _is_frame(slot: Slot) -> bool:
     """Whether something named as furniture, such as a form, may enclose the whole content."""
-    return slot.label[0] in ("article", "div", "form", "main", "section") and bool(
-        slot.landmarks & {"main", "h1"}
-    )
+    is_container = slot.label.tag in ("article", "div", "form", "main", "section")
+    return is_container and bool(slot.landmarks & {"main", "h1"})
 
 
-def _is_one_text(best: Node, parts: list[tuple[Node, Slot]]) -> bool:
-    """Whether siblings belong together, as paragraphs do and sections of the same kind."""
-    alike = sum(child.label == best.label for child, _ in parts)
-    is_repeated = alike > 1 and bool(best.classes or best.tag == "section")
-    return is_repeated or any(child.tag in PROSE_TAGS for child, _ in parts)
+def _pull(slot: Slot) -> float:
+    """A container's claim to be the content: its varying text, the more so if it has the title."""
+    return slot.weight * (_TITLE_FACTOR if "h1" in slot.landmarks else 1)
+
+
+def _is_repeated(slot: Slot, parent: Slot) -> bool:
+    """Whether a container is one of several that make up a text, such as its sections.
+
+    Those have the same name or, failing that, the same shape and a number that varies by page.
+    """
+    alike = [other for other in parent.children if other.weight and other.label == slot.label]
+    if slot.label.classes or slot.label.tag == "section":
+        return len(alike) > 1
+    shape = {child.label for child in slot.children}
+    twins = [other for other in alike if {child.label for child in other.children} == shape]
+    return len({twin.n_pages for twin in twins}) > 1
 
 
 def _plain_texts(node: Node) -> Iterator[str]:
     yield from (block.text for block in node.blocks)
     for child in node.children:
-        if not child.is_furniture:
+        if not child.label.is_furniture:
             yield from _plain_texts(child)

@@ -49,6 +49,18 @@ def test_the_template_goes_and_the_varying_article_stays(layouts):
     assert extract(*sources) == texts
 
 
+def test_unmarked_comments_go_even_if_they_outweigh_the_article():
+    layout = "<div class=x><h1>{title}</h1>{body}</div><div class=y><p>{chatter}</div>"
+    sources, texts = zip(*[page(layout, seed) for seed in range(1, 9)])
+    assert extract(*sources) == texts
+
+
+def test_paragraphs_in_boxes_of_their_own_stay_together():
+    articles = [[prose(9 * seed + n, 50 - 9 * n) for n in range(1 + seed % 3)] for seed in range(9)]
+    sources = ["".join(f"<div><p>{text}</div>" for text in article) for article in articles]
+    assert extract(*sources) == tuple(map(" ".join, articles))
+
+
 def test_it_takes_other_pages_to_recognize_an_unmarked_template():
     assert "biscuits" in extract(page(ANONYMOUS, 1)[0])[0]
 
