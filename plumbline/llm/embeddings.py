@@ -27,6 +27,8 @@ BLOCK_VECTORS = 512
 _CODE_BITS = 48
 # A table has about 2**6 buckets per vector, so that unrelated vectors seldom share one.
 _SPARE_BITS = 6
+# Where that would take more tables than this, they get fewer bits and so larger buckets.
+_MAX_TABLES = 512
 _VECTORS_AT_A_TIME = 1024
 
 
@@ -41,9 +43,11 @@ class SignHasher:
     @classmethod
     def sized_for(cls, n_vectors: int, min_cosine: float, miss_rate: float) -> "SignHasher":
         """More vectors get more bits, and as many more tables as it takes to keep ``miss_rate``."""
+        agrees, meetings = 1 - math.acos(min_cosine) / math.pi, -math.log(miss_rate)
         bits = min(n_vectors.bit_length() + _SPARE_BITS, _CODE_BITS)
-        collides = (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(math.ceil(-math.log(miss_rate) / collides), bits)
+        while bits > 1 and meetings > _MAX_TABLES * agrees**bits:
+            bits -= 1
+        return cls(math.ceil(meetings / agrees**bits), bits)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each row in each table."""
