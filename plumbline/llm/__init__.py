@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from plumbline.functions import columns
+
 # The code that runs in tasks travels with them, so executors needn't have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(columns)
