@@ -1,7 +1,5 @@
 """Bounded, repeatable samples for fitting models."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ def draw(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
 
-def draw_texts(docs: DataFrame, ids: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
+def draw_texts(docs: DataFrame, ids: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Whole texts of up to ``max_rows`` documents in ``ids``, of at most ``max_bytes`` in all."""
     drawn = F.broadcast(draw(ids.select("doc_id").distinct(), max_rows))
     texts = as_table(identified_texts(docs).join(drawn, "doc_id", "left_semi"))
@@ -27,5 +25,4 @@ def draw_texts(docs: DataFrame, ids: DataFrame, max_rows: int, max_bytes: int) -
             chosen.append({"doc_id": doc_id})
             room -= size
     chosen = F.broadcast(local_table(docs.sparkSession, "doc_id long", chosen))
-    sample = texts.join(chosen, "doc_id", "left_semi").toArrow()
-    return sample["text"].combine_chunks().take(np.argsort(sample["doc_id"].to_numpy()))
+    return texts.join(chosen, "doc_id", "left_semi")

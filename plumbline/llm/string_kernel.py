@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from plumbline.llm.arrays import HashTable, flat_bytes, offsets_of, ranges
+from plumbline.llm.arrays import HashTable, flat_bytes, offsets_of, ranges, row_of
 
 ORDERS = (2, 3, 4)
 MAX_SKIPPED = 2
@@ -20,7 +20,7 @@ DECAY = 0.7
 # Stands before and after each string, so that beginnings and endings count.
 _EDGE = ord(" ")
 _SKIP_BITS = np.uint64(MAX_SKIPPED.bit_length())
-_STRINGS_AT_A_TIME = 512
+_STRINGS_AT_A_TIME = 256
 _MAX_NEWTON_STEPS = 30
 _PATTERNS = [
     (0, *later)
@@ -70,13 +70,14 @@ class KernelMachine:
     """A weighted sum of kernel values to landmarks, folded into one weight per subsequence."""
 
     def __init__(self, codes: np.ndarray, weights: np.ndarray, bias: float):
-        self._weights, self._bias = HashTable(codes, weights.astype(np.float32), 0), bias
+        self.codes, self.weights = np.asarray(codes, np.uint64), np.asarray(weights, np.float32)
+        self.bias, self._weight_of = float(bias), HashTable(self.codes, self.weights, 0)
 
     def margins(self, strings: pa.Array) -> np.ndarray:
         """The decision value of each string, at a cost that doesn't depend on the landmarks."""
-        margins = np.full(len(strings), self._bias, float)
+        margins = np.full(len(strings), self.bias)
         for indexes, owners, codes, weights in subsequences(strings):
-            margins[indexes] += np.bincount(owners, weights * self._weights[codes])
+            margins[indexes] += np.bincount(owners, weights * self._weight_of[codes])
         return margins
 
 
@@ -92,19 +93,21 @@ class Landmarks:
         self._features = HashTable(self._codes, np.arange(len(self._codes)), -1)
 
         values, vectors = np.linalg.eigh(self.kernel(strings))
-        self._whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+        self._whitening = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
 
     def kernel(self, strings: pa.Array) -> np.ndarray:
         """The kernel value, from 0 to 1, of each string with each landmark."""
-        kernel, starts = np.zeros((len(strings), self._size)), offsets_of(self._counts)
+        kernel, starts = np.zeros((len(strings), self._size), np.float32), offsets_of(self._counts)
         for indexes, owners, codes, weights in subsequences(strings):
             features = self._features[codes]
-            counts = np.where(features < 0, 0, self._counts[features])
-            shared = ranges(starts[features], counts)
-            cells = np.repeat(owners * self._size, counts) + self._owners[shared]
-            products = np.repeat(weights, counts) * self._weights[shared]
-            sums = np.bincount(cells, products, len(indexes) * self._size)
-            kernel[indexes] = sums.reshape(-1, self._size)
+            shared = features >= 0
+            used, columns = np.unique(features[shared], return_inverse=True)
+            ours = np.zeros((len(indexes), len(used)), np.float32)
+            ours[owners[shared], columns] = weights[shared]
+            theirs, held = np.zeros((len(used), self._size), np.float32), self._counts[used]
+            entries = ranges(starts[used], held)
+            theirs[row_of(held), self._owners[entries]] = self._weights[entries]
+            kernel[indexes] = ours @ theirs
         return kernel
 
     def fit(self, strings: pa.Array, signs: np.ndarray, costs: np.ndarray) -> KernelMachine:
@@ -112,13 +115,14 @@ class Landmarks:
 
         ``signs`` are 1 or -1, and ``costs`` weigh each string's loss against the margin's width.
         """
-        features = np.column_stack([self.kernel(strings) @ self._whitening, np.ones(len(strings))])
-        support = np.ones(len(strings), bool)
+        features = np.pad(self.kernel(strings) @ self._whitening, [(0, 0), (0, 1)])
+        features[:, -1], support = 1, np.ones(len(strings), bool)
         for _ in range(_MAX_NEWTON_STEPS):
-            scale = np.sqrt(costs[support])
-            scaled = features[support] * scale[:, None]
+            scaled, scale = features[support], np.sqrt(costs[support])
+            scaled *= scale[:, None]
             curvature = scaled.T @ scaled + np.eye(features.shape[1])
-            solution = np.linalg.solve(curvature, scaled.T @ (signs[support] * scale))
+            targets = (signs[support] * scale).astype(np.float32)
+            solution = np.linalg.solve(curvature, scaled.T @ targets).astype(np.float32)
             before, support = support, signs * (features @ solution) < 1
             if np.array_equal(before, support):
                 break

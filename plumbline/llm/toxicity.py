@@ -6,6 +6,7 @@ sentences, each of which takes part through its worst fragment (Andrews et al.,
 toxic fragments add up, and its harmless ones take nothing away, however many they are.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName
 from plumbline.llm.arrays import hash_windows, offsets_of, ranges, row_of, row_sums, sigmoid
-from plumbline.llm.batches import apply_to_texts
+from plumbline.llm.batches import apply_to_texts, map_rows
 from plumbline.llm.sampling import draw_texts
 from plumbline.llm.string_kernel import KernelMachine, Landmarks
 from plumbline.llm.words import PUNCTUATION, Words, hash_spans, split_normalized
@@ -36,6 +37,7 @@ _ALLOWANCE_COST = 0.002
 # A text of this many fragments gets half of the allowance, and a lone sentence hardly any.
 _HALF_ALLOWANCE_FRAGMENTS = 150
 _REMEMBERED_FRAGMENTS = 2**20
+_WATCHED_FRAGMENTS = 30_000
 _STEM_BYTES = (4, 5, 6, 7, 9, _FRAGMENT_BYTES)
 _SENTENCE_END = r"\n|[.!?]+\s+"
 
@@ -115,7 +117,7 @@ class ToxicityModel:
     """
 
     def __init__(self, machine: KernelMachine | None, allowance: float = 0.0):
-        self._machine, self.allowance, self._memo = machine, allowance, None
+        self.machine, self.allowance, self._memo = machine, allowance, None
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """From 0 to 1, by all of a text of any length. A null one, or one without words, gets 0."""
@@ -123,7 +125,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of each text of a batch."""
-        if self._machine is None:
+        if self.machine is None:
             return np.zeros(len(texts))
         fragments = _Fragments.of(texts)
         margins = self._margins(fragments)
@@ -145,7 +147,7 @@ class ToxicityModel:
         slots = hashes.view(np.int64) & (_REMEMBERED_FRAGMENTS - 1)
         margins, new = remembered[slots], np.flatnonzero(known[slots] != hashes)
         _, firsts, kinds = np.unique(hashes[new], return_index=True, return_inverse=True)
-        margins[new] = self._machine.margins(fragments.strings(new[firsts]))[kinds]
+        margins[new] = self.machine.margins(fragments.strings(new[firsts]))[kinds]
         known[slots[new]], remembered[slots[new]] = hashes[new], margins[new]
         return margins
 
@@ -160,16 +162,28 @@ def fit_toxicity(
     Null labels and ids are ignored, and a repeated text counts once. Unless both kinds of text
     occur with words, the model scores everything 0.
     """
-    toxic, clean = (
-        draw_texts(
-            docs,
-            labels.where(F.col("toxic").cast("int") == label),
-            training.max_texts // share,
-            training.max_bytes // share,
-        )
-        for label, share in ((1, 2), (0, 1))
-    )
-    return fit_on_texts(toxic, clean, training)
+
+    def fit(rows: Iterator[tuple]) -> Iterator[tuple]:
+        texts = [], []
+        for is_toxic, text in rows:
+            texts[is_toxic].append(text)
+        clean, toxic = (pa.array(own, pa.string()) for own in texts)
+        model = fit_on_texts(toxic, clean, training)
+        if machine := model.machine:
+            yield machine.codes.tolist(), machine.weights.tolist(), machine.bias, model.allowance
+
+    def drawn(label: int, share: int) -> DataFrame:
+        ids = labels.where(F.col("toxic").cast("int") == label)
+        texts = draw_texts(docs, ids, training.max_texts // share, training.max_bytes // share)
+        return texts.withColumn("toxic", F.lit(label))
+
+    # The sample is small, but fitting takes many times its size, which a task can best spare.
+    sample = drawn(1, share=2).union(drawn(0, share=1)).repartition(1)
+    ordered = sample.sortWithinPartitions("doc_id", "text").select("toxic", "text")
+    schema = "codes array<long>, weights array<float>, bias double, allowance double"
+    for *machine, allowance in map_rows(ordered, fit, schema).collect():
+        return ToxicityModel(KernelMachine(*machine), allowance)
+    return ToxicityModel(None)
 
 
 def fit_on_texts(
@@ -255,7 +269,7 @@ def _train(
     ``sentence`` and ``kind`` list the fragments of toxic sentences. ``margins`` is a first guess
     for each kind in ``vocabulary``, and ``n_clean`` how often clean sentences hold it.
     """
-    clean = np.flatnonzero(n_clean)
+    clean, watched, margins = np.flatnonzero(n_clean), np.arange(len(margins)), margins.copy()
     hard = clean[np.argsort(-n_clean[clean], kind="stable")[: training.hard_fragments]]
     for _ in range(training.rounds):
         order = np.lexsort([-margins[kind], sentence])
@@ -272,7 +286,9 @@ def _train(
             signs=np.repeat([1, -1], [len(variants) + len(witnesses), len(hard)]),
             costs=training.cost * np.sqrt([*[0.1] * len(variants), *n_sentences, *n_clean[hard]]),
         )
-        margins = machine.margins(vocabulary)
+        margins[watched] = machine.margins(vocabulary.take(watched))
+        # What looks entirely harmless to one machine won't trouble the next.
+        watched = np.union1d(kind, np.argsort(-margins)[:_WATCHED_FRAGMENTS])
     return machine, margins
 
 

@@ -1,4 +1,5 @@
-import pickletools
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,17 @@ from pyspark.sql import functions as F
 from plumbline.llm.arrays import HashTable, offsets_of, row_sets
 from plumbline.llm.batches import apply_to_texts
 from plumbline.llm.bloom import BloomFilter
+from plumbline.llm.bpe import Tokenizer
+from plumbline.llm.chat_template import ChatTemplate
+from plumbline.llm.dom import parse_page
+from plumbline.llm.embeddings import SignHasher
+from plumbline.llm.near_duplicates import Likeness
+from plumbline.llm.quality import QualityModel
 from plumbline.llm.sampling import draw_texts
-from plumbline.llm.toxicity import ToxicityModel
+from plumbline.llm.toxicity import ToxicityModel, fit_on_texts
 from plumbline.llm.words import split_at_spaces, split_normalized
-from tests.support.results import column
+from plumbline.llm.wrappers import Wrapper
+from tests.support.results import bag, column
 
 
 def spelled(words):
@@ -62,10 +70,10 @@ def test_a_bloom_filter_passes_all_members_and_few_others(spark):
 
 def test_a_sample_holds_whole_texts_within_both_bounds(documents):
     docs = documents(["x" * 500, *[f"text {number}" for number in range(10, 40)]])
-    assert len(draw_texts(docs, docs, 5, 10_000)) == 5
-    sample = draw_texts(docs, docs, 100, 100)
-    assert [len(text) for text in sample.to_pylist()] == [7] * 12
-    assert draw_texts(docs.repartition(3), docs, 100, 100) == sample
+    assert draw_texts(docs, docs, 5, 10_000).count() == 5
+    sample = bag(draw_texts(docs, docs, 100, 100))
+    assert [len(text) for _, text in sample] == [7] * 12
+    assert bag(draw_texts(docs.repartition(3), docs, 100, 100)) == sample
 
 
 def test_bytes_that_are_no_utf8_do_no_harm(spark):
@@ -74,6 +82,8 @@ def test_bytes_that_are_no_utf8_do_no_harm(spark):
     assert column(rows, counts) == [2]
 
 
-def test_code_for_tasks_is_shipped_rather_than_imported():
-    shipped = [value for _, value, _ in pickletools.genops(cloudpickle.dumps(ToxicityModel(None)))]
-    assert "split_normalized" in shipped
+def test_code_for_tasks_loads_where_the_package_cannot_be_imported():
+    shipped = [BloomFilter, ChatTemplate, Likeness, QualityModel, SignHasher, Tokenizer]
+    shipped += [ToxicityModel, Wrapper, fit_on_texts, parse_page]
+    program = "import pickle, sys; sys.modules['plumbline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(shipped), check=True)
