@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.columns import named, quoted
