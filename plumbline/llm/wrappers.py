@@ -20,6 +20,7 @@ MAX_LINKED_SHARE = 0.7
 
 # Longer lists of children are matched one stretch of this length at a time, at a linear cost.
 _STRETCH = 48
+# The container with the title wins against this many times its text, such as unmarked comments.
 _TITLE_FACTOR = 4
 
 
@@ -30,7 +31,8 @@ class Slot:
     label: Label
     children: list["Slot"] = field(default_factory=list)
     texts: Counter = field(default_factory=Counter)
-    n_pages: int = 0
+    # Copies of one page count once: they say nothing about what is constant.
+    pages: set[int] = field(default_factory=set)
     size: int = 0
     linked: int = 0
     constant: frozenset[str] = frozenset()
@@ -40,19 +42,20 @@ class Slot:
     # Which of article, main and a varying h1 it is or holds.
     landmarks: frozenset[str] = frozenset()
 
+    @property
+    def n_pages(self) -> int:
+        """How many different pages fill the slot."""
+        return len(self.pages)
+
 
 class Wrapper:
     """The template of some pages of one site, and the slot of each of their nodes."""
 
     def __init__(self, pages: Sequence[Node]):
         self._root, self._slots = Slot(Label()), {}
-        distinct = {}
         for page in pages:
             self._merge(self._root, page, {})
-            distinct[tuple(_plain_texts(page)) or id(page)] = page
-        # Copies of one page say nothing about what is constant.
-        for page in distinct.values():
-            self._count(page)
+            self._count(page, identity=hash(tuple(_plain_texts(page)) or id(page)))
         _classify(self._root, in_article=False)
 
     def main_text(self, page: Node) -> str:
@@ -73,15 +76,15 @@ class Wrapper:
             self._merge(children[-1], child, matchings)
         slot.children[:taken] = children
 
-    def _count(self, node: Node) -> None:
+    def _count(self, node: Node, identity: int) -> None:
         slot = self._slots[id(node)]
-        slot.n_pages += 1
-        if node.blocks:
+        if node.blocks and (identity not in slot.pages or not slot.size):
             slot.texts.update({block.text for block in node.blocks})
             slot.size += sum(len(block.text) for block in node.blocks)
             slot.linked += sum(block.linked for block in node.blocks)
+        slot.pages.add(identity)
         for child in node.children:
-            self._count(child)
+            self._count(child, identity)
 
     def _parts(self, node: Node) -> list[tuple[Node, Slot]]:
         """The children that may hold content. What wraps most of the page is no furniture."""

@@ -69,6 +69,7 @@ def test_lone_pages_copies_and_versions_keep_their_article():
     source, text = page(SEMANTIC, 3)
     assert extract(source) == (text,)
     assert extract(*[source] * 9) == (text,) * 9
+    assert extract(source, source.replace("main>", "div>")) == (text, text)
     versions = [source.replace("<form>", f"<p>Update {number}</p><form>") for number in range(9)]
     assert extract(*versions) == tuple(f"{text} Update {number}" for number in range(9))
 
