@@ -16,16 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnOrName
-from plumbline.llm.arrays import hash_windows, offsets_of, ranges, row_of, row_sums, sigmoid
+from plumbline.llm.arrays import hash_windows, sigmoid
 from plumbline.llm.batches import apply_to_texts, map_rows
+from plumbline.llm.fragments import FRAGMENT_BYTES, Fragments
 from plumbline.llm.sampling import draw_texts
 from plumbline.llm.string_kernel import KernelMachine, Landmarks
-from plumbline.llm.words import PUNCTUATION, Words, hash_spans, split_normalized
+from plumbline.llm.words import hash_spans
 
 TOXIC_SCORE = 0.5
 
-# A longer word or run is read in windows of this many bytes that overlap by half.
-_FRAGMENT_BYTES = 32
 # A word whose margin is above this may be part of an insult, and is tried with its neighbours.
 _SUSPICIOUS_MARGIN = -0.7
 # What such a pair loses of its margin, since two harmless words may spell an insult by chance.
@@ -37,8 +36,10 @@ _ALLOWANCE_COST = 0.002
 # A text of this many fragments gets half of the allowance, and a lone sentence hardly any.
 _HALF_ALLOWANCE_FRAGMENTS = 150
 _REMEMBERED_FRAGMENTS = 2**20
+# Later rounds of training look again at only this many fragments, the most suspicious.
 _WATCHED_FRAGMENTS = 30_000
-_STEM_BYTES = (4, 5, 6, 7, 9, _FRAGMENT_BYTES)
+# The lengths of the beginnings by which inflected forms count as one word.
+_STEM_BYTES = (4, 5, 6, 7, 9, FRAGMENT_BYTES)
 _SENTENCE_END = r"\n|[.!?]+\s+"
 
 
@@ -60,55 +61,6 @@ class ToxicityTraining:
     cost: float = 10.0
 
 
-@dataclass(frozen=True)
-class _Fragments:
-    """Spans of ``words.data``, each of which begins at the word ``word`` of the text ``text``."""
-
-    words: Words
-    word: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Fragments":
-        """The words, and the runs of single letters or of words with only punctuation between."""
-        words = split_normalized(texts)
-        data, starts, ends = words.data, words.starts, words.starts + words.lengths
-        is_letter = words.lengths == 1 + (data[starts] >= 0xC0)
-        is_glued = (data[ends[:-1]] == PUNCTUATION) & (data[starts[1:] - 1] == PUNCTUATION)
-        joins_next = (is_letter[:-1] & is_letter[1:] | is_glued) & (words.remaining()[:-1] > 1)
-        edges = np.flatnonzero(np.diff(joins_next, prepend=False, append=False))
-        each = np.arange(len(starts))
-        return cls.between(words, np.append(each, edges[::2]), np.append(each, edges[1::2]))
-
-    @classmethod
-    def between(cls, words: Words, first: np.ndarray, last: np.ndarray) -> "_Fragments":
-        """The spans from each ``first`` to each ``last`` word, cut into windows where needed."""
-        starts = words.starts[first]
-        lengths = words.starts[last] + words.lengths[last] - starts
-        long, stride = np.flatnonzero(lengths > _FRAGMENT_BYTES), _FRAGMENT_BYTES // 2
-        counts = (lengths[long] - 1) // stride - 1
-        long, skipped = np.repeat(long, counts), stride * ranges(1, counts)
-        lengths = np.minimum(np.append(lengths, lengths[long] - skipped), _FRAGMENT_BYTES)
-        starts = np.append(starts, starts[long] + skipped)
-        return cls(words, np.append(first, first[long]), starts, lengths)
-
-    @property
-    def text(self) -> np.ndarray:
-        return row_of(self.words.counts)[self.word]
-
-    def hashes(self) -> np.ndarray:
-        return hash_spans(self.words.data, self.starts, self.lengths)
-
-    def strings(self, chosen: np.ndarray) -> pa.Array:
-        """The chosen fragments without the separators inside them."""
-        data = self.words.data[ranges(self.starts[chosen], self.lengths[chosen])]
-        kept = data < PUNCTUATION
-        offsets = offsets_of(row_sums(kept, offsets_of(self.lengths[chosen])))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])]
-        return pa.Array.from_buffers(pa.large_binary(), len(chosen), buffers)
-
-
 class ToxicityModel:
     """Texts are toxic if their margins add up to more than their share of the ``allowance``.
 
@@ -127,18 +79,18 @@ class ToxicityModel:
         """The score of each text of a batch."""
         if self.machine is None:
             return np.zeros(len(texts))
-        fragments = _Fragments.of(texts)
+        fragments = Fragments.of(texts)
         margins = self._margins(fragments)
 
         suspects = fragments.word[(margins > _SUSPICIOUS_MARGIN) & (margins < 0)]
         first = np.union1d(suspects[suspects > 0] - 1, suspects)
         first = first[fragments.words.remaining()[first] > 1]
-        pairs = _Fragments.between(fragments.words, first, first + 1)
+        pairs = Fragments.between(fragments.words, first, first + 1)
         margins = np.append(margins, self._margins(pairs) - _GAP_PENALTY)
         pooled, shares = _pooled(margins, np.append(fragments.text, pairs.text), len(texts))
         return sigmoid(_STEEPNESS * (pooled - shares * self.allowance))
 
-    def _margins(self, fragments: _Fragments) -> np.ndarray:
+    def _margins(self, fragments: Fragments) -> np.ndarray:
         """Most fragments recur, so a task remembers their margins in a table of fixed size."""
         if self._memo is None:
             self._memo = np.zeros(_REMEMBERED_FRAGMENTS, np.uint64), np.zeros(_REMEMBERED_FRAGMENTS)
@@ -181,9 +133,11 @@ def fit_toxicity(
     sample = drawn(1, share=2).union(drawn(0, share=1)).repartition(1)
     ordered = sample.sortWithinPartitions("doc_id", "text").select("toxic", "text")
     schema = "codes array<long>, weights array<float>, bias double, allowance double"
-    for *machine, allowance in map_rows(ordered, fit, schema).collect():
-        return ToxicityModel(KernelMachine(*machine), allowance)
-    return ToxicityModel(None)
+    fitted = map_rows(ordered, fit, schema).collect()
+    if not fitted:
+        return ToxicityModel(None)
+    ((codes, weights, bias, allowance),) = fitted
+    return ToxicityModel(KernelMachine(codes, weights, bias), allowance)
 
 
 def fit_on_texts(
@@ -192,7 +146,7 @@ def fit_on_texts(
     """As ``fit_toxicity``, for a sample that is already at hand."""
     toxic, clean = toxic.unique(), clean.unique()
     sentences = pc.split_pattern_regex(pa.concat_arrays([toxic, clean]), _SENTENCE_END)
-    fragments = _Fragments.of(sentences.flatten())
+    fragments = Fragments.of(sentences.flatten())
     sentence = fragments.text
     text = sentences.value_parent_indices().to_numpy()[sentence]
     in_toxic = text < len(toxic)
@@ -225,7 +179,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = TOXIC_S
 
 
 def _stem_evidence(
-    fragments: _Fragments,
+    fragments: Fragments,
     firsts: np.ndarray,
     kind: np.ndarray,
     text: np.ndarray,
@@ -287,7 +241,6 @@ def _train(
             costs=training.cost * np.sqrt([*[0.1] * len(variants), *n_sentences, *n_clean[hard]]),
         )
         margins[watched] = machine.margins(vocabulary.take(watched))
-        # What looks entirely harmless to one machine won't trouble the next.
         watched = np.union1d(kind, np.argsort(-margins)[:_WATCHED_FRAGMENTS])
     return machine, margins
 
