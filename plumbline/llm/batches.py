@@ -15,7 +15,7 @@ from plumbline.functions.columns import ColumnOrName, as_column
 # A slice holds about this much text. A text is never cut, so a longer one makes a longer slice.
 SLICE_BYTES = 2**20
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 _ROWS_AT_A_TIME = 128
 
 
@@ -42,22 +42,22 @@ def id_hash() -> Column:
 
 
 def apply_to_texts(
-    function: Callable[[pa.Array], pa.Array], text: ColumnOrName, return_type: str
+    function: Callable[[pa.Array], pa.Array],
+    text: ColumnOrName,
+    return_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column computed by a function from a slice of texts to one value for each."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (function(texts[part]) for part in _slices(texts, SLICE_BYTES))
+            yield from (function(texts[part]) for part in _slices(texts, slice_bytes))
 
     return F.arrow_udf(apply, return_type)(as_text(text))
 
 
 def map_texts(
-    rows: DataFrame,
-    function: Callable[[np.ndarray, pa.Array], list],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, function: Callable[[np.ndarray, pa.Array], list], schema: str
 ) -> DataFrame:
     """Turn each slice of ``identified_texts``, as ids and texts, into the columns of ``schema``."""
     arrow_schema = _arrow_schema(schema)
@@ -65,7 +65,7 @@ def map_texts(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.columns
-            for part in _slices(texts, slice_bytes):
+            for part in _slices(texts, SLICE_BYTES):
                 columns = function(ids[part].to_numpy(), texts[part])
                 yield pa.record_batch(columns, schema=arrow_schema)
 

@@ -5,38 +5,44 @@ every row merges its leftmost pair of least rank and closes the gap; finished ro
 """
 
 import base64
+import hashlib
 import heapq
-from collections.abc import Iterator, Mapping
-from itertools import chain
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from plumbline.functions.columns import ColumnOrName, as_column
 from plumbline.llm.arrays import HashTable, flat_bytes, list_array, offsets_of, ranges, row_sums
-from plumbline.llm.batches import SLICE_BYTES, identified_texts, map_texts
+from plumbline.llm.batches import SLICE_BYTES, apply_to_texts
+from plumbline.llm.splitting import Gpt2Splitter
 
-# How GPT-2 and the vocabularies derived from it cut a text into pieces before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Gives the list of each text's pieces.
+Splitter = Callable[[pa.Array], pa.ListArray]
 
 # A row costs the square of its width. Longer pieces make the same merges by way of a heap.
 MAX_ROW_BYTES = 512
 
+_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, MAX_ROW_BYTES)
 # Pads a row, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
+_DIGESTS = pa.struct({"n_tokens": "int64", "ids_sha256": "string", "decoded_sha256": "string"})
 
 
 class Tokenizer:
-    """A vocabulary in which a token's id is also the rank of the merges that produce it."""
+    """A vocabulary in which a token's id is also the rank of the merges that produce it.
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    Texts are cut into pieces as for GPT-2, unless another ``split`` is given.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], split: Splitter | None = None):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("the vocabulary needs a token for every single byte")
-        self._pattern = regex.compile(pattern)
+        self._split = split or Gpt2Splitter()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
@@ -48,21 +54,23 @@ class Tokenizer:
         ]
         left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self._merges = HashTable(_pair_keys(left, right), merged, _NONE)
+        # Filled in the tasks that need it, rather than shipped to all.
+        self._ranks: dict[bytes, int] = {}
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_file(cls, path: str, split: Splitter | None = None) -> "Tokenizer":
         """Read lines of a base64 token and its rank. Only the calling machine needs the file."""
         with open(path, "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, split)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No string is a special token."""
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        ids, counts = self._encode_pieces(pieces.dictionary.cast(pa.binary()))
+        split = self._split(texts)
+        pieces = split.values.dictionary_encode()
+        ids, counts = self._encode_pieces(pieces.dictionary)
         used = pieces.indices.to_numpy()
-        offsets = offsets_of(counts[used])[offsets_of([len(found) for found in split])]
+        offsets = offsets_of(counts[used])[split.offsets.to_numpy()]
         return list_array(ids[ranges(offsets_of(counts)[used], counts[used])], offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -84,15 +92,15 @@ class Tokenizer:
         ids[starts[is_token]] = token[is_token]
 
         starts, lengths = starts[~is_token], lengths[~is_token]
-        widths = 2 ** np.ceil(np.log2(lengths)).astype(np.int64)
-        for width in np.unique(widths[widths <= MAX_ROW_BYTES]):
-            rows = widths == width
+        buckets, is_long = np.searchsorted(_WIDTHS, lengths), lengths > MAX_ROW_BYTES
+        for bucket in np.unique(buckets[~is_long]):
+            rows, width = buckets == bucket, _WIDTHS[bucket]
             cells = ranges(starts[rows], lengths[rows])
             filled = np.arange(width) < lengths[rows, None]
             matrix = np.full(filled.shape, _NONE, np.int32)
             matrix[filled] = ids[cells]
             ids[cells] = self._merge_rows(matrix)[filled]
-        for start, length in zip(starts[widths > MAX_ROW_BYTES], lengths[widths > MAX_ROW_BYTES]):
+        for start, length in zip(starts[is_long], lengths[is_long]):
             ids[start : start + length] = self._merge_long(data[start : start + length].tobytes())
         return ids[ids != _NONE], row_sums(ids != _NONE, offsets)
 
@@ -122,7 +130,7 @@ class Tokenizer:
 
     def _merge_long(self, piece: bytes) -> list[int]:
         """The id of the token that starts at each byte of a piece, padded as a row is."""
-        if not hasattr(self, "_ranks"):
+        if not self._ranks:
             self._ranks = {token: rank for rank, token in enumerate(self._tokens.to_pylist())}
         size = len(piece)
         ids = self._byte_ids[np.frombuffer(piece, np.uint8)].tolist()
@@ -146,19 +154,13 @@ class Tokenizer:
         return ids
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for each row with an id, in one pass and without a shuffle.
+def encode_text(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
+    """The array of a text's ids, for a text of any length. A null or empty text has none.
 
-    Texts of any length are encoded in full; a null or empty one has no ids. Repeated rows stay
-    repeated, and an empty table gives an empty result.
+    Each row is encoded alone, so repeated rows, other columns and empty tables need no care.
     """
-    return map_texts(
-        identified_texts(docs),
-        lambda ids, texts: [ids, tokenizer.encode(texts)],
-        "doc_id long, token_ids array<int>",
-        # Larger slices share more pieces, each of which is merged only once.
-        slice_bytes=2 * SLICE_BYTES,
-    )
+    # Larger slices share more pieces, each of which is merged only once.
+    return apply_to_texts(tokenizer.encode, text, "array<int>", slice_bytes=4 * SLICE_BYTES)
 
 
 def decode_tokens(token_ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
@@ -170,19 +172,24 @@ def decode_tokens(token_ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
     return F.arrow_udf(decode, "binary")(as_column(token_ids))
 
 
-def pack_tokens(token_ids: ColumnOrName) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers; no bytes for null."""
+def digest_tokens(token_ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
+    """A struct for audits: ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The ids count as little-endian unsigned 32-bit integers. Where ``decode_tokens`` gives null, so
+    does this. Applied straight to ``encode_text``, it runs in the same Python worker.
+    """
 
-    def pack(ids: pa.Array) -> pa.Array:
-        data = ids.flatten().to_numpy().astype("<u4")
-        offsets = 4 * offsets_of(ids.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+    def digest(ids: pa.ListScalar, decoded: bytes) -> tuple[int, str, str]:
+        packed = ids.values.to_numpy().astype("<u4")
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
-    def pack_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(pack, batches)
+    def digest_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = zip(batch, tokenizer.decode(batch).to_pylist())
+            digests = [None if decoded is None else digest(ids, decoded) for ids, decoded in rows]
+            yield pa.array(digests, _DIGESTS)
 
-    return F.arrow_udf(pack_all, "binary")(as_column(token_ids))
+    return F.arrow_udf(digest_all, from_arrow_type(_DIGESTS))(as_column(token_ids))
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:

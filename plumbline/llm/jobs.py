@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import identified_texts, prefer_small_batches
-from plumbline.llm.bpe import Tokenizer, decode_tokens, encode_documents, pack_tokens
+from plumbline.llm.bpe import Tokenizer, digest_tokens, encode_text
 from plumbline.llm.chat import digest_conversations, format_conversations, parse_conversations
 from plumbline.llm.decontamination import flag_contaminated
 from plumbline.llm.embeddings import find_similar_vectors
@@ -91,19 +91,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
-    return token_digests(corpus_table(spark, data_dir, "documents")).drop("token_ids")
-
-
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Each document's ``token_ids``, their number, their digest and that of their decoding."""
-    tokenizer = load_tokenizer()
-    return encode_documents(docs, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_tokens("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_tokens("token_ids", tokenizer), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    docs, tokenizer = corpus_table(spark, data_dir, "documents"), load_tokenizer()
+    digests = digest_tokens(encode_text("text", tokenizer), tokenizer)
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import os
 import random
 import struct
@@ -10,19 +11,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plumbline.llm.bpe import (
-    MAX_ROW_BYTES,
-    SPLIT_PATTERN,
-    Tokenizer,
-    decode_tokens,
-    encode_documents,
-    pack_tokens,
-)
+from plumbline.llm.bpe import MAX_ROW_BYTES, Tokenizer, decode_tokens, digest_tokens, encode_text
 from plumbline.llm.jobs import VOCABULARY_FILE, load_tokenizer
+from plumbline.llm.splitting import GPT2_PATTERN, Gpt2Splitter, PatternSplitter
 from tests.llm.corpus import prose
 from tests.support.results import column
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+SPLITTERS = Gpt2Splitter(), PatternSplitter(GPT2_PATTERN)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +30,7 @@ def tokenizer():
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": GPT2_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -46,6 +42,13 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(tokenizer, expected_id
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text(st.sampled_from("'''  strevmldS\n\u00a0\x1c1½.é😀")), max_size=6))
+def test_the_fast_splitter_finds_the_matches_of_its_pattern(texts):
+    fast, plain = (split(pa.array(texts, pa.string())) for split in SPLITTERS)
+    assert fast.to_pylist() == plain.to_pylist()
+
+
 @pytest.mark.parametrize("length", [2, 9, 64, MAX_ROW_BYTES, MAX_ROW_BYTES + 1, 5_001])
 def test_ties_merge_from_the_left_in_pieces_of_any_length(tokenizer, expected_ids, length):
     alphabets = ["a", " ", "=", "ab", "the", "é好x", "01"]
@@ -65,12 +68,12 @@ def test_a_vocabulary_must_cover_every_byte():
 
 def test_odd_and_very_long_documents(tokenizer, expected_ids, documents):
     texts = [None, "", "<|endoftext|>", prose(1, 400) * 1_000]
-    encoded = encode_documents(documents(texts, [(1, ""), (None, "no id")]), tokenizer)
-    assert encoded.select("*", decode_tokens("token_ids", tokenizer)).collect() == [
-        (doc_id, expected_ids(text or ""), (text or "").encode())
-        for doc_id, text in [*enumerate(texts), (1, "")]
+    docs = documents(texts, [(1, ""), (None, "no id")])
+    encoded = docs.select(encode_text("text", tokenizer).alias("ids"))
+    assert encoded.select("ids", decode_tokens("ids", tokenizer)).collect() == [
+        (expected_ids(text or ""), (text or "").encode()) for text in [*texts, "", "no id"]
     ]
-    assert encode_documents(documents(), tokenizer).isEmpty()
+    assert column(documents(), encode_text("text", tokenizer)) == []
 
 
 def test_ids_that_name_no_token_decode_to_null(tokenizer, frame):
@@ -78,7 +81,12 @@ def test_ids_that_name_no_token_decode_to_null(tokenizer, frame):
     assert column(rows, decode_tokens("ids", tokenizer)) == [None, None, None, None, b""]
 
 
-def test_ids_are_packed_as_little_endian_integers(frame):
-    rows = frame("ids array<int>", [[1, 70_000], [], None, [2]]).coalesce(1)
-    expected = [struct.pack("<2I", 1, 70_000), b"", b"", struct.pack("<I", 2)]
-    assert column(rows, pack_tokens("ids")) == expected
+def test_digests_cover_the_little_endian_ids_and_their_bytes(tokenizer, expected_ids, frame):
+    def digests(text):
+        ids = expected_ids(text)
+        parts = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        return len(ids), *[hashlib.sha256(part).hexdigest() for part in parts]
+
+    rows = frame("ids array<int>", [expected_ids("où ça?"), None, [-1], []]).coalesce(1)
+    expected = [digests("où ça?"), None, None, digests("")]
+    assert column(rows, digest_tokens("ids", tokenizer)) == expected

@@ -1,6 +1,5 @@
 """The corpus jobs and the pipeline on the given tables."""
 
-import hashlib
 import html
 import re
 import zlib
@@ -10,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from plumbline.llm import jobs
+from plumbline.llm.bpe import decode_tokens
 from plumbline.sources.scratch import as_table
 from tests.support.results import bag, column, duckdb_over
 
@@ -18,10 +18,6 @@ def query(data_dir, statement):
     return duckdb_over(data_dir).sql(statement).fetchall()
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def leaks(data_dir):
     """The documents that hold a whole benchmark item."""
     items, docs = (
@@ -113,5 +109,5 @@ def test_each_stage_of_the_pipeline_drops_its_own_kind(spark, medium_dir, monkey
     texts = dict(query(medium_dir, "SELECT doc_id, text FROM documents"))
     assert len({texts[doc_id] for doc_id in distinct}) == len(distinct) > 0.85 * len(civil)
     assert clean == distinct - leaks(medium_dir)
-    decoded = dict(tokens.select("doc_id", "decoded_sha256").collect())
-    assert decoded == {doc_id: sha256(texts[doc_id]) for doc_id in clean}
+    decoded = tokens.select("doc_id", decode_tokens("token_ids", jobs.load_tokenizer()))
+    assert bag(decoded) == bag((doc_id, texts[doc_id].encode()) for doc_id in clean)
