@@ -5,9 +5,11 @@ in which it finds labels and the benchmark.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plumbline.llm.bpe import encode_text
 from plumbline.llm.decontamination import drop_contaminated
-from plumbline.llm.jobs import corpus_table, token_digests, train_quality, train_toxicity
+from plumbline.llm.jobs import corpus_table, load_tokenizer, train_quality, train_toxicity
 from plumbline.llm.near_duplicates import drop_near_duplicates
 from plumbline.llm.quality import drop_low_quality
 from plumbline.llm.toxicity import drop_toxic
@@ -36,8 +38,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode what is left. The digest of each decoding lets a reader check it against the text."""
-    return token_digests(docs)
+    """Encode what is left."""
+    encoded = docs.select("doc_id", encode_text("text", load_tokenizer()).alias("token_ids"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
