@@ -3,24 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import identified_texts
+from plumbline.llm.batches import id_hash, identified_texts
 from plumbline.sources.local import local_table
 from plumbline.sources.scratch import as_table
 
 
 def draw(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Up to ``max_rows`` rows in the order of a hash of ``doc_id``, whatever the partitioning."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    """The ``max_rows`` rows with the least hashes of ``doc_id``, whatever the partitioning.
+
+    A filter first leaves about twice as many, so that the final sort doesn't grow with the table.
+    """
+    least, n_hashes = -(2**63), 2**64 - 1
+    last = least + min(n_hashes * (2 * max_rows + 100) // max(rows.count(), 1), n_hashes)
+    return rows.where(id_hash() <= last).orderBy(id_hash()).limit(max_rows)
 
 
 def draw_texts(docs: DataFrame, ids: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Whole texts of up to ``max_rows`` documents in ``ids``, of at most ``max_bytes`` in all."""
-    drawn = F.broadcast(draw(ids.select("doc_id").distinct(), max_rows))
+    drawn = F.broadcast(draw(ids.select("doc_id"), max_rows))
     texts = as_table(identified_texts(docs).join(drawn, "doc_id", "left_semi"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("size"))
 
     chosen, room = [], max_bytes
-    for doc_id, size in draw(sizes, max_rows).collect():
+    for doc_id, size in sizes.orderBy(id_hash()).limit(max_rows).collect():
         if size <= room:
             chosen.append({"doc_id": doc_id})
             room -= size
