@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables
-in which it finds labels and the benchmark.
+in which it finds labels and the benchmark. All stages read texts of any length in full and give no
+rows for none. They look only at ``doc_id`` and ``text``; the filters pass other columns through,
+whatever their names and values.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +19,34 @@ from plumbline.sources.scratch import as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the junk."""
+    """Drop the junk, and null or blank texts. Each row is judged alone, repeated or not."""
     model, _ = train_quality(spark, sf_dir)
     return drop_low_quality(docs, model)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold insults."""
+    """Drop the documents that hold insults. Each row is judged alone; one without text stays."""
     return drop_toxic(docs, train_toxicity(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    Texts without words all stay. A repeated row stays once; one without an id goes.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, and rows without an id.
+
+    Null and empty texts stay, and so do repeated rows.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode what is left."""
+    """Give every row its ``token_ids`` and their number. A null or empty text has none."""
     encoded = docs.select("doc_id", encode_text("text", load_tokenizer()).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
