@@ -111,3 +111,30 @@ def test_each_stage_of_the_pipeline_drops_its_own_kind(spark, medium_dir, monkey
     assert clean == distinct - leaks(medium_dir)
     decoded = tokens.select("doc_id", decode_tokens("token_ids", jobs.load_tokenizer()))
     assert bag(decoded) == bag((doc_id, texts[doc_id].encode()) for doc_id in clean)
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality", [2, 3, 3, None]),
+        ("toxicity", [0, 1, 2, 3, 3, None]),
+        ("near_duplicates", [0, 1, 2, 3]),
+        ("decontamination", [0, 1, 2, 3, 3]),
+        ("tokenization", [0, 1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, medium_dir, documents, name, kept):
+    statement = """SELECT doc_id, text FROM documents JOIN labels USING (doc_id)
+        WHERE quality = 1 AND toxic = 0 AND lang = 'en' ORDER BY doc_id"""
+    leaked = leaks(medium_dir)
+    clean = [text for doc_id, text in query(medium_dir, statement) if doc_id not in leaked]
+    docs = documents([None, "", "\n".join(clean), clean[0]], [(3, clean[0]), (None, clean[1])])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, medium_dir)
+    assert Counter(column(result, "doc_id")) == Counter(kept)
+    assert name == "tokenization" or result.columns == docs.columns
+
+
+def test_the_pipeline_takes_empty_tables(spark, small_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        duckdb_over(small_dir).table(name).limit(0).to_parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
