@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 # Elements that hold running text, and the other elements that begin a new block.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl li dt dd figure".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = _HEADING_TAGS.union("p blockquote pre ul ol dl li dt dd figure".split())
 _CONTAINER_TAGS = frozenset(
     """address article caption center details div fieldset figcaption hgroup legend main section
     summary table tbody td tfoot th thead tr""".split()
@@ -54,6 +55,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as has-sidebar and tag-cookies say what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -118,7 +121,7 @@ class _TreeBuilder:
         if tag in ("br", "hr"):
             self._pieces.append(" ")
         elif tag not in _SKIPPED_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            classes, is_furniture = _describe(attributes)
+            classes, is_furniture = _describe(tag, attributes)
             if tag == "a":
                 self._in_link = "href" in attributes.lower()
             if tag not in _BLOCK_TAGS:
@@ -176,12 +179,14 @@ class _TreeBuilder:
             self._pieces, self._linked = [], 0
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's classes without numbers, and whether it is hidden or named as furniture."""
     if not _TELLING_ATTRIBUTE.search(attributes):
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    # The id of a heading is usually made from its words.
+    naming = ("class", "role") if tag in _HEADING_TAGS else ("class", "role", "id")
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in naming))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_named = any(part.lower() in _FURNITURE_WORDS for part in _NAME_PART.findall(names))
     return _DIGITS.sub("", values.get("class", "")), is_hidden or is_named

@@ -87,6 +87,7 @@ def test_a_line_that_two_articles_share_by_chance_stays():
         ("<article>a<p>b</p>c<ul><li>d<li>e</ul></article>", "a b c d e"),
         ("<p>See <a href=/x>this</a> for more.<script>never closed <p>x", "See this for more."),
         ("<p>cut off<a href=", "cut off"),
+        ("<div class=has-sidebar><article class=tag-ads><h2 id=search-tips>a</h2>b", "a b"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
     ],
