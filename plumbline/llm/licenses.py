@@ -23,15 +23,15 @@ MAX_DRIFT = 4
 # Templates are broadcast, so more text than this is refused.
 MAX_TEMPLATE_CHARACTERS = 2**22
 
-# Anything but ASCII control characters, space and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between words: all of ASCII but its letters and digits.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 # For the edit distance, each word of a template is spelled as one character from here on.
 _FIRST_SYMBOL = 0x10000
 
 
 def count_words(text: Column) -> Column:
     """The number of words in a text, as ``find_licenses`` counts them."""
-    return F.regexp_count(text, F.lit(_WORD)).cast("long")
+    return F.size(_words(text)).cast("long")
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -61,8 +61,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def _words(text: Column) -> Column:
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    """Splitting at one character takes a fraction of the time of matching words by a pattern."""
+    folded = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, folded)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
