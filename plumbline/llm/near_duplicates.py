@@ -67,8 +67,9 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     stars = stars.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     components = connected_components(_confirmed(stars, sets, likeness))
 
-    unsettled = sets.join(_unsettled(followers, components), "doc_id")
-    bridges = _confirmed(_pairs_sharing_rare_shingles(unsettled, likeness), sets, likeness)
+    unsettled = as_table(sets.join(_unsettled(followers, components), "doc_id"))
+    pairs = _pairs_sharing_rare_shingles(unsettled, likeness)
+    bridges = _confirmed(pairs, unsettled.drop("component"), likeness)
     merged = connected_components(bridges.select("component_a", "component_b").toDF("a", "b"))
 
     original = originals.select("fingerprint", F.col("doc_id").alias("original"))
@@ -164,7 +165,7 @@ def _pairs_sharing_rare_shingles(sets: DataFrame, likeness: Likeness) -> DataFra
         .toDF("shingle", "least_size", "most_reach", "largest", "components")
     )
     present = prefixes.join(as_table(meetings.where("components > 1")), "shingle")
-    present = present.where("reach >= least_size AND size <= most_reach")
+    present = as_table(present.where("reach >= least_size AND size <= most_reach"))
     return (
         present.where("component <> largest")
         .alias("a")
