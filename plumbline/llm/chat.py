@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import as_text, map_rows
@@ -24,10 +24,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, checking each by a round trip.
 
-    Returns ``conv_id``, ``block``, ``part``, ``text`` and ``loss_spans``, the code points from
-    ``start`` to before ``end`` of what the assistant says. A usual conversation is one row. A long
-    one is shared out among tasks in blocks of turn numbers and written in parts of whole turns,
-    which give its text when joined in the order of ``block`` and ``part``.
+    Returns ``conv_id``, ``block``, ``part``, ``is_last``, ``text`` and ``loss_spans``, the code
+    points from ``start`` to before ``end`` of what the assistant says. A usual conversation is one
+    row. A long one is shared out among tasks in blocks of turn numbers and written in parts of
+    whole turns, which give its text when joined in the order of ``block`` and ``part``.
 
     A null role or text is empty. Null turn numbers come first, ties go by role and then text, and
     repeated rows stay repeated. Rows without a ``conv_id`` are left out. An empty table gives an
@@ -35,9 +35,9 @@ def format_conversations(
     """
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, block), group in groupby(rows, itemgetter(0, 1)):
-            said = (Turn(role, text) for _, _, role, text in group)
-            for part, chunk in enumerate(_parts(said, part_characters)):
+        for (conv_id, block, is_last_block), group in groupby(rows, itemgetter(0, 1, 2)):
+            said = (Turn(role, text) for *_, role, text in group)
+            for part, (chunk, ends_block) in enumerate(_parts(said, part_characters)):
                 text, parsed = template.render(chunk)
                 begin = template.begin if block == part == 0 else ""
                 spans = [
@@ -45,7 +45,7 @@ def format_conversations(
                     for turn, start, end in parsed
                     if turn.role == TRAINED_ROLE
                 ]
-                yield conv_id, block, part, begin + text, spans
+                yield conv_id, block, part, is_last_block and ends_block, begin + text, spans
 
     rows = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
@@ -54,18 +54,19 @@ def format_conversations(
         as_text("role").alias("role"),
         as_text("text").alias("text"),
     )
-    # Blocks count from 0 also in the few conversations whose turn numbers start late.
-    starts = rows.groupBy("conv_id").agg(F.min("block").alias("start")).where("start > 0")
+    # Few conversations reach beyond block 0. Their blocks count from 0 however late they start.
+    extents = rows.groupBy("conv_id").agg(F.min("block").alias("low"), F.max("block").alias("high"))
     ordered = (
-        lookup(rows, as_table(starts), ["conv_id"])
-        .withColumn("block", F.expr("block - coalesce(start, 0)"))
-        .select(*rows.columns)
+        lookup(rows, as_table(extents.where("high > 0")), ["conv_id"])
+        .withColumn("is_last_block", F.expr("block = coalesce(high, 0)"))
+        .withColumn("block", F.expr("block - coalesce(low, 0)"))
         .repartition("conv_id", "block")
         .sortWithinPartitions(*rows.columns)
+        .select("conv_id", "block", "is_last_block", "role", "text")
     )
-    schema = "conv_id long, block long, part long, text string"
+    schema = "conv_id long, block long, part long, is_last boolean, text string"
     spans = "loss_spans array<struct<start: long, end: long>>"
-    return map_rows(ordered.drop("turn"), render, f"{schema}, {spans}")
+    return map_rows(ordered, render, f"{schema}, {spans}")
 
 
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -82,47 +83,66 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
             yield *place, turns, "".join(masked), len(text)
 
     return map_rows(
-        formatted.select("conv_id", "block", "part", "text", "loss_spans"),
+        formatted.select("conv_id", "block", "part", "is_last", "text", "loss_spans"),
         parse,
-        "conv_id long, block long, part long, turns array<struct<role: string, text: string>>,"
-        " loss_text string, formatted_chars long",
+        "conv_id long, block long, part long, is_last boolean,"
+        " turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long",
     )
 
 
 def digest_conversations(parsed: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each conversation's turns and loss text, for audits.
 
-    A digest has to see its input in order, so a conversation's parts stream through it one by one.
+    A conversation that is one row is digested where it lies, so its text is not shuffled. A digest
+    has to see its input in order, so the parts of a longer one stream through it one by one.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
+        for (conv_id, is_digested), parts in groupby(rows, itemgetter(0, 1)):
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
-            for _, turns, loss_text, length in parts:
-                of_turns.update("".join("{role}\n{text}\n".format(**t) for t in turns).encode())
-                of_loss.update(loss_text.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss_text)
-                formatted_chars += length
-            turns_sha256, loss_sha256 = of_turns.hexdigest(), of_loss.hexdigest()
-            yield conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars
-
-    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
+            for _, _, said, masked, n_said, n_masked, n_formatted in parts:
+                of_turns.update(said)
+                of_loss.update(masked)
+                n_turns += n_said
+                loss_chars += n_masked
+                formatted_chars += n_formatted
+            if not is_digested:
+                said, masked = of_turns.digest(), of_loss.digest()
+            yield conv_id, n_turns, said.hex(), loss_chars, masked.hex(), formatted_chars
+
+    def condensed(text: Column) -> Column:
+        return F.when(is_whole, F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
+    is_whole = F.expr("block = 0 AND part = 0 AND is_last")
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = parsed.select(
+        "conv_id",
+        "block",
+        "part",
+        is_whole.alias("is_digested"),
+        condensed(F.array_join(lines, "")).alias("said"),
+        condensed(F.col("loss_text")).alias("masked"),
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        "formatted_chars",
+    )
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
     return map_rows(
-        ordered.select("conv_id", "turns", "loss_text", "formatted_chars"),
+        ordered.drop("block", "part"),
         digest,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
         " formatted_chars long",
     )
 
 
-def _parts(turns: Iterable[Turn], part_characters: int) -> Iterator[list[Turn]]:
+def _parts(turns: Iterable[Turn], part_characters: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Runs of whole turns of about that size, and whether each is the last."""
     part, size = [], 0
     for turn in turns:
         if size >= part_characters:
-            yield part
+            yield part, False
             part, size = [], 0
         part.append(turn)
         size += len(turn.role) + len(turn.text) + 1
-    yield part
+    yield part, True

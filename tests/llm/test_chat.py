@@ -1,5 +1,7 @@
 """All conversations here are made up for the tests."""
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,7 +45,7 @@ def test_malformed_text_is_refused(text):
 def test_odd_rows_have_a_fixed_order_and_the_mask_covers_the_assistant(cluttered):
     rows = [(1, 2, "user", "b"), (1, 2, "assistant", "😀"), (1, None, None, "n")]
     turns = cluttered(SCHEMA, [*rows, rows[1], (1, 3, "user", None), (None, 0, "user", "lost")])
-    ((conv_id, _, _, text, spans),) = format_conversations(turns).collect()
+    ((conv_id, *_, text, spans),) = format_conversations(turns).collect()
     reply = "[REPLY]😀</s>"
     assert text == f"<s>[ROLE][TEXT]n[/ROLE]{reply}{reply}[INST]b[/INST][INST][/INST]"
     assert (conv_id, [text[start:end] for start, end in spans]) == (1, ["😀", "😀"])
@@ -57,9 +59,30 @@ def test_a_huge_conversation_is_shared_out_and_reads_back_as_one(cluttered):
     turns = cluttered(SCHEMA, [(7, 1_000 + number, *turn) for number, turn in enumerate(said)])
     parts = format_conversations(turns, block_turns=16, part_characters=100)
     assert largest_share(parts) < 0.25
-    joined = "".join(row.text for row in sorted(parts.collect()))
-    assert joined == "<s>" + ChatTemplate().render(said)[0]
+    in_order = sorted(parts.collect())
+    assert "".join(row.text for row in in_order) == "<s>" + ChatTemplate().render(said)[0]
+    assert [row for row in in_order if row.is_last] == in_order[-1:]
 
     whole = format_conversations(turns, block_turns=10**6, part_characters=10**9)
     digests = [bag(digest_conversations(parse_conversations(rows))) for rows in (parts, whole)]
     assert digests[0] == digests[1]
+
+
+def test_digests_are_the_same_for_one_row_several_parts_and_several_blocks(cluttered):
+    short, long = ["é😀", "", "a\x00</s>"], ["x" * 200, "😀" * 200, "end"]
+    layouts = [(short, [0, 1, 2]), (long, [0, 1, 2]), (short, [0, 9, 99]), (short, [40, 41, 42])]
+    rows = [
+        (conv_id, turn, "assistant", text)
+        for conv_id, (texts, numbers) in enumerate(layouts)
+        for turn, text in zip(numbers, texts)
+    ]
+    formatted = format_conversations(cluttered(SCHEMA, rows), block_turns=8, part_characters=100)
+    assert bag(formatted.groupBy("conv_id").count()) == bag([(0, 1), (1, 3), (2, 3), (3, 1)])
+
+    expected = []
+    for conv_id, (texts, _) in enumerate(layouts):
+        said, loss = "".join(f"assistant\n{text}\n" for text in texts), "".join(texts)
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (said, loss))
+        expected.append((conv_id, 3, of_turns, len(loss), of_loss))
+    digests = digest_conversations(parse_conversations(formatted))
+    assert bag(digests.drop("formatted_chars")) == bag(expected)
