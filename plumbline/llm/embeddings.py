@@ -1,9 +1,10 @@
 """Groups of embeddings that point in nearly the same direction.
 
 The signs of a vector against random hyperplanes give it a bucket in each of several tables
-(Charikar, 2002). Only ids are shuffled to find the buckets that hold several vectors. Those are
-cut into tiles of bounded size, in which one matrix product gives the exact cosines. A tile reports
-a count and one edge per vector, never its pairs, and only for pairs that no earlier table has.
+(Charikar, 2002). Only ids are shuffled to find the buckets that hold several vectors, and not just
+those of an earlier bucket again. They are cut into tiles of bounded size, in which one matrix
+product gives the exact cosines. A tile reports a count and one edge per vector, never its pairs,
+and only for pairs that no earlier table has.
 """
 
 import math
@@ -85,7 +86,8 @@ def find_similar_vectors(
         .agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     )
     hasher = SignHasher.sized_for(originals.count(), min_cosine, miss_rate)
-    found = as_table(_compare(_tiles(originals, hasher), hasher, min_cosine))
+    tiles = _tiles(_meetings(originals, hasher), originals)
+    found = as_table(_compare(tiles, hasher, min_cosine))
     components = connected_components(found.select("original", "anchor").toDF("a", "b"))
 
     links = found.groupBy("original").agg(F.sum("n_links").alias("n_links"))
@@ -103,8 +105,12 @@ def find_similar_vectors(
     return labelled.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _tiles(originals: DataFrame, hasher: SignHasher) -> DataFrame:
-    """The ``members`` of each tile, and whether it lies ``across`` two blocks of its bucket."""
+def _meetings(originals: DataFrame, hasher: SignHasher) -> DataFrame:
+    """Each ``original`` with each ``bucket`` in which it meets others, a ``crowd`` in all.
+
+    Near copies meet in most tables. Of the buckets with the same members only the first is kept,
+    as the others hold no new pair.
+    """
 
     def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -119,10 +125,20 @@ def _tiles(originals: DataFrame, hasher: SignHasher) -> DataFrame:
 
     keys = F.arrow_udf(buckets, "array<long>")("embedding")
     entries = originals.select("original", F.explode(keys).alias("bucket"))
-    entries = with_group_values(entries, ["bucket"], crowd=F.count("*")).where("crowd > 1")
+    members = F.bit_xor(F.xxhash64("original"))
+    return (
+        with_group_values(entries, ["bucket"], crowd=F.count("*"), members=members)
+        .where("crowd > 1")
+        .groupBy("original", "crowd", "members")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("members")
+    )
+
 
+def _tiles(meetings: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``members`` of each tile, and whether it lies ``across`` two blocks of its bucket."""
     n_blocks = F.ceil(F.col("crowd") / BLOCK_VECTORS)
-    placed = entries.join(originals, "original").select(
+    placed = meetings.join(originals, "original").select(
         "*",
         F.pmod(F.xxhash64("original"), n_blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),

@@ -32,6 +32,18 @@ def test_links_and_groups_equal_those_of_all_pairs_when_buckets_are_tiled(clutte
     assert bag(found) == bag(expected)
 
 
+def test_near_copies_are_shuffled_for_only_one_of_the_tables_they_meet_in(cluttered, monkeypatch):
+    n_tiles, compare = [], embeddings._compare
+
+    def note_tiles(tiles, *arguments):
+        n_tiles.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(embeddings, "_compare", note_tiles)
+    found = find_similar_vectors(cluttered(SCHEMA, enumerate([[1.0, 2.0], [1.0, 2.01]])))
+    assert (bag(found), n_tiles) == (bag([(0, 1, 0, True), (1, 1, 0, False)]), [1])
+
+
 @pytest.mark.parametrize("n_vectors", [100, 10**6])
 def test_recall_at_the_threshold_is_the_same_at_every_size(n_vectors):
     first, other = np.random.default_rng(1).normal(size=(2, 2_000, 64))
