@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,14 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` after as many underscores as make it differ from every column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def as_column(column: ColumnOrName) -> Column:
     """A column as it is, or the top-level column of that name."""
     return named(column) if isinstance(column, str) else column

@@ -3,26 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import named
+from plumbline.functions.columns import named, unused_name
 from plumbline.sources.scratch import materialize
 
 # The size of the bitmap, in 64-bit words. More hashes never enlarge it; they only pass more rows.
 BITMAP_WORDS = 2**20
 
-_HASH, _WORD, _BITS = "_screened_hash", "_screened_word", "_screened_bits"
-
 
 def screen(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose hash may be in the one column of ``hashes``, and those whose hash is not.
 
     Both stay where they are: the hashes are marked in a bitmap of bounded size, which is broadcast.
     """
-    word = F.pmod(F.shiftright(_HASH, 6), BITMAP_WORDS).alias(_WORD)
-    bit = F.expr(f"shiftleft(1L, int({_HASH} & 63))")
-    bitmap = materialize(hashes.toDF(_HASH).groupBy(word).agg(F.bit_or(bit).alias(_BITS)))
-
-    hashed = rows.withColumn(_HASH, row_hash).select("*", word)
-    marked = hashed.join(F.broadcast(bitmap), _WORD, "left")
-    may_match = F.coalesce(_BITS, F.lit(0)).bitwiseAND(bit) != 0
+    key, place, bits = (unused_name(rows, name) for name in ("_hash", "_word", "_bits"))
+    word = F.pmod(F.shiftright(key, 6), BITMAP_WORDS).alias(place)
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = materialize(hashes.toDF(key).groupBy(word).agg(F.bit_or(bit).alias(bits)))
+
+    hashed = rows.withColumn(key, row_hash).select("*", word)
+    marked = hashed.join(F.broadcast(bitmap), place, "left")
+    may_match = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0
     columns = [named(column) for column in rows.columns]
     return marked.where(may_match).select(*columns), marked.where(~may_match).select(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumbline.functions.columns import ColumnOrName, as_column, as_key, named
+from plumbline.functions.columns import ColumnOrName, as_column, as_key, named, unused_name
 from plumbline.session import broadcast_limit
 from plumbline.sources.scratch import materialize
 
@@ -26,7 +26,6 @@ MAX_HOT_KEY_BYTES = 8 * 2**20
 # The most that a table's rows for the hot keys may measure to be broadcast.
 MAX_HOT_ROW_BYTES = 64 * 2**20
 
-_HASH = "_key_hash"
 _SAMPLE_FRACTION = 0.005
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -34,7 +33,7 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.Tim
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null and the keys appear once."""
-    aliases = {key: f"_right_key{index}" for index, key in enumerate(keys)}
+    aliases = {key: unused_name(left, f"_right_key{index}") for index, key in enumerate(keys)}
     equal = [named(key).eqNullSafe(named(alias)) for key, alias in aliases.items()]
     joined = left.join(right.withColumnsRenamed(aliases), reduce(and_, equal), how)
     return joined.drop(*aliases.values())
@@ -81,12 +80,13 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     """
     group = Window.partitionBy(*map(named, keys))
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    hashed = rows.withColumn(_HASH, key_hash(rows, keys))
-    hot = hot_keys(hashed, [_HASH])
+    by_hash = unused_name(rows, "_hash")
+    hashed = rows.withColumn(by_hash, key_hash(rows, keys))
+    hot = hot_keys(hashed, [by_hash])
     if hot is None:
         return rows.withColumns(windowed)
 
-    hot_rows, cold_rows = (part.drop(_HASH) for part in _split(hashed, hot, [_HASH]))
+    hot_rows, cold_rows = (part.drop(by_hash) for part in _split(hashed, hot, [by_hash]))
     values = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     hot_values = materialize(hot_rows.groupBy(*map(named, keys)).agg(*values))
     if _measure(hot_values) <= MAX_HOT_ROW_BYTES:

@@ -34,6 +34,15 @@ def test_a_hash_collision_merges_nothing(frame, monkeypatch):
     assert bag(checked) == bag([(1, 2), (1, 2), (2, 1), (None, 1)])
 
 
+def test_columns_may_have_the_names_of_working_columns(spark):
+    names = ["_hash", "__HASH", "_word", "_bits", "_right_key0"]
+    rows = spark.range(30_000).select(*[F.least("id", F.lit(10_000)).alias(name) for name in names])
+    checked = check_duplicates(rows)
+    assert checked.columns == [*names, "num", "result", "basis"]
+    copies = checked.where("num > 1").groupBy(*names, "num").count()
+    assert copies.collect() == [(*[10_000] * len(names), 20_000, 20_000)]
+
+
 def test_texts_are_equal_as_their_collation_says(frame):
     rows = frame("t string", ["a", "A", "b"]).selectExpr("t COLLATE UTF8_LCASE AS t")
     assert sorted(column(check_duplicates(rows), "num")) == [1, 2, 2]
