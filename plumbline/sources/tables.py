@@ -131,22 +131,23 @@ class KeyedTable:
         rows = self._log.read_with_batch(live)
         return self._newest(rows) if len(live) > 1 else rows.drop(BATCH)
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None) -> int:
         """Insert or replace rows; ``changes`` holds at most one per key, null equal to null.
 
-        A version that is not above the stored one is a replay and changes nothing.
+        Returns the version stored before. One that is not above it is a replay and changes nothing.
         """
         live = self._live_batches()
         stored_version = _last_version(live)
         version = stored_version + 1 if version is None else version
         if version <= stored_version:
-            return
+            return stored_version
         batch = f"{version:019}"
         if len(live) > self._max_deltas:
             batch += _SNAPSHOT
             incoming = changes.select(*self._columns, F.lit(batch).alias(BATCH))
             changes = self._newest(self._log.read_with_batch(live).unionByName(incoming))
         self._log.append(changes, batch)
+        return stored_version
 
     def superseded(self) -> list[str]:
         """The batch folders older than the last snapshot, relative to the table's folder."""

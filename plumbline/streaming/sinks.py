@@ -81,13 +81,12 @@ def upserting(
         table.upsert(seed, version=0)
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
-        version, stored_version = batch_id + 1, table.version
-        if version > stored_version:
-            table.upsert(changes, version)
-        elif version == stored_version:
+        version = batch_id + 1
+        stored_version = table.upsert(changes, version)
+        if version == stored_version:
             # A replay. Its rows are stored, but state only advances if they are computed.
             changes.write.format("noop").mode("append").save()
-        else:
+        elif version < stored_version:
             raise RuntimeError(f"the checkpoint in {path} is older than the findings beside it")
 
     writer = checkpointed(updates, path).outputMode("update").foreachBatch(write_batch)

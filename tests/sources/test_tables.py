@@ -55,5 +55,5 @@ def test_upserts_keep_the_newest_row_per_key_across_a_snapshot(spark, frame, tmp
         assert dict(table.read().collect()) == expected
     assert len(table.superseded()) == 2
 
-    table.upsert(frame(SCHEMA, [("replayed", 9)]), version=table.version)
+    assert table.upsert(frame(SCHEMA, [("replayed", 9)]), version=table.version) == 3
     assert dict(table.read().collect()) == expected
