@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         {
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
