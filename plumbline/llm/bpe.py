@@ -73,6 +73,13 @@ class Tokenizer:
         offsets = offsets_of(counts[used])[split.offsets.to_numpy()]
         return list_array(ids[ranges(offsets_of(counts)[used], counts[used])], offsets)
 
+    def encode_verified(self, texts: pa.Array) -> pa.ListArray:
+        """As ``encode``, but raises ``ValueError`` unless the ids decode to exactly their texts."""
+        ids = self.encode(texts)
+        if not self.decode(ids).equals(texts.cast(pa.binary())):
+            raise ValueError("the ids of a text do not decode to that text")
+        return ids
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a list that is null or holds an unknown id."""
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -154,13 +161,15 @@ class Tokenizer:
         return ids
 
 
-def encode_text(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
+def encode_text(text: ColumnOrName, tokenizer: Tokenizer, verify: bool = False) -> Column:
     """The array of a text's ids, for a text of any length. A null or empty text has none.
 
     Each row is encoded alone, so repeated rows, other columns and empty tables need no care.
+    With ``verify``, the task also decodes the ids, and fails rather than give any that lose a byte.
     """
+    encode = tokenizer.encode_verified if verify else tokenizer.encode
     # Larger slices share more pieces, each of which is merged only once.
-    return apply_to_texts(tokenizer.encode, text, "array<int>", slice_bytes=4 * SLICE_BYTES)
+    return apply_to_texts(encode, text, "array<int>", slice_bytes=4 * SLICE_BYTES)
 
 
 def decode_tokens(token_ids: ColumnOrName, tokenizer: Tokenizer) -> Column:

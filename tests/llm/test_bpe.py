@@ -66,6 +66,13 @@ def test_a_vocabulary_must_cover_every_byte():
         Tokenizer({b"a": 0})
 
 
+def test_verifying_catches_a_vocabulary_that_gives_two_tokens_one_id():
+    ambiguous = Tokenizer(BYTES | {b"a": ord("b")})
+    assert ambiguous.encode_verified(pa.array(["", "né"])).to_pylist() == [[], [*"né".encode()]]
+    with pytest.raises(ValueError):
+        ambiguous.encode_verified(pa.array(["", "ab"]))
+
+
 def test_odd_and_very_long_documents(tokenizer, expected_ids, documents):
     texts = [None, "", "<|endoftext|>", prose(1, 400) * 1_000]
     docs = documents(texts, [(1, ""), (None, "no id")])
