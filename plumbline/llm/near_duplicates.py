@@ -81,13 +81,16 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, each once and with all its columns."""
+    """The rows that ``find_near_duplicates`` keeps, with all their columns.
+
+    Rows that share an id stay or go together, and each of their different texts stays once.
+    """
     ids = find_near_duplicates(docs, likeness).groupBy("doc_id")
     ids = ids.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     affected, key = as_table(ids.where("NOT kept OR n_rows > 1")), id_hash()
     suspects, others = screen(docs.where("doc_id IS NOT NULL"), key, affected.select(key))
     kept = suspects.join(affected.where("NOT kept"), "doc_id", "left_anti")
-    return others.unionByName(kept.dropDuplicates(["doc_id"]))
+    return others.unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
