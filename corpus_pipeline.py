@@ -46,8 +46,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``token_ids`` and their number. A null or empty text has none."""
-    encoded = docs.select("doc_id", encode_text("text", load_tokenizer()).alias("token_ids"))
+    """Give every row its ``token_ids``, checked by decoding them, and their number.
+
+    A null or empty text has none.
+    """
+    token_ids = encode_text("text", load_tokenizer(), verify=True)
+    encoded = docs.select("doc_id", token_ids.alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
