@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 # Elements that hold running text, and the other elements that begin a new block.
-_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = _HEADING_TAGS.union("p blockquote pre ul ol dl li dt dd figure".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS.union("p blockquote pre ul ol dl li dt dd figure".split())
 _CONTAINER_TAGS = frozenset(
     """address article caption center details div fieldset figcaption hgroup legend main section
     summary table tbody td tfoot th thead tr""".split()
@@ -185,7 +185,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is usually made from its words.
-    naming = ("class", "role") if tag in _HEADING_TAGS else ("class", "role", "id")
+    naming = ("class", "role") if tag in HEADING_TAGS else ("class", "role", "id")
     names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in naming))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_named = any(part.lower() in _FURNITURE_WORDS for part in _NAME_PART.findall(names))

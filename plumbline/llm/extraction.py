@@ -1,13 +1,14 @@
 """The main text of web pages, by wrappers induced from the other pages of their host."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import as_text, map_rows
+from plumbline.llm.boilerplate import constant_texts, find_constants
 from plumbline.llm.dom import parse_page
 from plumbline.llm.wrappers import Wrapper
 from plumbline.operators.skew import lookup
@@ -24,8 +25,9 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 24) -> DataFram
     """``page_id``, ``url`` and ``text`` for each row of ``page_id``, ``url`` and ``html``.
 
     The text is the article's blocks, each with its white space collapsed, joined by spaces. Each
-    page is shuffled and parsed once, whatever its length, and helps to induce the wrapper that
-    reads it. A wrapper learns from about ``pages_per_wrapper`` pages, so a large host has many.
+    page is shuffled once and parsed twice, whatever its length: to count which texts are constant
+    over its whole host, and to help induce the wrapper that reads it. A wrapper matches the trees
+    of about ``pages_per_wrapper`` pages, so a large host has many, which all know its constants.
     A page that is alone on its host has only its own structure to go by.
 
     Null, empty or contentless html gives empty text, and broken markup is read as far as it makes
@@ -34,11 +36,14 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 24) -> DataFram
     """
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, share in groupby(rows, itemgetter(0, 1)):
-            for group in _groups(share, pages_per_wrapper):
+        for (host, _), share in groupby(rows, itemgetter(0, 1)):
+            first = next(share)
+            constants = set(map(tuple, first[2] or ()))
+            for group in _groups((row[3:] for row in chain([first], share)), pages_per_wrapper):
                 trees = [parse_page(source) for *_, source in group]
-                wrapper = Wrapper(trees)
-                for (_, _, page_id, url, _), tree in zip(group, trees):
+                known = (pair for tree in trees for pair in constant_texts(host, tree, constants))
+                wrapper = Wrapper(trees, known)
+                for (page_id, url, _), tree in zip(group, trees):
                     yield page_id, url, wrapper.main_text(tree)
 
     rows = pages.select(
@@ -50,11 +55,12 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 24) -> DataFram
     shares = rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_SHARE).alias("n_shares"))
     # Dealing by hash spreads the copies of one page, which often have neighbouring ids.
     lot = F.xxhash64("page_id", "url")
+    rows = lookup(rows, as_table(shares.where("n_shares > 1")), ["host"])
+    rows = rows.withColumn("share", F.pmod(lot, F.coalesce("n_shares", F.lit(1)))).drop("n_shares")
     dealt = (
-        lookup(rows, as_table(shares.where("n_shares > 1")), ["host"])
-        .withColumn("share", F.pmod(lot, F.coalesce("n_shares", F.lit(1))))
-        .select("host", "share", "page_id", "url", "html")
-        .repartition("host", "share")
+        rows.repartition("host", "share")
+        .join(find_constants(rows), ["host", "share"], "left")
+        .select("host", "share", "constants", "page_id", "url", "html")
         .sortWithinPartitions("host", "share", lot, "html")
     )
     return map_rows(dealt, extract, "page_id long, url string, text string")

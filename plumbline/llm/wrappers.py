@@ -6,7 +6,7 @@ content by their links and names, and by lying outside the region with most of t
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from plumbline.llm.dom import PROSE_TAGS, Block, Label, Node
@@ -17,6 +17,8 @@ CONSTANT_SHARE = 0.8
 MIN_PAGES, MIN_PAGES_FOR_PROSE = 2, 4
 # A slot is a menu if more of its text than this is links.
 MAX_LINKED_SHARE = 0.7
+# Elements that may enclose the whole content even if they are named as furniture.
+FRAME_TAGS = frozenset({"article", "div", "form", "main", "section"})
 
 # Longer lists of children are matched one stretch of this length at a time, at a linear cost.
 _STRETCH = 48
@@ -35,7 +37,7 @@ class Slot:
     pages: set[int] = field(default_factory=set)
     size: int = 0
     linked: int = 0
-    constant: frozenset[str] = frozenset()
+    constant: set[str] = field(default_factory=set)
     # The varying characters per page, in this slot alone and with all below it.
     own_weight: float = 0.0
     weight: float = 0.0
@@ -49,13 +51,18 @@ class Slot:
 
 
 class Wrapper:
-    """The template of some pages of one site, and the slot of each of their nodes."""
+    """The template of some pages of one site, and the slot of each of their nodes.
 
-    def __init__(self, pages: Sequence[Node]):
+    ``known`` lists the nodes and texts that further pages of the site have shown to be template.
+    """
+
+    def __init__(self, pages: Sequence[Node], known: Iterable[tuple[Node, str]] = ()):
         self._root, self._slots = Slot(Label()), {}
         for page in pages:
             self._merge(self._root, page, {})
             self._count(page, identity=hash(tuple(_plain_texts(page)) or id(page)))
+        for node, text in known:
+            self._slots[id(node)].constant.add(text)
         _classify(self._root, in_article=False)
 
     def main_text(self, page: Node) -> str:
@@ -120,6 +127,11 @@ class Wrapper:
             yield from self._content(child)
 
 
+def least_pages(label: Label) -> int:
+    """How many pages it takes to show that a text under this label is template."""
+    return MIN_PAGES_FOR_PROSE if label.tag in PROSE_TAGS and not label.classes else MIN_PAGES
+
+
 def _match(slot: Slot, node: Node, matchings: dict) -> tuple[int, dict[int, int]]:
     """Simple tree matching: the most pairs of like nodes that keep order and ancestry.
 
@@ -166,16 +178,15 @@ def _best_alignment(gains: list[list[int]]) -> list[tuple[int, int]]:
 
 def _classify(slot: Slot, in_article: bool) -> None:
     """Settle which texts of a slot and those below it are template, and weigh what is left."""
-    tag, classes, _ = slot.label
-    is_prose = tag in PROSE_TAGS and not classes
-    needed = max(MIN_PAGES_FOR_PROSE if is_prose else MIN_PAGES, CONSTANT_SHARE * slot.n_pages)
+    tag = slot.label.tag
+    needed = max(least_pages(slot.label), CONSTANT_SHARE * slot.n_pages)
     constant = {text: count for text, count in slot.texts.items() if count >= needed}
     fixed = sum(len(text) * count for text, count in constant.items())
     # Articles with one title, or mostly the same paragraphs, are versions of each other.
     are_versions = tag == "h1" or slot.size < 2 * fixed < 2 * slot.size
-    if in_article and tag in PROSE_TAGS and are_versions:
-        constant, fixed = {}, 0
-    slot.constant = frozenset(constant)
+    if not (in_article and tag in PROSE_TAGS and are_versions):
+        slot.constant.update(constant)
+    fixed = sum(len(text) * slot.texts[text] for text in slot.constant)
     if slot.size and slot.linked <= MAX_LINKED_SHARE * slot.size:
         slot.own_weight = slot.weight = (slot.size - fixed) / slot.n_pages
 
@@ -190,8 +201,7 @@ def _classify(slot: Slot, in_article: bool) -> None:
 
 def _is_frame(slot: Slot) -> bool:
     """Whether something named as furniture, such as a form, may enclose the whole content."""
-    is_container = slot.label.tag in ("article", "div", "form", "main", "section")
-    return is_container and bool(slot.landmarks & {"main", "h1"})
+    return slot.label.tag in FRAME_TAGS and bool(slot.landmarks & {"main", "h1"})
 
 
 def _pull(slot: Slot) -> float:

@@ -113,6 +113,31 @@ def test_a_hot_host_is_shared_out_and_hosts_learn_apart(cluttered):
     assert largest_share(found) < 0.5
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_rare_layout_loses_the_notices_that_its_whole_host_shows_to_be_constant(cluttered):
+    same_paths = "<div><div><h1>{title}</h1>{body}</div><div>All our own work.</div></div>"
+    pages = [
+        (n, f"//{host}.example/{n}", *page(ANONYMOUS if n % 100 < 3 else usual, n))
+        for host, usual in [("marked", SEMANTIC), ("plain", same_paths)]
+        for n in range(1, 3_001)
+    ]
+    found = extract_main_text(cluttered(SCHEMA, [row[:3] for row in pages]))
+    assert bag(found) == bag((page_id, url, text) for page_id, url, _, text in pages)
+
+
+def test_a_page_alone_in_its_wrapper_learns_from_its_host_but_not_from_its_versions(cluttered):
+    source, text = page(SEMANTIC, 3)
+    pages = [("//a.example", *page(ANONYMOUS, seed)) for seed in range(1, 7)]
+    pages += [("//b.example", *page(TABLES, seed)) for seed in range(1, 7)]
+    pages += [("//c.example", "<div>Copied.</div>", "Copied.")] * 6
+    for number in range(6):
+        version = source.replace("<form>", f"<p>Update {number}</p><form>")
+        pages.append(("//a.example", version, f"{text} Update {number}"))
+    rows = [(n, url, html) for n, (url, html, _) in enumerate(pages)]
+    found = extract_main_text(cluttered(SCHEMA, rows), pages_per_wrapper=1)
+    assert bag(found) == bag((n, url, own) for n, (url, _, own) in enumerate(pages))
+
+
 def test_odd_rows(cluttered):
     rows = [(1, None, None), (2, "", ""), (None, "no url", "<p>a"), *[(3, "http://x/", "<p>b")] * 2]
     expected = [(*row[:2], text) for row, text in zip(rows, ["", "", "a", "b", "b"])]
