@@ -9,6 +9,8 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from plumbline.llm.dom import PROSE_TAGS, Block, Label, Node
 
 # Text is template if this share of the pages that fill its slot have it there.
@@ -20,8 +22,8 @@ MAX_LINKED_SHARE = 0.7
 # Elements that may enclose the whole content even if they are named as furniture.
 FRAME_TAGS = frozenset({"article", "div", "form", "main", "section"})
 
-# Longer lists of children are matched one stretch of this length at a time, at a linear cost.
-_STRETCH = 48
+# Lists of children with more pairs than this are aligned, just as well, without a table of pairs.
+_TABLE_PAIRS = 1_024
 # The container with the title wins against this many times its text, such as unmarked comments.
 _TITLE_FACTOR = 4
 
@@ -142,19 +144,72 @@ def _match(slot: Slot, node: Node, matchings: dict) -> tuple[int, dict[int, int]
     if not slot.children or not node.children:
         return 1, {}
     if (key := (id(slot), id(node))) not in matchings:
-        size, partners, first_slot = 1, {}, 0
-        for first in range(0, len(node.children), _STRETCH):
-            slots = slot.children[first_slot : first_slot + 2 * _STRETCH]
-            nodes = node.children[first : first + _STRETCH]
+        slots, nodes = slot.children, node.children
+        if len(slots) * len(nodes) > _TABLE_PAIRS:
+            pairs = _match_long_lists(slots, nodes)
+        else:
             gains = [[_match(other, child, matchings)[0] for other in slots] for child in nodes]
-            pairs = _best_alignment(gains)
-            size += sum(gains[row][column] for row, column in pairs)
-            partners |= {first + row: first_slot + column for row, column in pairs}
-            first_slot += pairs[-1][1] + 1 if pairs else 0
-        matchings[key] = size, partners
+            pairs = [(row, column, gains[row][column]) for row, column in _best_alignment(gains)]
+        partners = {row: column for row, column, _ in pairs}
+        matchings[key] = 1 + sum(gain for *_, gain in pairs), partners
     return matchings[key]
 
 
+def _match_long_lists(slots: list[Slot], nodes: list[Node]) -> list[tuple[int, int, int]]:
+    """The index of the node, that of the slot and the gain of each pair of a best alignment.
+
+    Subtrees of one shape are compared only once. The lists are halved where a best alignment
+    crosses the middle (Hirschberg, 1975), so only a row of the table is held at a time.
+    """
+    shapes, examples = {}, {}
+    rows, columns = (np.array([_shape(tree, shapes) for tree in own]) for own in (nodes, slots))
+    for shape, slot in zip(columns, slots):
+        examples.setdefault(slot.label, {})[shape] = slot
+    matches = {}
+    for shape, node in dict(zip(rows, nodes)).items():
+        alike = examples.get(node.label, {})
+        sizes = [_match(slot, node, {})[0] for slot in alike.values()]
+        matches[shape] = np.array([list(alike), sizes], np.int32)
+    gain_of = np.zeros(len(shapes), np.int32)
+
+    def gains(row: int, columns: np.ndarray) -> np.ndarray:
+        others, sizes = matches[row]
+        gain_of[others] = sizes
+        found, gain_of[others] = gain_of[columns], 0
+        return found
+
+    def totals(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(columns) + 1, np.int32)
+        for row in rows:
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains(row, columns)))
+        return best
+
+    def align(top: int, bottom: int, left: int, right: int) -> Iterator[tuple[int, int, int]]:
+        # Neither of two equal shapes can find a better partner.
+        while top < bottom and left < right and rows[top] == columns[left]:
+            yield top, left, int(gains(rows[top], columns[left]))
+            top, left = top + 1, left + 1
+        if top == bottom or left == right:
+            return
+        middle, part = (top + bottom) // 2, columns[left:right]
+        if middle == top:
+            if (own := gains(rows[top], part)).any():
+                yield top, left + int(own.argmax()), int(own.max())
+            return
+        after = totals(rows[middle:bottom][::-1], part[::-1])[::-1]
+        cut = left + int(np.argmax(totals(rows[top:middle], part) + after))
+        yield from align(top, middle, left, cut)
+        yield from align(middle, bottom, cut, right)
+
+    return list(align(0, len(nodes), 0, len(slots)))
+
+
+def _shape(tree: Slot | Node, shapes: dict) -> int:
+    """A number that the trees with the same labels in the same places share."""
+    key = tree.label, *(_shape(child, shapes) for child in tree.children)
+    return shapes.setdefault(key, len(shapes))
+
+
 def _best_alignment(gains: list[list[int]]) -> list[tuple[int, int]]:
     """Ascending pairs of a row and a column with the greatest sum of gains."""
     n_rows, n_columns = len(gains), len(gains[0])

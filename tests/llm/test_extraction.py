@@ -1,7 +1,10 @@
 """All pages here, the broken ones too, are made up for the tests."""
 
+import random
+
 import pytest
 
+from plumbline.llm import wrappers
 from plumbline.llm.dom import parse_page
 from plumbline.llm.extraction import extract_main_text
 from plumbline.llm.wrappers import Wrapper
@@ -104,6 +107,27 @@ def test_very_deep_and_very_wide_pages_lose_nothing():
     assert extract(*wide) == tuple(" ".join(f"{text} {text}." for text in own) for own in blocks)
 
 
+def test_short_pages_find_the_closing_notice_of_a_long_flat_one():
+    articles = [[prose(500 * size + n, 5) for n in range(size)] for size in (200, 2, 3, 30)]
+    sources = [
+        "".join(f"<h2>{text}</h2><p>{text}</p>" for text in own) + "<div>Filed by the desk</div>"
+        for own in articles
+    ]
+    expected = tuple(" ".join(f"{text} {text}" for text in own) for own in articles)
+    assert extract(*sources) == expected
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_long_lists_of_children_match_as_many_nodes_as_a_full_table(seed, monkeypatch):
+    dice = random.Random(seed)
+    parts = ["<h2>a</h2>", "<p>a</p>", "<div><p>a</div>", "<div><h3>a</h3><p>a</div>"]
+    a, b = (parse_page("".join(dice.choices(parts, k=dice.randint(60, 300)))) for _ in range(2))
+    size, partners = wrappers._match(a, b, {})
+    assert list(partners.values()) == sorted(set(partners.values()))
+    monkeypatch.setattr(wrappers, "_TABLE_PAIRS", 300**2)
+    assert size == wrappers._match(a, b, {})[0]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_hot_host_is_shared_out_and_hosts_learn_apart(cluttered):
     sites = [("https://Big.example:80", ANONYMOUS)] * 3_000 + [("//small.example", TABLES)] * 5
