@@ -3,7 +3,8 @@
 Every run of three words is hashed and joined with the runs of the templates. A hit votes for the
 diagonal on which it lies: its place in the text less its place in the template. An exact copy has
 all votes on one diagonal, and inserted or deleted words move the rest to a neighbouring one.
-Neighbours are merged into a span, which is verified by its word edit distance to the template.
+Diagonals are neighbours as far apart as the template's similarity allows edits. The spans between
+the hits of neighbours are verified by their word edit distance to the template.
 """
 
 import string
@@ -18,8 +19,6 @@ from plumbline.llm.license_templates import TEMPLATES, Template
 from plumbline.sources.local import local_table
 
 GRAM_WORDS = 3
-# Diagonals this close are neighbours: so many words may be inserted or deleted at one place.
-MAX_DRIFT = 4
 # Templates are broadcast, so more text than this is refused.
 MAX_TEMPLATE_CHARACTERS = 2**22
 
@@ -45,17 +44,26 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters together")
     wordings = _wordings(docs.sparkSession, templates)
+    next_word = F.get("words", F.col("at") + GRAM_WORDS)
     known = _grams(wordings).select(
-        "gram", "template", F.col("at").alias("template_at"), F.size("words").alias("size")
+        "gram",
+        "template",
+        "max_edits",
+        F.col("at").alias("template_at"),
+        F.size("words").alias("size"),
+        next_word.alias("expected"),
     )
     texts = identified_texts(docs).select("doc_id", _words(F.col("text")).alias("words"))
-    # A hit brings the next few words along, so spans are verified without shuffling any text.
-    hit = F.struct("at", F.slice("words", F.col("at") + 1, GRAM_WORDS + MAX_DRIFT).alias("words"))
-    diagonal = F.col("at") - F.col("template_at")
+    # Hits bring their words along, so spans are verified without shuffling any text. An edit spoils
+    # up to GRAM_WORDS runs, so the last hit before one brings all that may precede the next hit.
+    edits_ahead = F.when(next_word != F.col("expected"), F.col("max_edits")).otherwise(0)
+    carried = F.slice("words", F.col("at") + 1, GRAM_WORDS * (edits_ahead + 1))
+    hit = F.struct("at", "template_at", carried.alias("words")).alias("hit")
+    diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
     votes = (
         _grams(texts)
         .join(F.broadcast(known), "gram")
-        .select("doc_id", "template", "size", diagonal.alias("diagonal"), hit.alias("hit"))
+        .select("doc_id", "template", "size", "max_edits", diagonal, hit)
     )
     return _verified(_spans(votes).join(F.broadcast(wordings), "template"))
 
@@ -77,7 +85,10 @@ def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
         for index, template in enumerate(templates)
     ]
     schema = "template int, label string, min_similarity double, symbols string, text string"
-    return local_table(spark, schema, rows).withColumn("words", _words(F.col("text"))).drop("text")
+    wordings = local_table(spark, schema, rows).withColumn("words", _words(F.col("text")))
+    # In floating point, (1 - 0.8) * 40 falls just short of 8.
+    max_edits = F.floor((1 - F.col("min_similarity")) * F.size("words") + 1e-9).cast("int")
+    return wordings.withColumn("max_edits", max_edits).drop("text")
 
 
 def _grams(rows: DataFrame) -> DataFrame:
@@ -90,20 +101,30 @@ def _grams(rows: DataFrame) -> DataFrame:
 
 
 def _spans(votes: DataFrame) -> DataFrame:
-    """The ``hits`` of each span. A diagonal that has every vote is a span of its own."""
+    """The ``hits`` of each chain of neighbours, and the ``firsts`` and ``ends`` of its diagonals.
+
+    A diagonal that has every vote stands alone. Chains with too few votes for a match are left out.
+    """
+    n_grams, max_edits = F.col("size") - GRAM_WORDS + 1, F.col("max_edits")
     diagonals = (
         votes.repartition("doc_id")
-        .groupBy("doc_id", "template", "size", "diagonal")
+        .groupBy("doc_id", "template", "size", "max_edits", "diagonal")
         .agg(F.collect_set("hit").alias("hits"))
-        .withColumn("is_whole", F.size("hits") == F.col("size") - GRAM_WORDS + 1)
+        .withColumn("is_whole", F.size("hits") == n_grams)
     )
     in_order = Window.partitionBy("doc_id", "template", "is_whole").orderBy("diagonal")
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
-        diagonals.withColumn("opens_span", F.col("is_whole") | (drift > MAX_DRIFT))
+        diagonals.withColumn("opens_span", F.col("is_whole") | (drift > max_edits))
         .withColumn("span", F.count_if("opens_span").over(in_order))
-        .groupBy("doc_id", "template", "is_whole", "span")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        .groupBy("doc_id", "template", "size", "max_edits", "is_whole", "span")
+        .agg(
+            F.flatten(F.collect_list("hits")).alias("hits"),
+            F.collect_set(F.array_min("hits.at").cast("long")).alias("firsts"),
+            F.collect_set(F.array_max("hits.at").cast("long") + GRAM_WORDS).alias("ends"),
+        )
+        .where(F.size(F.array_distinct("hits.template_at")) >= n_grams - GRAM_WORDS * max_edits)
+        .drop("max_edits")
     )
 
 
@@ -118,24 +139,39 @@ def _verified(spans: DataFrame) -> DataFrame:
             lambda word, step: F.struct((hit["at"] + step).alias("at"), word.alias("word")),
         )
 
-    spans = spans.withColumns(
-        {
-            "first_word": F.array_min("hits.at").cast("long"),
-            "end": F.array_max("hits.at").cast("long") + GRAM_WORDS,
-            "seen": F.sort_array(F.flatten(F.transform("hits", placed_words))),
-        }
-    )
-    inside = F.filter(
-        "seen",
-        lambda seen, index: (seen["at"] < F.col("end"))
-        & ~seen["at"].eqNullSafe(F.get("seen", index - 1)["at"]),
+    def scored(first: Column, end: Column) -> Column:
+        inside = F.filter("seen", lambda seen: seen["at"].between(first, end - 1))
+        edits = F.levenshtein(
+            F.array_join(F.transform(inside["word"], spell), ""),
+            F.array_join(F.transform("words", spell), ""),
+        )
+        # A word that no hit has brought along lies in a gap too long for a match.
+        edits = F.when(F.size(inside) == end - first, edits)
+        return F.struct(edits.alias("edits"), first.alias("first_word"), end.alias("end"))
+
+    def starting_at(first: Column) -> Column:
+        ends = F.filter("ends", lambda end: F.abs(end - first - size) <= max_edits)
+        candidates = F.transform(ends, lambda end: scored(first, end))
+        return F.filter(candidates, lambda match: match["edits"] <= max_edits)
+
+    def add_if_apart(kept: Column, match: Column) -> Column:
+        first, end = match["first_word"], match["end"]
+        overlaps = F.exists(kept, lambda own: (own["first_word"] < end) & (first < own["end"]))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, match))
+
+    size, max_edits = F.col("size"), F.col("max_edits")
+    spans = spans.withColumn("carried", F.sort_array(F.flatten(F.transform("hits", placed_words))))
+    seen = F.filter(
+        "carried", lambda word, index: ~word["at"].eqNullSafe(F.get("carried", index - 1)["at"])
     )
-    edits = F.levenshtein(
-        F.array_join(F.transform(inside["word"], spell), ""),
-        F.array_join(F.transform("words", spell), ""),
+    # Stray hits may lengthen a chain or link two copies, so its best spans are picked in turn.
+    best_first = F.sort_array(F.flatten(F.transform("firsts", starting_at)))
+    none = F.array().cast("array<struct<edits: int, first_word: long, end: long>>")
+    matches = F.inline(F.aggregate(best_first, none, add_if_apart))
+    return (
+        spans.withColumn("seen", seen)
+        .select("doc_id", "template", "label", "size", matches)
+        .withColumn("n_words", F.col("end") - F.col("first_word"))
+        .withColumn("similarity", 1 - F.col("edits") / size)
+        .select("doc_id", "template", "label", "first_word", "n_words", "similarity")
     )
-    n_words = F.col("end") - F.col("first_word")
-    similarity = 1 - F.greatest(edits, n_words - F.size("words")) / F.size("words")
-    scored = spans.withColumns({"n_words": n_words, "similarity": similarity})
-    matches = scored.where(F.col("similarity") >= F.col("min_similarity"))
-    return matches.select("doc_id", "template", "label", "first_word", "n_words", "similarity")

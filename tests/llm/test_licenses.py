@@ -33,6 +33,25 @@ def test_edited_notices_are_merged_across_diagonals_and_scored_by_their_edits(do
     )
 
 
+def test_a_notice_may_spend_all_its_edits_at_one_place(documents):
+    notice = [f"word{number}" for number in range(40)]
+    versions = [
+        notice[:15] + notice[23:],
+        notice[:15] + words(1, 8) + notice[15:],
+        edited(notice, set(range(6, 30, 3))),
+        edited(notice, {10, 20}) + words(1, 4) + notice[-3:],
+        notice[:15] + notice[24:],
+        notice[:15] + words(1, 9) + notice[15:],
+    ]
+    mit = next(template for template in NOTICES if template.label == "mit")
+    shortened = mit.text.replace('and associated documentation files (the "Software")', "")
+    docs = documents([*map(" ".join, versions), shortened])
+    found = find_licenses(docs, [Template("own", " ".join(notice), min_similarity=0.8), mit])
+    assert bag(found.select("doc_id", "n_words", "similarity")) == bag(
+        [(0, 32, 0.8), (1, 48, 0.8), (2, 40, 0.8), (3, 40, 0.95), (6, 43, 1 - 6 / 49)]
+    )
+
+
 def test_phrases_count_each_time_and_only_if_whole(documents):
     texts = ["cc by nc CC_BY_NC", "under the mit, the mit license", "under the MİT license"]
     found = find_licenses(documents([*texts, "Apache License Version 20", "cc by ncé"]))
