@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import hash_windows, list_array, offsets_of, ranges
@@ -29,28 +29,48 @@ _TILE_WORDS = 64
 class SpacedSeeds:
     """An overlap is ``window`` words in a row, of which at most ``substitutions`` differ.
 
+    A shorter item of at least ``short_window`` words overlaps as a whole, and one of its words may
+    differ if any may. The ``short_masks`` find those.
+
     The masks must miss none: wherever the differences fall, some mask has to fit between them.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
+    short_window: int = 7
+    short_masks: tuple[str, ...] = ("11111", "110111", "111101")
 
     def __post_init__(self):
-        if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
-            raise ValueError("a mask consists of zeros and ones, and begins and ends with a one")
-        placements = [
-            {shift + place for place in places}
-            for places in self.places()
-            for shift in range(self.window - places[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss an overlap whose words {changed} differ")
+        _require_lossless(self.masks, self.window, self.substitutions)
+        _require_lossless(self.short_masks, self.short_window, self.short_substitutions)
+
+    @property
+    def short_substitutions(self) -> int:
+        """How many words of a short item may differ."""
+        return min(self.substitutions, 1)
+
+    def is_short(self, length: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether items of so many words need the short masks."""
+        return (length >= self.short_window) & (length < self.window)
+
+
+def _places(masks: tuple[str, ...]) -> list[list[int]]:
+    """For each mask, the positions that it reads."""
+    return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in masks]
 
-    def places(self) -> list[list[int]]:
-        """For each mask, the positions that it reads."""
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+
+def _require_lossless(masks: tuple[str, ...], window: int, substitutions: int) -> None:
+    if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in masks):
+        raise ValueError("a mask consists of zeros and ones, and begins and ends with a one")
+    placements = [
+        {shift + place for place in places}
+        for places in _places(masks)
+        for shift in range(window - places[-1])
+    ]
+    for changed in combinations(range(window), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            raise ValueError(f"the masks miss an overlap whose words {changed} differ")
 
 
 def find_overlaps(
@@ -60,14 +80,16 @@ def find_overlaps(
 
     Returns ``doc_id``, ``item_id``, ``first_word`` and ``item_first_word``, counted from 0, and
     ``n_words``. Case and punctuation don't matter, and texts of any length are searched in full.
-    An item shorter than the window must appear whole and unchanged. One shorter than every mask
-    is no evidence and overlaps nothing; nor do null or empty texts, or rows without an id.
+    An item shorter than the window must appear whole, with at most one word replaced. One shorter
+    than the short window and every long mask, 7 words by default, is no evidence and overlaps
+    nothing; nor do null or empty texts, or rows without an id.
     Repeated rows count once. If either table is empty, so is the result.
     """
     items = as_table(_tiles(identified_texts(benchmark, "item_id").distinct(), seeds))
     item_seeds = _seeds_of(items).toDF("item_id", "item_start", "seed", "item_at")
     known = BloomFilter.of(item_seeds, F.col("seed"))
-    suspects = as_table(_tiles(identified_texts(docs), seeds, known))
+    any_short = not items.where(seeds.is_short(F.col("length"))).isEmpty()
+    suspects = as_table(_tiles(identified_texts(docs), seeds, known, any_short))
 
     diagonal = (F.col("at") - F.col("item_at")).alias("diagonal")
     hits = _seeds_of(suspects).join(item_seeds, "seed")
@@ -111,17 +133,29 @@ def drop_contaminated(
     return others.unionByName(suspects.join(leaks, "doc_id", "left_anti"))
 
 
-def _tiles(texts: DataFrame, seeds: SpacedSeeds, wanted: BloomFilter | None = None) -> DataFrame:
-    """The stretches of text in which wanted seeds start, each with a window's margin of words."""
+def _tiles(
+    texts: DataFrame,
+    seeds: SpacedSeeds,
+    wanted: BloomFilter | None = None,
+    seeks_short: bool = False,
+) -> DataFrame:
+    """The stretches of text in which wanted seeds start, each with a window's margin of words.
+
+    The short masks read the texts that are short themselves or, with ``seeks_short``, all.
+    """
 
     def cut(ids: np.ndarray, batch: pa.Array) -> list:
         words = split_normalized(batch)
         hashes, remaining = words.hashes(), words.remaining()
+        read_closely = seeks_short | ((wanted is None) & seeds.is_short(words.counts))
+        masks = seeds.masks + (seeds.short_masks if read_closely.any() else ())
         found = []
-        for places in seeds.places():
+        for index, places in enumerate(_places(masks)):
             keys = hash_windows(hashes, places)
             at = np.arange(len(keys)) if wanted is None else wanted.select(keys)
             at = at[remaining[at] > places[-1]]
+            if index >= len(seeds.masks):
+                at = at[read_closely[np.searchsorted(words.offsets, at, side="right") - 1]]
             found.append((at, keys[at].view(np.int64)))
         at, keys = np.concatenate(found, axis=1)
         at, keys = np.sort(at), keys[np.argsort(at)]
@@ -162,7 +196,11 @@ def _verified_stretches(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     fenced = aligned.withColumn("fences", F.concat(F.array(low - 1), differences, F.array(high)))
 
     fences, item_length = F.col("fences"), F.col("item_length")
-    allowed = F.when(item_length >= seeds.window, seeds.substitutions).otherwise(0)
+    allowed = (
+        F.when(item_length >= seeds.window, seeds.substitutions)
+        .when(seeds.is_short(item_length), seeds.short_substitutions)
+        .otherwise(0)
+    )
     stretches = F.transform(
         fences,
         lambda fence, index: F.struct(

@@ -62,10 +62,24 @@ def test_short_items_and_odd_rows(documents, benchmark_of):
     texts += [" ".join(short[:5]), " ".join(short[5:])]
     docs, benchmark = documents(texts, [(0, texts[0]), (None, whole)]), benchmark_of(items)
 
-    clean = [(doc_id, False, 0, 0) for doc_id in range(1, 8)]
-    assert bag(flag_contaminated(docs, benchmark)) == bag([(0, True, 1, 9)] * 2 + clean)
+    leaks = [(doc_id, True, 1, 9) for doc_id in (0, 0, 1)]
+    clean = [(doc_id, False, 0, 0) for doc_id in range(2, 8)]
+    assert bag(flag_contaminated(docs, benchmark)) == bag(leaks + clean)
     kept = drop_contaminated(docs, benchmark)
-    assert (kept.columns, sorted(column(kept, "doc_id"))) == (docs.columns, [*range(1, 8)])
+    assert (kept.columns, sorted(column(kept, "doc_id"))) == (docs.columns, [*range(2, 8)])
+
+
+def test_a_short_item_is_found_with_any_one_word_replaced_but_not_two(documents, benchmark_of):
+    items = {size: words(size, size) for size in range(7, 13)}
+    cases = [(size, at) for size in items for n in range(3) for at in combinations(range(size), n)]
+    texts = [
+        words(n + 99, n % 70) + edited(items[size], places) + words(n + 999, n % 3)
+        for n, (size, places) in enumerate(cases)
+    ]
+    benchmark = benchmark_of((size, " ".join(item)) for size, item in items.items())
+    assert bag(find_overlaps(documents(map(" ".join, texts)), benchmark)) == bag(
+        (n, size, n % 70, 0, size) for n, (size, places) in enumerate(cases) if len(places) < 2
+    )
 
 
 def test_empty_tables(documents, benchmark_of):
