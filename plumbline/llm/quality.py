@@ -7,6 +7,7 @@ how far its surface statistics stray from those of trusted text, in any language
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -53,6 +54,8 @@ _KIND_OF_BYTE = np.array(
 
 _MIN_SPREAD = 0.02
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.05, 2e-4
+# The steps on a sample are followed by this many that each read every profile.
+_CORPUS_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,8 @@ def profile_documents(docs: DataFrame) -> DataFrame:
 def fit_quality(profiles: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Learn to tell the documents whose ``doc_id`` is in ``trusted`` from junk among ``profiles``.
 
-    The weights are fitted on at most ``max_rows`` trusted and as many unlabelled documents. The
+    The fit uses at most ``max_rows`` trusted documents. It starts on as many unlabelled ones and
+    ends with steps whose unlabelled loss and gradient are summed over all ``profiles``. The
     prior is counted over all. Blank documents take no part, and repeated or unknown trusted ids
     mean nothing more. With fewer than two trusted documents, every text with words scores 0.5.
     """
@@ -117,9 +121,9 @@ def fit_quality(profiles: DataFrame, trusted: DataFrame, max_rows: int = 20_000)
     spread = np.maximum(positive.std(axis=0), _MIN_SPREAD)
     model = replace(model, centre=np.median(positive, axis=0), spread=spread)
     # At a prior of one half, the risk is that of telling trusted from unlabelled documents.
-    ranker = _minimise_risk(model, positive[::2], unlabelled)
+    ranker = _minimise_risk(model, positive[::2], unlabelled, profiles)
     model = replace(model, prior=_estimate_prior(ranker, positive[1::2], profiles))
-    return _minimise_risk(model, positive, unlabelled)
+    return _minimise_risk(model, positive, unlabelled, profiles)
 
 
 def drop_low_quality(
@@ -130,18 +134,22 @@ def drop_low_quality(
 
 
 def _minimise_risk(
-    model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray
+    model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray, profiles: DataFrame
 ) -> QualityModel:
     """Descend the non-negative risk of the sigmoid loss with Adam."""
     positive, unlabelled = model.features(positive), model.features(unlabelled)
     weights, momentum, energy = np.zeros((3, positive.shape[1]))
 
-    def accepted(features: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(features @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ features / len(features)
+    def accepted(sums: np.ndarray) -> tuple[float, np.ndarray]:
+        return sums[1] / sums[0], sums[2:] / sums[0]
 
-    for step in range(1, _STEPS + 1):
-        (good, good_slope), (overall, overall_slope) = accepted(positive), accepted(unlabelled)
+    for step in range(1, _STEPS + _CORPUS_STEPS + 1):
+        good, good_slope = accepted(_sums(positive, weights))
+        overall, overall_slope = accepted(
+            _sums(unlabelled, weights)
+            if step <= _STEPS
+            else _corpus_sums(replace(model, weights=weights), profiles)
+        )
         junk, junk_slope = overall - model.prior * good, overall_slope - model.prior * good_slope
         # Accepting less than no junk is overfitting, so that step goes back instead.
         slope = junk_slope - model.prior * good_slope if junk >= 0 else -junk_slope
@@ -153,6 +161,25 @@ def _minimise_risk(
     return replace(model, weights=weights)
 
 
+def _sums(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of rows, the sum of their scores, and then its gradient."""
+    scores = sigmoid(features @ weights)
+    return np.append([len(scores), scores.sum()], (scores * (1 - scores)) @ features)
+
+
+def _corpus_sums(model: QualityModel, profiles: DataFrame) -> np.ndarray:
+    """``_sums`` over all ``profiles``, for which each task returns one row."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(model.weights) + 2)
+        for batch in batches:
+            sums += _sums(model.features(_matrix(batch["statistics"])), model.weights)
+        yield pa.record_batch({"sums": [sums]})
+
+    parts = profiles.select("statistics").mapInArrow(add_up, "sums array<double>").collect()
+    return np.sum([part.sums for part in parts], axis=0)
+
+
 def _estimate_prior(ranker: QualityModel, held_out: np.ndarray, profiles: DataFrame) -> float:
     """The share of good documents among all ``profiles``.
 

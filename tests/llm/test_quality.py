@@ -1,6 +1,7 @@
 import pytest
 
 from plumbline.llm.quality import drop_low_quality, fit_quality, profile_documents
+from plumbline.llm.sampling import draw
 from tests.llm.corpus import prose, words
 from tests.support.results import column
 
@@ -39,6 +40,16 @@ def test_the_prior_is_estimated_and_junk_found_without_one_bad_label(
     assert from_profiles == pytest.approx(scores)
 
 
+def test_junk_that_the_sample_lacks_is_learned_from_the_whole_corpus(documents, frame):
+    drawn = set(column(draw(frame("doc_id long", range(1_000)), 300), "doc_id"))
+    hidden = set([number for number in range(200, 1_000) if number not in drawn][:150])
+    texts = [JUNK[1](seed) if seed in hidden else prose(seed) for seed in range(1_000)]
+    trusted = frame("doc_id long", range(200))
+    model = fit_quality(profile_documents(documents(texts)), trusted, max_rows=300)
+    good, bad = column(documents([prose(5_000), JUNK[1](5_000)]), model.score())
+    assert good >= 0.3 > bad
+
+
 def test_odd_and_very_long_texts_are_judged_in_full(documents, frame):
     model = fitted(documents, frame, 400, 100)
     good_start = prose(1, 2_000) + f" {junk(0)}" * 3_000
