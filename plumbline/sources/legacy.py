@@ -12,6 +12,7 @@ from plumbline.sources.control import ControlTables
 from plumbline.sources.daily import DailyTable
 from plumbline.sources.database import Database
 from plumbline.sources.results import (
+    DETAIL_WRITE_OPTIONS,
     ERROR_SCHEMA,
     FileTable,
     ResultStore,
@@ -114,8 +115,10 @@ class Layout:
         """A store that keeps them, in the same columns and words, as Parquet under ``path``."""
 
         def table(name: str, schema: str) -> FileTable:
-            files = DailyTable(spark, f"{path}/{name}", schema, self.detail_columns["run_date"])
-            return FileTable(files, has_folder_per_run=not name.endswith("overview"))
+            is_detail, day = not name.endswith("overview"), self.detail_columns["run_date"]
+            options = DETAIL_WRITE_OPTIONS if is_detail else None
+            files = DailyTable(spark, f"{path}/{name}", schema, day, options)
+            return FileTable(files, has_folder_per_run=is_detail)
 
         detail, overview = self._tables(table)
         return replace(ResultStore.in_folder(spark, path), detail=detail, overview=overview)

@@ -47,6 +47,25 @@ def test_other_columns_break_ties_unless_they_have_no_order(frame):
     assert bag(checked.select("t", "rn", "result")) == bag(expected)
 
 
+def test_rows_are_paired_in_blocks_of_ranks_and_not_joined_rank_by_rank(spark, monkeypatch):
+    monkeypatch.setattr(waves, "RANKS_PER_BLOCK", 50)
+    zeros = spark.range(10_000).withColumn("v", F.lit(0))
+    checked = check_wave(zeros, zeros, "v", *LIMITS)
+    ranks = column(checked, "rn")
+    blocks = [ranks[start : start + 50] for start in range(0, len(ranks), 50)]
+    assert sorted(blocks) == [[*range(first, first + 50)] for first in range(1, 10_001, 50)]
+    assert "SortMergeJoin" not in plan_of(checked)
+    assert largest_share(checked) < 0.25
+
+
+def test_columns_may_have_the_names_of_working_columns(frame):
+    names = ["value", "block", "last_rank", "_x", "_block", "_latest", "_last_row", "a.b"]
+    current = frame("v int", [10]).select(*[F.col("v").alias(name) for name in names])
+    checked = check_wave(current, frame("value int", [10, 10]), "value", *LIMITS).drop("basis")
+    assert checked.columns == [*names, "rn", "result"]
+    assert bag(checked) == bag([(*[10] * 8, 1, "in_range"), (*[None] * 9, "out_of_range")])
+
+
 def test_the_ranks_of_one_hot_value_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(waves, "RANKS_PER_BLOCK", 50)
     zeros = spark.range(10_000).select(F.lit(0).alias("v"))
